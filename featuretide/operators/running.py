@@ -85,10 +85,12 @@ def _split_and_seed(
     columns: Mapping[str, Running],
 ) -> DataFrame:
     """Number the pieces, and add the seed rows. Those have null order values and so sort first."""
-    fields = ["_hash", *steps]
-    cuts = [dict(zip(fields, (hashed, *cut))) for hashed in sorted(hot_keys) for cut in hot_keys[hashed]]
-    cut_array = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.select(*fields).schema))
-    pieces = _number_pieces(rows, F.struct(*fields), cut_array, len(cuts))
+    cuts = [(hashed, *cut) for hashed in sorted(hot_keys) for cut in hot_keys[hashed]]
+    cut_arrays = {
+        field: F.from_json(F.lit(json.dumps(values)), ArrayType(rows.schema[field].dataType))
+        for field, values in zip(["_hash", *steps], zip(*cuts))
+    }
+    pieces = _number_pieces(rows, cut_arrays, len(cuts))
 
     has_value = F.coalesce(*(F.when(F.col(name).isNotNull(), True) for name in columns))
     summaries = (
@@ -109,15 +111,23 @@ def _split_and_seed(
         *(running.fold(F.col(name)).over(so_far).alias(name) for name, running in columns.items()),
         F.sequence(F.col("_piece") + 1, F.lead("_piece", 1, len(cuts) + 1).over(so_far)).alias("_piece"),
     )
-    opening_cut = F.get(cut_array, F.col("_piece") - 1)
-    seeds = totals.withColumn("_piece", F.explode("_piece")).where(opening_cut["_hash"] == F.col("_hash"))
+    owner = F.get(cut_arrays["_hash"], F.col("_piece") - 1)
+    seeds = totals.withColumn("_piece", F.explode("_piece")).where(owner == F.col("_hash"))
     return pieces.unionByName(seeds, allowMissingColumns=True)
 
 
-def _number_pieces(rows: DataFrame, position: Column, cut_array: Column, cut_count: int) -> DataFrame:
-    """Count the cuts at or before each row, by a binary search that is unrolled to stay in generated code."""
+def _number_pieces(rows: DataFrame, cut_arrays: Mapping[str, Column], cut_count: int) -> DataFrame:
+    """Count the cuts at or before each row, by a binary search.
+
+    It is unrolled and compares field by field, which keeps it in generated code and free of allocations.
+    """
+    arrays = {f"_cuts{field}": array for field, array in cut_arrays.items()}
+    rows = rows.withColumns(arrays)
     for bit in reversed(range(cut_count.bit_length())):
         stride = 1 << bit
-        passed = F.get(cut_array, F.col("_piece") + (stride - 1)) <= position
-        rows = rows.withColumn("_piece", F.col("_piece") + F.when(passed, stride).otherwise(0))
-    return rows
+        passed = "true"
+        for field in reversed(list(cut_arrays)):
+            cut = f"get(_cuts{field}, _piece + {stride - 1})"
+            passed = f"if({cut} = {field}, {passed}, {cut} < {field})"
+        rows = rows.withColumn("_piece", F.expr(f"_piece + if({passed}, {stride}, 0)"))
+    return rows.drop(*arrays)
