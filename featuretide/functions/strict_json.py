@@ -7,10 +7,14 @@
 
 and the payload is parsed as the first element of an array that ends in an untagged marker. A payload
 cannot imitate the marker, so finding it in second place proves that the payload is exactly one value.
+
+Most payloads hold just the expected keys, in order, with plain values. One pattern checks and splits those
+at about a third of the cost.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +26,8 @@ _SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null"
 # A scalar before a colon stays bare, or tagging would turn it into a valid key.
 _TOKEN = rf'(?s)"({_STRING_BODY})"|({_SCALAR})(?!\s*+:)'
 _TAGGED_TOKEN = rf'(?s)("):({_STRING_BODY}")|"([^":]++):"'
+# A string without escapes or an integer, in the same two groups as a token.
+_PLAIN_VALUE = r'(?:"([^"\\\x00-\x1f]*)"|(-?(?:0|[1-9]\d*)))'
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -94,8 +100,18 @@ class JsonObject:
 
 def parse_objects(rows: DataFrame, payload: Column, keys: Sequence[str]) -> tuple[DataFrame, JsonObject]:
     """Parse each payload once. Keys match in exact case, and of a repeated key the last counts."""
+    plain = F.col("_plain")
+    is_plain = F.get(plain, 0) == "{"
+    plain_members = F.struct(*(F.get(plain, place).alias(f":{key}") for place, key in enumerate(keys, start=1)))
+
     members = ", ".join(f"`:{key}` string" for key in keys)
-    return _with_document(rows, payload, f"struct<{members}, marker string>"), JsonObject(F.col("_document"))
+    parsed = _with_document(
+        rows.withColumn("_plain", _split_plain_object(payload, keys)),
+        F.when(~is_plain, payload),
+        f"struct<{members}, marker string>",
+    )
+    document = F.when(is_plain, plain_members).otherwise(F.col("_document").dropFields("marker"))
+    return _computed_once(parsed, "_members", document), JsonObject(F.col("_members"))
 
 
 def explode_members(
@@ -128,12 +144,24 @@ def write_object(**members: Column) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def _split_plain_object(payload: Column, keys: Sequence[str]) -> Column:
+    """'{' and the tagged values if the payload is `keys` with plain values; otherwise '' comes first."""
+    members = ", ?".join(f'"{re.escape(key)}": ?{_PLAIN_VALUE}' for key in keys)
+    tagged_values = (f"${2 * place + 3}:${2 * place + 2}" for place in range(len(keys)))
+    lines = F.regexp_replace(payload, rf"(?s)\A(?:(\{{){members}\}}|.*)\z", "\n".join(["$1", *tagged_values]))
+    return F.split(lines, "\n")
+
+
 def _with_document(rows: DataFrame, payload: Column, element_type: str) -> DataFrame:
-    # Filters cannot be pushed below a generator, so they do not each get their own copy of the parse.
-    once = rows.withColumn("_parsed", F.explode(F.array(_parse_with_marker(payload, element_type))))
+    parsed = _computed_once(rows, "_parsed", _parse_with_marker(payload, element_type))
     pair = F.col("_parsed.pair")
     is_object = _is_pair(F.col("_parsed")) & F.get(pair, 1)["marker"].isNotNull()
-    return once.withColumn("_document", F.when(is_object, F.get(pair, 0)))
+    return parsed.withColumn("_document", F.when(is_object, F.get(pair, 0)))
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Filters cannot be pushed below a generator, so they do not each get their own copy of `value`."""
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def _parse_with_marker(payload: Column, element_type: str) -> Column:

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featuretide.config import DEFAULTS, FeatureConfig
 from featuretide.functions.instants import format_time_of_day
-from featuretide.jobs.daily_loads import load_pending_days
+from featuretide.jobs.daily_loads import pending_days, upsert_by_day
 from featuretide.operators.decoding import decode_dump, rejected
-from featuretide.operators.features import click_branch, merged_sums, with_rates
+from featuretide.operators.features import click_branch, with_rates
 from featuretide.sources.stored import KeyedTable, SnapshotTable
 
 
@@ -41,12 +39,21 @@ class NightlyClickRates:
 
     def merge(self, dumps: DataFrame) -> None:
         """Merge, oldest first, each dump that the table does not hold yet."""
-        counts = click_branch().panes(decode_dump(dumps), "dump_date").withColumnRenamed("pane_start", "window_start")
-        load_pending_days(counts, "dump_date", self.table, self._merge_dump)
-
-    def _merge_dump(self, counts: DataFrame, dump_date: date) -> None:
-        stored = self.table.read(keys_of=counts).select(*counts.columns)
-        change_kind = F.when(F.count("*") == 1, "insert").otherwise("update").alias("change_kind")
-        merged = counts.unionByName(stored).groupBy(*self.KEY).agg(*merged_sums(*click_branch().sums), change_kind)
-        changes = with_rates(merged, "click_rate").withColumn("dump_date", F.lit(dump_date))
-        self.table.upsert(changes, dump_date.isoformat())
+        clicks = click_branch()
+        pending = decode_dump(pending_days(dumps, "dump_date", self.table))
+        counts = clicks.panes(pending, "dump_date").withColumnRenamed("pane_start", "window_start")
+        stored = self.table.read(keys_of=counts).select(*self.KEY, *clicks.sums)
+
+        # The stored row has no date here and so comes first. A key has at most one further row per dump.
+        so_far = Window.partitionBy(*self.KEY).orderBy(F.asc_nulls_first("dump_date"))
+        changes = (
+            counts.unionByName(stored, allowMissingColumns=True)
+            .withColumns(
+                {
+                    **{name: F.sum(name).over(so_far) for name in clicks.sums},
+                    "change_kind": F.when(F.row_number().over(so_far) == 1, "insert").otherwise("update"),
+                }
+            )
+            .where(F.col("dump_date").isNotNull())
+        )
+        upsert_by_day(with_rates(changes, "click_rate"), "dump_date", self.table)

@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.sources.stored import StoredTable
+from featuretide.sources.stored import KeyedTable
 from featuretide.workspace import materialize, scratch_scope
 
 
-def load_pending_days(
-    rows: DataFrame, day_column: str, table: StoredTable, load: Callable[[DataFrame, date], None]
-) -> None:
-    """Call `load`, oldest first, for each day of `rows` whose ISO date is not yet a label of `table`.
+def pending_days(rows: DataFrame, day_column: str, table: KeyedTable) -> DataFrame:
+    """The rows of the days that `table` does not hold yet. A day is loaded once, so give only complete days."""
+    return rows.where(~F.col(day_column).cast("string").isin(table.labels()))
+
 
-    A day is loaded once, so give only days that are complete. The input is read once for all of them.
-    """
-    pending = rows.where(~F.col(day_column).cast("string").isin(table.labels()))
-    with scratch_scope(rows.sparkSession):
-        by_day = materialize(pending, day_column)
+def upsert_by_day(changes: DataFrame, day_column: str, table: KeyedTable) -> None:
+    """Compute `changes` once, then upsert them oldest day first, each under its ISO date as the label."""
+    with scratch_scope(changes.sparkSession):
+        by_day = materialize(changes, day_column)
         for (day,) in sorted(by_day.select(day_column).distinct().collect()):
-            load(by_day.where(F.col(day_column) == day), day)
+            table.upsert(by_day.where(F.col(day_column) == day), day.isoformat())

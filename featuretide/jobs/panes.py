@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.config import DEFAULTS, FeatureConfig
 from featuretide.functions.instants import utc_date
-from featuretide.jobs.daily_loads import load_pending_days
+from featuretide.jobs.daily_loads import pending_days, upsert_by_day
 from featuretide.operators.features import WINDOW, content_branch, merged_sums, with_rates
 from featuretide.sources.stored import KeyedTable
 
@@ -26,24 +24,22 @@ class ContentPanes:
 
     def load(self, events: DataFrame) -> None:
         """Merge in each UTC day of arrivals that the table does not hold yet."""
-        panes = self._contents.panes(events, utc_date("arrived_at").alias("load_date"))
-        load_pending_days(panes, "load_date", self.table, self._load_day)
+        pending = pending_days(events.withColumn("load_date", utc_date("arrived_at")), "load_date", self.table)
+        panes = self._contents.panes(pending, "load_date").withColumn("load_dates", F.array("load_date"))
+        upsert_by_day(panes, "load_date", self.table)
 
     def windows(self) -> DataFrame:
         """The sliding features, with the number of panes and of loads behind each."""
-        panes = F.count("*").cast("int").alias("panes")
-        loads = F.size(self._all_load_dates()).alias("loads")
-        shares = self._contents.spread(self.table.read())
+        panes = F.size(F.collect_set("pane_start")).alias("panes")
+        loads = F.size(_all_load_dates()).alias("loads")
+        shares = self._contents.spread(self.table.read_unmerged())
         counts = shares.groupBy("content_id", *WINDOW).agg(panes, loads, *merged_sums(*self._contents.sums))
         return with_rates(counts, *self._contents.features)
 
-    def _load_day(self, panes: DataFrame, day: date) -> None:
-        self.table.upsert(panes.withColumn("load_dates", F.array("load_date")), day.isoformat())
-
     def _add_up(self, panes: DataFrame) -> DataFrame:
-        load_dates = self._all_load_dates().alias("load_dates")
-        return panes.groupBy(*self.KEY).agg(*merged_sums(*self._contents.sums), load_dates)
+        return panes.groupBy(*self.KEY).agg(*merged_sums(*self._contents.sums), _all_load_dates().alias("load_dates"))
+
 
-    @staticmethod
-    def _all_load_dates() -> Column:
-        return F.array_distinct(F.flatten(F.collect_list("load_dates")))
+def _all_load_dates() -> Column:
+    """A group has one row per pane and load, so the list stays short however many events there are."""
+    return F.array_distinct(F.flatten(F.collect_list("load_dates")))

@@ -21,13 +21,17 @@ WINDOW = ("window_start", "window_end")
 FEATURE_KEY = ("entity_id", "feature_name")
 FEATURE_COLUMNS = (*FEATURE_KEY, *WINDOW, "feature_value")
 
-# What one event adds to each sum. A sender may report any 64-bit dwell time, so that sum is wider.
-CONTRIBUTIONS = {
-    "total_events": "1",
-    "clicks": "if(event_type = 'click', 1, 0)",
-    "views": "if(event_type = 'view', 1, 0)",
-    "engagements": "if(event_type in ('like', 'share'), 1, 0)",
-    "total_dwell_ms": "cast(coalesce(dwell_time_ms, 0) as decimal(20, 0))",
+# The sums over a group of events. A sender may report any 64-bit dwell time, so its billions are added
+# apart from the rest: that cannot overflow, and is faster than adding decimals.
+SUMS = {
+    "total_events": "count(*)",
+    "clicks": "count_if(event_type <=> 'click')",
+    "views": "count_if(event_type <=> 'view')",
+    "engagements": "count_if(event_type <=> 'like' or event_type <=> 'share')",
+    "total_dwell_ms": (
+        "cast(sum(coalesce(dwell_time_ms, 0) div 1000000000) as decimal(19, 0)) * 1000000000"
+        " + sum(coalesce(dwell_time_ms, 0) % 1000000000)"
+    ),
 }
 
 # Each feature's numerator and denominator.
@@ -40,7 +44,7 @@ RATIOS = {
 
 def event_sums(*names: str) -> list[Column]:
     """Aggregates that count events into the named sums."""
-    return [F.expr(f"sum({CONTRIBUTIONS[name]}) as {name}") for name in names]
+    return [F.expr(f"{SUMS[name]} as {name}") for name in names]
 
 
 def merged_sums(*names: str) -> list[Column]:

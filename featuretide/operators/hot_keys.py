@@ -16,8 +16,13 @@ from featuretide.session import shuffle_width
 
 # Pieces are hashed to tasks, so it takes several per task to even the load.
 PIECES_PER_TASK = 4
-MAX_PIECES = 32_768
+MAX_PIECES = 16_384
 SAMPLES_PER_PIECE = 24
+# A key is hot if it would fill more than half of an evenly loaded task.
+HOT_SAMPLES = SAMPLES_PER_PIECE * PIECES_PER_TASK // 2
+
+# For the hash of each hot key, the rising positions at which its rows are cut into pieces.
+HotKeys = dict[int, list[tuple]]
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -25,15 +30,17 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> dict[int, list[tuple]]:
-    """For the hash of each hot key, the rising `order` values that cut its rows into even pieces."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
+    """The hot keys of `rows`, each with the values of `order` that cut it into pieces of about equal size."""
     pieces = min(PIECES_PER_TASK * shuffle_width(rows.sparkSession), MAX_PIECES)
     fraction = min(1.0, pieces * SAMPLES_PER_PIECE / max(rows.count(), 1))
-    sampled = defaultdict(list)
-    for hashed, *position in rows.sample(fraction=fraction, seed=0).select(key_hash(keys), *order).collect():
-        sampled[hashed].append(tuple(position))
+    sample = rows.sample(fraction=fraction, seed=0).select(key_hash(keys), *order)
+
+    positions_by_key = defaultdict(list)
+    for hashed, *position in sample.collect():
+        positions_by_key[hashed].append(tuple(position))
     return {
         hashed: sorted(positions)[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE]
-        for hashed, positions in sampled.items()
-        if len(positions) > SAMPLES_PER_PIECE
+        for hashed, positions in positions_by_key.items()
+        if len(positions) > HOT_SAMPLES
     }

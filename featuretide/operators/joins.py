@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import zip_longest
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from featuretide.operators.hot_keys import find_hot_keys, key_hash
-from featuretide.operators.running import running_last, sort_value, with_running
+from featuretide.operators.hot_keys import HotKeys, find_hot_keys, key_hash
 
 BROADCAST_LIMIT_SETTING = "spark.featuretide.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -30,63 +28,48 @@ def join_lookup(
     skewed_lookup: bool = False,
     skew_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a large, possibly skewed table to a lookup table; `how` is 'inner', 'left' or 'left_semi'.
+    """Join a large table to a lookup table: by broadcast if that is measured to be small, else by `join_salted`."""
+    [(size,)] = lookup.agg(F.sum(row_bytes(lookup))).collect()
+    if (size or 0) <= broadcast_limit(lookup.sparkSession):
+        return join_on(facts, F.broadcast(lookup), keys, how, match_nulls=match_nulls)
+    return join_salted(
+        facts, lookup, keys, how, match_nulls=match_nulls, skewed_lookup=skewed_lookup, skew_like=skew_like
+    )
+
+
+def join_salted(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    match_nulls: bool = False,
+    skewed_lookup: bool = False,
+    skew_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join two large tables with the hot keys of `facts` spread out; `how` is 'inner', 'left' or 'left_semi'.
 
-    The lookup is measured and broadcast if it is small. Otherwise the hot keys of `facts` are salted, and
-    only their lookup rows are copied. The salt is a hash of the whole row, so that a retried task repeats
-    it; give `facts` an id column or aggregate it first.
+    Only the lookup rows of hot keys are copied. The salt is a hash of the whole row, so that a retried task
+    repeats it; give `facts` an id column or aggregate it first.
 
     `skewed_lookup` splits the hot keys of the lookup as well, for an inner join of many to many.
     `skew_like` is a table with the keys of `facts` that is cheaper to search for hot keys.
     """
     if skewed_lookup and how != "inner":
         raise ValueError("only an inner join can split the keys of its lookup")
-    if fits_broadcast(lookup):
-        return join_on(facts, F.broadcast(lookup), keys, how, match_nulls=match_nulls)
-
     hot_in_facts = find_hot_keys(facts if skew_like is None else skew_like, keys)
     hot_in_lookup = find_hot_keys(lookup, keys) if skewed_lookup else {}
     salts = []
     if hot_in_facts:
         salts.append("_fact_salt")
-        facts, lookup = _salt(facts, lookup, keys, hot_in_facts, salts[-1])
+        facts, lookup = _salt(facts, lookup, keys, hot_in_facts, "_fact_salt")
     if hot_in_lookup:
         salts.append("_lookup_salt")
-        lookup, facts = _salt(lookup, facts, keys, hot_in_lookup, salts[-1])
-    # The hint keeps a low size estimate from broadcasting what was just measured to be too large.
+        lookup, facts = _salt(lookup, facts, keys, hot_in_lookup, "_lookup_salt")
+    # The hint keeps a low size estimate from broadcasting a large table.
     return join_on(facts, lookup.hint("merge"), [*keys, *salts], how, match_nulls=match_nulls).drop(*salts)
 
 
-def join_asof(
-    probes: DataFrame,
-    versions: DataFrame,
-    keys: Sequence[str],
-    probe_order: Sequence[str],
-    version_order: Sequence[str],
-    values: Sequence[str],
-) -> DataFrame:
-    """Give each probe a struct `version` with the `values` of its key's last version at or before it.
-
-    Each order names a time and then what breaks its ties. The struct is null if there is no such version,
-    and null keys match each other. Probes and versions are merged in time order, so no probe is ever
-    paired with all versions of its key.
-    """
-    ties = [f"_tie_{place}" for place in range(max(len(probe_order), len(version_order)) - 1)]
-    position = ["_at", "_is_probe", *ties]
-
-    def position_of(rows: DataFrame, order: Sequence[str], is_probe: int) -> list[Column]:
-        at, *breakers = (sort_value(rows, name) for name in order)
-        padded = zip_longest([at, F.lit(is_probe), *breakers], position, fillvalue=F.lit(0).cast("long"))
-        return [value.alias(name) for value, name in padded]
-
-    merged = probes.select("*", *position_of(probes, probe_order, 1)).unionByName(
-        versions.select(*keys, *position_of(versions, version_order, 0), F.struct(*values).alias("version")),
-        allowMissingColumns=True,
-    )
-    matched = with_running(merged, keys, position, version=running_last(F.col("version")))
-    return matched.where(F.col("_is_probe") == 1).drop(*position)
-
-
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, match_nulls: bool = False
 ) -> DataFrame:
@@ -98,19 +81,22 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the uncompressed size of `rows` against the session's limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The greatest sum of `row_bytes` that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """The uncompressed size of each row. File sizes say little about it, as repeated text compresses well."""
+    size = F.lit(_BYTES_PER_FIELD * len(rows.columns))
     for field in rows.schema:
         if not isinstance(field.dataType, _FIXED_WIDTH):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    [(total_bytes,)] = rows.agg(F.sum(row_bytes)).collect()
-    return (total_bytes or 0) <= limit
+            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return size
 
 
 def _salt(
-    skewed: DataFrame, other: DataFrame, keys: Sequence[str], hot_keys: Mapping[int, list[tuple]], salt: str
+    skewed: DataFrame, other: DataFrame, keys: Sequence[str], hot_keys: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Spread each hot key of `skewed` over salts in proportion to its size, and copy its rows in `other`."""
     # One row per hot key, and the size of the sample bounds their number.

@@ -109,7 +109,9 @@ def closing_times(events: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFr
         spread_panes(panes, windows).withColumn("window_kind", F.lit(kind)) for kind, windows in kinds.items()
     )
     counted = F.sum(F.when(was_open(F.col("window_end")), F.col("count")).otherwise(0))
-    closed_at = closings.select("window_end", F.col("closer.arrived_at").alias("closed_at")).distinct()
+    closed_at = (
+        closings.select(F.inline("closings")).groupBy("window_end").agg(F.min("closer.arrived_at").alias("closed_at"))
+    )
     return (
         shares.groupBy("window_kind", *WINDOW)
         .agg(counted.alias("counted_events"), (F.sum("count") - counted).alias("late_events"))

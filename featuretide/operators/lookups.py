@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from featuretide.functions.instants import freshness_millis, millis_between, parse_any_zone
 from featuretide.functions.text import trim_white_space
+from featuretide.operators.asof import merge_asof
 from featuretide.operators.features import FEATURE_KEY
-from featuretide.operators.joins import join_asof, join_lookup
+from featuretide.operators.joins import join_lookup
 from featuretide.operators.serving import keyed_records, latest_values
 from featuretide.sources.inputs import RECORD_ARRIVAL
 from featuretide.workspace import materialize
@@ -53,7 +54,7 @@ def values_when_asked(requests: DataFrame, records: DataFrame) -> DataFrame:
         .drop("known_from")
     )
     values = [*RECORD_ARRIVAL, "feature_value"]
-    return join_asof(materialize(probes), keyed, FEATURE_KEY, REQUEST_ORDER, RECORD_ARRIVAL, values).select(
+    return merge_asof(materialize(probes), keyed, FEATURE_KEY, REQUEST_ORDER, RECORD_ARRIVAL, values).select(
         "request_id",
         "feature_name",
         "entity_id",
@@ -70,7 +71,7 @@ def freshness_when_asked(requests: DataFrame, records: DataFrame) -> DataFrame:
     matching_searches = F.array_distinct(F.array("entity_id", F.lit(EVERYTHING)))
     usable = measured.where(F.col("freshness_ms").isNotNull()).withColumn("entity_id", F.explode(matching_searches))
     values = ["record_id", "freshness_ms"]
-    answered = join_asof(_distinct_requests(requests), usable, ["entity_id"], REQUEST_ORDER, RECORD_ARRIVAL, values)
+    answered = merge_asof(_distinct_requests(requests), usable, ["entity_id"], REQUEST_ORDER, RECORD_ARRIVAL, values)
     return answered.select("request_id", "version.*")
 
 

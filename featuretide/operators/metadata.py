@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.operators.joins import join_asof, join_lookup
+from featuretide.operators.asof import join_asof
+from featuretide.operators.joins import join_lookup
 from featuretide.operators.ranking import latest_per_key
 from featuretide.operators.running import running_last, with_running
 from featuretide.sources.inputs import EVENT_ARRIVAL, MESSAGE_ARRIVAL, VERSION_ARRIVAL
@@ -48,17 +49,16 @@ def compact_messages(messages: DataFrame) -> DataFrame:
 
 def with_category_at_event_time(events: DataFrame, metadata: DataFrame) -> DataFrame:
     """Add the `category` published last at or before each timed event, and whether it `has_version`."""
-    published = metadata.dropna(subset=["content_id", "publish_timestamp"])
+    published = metadata.where(F.col("publish_timestamp").isNotNull())
     timed = events.where(F.col("event_time").isNotNull())
-    matched = join_asof(timed, published, ["content_id"], ("event_time", "event_id"), PUBLICATION_ORDER, ["category"])
+    matched = join_asof(timed, published, "content_id", ("event_time", "event_id"), PUBLICATION_ORDER, ["category"])
     return matched.select(*events.columns, "version.category", F.col("version").isNotNull().alias("has_version"))
 
 
 def with_version_at_arrival(events: DataFrame, metadata: DataFrame) -> DataFrame:
     """Add the version of each event's content that had arrived last when the event did."""
-    keyed = metadata.where(F.col("content_id").isNotNull())
     values = ["version_id", "category", "creator_id"]
-    matched = join_asof(events, keyed, ["content_id"], EVENT_ARRIVAL, VERSION_ARRIVAL, values)
+    matched = join_asof(events, metadata, "content_id", EVENT_ARRIVAL, VERSION_ARRIVAL, values)
     return matched.select(*events.columns, "version.*")
 
 

@@ -10,7 +10,7 @@ from featuretide.functions.decimals import ratio
 from featuretide.functions.instants import DAY, HOUR, SECOND, floor_to, micros, micros_between, shift
 from featuretide.operators.affinity import AFFINITY_KEY
 from featuretide.operators.features import Branch, branches, click_branch, event_sums, merged_sums
-from featuretide.operators.joins import join_lookup
+from featuretide.operators.joins import join_salted
 from featuretide.operators.metadata import with_category_at_event_time
 from featuretide.operators.running import running_sum, with_running
 from featuretide.workspace import materialize
@@ -25,9 +25,9 @@ def features_before_events(
     described = _with_earlier_affinity(categorised)
     for branch in branches(config):
         pane_start = floor_to("event_time", branch.windows.slide)
-        described = join_lookup(
+        described = join_salted(
             described.withColumn("pane_start", pane_start),
-            materialize(_last_finished_windows(branch, events)),
+            _last_finished_windows(branch, events),
             [branch.entity, "pane_start"],
             "left",
             skew_like=categorised.withColumn("pane_start", pane_start),

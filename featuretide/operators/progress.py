@@ -9,6 +9,7 @@ from featuretide.config import DEFAULTS, FeatureConfig
 from featuretide.functions.instants import HOUR, MINUTE, floor_to, lag_millis, millis_between, shift
 from featuretide.operators.quantiles import approximate_quantiles
 from featuretide.operators.watermarks import along_calendar, with_watermark
+from featuretide.workspace import materialize
 
 
 def watermark_per_minute(events: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFrame:
@@ -27,20 +28,24 @@ def watermarks_across_shards(events: DataFrame, config: FeatureConfig = DEFAULTS
 
     An idle shard keeps its watermark, and a shard that has none yet holds everything back.
     """
+    active = materialize(
+        events.groupBy("shard_no", floor_to("arrived_at", MINUTE).alias("arrival_minute")).agg(
+            shift(F.max("event_time"), -config.watermark_delay).alias("watermark")
+        )
+    )
     calendar = along_calendar("arrival_minute")
-    whole_calendar = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    active = (
-        events.groupBy("shard_no", floor_to("arrived_at", MINUTE).alias("arrival_minute"))
-        .agg(shift(F.max("event_time"), -config.watermark_delay).alias("watermark"))
-        .withColumn("own_step", F.dense_rank().over(calendar))
-        .withColumn("last_step", F.max("own_step").over(whole_calendar))
+    steps = active.select("arrival_minute").distinct().withColumns(
+        {
+            "own_step": F.row_number().over(calendar),
+            "last_step": F.count("*").over(calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
     )
     # A shard's row stands for all minutes up to its next row; its first also for the minutes before.
     shard = Window.partitionBy("shard_no").orderBy("own_step")
     first_step = F.when(F.lag("own_step").over(shard).isNull(), 1).otherwise(F.col("own_step"))
     final_step = F.coalesce(F.lead("own_step").over(shard) - 1, "last_step")
     carried = (
-        active.repartition("shard_no")
+        active.join(steps, "arrival_minute")
         .withColumns({"watermark": F.max("watermark").over(shard), "step": F.sequence(first_step, final_step)})
         .withColumn("step", F.explode("step"))
         .withColumn("watermark", F.when(F.col("step") >= F.col("own_step"), F.col("watermark")))

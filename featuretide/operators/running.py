@@ -16,12 +16,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
-from featuretide.operators.hot_keys import find_hot_keys, key_hash
+from featuretide.operators.hot_keys import HotKeys, find_hot_keys, key_hash
 
 
 @dataclass(frozen=True)
 class Running:
-    """One running aggregate. Rows where `value` is null leave it unchanged."""
+    """One running aggregate. Rows where `value` is null leave it unchanged.
+
+    `fold` is the window function over the values, and `summarise` the aggregate that reduces a whole piece,
+    given its values and their positions, to one value that `fold` can go on from.
+    """
 
     value: Column
     fold: Callable[[Column], Column]
@@ -78,19 +82,13 @@ def sort_value(rows: DataFrame, name: str, backwards: bool = False) -> Column:
 
 
 def _split_and_seed(
-    rows: DataFrame,
-    keys: Sequence[str],
-    steps: Sequence[str],
-    hot_keys: Mapping[int, list[tuple]],
-    columns: Mapping[str, Running],
+    rows: DataFrame, keys: Sequence[str], steps: Sequence[str], hot_keys: HotKeys, columns: Mapping[str, Running]
 ) -> DataFrame:
     """Number the pieces, and add the seed rows. Those have null order values and so sort first."""
-    cuts = [(hashed, *cut) for hashed in sorted(hot_keys) for cut in hot_keys[hashed]]
-    cut_arrays = {
-        field: F.from_json(F.lit(json.dumps(values)), ArrayType(rows.schema[field].dataType))
-        for field, values in zip(["_hash", *steps], zip(*cuts))
-    }
-    pieces = _number_pieces(rows, cut_arrays, len(cuts))
+    fields = ["_hash", *steps]
+    cuts = [dict(zip(fields, (hashed, *cut))) for hashed in sorted(hot_keys) for cut in hot_keys[hashed]]
+    cut_array = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.select(*fields).schema))
+    pieces = _number_pieces(rows, F.struct(*fields), cut_array, len(cuts))
 
     has_value = F.coalesce(*(F.when(F.col(name).isNotNull(), True) for name in columns))
     summaries = (
@@ -105,29 +103,22 @@ def _split_and_seed(
     )
     # A summary seeds the key's following pieces, up to the next one that has a summary of its own.
     so_far = Window.partitionBy(*keys, "_hash").orderBy("_piece")
+    last_piece_of_key = F.size(F.filter(cut_array, lambda cut: cut["_hash"] <= F.col("_hash")))
     totals = summaries.select(
         *keys,
-        "_hash",
         *(running.fold(F.col(name)).over(so_far).alias(name) for name, running in columns.items()),
-        F.sequence(F.col("_piece") + 1, F.lead("_piece", 1, len(cuts) + 1).over(so_far)).alias("_piece"),
+        (F.col("_piece") + 1).alias("_first"),
+        F.coalesce(F.lead("_piece").over(so_far), last_piece_of_key).alias("_last"),
     )
-    owner = F.get(cut_arrays["_hash"], F.col("_piece") - 1)
-    seeds = totals.withColumn("_piece", F.explode("_piece")).where(owner == F.col("_hash"))
+    seeded_piece = F.explode(F.sequence("_first", "_last")).alias("_piece")
+    seeds = totals.where(F.col("_first") <= F.col("_last")).select(*keys, *columns, seeded_piece)
     return pieces.unionByName(seeds, allowMissingColumns=True)
 
 
-def _number_pieces(rows: DataFrame, cut_arrays: Mapping[str, Column], cut_count: int) -> DataFrame:
-    """Count the cuts at or before each row, by a binary search.
-
-    It is unrolled and compares field by field, which keeps it in generated code and free of allocations.
-    """
-    arrays = {f"_cuts{field}": array for field, array in cut_arrays.items()}
-    rows = rows.withColumns(arrays)
+def _number_pieces(rows: DataFrame, position: Column, cut_array: Column, cut_count: int) -> DataFrame:
+    """Count the cuts at or before each row, by a binary search that is unrolled to stay in generated code."""
     for bit in reversed(range(cut_count.bit_length())):
         stride = 1 << bit
-        passed = "true"
-        for field in reversed(list(cut_arrays)):
-            cut = f"get(_cuts{field}, _piece + {stride - 1})"
-            passed = f"if({cut} = {field}, {passed}, {cut} < {field})"
-        rows = rows.withColumn("_piece", F.expr(f"_piece + if({passed}, {stride}, 0)"))
-    return rows.drop(*arrays)
+        passed = F.get(cut_array, F.col("_piece") + (stride - 1)) <= position
+        rows = rows.withColumn("_piece", F.col("_piece") + F.when(passed, stride).otherwise(0))
+    return rows

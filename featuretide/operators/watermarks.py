@@ -39,10 +39,10 @@ def missed_windows(windows: Windows, watermark: Column | str) -> Column:
 
 
 def window_closings(events: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFrame:
-    """Per pane with events and end of a window that holds it, the arrival that closed that window.
+    """Per pane with events, the `closings` of the windows that hold it. The table grows only with the calendar.
 
-    `closer` is the `arrived_at` and `event_id` of the first event whose time reaches the end plus the delay.
-    Windows that never close have no row. The table has a few rows per pane of time.
+    A closing is a `window_end` and its `closer`: the `arrived_at` and `event_id` of the first event whose
+    time reaches that end plus the delay. Windows that never close have none.
     """
     first_arrivals = (
         events.where(F.col("event_time").isNotNull())
@@ -62,12 +62,13 @@ def window_closings(events: DataFrame, config: FeatureConfig = DEFAULTS) -> Data
         F.struct(F.col("closes_until").alias("window_end"), "arrival"),
         *(F.struct(end.alias("window_end"), F.lit(None).alias("arrival")) for end in ends),
     )
-    closings = (
+    return materialize(
         first_arrivals.select("pane_start", F.inline(marks))
         .withColumn("closer", F.min("arrival").over(along_calendar(F.desc("window_end"))))
         .where(F.col("arrival").isNull() & F.col("closer").isNotNull())
+        .groupBy("pane_start")
+        .agg(F.collect_set(F.struct("window_end", "closer")).alias("closings"))
     )
-    return materialize(closings.select("pane_start", "window_end", "closer").distinct())
 
 
 def with_closed_until(
@@ -78,11 +79,10 @@ def with_closed_until(
     This decides which windows an event misses just as its watermark does, without shuffling the events.
     """
     closings = window_closings(events, config) if closings is None else closings
-    per_pane = closings.groupBy("pane_start").agg(F.collect_list(F.struct("window_end", "closer")).alias("closings"))
     paned = events.withColumn("pane_start", floor_to("event_time", config.pane))
     own_windows = (
         F.get("closings", place) for place in range(config.user_windows.overlap + config.content_windows.overlap)
     )
     closed_ends = (F.when(own["closer"] < F.struct(*EVENT_ARRIVAL), own["window_end"]) for own in own_windows)
-    judged = join_lookup(paned, per_pane, ["pane_start"], "left")
+    judged = join_lookup(paned, closings, ["pane_start"], "left")
     return judged.select(*events.columns, F.greatest(*closed_ends).alias("closed_until"))

@@ -15,7 +15,7 @@ from featuretide.streaming.affinity import AffinityCounts
 from featuretide.streaming.feature_store import FeatureStore
 from featuretide.streaming.messages import Quarantine, decode_both, split_batch
 from featuretide.streaming.open_windows import OpenWindows
-from featuretide.streaming.runner import StreamingJob
+from featuretide.streaming.runner import StreamingJob, side_by_side
 from featuretide.workspace import cached
 
 
@@ -61,6 +61,9 @@ class FeatureJob(StreamingJob):
         """Handle one micro-batch of decoded messages."""
         with cached(batch):
             events, metadata = split_batch(self.quarantine.sift(batch, label))
-            windowed = self.windows.advance(events.withColumnRenamed("message_id", "event_id"), label)
-            affinity = as_features(self.affinity.advance(events, metadata, label))
+            windowed, affinity = side_by_side(
+                self.spark,
+                lambda: self.windows.advance(events.withColumnRenamed("message_id", "event_id"), label),
+                lambda: as_features(self.affinity.advance(events, metadata, label)),
+            )
         self.store.publish(windowed.unionByName(affinity, allowMissingColumns=True), label)

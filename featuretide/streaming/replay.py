@@ -49,8 +49,8 @@ def rehearse_restart(
     metadata_messages: DataFrame,
     folder: str,
     config: FeatureConfig = DEFAULTS,
-    steps: int = 3,
-    stop_at: int = 1,
+    steps: int = 2,
+    stop_at: int = 0,
 ) -> FeatureJob:
     """Replay the logs in `steps` deliveries, each through a newly started job, and return the last job.
 

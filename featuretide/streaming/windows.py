@@ -56,10 +56,11 @@ class ClosedWindowJob(StreamingJob):
     def windows(self) -> DataFrame:
         """The records gathered into one row per entity and window."""
         branch = self.branch
-        values = (
-            F.max(F.when(F.col("feature_name") == name, F.col("feature_value"))).alias(name) for name in branch.features
-        )
-        return self.records().groupBy(F.col("entity_id").alias(branch.entity), *WINDOW, *branch.sums).agg(*values)
+        window = [F.col("entity_id").alias(branch.entity), *WINDOW, *branch.sums]
+        values = {name: F.when(F.col("feature_name") == name, F.col("feature_value")) for name in branch.features}
+        if len(values) == 1:
+            return self.records().select(*window, *(value.alias(name) for name, value in values.items()))
+        return self.records().groupBy(*window).agg(*(F.max(value).alias(name) for name, value in values.items()))
 
 
 class RevisedWindowJob(StreamingJob):
