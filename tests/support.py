@@ -1,16 +1,29 @@
-"""Helpers for comparing Spark's results with DuckDB's."""
+"""Helpers for building small inputs and for comparing Spark's results with DuckDB's."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from featuretide.sources.inputs import INPUT_TABLES
+from featuretide.sources.inputs import INPUT_TABLES, InputTable
+
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def at(text: str) -> datetime:
@@ -18,20 +31,73 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text if "-" in text else f"2025-03-09 {text}").replace(tzinfo=UTC)
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with a view for each input table that the folder holds."""
-    connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        path = Path(table.path(data_dir))
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM read_parquet('{files}')")
-    return connection
+def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    """A table from rows and a schema such as 'id bigint, name string'."""
+    fields = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
+def add_file(data_dir: Path | str, table: InputTable, rows: pa.Table | Iterable[Sequence]) -> None:
+    """Add one Parquet file to an input table."""
+    folder = Path(table.path(str(data_dir)))
+    folder.mkdir(parents=True, exist_ok=True)
+    content = rows if isinstance(rows, pa.Table) else arrow_table(table.schema, rows)
+    pq.write_table(content, folder / f"{uuid.uuid4().hex}.parquet")
+
+
+def records(rows: DataFrame) -> list[dict]:
+    """The rows as dicts, with times in UTC."""
+    return rows.toArrow().to_pylist()
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or the named columns of them, sorted with nulls last."""
+    values = (tuple(row.values()) for row in records(rows.select(*columns) if columns else rows))
+    return sorted(values, key=lambda row: [(value is None, value) for value in row])
+
+
+def evaluate(spark: SparkSession, schema: str, inputs: Sequence[Sequence], expression: Column) -> list:
+    """The value of `expression` for each row of `inputs`, in order."""
+    numbered = frame(spark, f"place int, {schema}", [(place, *row) for place, row in enumerate(inputs)])
+    # The shuffle keeps the optimiser from folding the expression, so it runs as generated code.
+    return [value for _, value in tuples(numbered.repartition(2).select("place", expression.alias("value")))]
+
+
+def largest_partition_share(spark: SparkSession, rows: DataFrame) -> float:
+    """The share of `rows` that the fullest task of their last stage holds."""
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(count["counts"] for count in tasks.value_counts().to_pylist()) / len(tasks)
+
+
+@contextmanager
+def settings(spark: SparkSession, chosen: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in chosen}
+    for name, value in chosen.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
-    with connect(data_dir) as connection:
-        return connection.execute(sql).to_arrow_table()
+def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
+    """Run `sql` in DuckDB, with a view for each input table that the folder holds."""
+    with duckdb.connect() as connection:
+        for table in INPUT_TABLES:
+            path = Path(table.path(str(data_dir)))
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM read_parquet('{files}')")
+        return connection.sql(sql).to_arrow_table()
 
 
 def sorted_rows(result: DataFrame | pa.Table) -> list[tuple]:
@@ -51,5 +117,5 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual_rows) == len(expected_rows)
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame, data_dir: Path | str, sql: str) -> None:
     assert_same_rows(actual, run_sql(data_dir, sql))
