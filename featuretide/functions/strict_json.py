@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null"
-# A scalar before a colon stays bare, or tagging would turn it into a valid key.
-_TOKEN = rf'(?s)"({_STRING_BODY})"|({_SCALAR})(?!\s*+:)'
+# Tagging must never repair a payload. So a scalar before a colon stays bare, and a string that is never
+# closed is kept as it is behind an empty token, where it is a syntax error.
+_TOKEN = rf'(?s)"({_STRING_BODY})"|({_SCALAR})(?!\s*+:)|(".*)'
 _TAGGED_TOKEN = rf'(?s)("):({_STRING_BODY}")|"([^":]++):"'
 # A string without escapes or an integer, in the same two groups as a token.
 _PLAIN_VALUE = r'(?:"([^"\\\x00-\x1f]*)"|(-?(?:0|[1-9]\d*)))'
@@ -165,7 +166,7 @@ def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def _parse_with_marker(payload: Column, element_type: str) -> Column:
-    tagged = F.regexp_replace(payload, _TOKEN, '"$2:$1"')
+    tagged = F.regexp_replace(payload, _TOKEN, '"$2:$1"$3')
     wrapped = F.concat(F.lit('{"pair":['), tagged, F.lit(',{"marker":""}]}'))
     return F.from_json(wrapped, f"pair array<{element_type}>, corrupt string", _PARSER_OPTIONS)
 

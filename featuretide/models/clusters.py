@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from featuretide.workspace import materialize
+
+# MLlib fails if its start finds fewer centres than it was asked for, as its default of two steps may.
+START_STEPS = 5
 
 
 def cluster_users(points: DataFrame, coordinates: Column, count: int, name: str, iterations: int) -> DataFrame:
     """Give each `user_id` the number, in column `name`, of one of at most `count` clusters."""
-    vectors = points.select("user_id", array_to_vector(coordinates).alias("features"))
-    model = KMeans(k=count, maxIter=iterations, seed=1, predictionCol=name).fit(vectors)
+    located = materialize(points.select("user_id", coordinates.alias("point")))
+    count = located.select("point").distinct().limit(count).count()
+    if count < 2:
+        return located.select("user_id", F.lit(0).alias(name))
+    vectors = located.select("user_id", array_to_vector(F.col("point")).alias("features"))
+    model = KMeans(k=count, initSteps=START_STEPS, maxIter=iterations, seed=1, predictionCol=name).fit(vectors)
     return model.transform(vectors).select("user_id", name)

@@ -117,6 +117,9 @@ def _split_and_seed(
 
 def _number_pieces(rows: DataFrame, position: Column, cut_array: Column, cut_count: int) -> DataFrame:
     """Count the cuts at or before each row, by a binary search that is unrolled to stay in generated code."""
+    # Over in-memory rows the optimiser would run the search itself and parse the cuts again for each row.
+    # It stops at a generator.
+    rows = rows.withColumn("_piece", F.explode(F.array("_piece")))
     for bit in reversed(range(cut_count.bit_length())):
         stride = 1 << bit
         passed = F.get(cut_array, F.col("_piece") + (stride - 1)) <= position

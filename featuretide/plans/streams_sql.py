@@ -21,6 +21,13 @@ SELECT entity_id, feature_name, feature_value, window_end FROM ({STREAMED_FEATUR
 QUALIFY row_number() OVER (PARTITION BY entity_id, feature_name ORDER BY window_end DESC) = 1
 """
 
+FINAL_PROGRESS = f"""
+WITH {_DECODED}
+SELECT count(*) AS events, max(event_time) - INTERVAL 30 SECOND AS watermark,
+    count(*) FILTER (NOT {sql.ON_TIME}) AS user_late_dropped
+FROM {sql.in_hours(sql.with_watermark("events"))}
+"""
+
 # These two hold for a table read in one micro-batch, within which Spark's watermark drops nothing.
 CLOSED_USER_WINDOWS = f"""
 SELECT * FROM ({sql.user_windows(sql.EVENTS)}) WHERE {_is_closed(f"{sql.EVENTS} WHERE user_id IS NOT NULL")}
