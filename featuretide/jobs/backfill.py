@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from featuretide.config import DEFAULTS, FeatureConfig
 from featuretide.operators.affinity import affinity_over_all_versions, as_features
-from featuretide.operators.features import FEATURE_COLUMNS, divide_fractions, window_fractions
+from featuretide.operators.features import FEATURE_COLUMNS, branches, union_all
 from featuretide.sources.stored import SnapshotTable
 
 
 def all_features(events: DataFrame, metadata: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFrame:
     """All four features by the streaming job's definitions, with no event dropped as late."""
-    windowed = divide_fractions(window_fractions(events, config))
+    windowed = union_all(branch.records(branch.counts(events)) for branch in branches(config))
     affinity = as_features(affinity_over_all_versions(events, metadata))
     return windowed.unionByName(affinity, allowMissingColumns=True).select(*FEATURE_COLUMNS)
 

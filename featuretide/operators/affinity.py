@@ -26,19 +26,15 @@ def count_versions(metadata: DataFrame) -> DataFrame:
     return keyed.groupBy("content_id", "category").agg(F.count("*").alias("versions"))
 
 
-def count_matches(interactions: DataFrame, versions: DataFrame, skew_like: DataFrame | None = None) -> DataFrame:
-    """Pairs of an event and a version of its item, counted by multiplying; `sum_affinity` adds them up."""
-    matched = join_lookup(interactions, versions, ["content_id"], skewed_lookup=True, skew_like=skew_like)
-    return matched.select(*AFFINITY_KEY, (F.col("events") * F.col("versions")).alias("affinity"))
-
-
-def sum_affinity(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*AFFINITY_KEY).agg(F.sum("affinity").alias("affinity"))
+def count_matches(matched: DataFrame) -> DataFrame:
+    """Affinity from interactions joined to versions. The pairs are counted by multiplying, never listed."""
+    return matched.groupBy(*AFFINITY_KEY).agg(F.sum(F.col("events") * F.col("versions")).alias("affinity"))
 
 
 def affinity_over_all_versions(events: DataFrame, metadata: DataFrame) -> DataFrame:
     """Affinity as the streaming job counts it: every published version of an item matches every event."""
-    return sum_affinity(count_matches(count_interactions(events), count_versions(metadata), skew_like=events))
+    interactions, versions = count_interactions(events), count_versions(metadata)
+    return count_matches(join_lookup(interactions, versions, ["content_id"], skewed_lookup=True, skew_like=events))
 
 
 def with_current_category(events: DataFrame, metadata: DataFrame, *keep: str, keep_null: bool = False) -> DataFrame:

@@ -114,26 +114,27 @@ class Branch:
             window_end = shift("window_start", self.windows.size).alias("window_end")
             return panes.select(self.entity, "window_start", window_end, *self.sums)
         if drop_late:
-            shares = self.spread(self.panes(events, "closed_until")).where(was_open(F.col("window_end")))
-        else:
-            shares = self.spread(self.panes(events))
+            return self.merge_panes(self.panes(events, "closed_until"), was_open(F.col("window_end")))
+        return self.merge_panes(self.panes(events))
+
+    def merge_panes(self, panes: DataFrame, counts_in_window: Column | None = None) -> DataFrame:
+        """The sums per entity and window. A row of `panes` counts in all its windows, or in the chosen ones."""
+        shares = self.spread(panes)
+        if counts_in_window is not None:
+            shares = shares.where(counts_in_window)
         return shares.groupBy(self.entity, *WINDOW).agg(*merged_sums(*self.sums))
 
     def values(self, events: DataFrame, drop_late: bool = False) -> DataFrame:
         """One row per entity and window, with the features and the sums behind them."""
         return with_rates(self.counts(events, drop_late), *self.features)
 
-    def fractions(self, counts: DataFrame, *keep: str) -> DataFrame:
-        """One row per entity, window and feature, with its `numerator` and `denominator`."""
-        fractions = (
-            F.struct(
-                F.lit(name).alias("feature_name"),
-                F.col(numerator).cast("decimal(38,0)").alias("numerator"),
-                F.col(denominator).alias("denominator"),
-            )
-            for name, (numerator, denominator) in self.ratios.items()
+    def records(self, counts: DataFrame, *keep: str) -> DataFrame:
+        """`counts` in the store's form, one row per entity, window and feature, with the columns `keep`."""
+        features = (
+            F.struct(F.lit(name).alias("feature_name"), F.col(name).alias("feature_value")) for name in self.features
         )
-        return counts.select(F.col(self.entity).alias("entity_id"), *WINDOW, *keep, F.inline(F.array(*fractions)))
+        rated = with_rates(counts, *self.features).withColumnRenamed(self.entity, "entity_id")
+        return rated.select("*", F.inline(F.array(*features))).select(*FEATURE_COLUMNS, *keep)
 
     def _streaming_counts(self, events: DataFrame) -> DataFrame:
         # Spark closes windows and frees their state only for a grouping made by `window`.
@@ -165,17 +166,6 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def window_fractions(events: DataFrame, config: FeatureConfig = DEFAULTS, drop_late: bool = False) -> DataFrame:
-    """The fractions of all windowed features."""
-    return union_all(branch.fractions(branch.counts(events, drop_late)) for branch in branches(config))
-
-
-def divide_fractions(fractions: DataFrame) -> DataFrame:
-    """Replace `numerator` and `denominator` by the `feature_value` that the store holds."""
-    feature_value = ratio_text(F.col("numerator"), F.col("denominator"))
-    return fractions.withColumn("feature_value", feature_value).drop("numerator", "denominator")
-
-
 def daily_user_features(events: DataFrame) -> DataFrame:
     """Each user's features per UTC day, from the sums of their hours rather than the mean of their rates."""
     users = user_branch()

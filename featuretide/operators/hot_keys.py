@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ HotKeys = dict[int, list[tuple]]
 
 def key_hash(keys: Sequence[str]) -> Column:
     """A fixed-size stand-in for a key. Keys that collide are merely split alike."""
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+    return F.xxhash64(*keys)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
@@ -44,3 +45,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
         for hashed, positions in positions_by_key.items()
         if len(positions) > HOT_SAMPLES
     }
+
+
+def mark_hot_keys(rows: DataFrame, keys: Sequence[str], hot_keys: HotKeys, order: Sequence[str] = ()) -> DataFrame:
+    """Add the key's number of `_pieces` and an array `<name>_cuts` per `order` column; null unless it is hot.
+
+    The size of the sample bounds what is broadcast here: at most `MAX_PIECES` cuts over all keys.
+    """
+    columns = {"_hot_hash": list(hot_keys), "_pieces": [len(cuts) + 1 for cuts in hot_keys.values()]}
+    for place, name in enumerate(order):
+        columns[f"{name}_cuts"] = [[cut[place] for cut in cuts] for cuts in hot_keys.values()]
+    hot = rows.sparkSession.createDataFrame(pa.table(columns))
+    return rows.join(F.broadcast(hot), key_hash(keys) == F.col("_hot_hash"), "left").drop("_hot_hash")

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from featuretide.operators.hot_keys import HotKeys, find_hot_keys, key_hash
+from featuretide.operators.hot_keys import HotKeys, find_hot_keys, mark_hot_keys
 
 BROADCAST_LIMIT_SETTING = "spark.featuretide.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -29,14 +28,20 @@ def join_lookup(
     skew_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large table to a lookup table: by broadcast if that is measured to be small, else by `join_salted`."""
-    [(size,)] = lookup.agg(F.sum(row_bytes(lookup))).collect()
-    if (size or 0) <= broadcast_limit(lookup.sparkSession):
+    if is_small(lookup):
         return join_on(facts, F.broadcast(lookup), keys, how, match_nulls=match_nulls)
     return join_salted(
         facts, lookup, keys, how, match_nulls=match_nulls, skewed_lookup=skewed_lookup, skew_like=skew_like
     )
 
 
+def join_smaller(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of many to many where either side may be the small one. `right` is measured first."""
+    if is_small(right):
+        return left.join(F.broadcast(right), list(keys))
+    return join_lookup(right, left, keys, skewed_lookup=True)
+
+
 def join_salted(
     facts: DataFrame,
     lookup: DataFrame,
@@ -81,6 +86,12 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` may be broadcast. They are read once to find out."""
+    [(size,)] = rows.agg(F.sum(row_bytes(rows))).collect()
+    return (size or 0) <= broadcast_limit(rows.sparkSession)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The greatest sum of `row_bytes` that may be broadcast."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
@@ -99,16 +110,10 @@ def _salt(
     skewed: DataFrame, other: DataFrame, keys: Sequence[str], hot_keys: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Spread each hot key of `skewed` over salts in proportion to its size, and copy its rows in `other`."""
-    # One row per hot key, and the size of the sample bounds their number.
-    fan_out = pa.table({"_hash": list(hot_keys), "_salts": [len(cuts) + 1 for cuts in hot_keys.values()]})
-    hot = F.broadcast(skewed.sparkSession.createDataFrame(fan_out))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def with_salt(rows: DataFrame, value: Column) -> DataFrame:
-        marked = rows.withColumn("_hash", key_hash(keys)).join(hot, "_hash", "left")
-        return marked.select(*rows.columns, value.alias(salt))
-
+    salts = F.coalesce("_pieces", F.lit(1))
+    one_salt = F.pmod(F.xxhash64(*skewed.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
-        with_salt(skewed, F.pmod(F.xxhash64(*skewed.columns), salts)),
-        with_salt(other, F.explode(F.sequence(F.lit(0), salts - 1))),
+        mark_hot_keys(skewed, keys, hot_keys).select(*skewed.columns, one_salt.alias(salt)),
+        mark_hot_keys(other, keys, hot_keys).select(*other.columns, every_salt.alias(salt)),
     )

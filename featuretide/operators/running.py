@@ -8,15 +8,14 @@ ordinary window then runs over every piece in parallel. The rows are shuffled on
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, TimestampType
+from pyspark.sql.types import TimestampType
 
-from featuretide.operators.hot_keys import HotKeys, find_hot_keys, key_hash
+from featuretide.operators.hot_keys import HotKeys, find_hot_keys, mark_hot_keys
 
 
 @dataclass(frozen=True)
@@ -61,18 +60,24 @@ def with_running(
     """
     steps = {f"_order_{name}": sort_value(rows, name, backwards) for name in order}
     values = {name: running.value for name, running in columns.items()}
-    prepared = rows.withColumns({**steps, **values, "_hash": key_hash(keys), "_piece": F.lit(0)})
-    hot_keys = find_hot_keys(prepared, keys, list(steps))
+    # One key for all rows. A literal would do, but would turn the hash join with the cuts into a nested loop.
+    whole_table = F.xxhash64(order[0]) % 1
+    prepared = rows.withColumns({**steps, **values, "_whole_table": whole_table, "_piece": F.lit(0)})
+    split_by = keys or ["_whole_table"]
+    hot_keys = find_hot_keys(prepared, split_by, list(steps))
     if hot_keys:
-        prepared = _split_and_seed(prepared, keys, list(steps), hot_keys, columns)
+        pieces = _number_pieces(prepared, split_by, list(steps), hot_keys)
+        prepared = pieces.unionByName(_seeds(pieces, keys, list(steps), columns), allowMissingColumns=True)
 
-    piece = Window.partitionBy(*keys, "_piece").orderBy(*steps)
+    # A seed has no order values, so it comes first in its piece.
+    direction = F.desc_nulls_first if backwards else F.asc_nulls_first
+    piece = Window.partitionBy(*keys, "_piece").orderBy(*map(direction, order))
     results = {}
     for name, running in columns.items():
         frame = piece.rowsBetween(Window.unboundedPreceding, 0 if running.include_current else -1)
         results[name] = running.fold(F.col(name)).over(frame)
-    is_seed = F.col(next(iter(steps))).isNull()
-    return prepared.withColumns(results).where(~is_seed).drop(*steps, "_hash", "_piece")
+    is_seed = F.col(order[0]).isNull()
+    return prepared.withColumns(results).where(~is_seed).select(*dict.fromkeys([*rows.columns, *columns]))
 
 
 def sort_value(rows: DataFrame, name: str, backwards: bool = False) -> Column:
@@ -81,19 +86,26 @@ def sort_value(rows: DataFrame, name: str, backwards: bool = False) -> Column:
     return F.bitwise_not(value) if backwards else value
 
 
-def _split_and_seed(
-    rows: DataFrame, keys: Sequence[str], steps: Sequence[str], hot_keys: HotKeys, columns: Mapping[str, Running]
-) -> DataFrame:
-    """Number the pieces, and add the seed rows. Those have null order values and so sort first."""
-    fields = ["_hash", *steps]
-    cuts = [dict(zip(fields, (hashed, *cut))) for hashed in sorted(hot_keys) for cut in hot_keys[hashed]]
-    cut_array = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.select(*fields).schema))
-    pieces = _number_pieces(rows, F.struct(*fields), cut_array, len(cuts))
+def _number_pieces(rows: DataFrame, keys: Sequence[str], steps: Sequence[str], hot_keys: HotKeys) -> DataFrame:
+    """Count the cuts of its key at or before each row, by a binary search with one projection per halving."""
+    marked = mark_hot_keys(rows, keys, hot_keys, steps)
+    for bit in reversed(range(max(map(len, hot_keys.values())).bit_length())):
+        stride = 1 << bit
+        # Column by column, which is several times faster than comparing two structs.
+        passed = F.lit(True)
+        for step in reversed(steps):
+            cut = F.get(f"{step}_cuts", F.col("_piece") + (stride - 1))
+            passed = (cut < F.col(step)) | ((cut == F.col(step)) & passed)
+        marked = marked.withColumn("_piece", F.col("_piece") + F.when(passed, stride).otherwise(0))
+    return marked.select(*rows.columns, "_pieces")
+
 
+def _seeds(pieces: DataFrame, keys: Sequence[str], steps: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    """For each piece of a hot key, one row that stands for all the key's earlier pieces."""
     has_value = F.coalesce(*(F.when(F.col(name).isNotNull(), True) for name in columns))
     summaries = (
-        pieces.where(F.col("_hash").isin(*hot_keys) & has_value)
-        .groupBy(*keys, "_hash", "_piece")
+        pieces.where(F.col("_pieces").isNotNull() & has_value)
+        .groupBy(*keys, "_pieces", "_piece")
         .agg(
             *(
                 running.summarise(F.col(name), F.when(F.col(name).isNotNull(), F.struct(*steps))).alias(name)
@@ -102,26 +114,12 @@ def _split_and_seed(
         )
     )
     # A summary seeds the key's following pieces, up to the next one that has a summary of its own.
-    so_far = Window.partitionBy(*keys, "_hash").orderBy("_piece")
-    last_piece_of_key = F.size(F.filter(cut_array, lambda cut: cut["_hash"] <= F.col("_hash")))
+    so_far = Window.partitionBy(*keys, "_pieces").orderBy("_piece")
     totals = summaries.select(
         *keys,
         *(running.fold(F.col(name)).over(so_far).alias(name) for name, running in columns.items()),
         (F.col("_piece") + 1).alias("_first"),
-        F.coalesce(F.lead("_piece").over(so_far), last_piece_of_key).alias("_last"),
+        F.coalesce(F.lead("_piece").over(so_far), F.col("_pieces") - 1).alias("_last"),
     )
     seeded_piece = F.explode(F.sequence("_first", "_last")).alias("_piece")
-    seeds = totals.where(F.col("_first") <= F.col("_last")).select(*keys, *columns, seeded_piece)
-    return pieces.unionByName(seeds, allowMissingColumns=True)
-
-
-def _number_pieces(rows: DataFrame, position: Column, cut_array: Column, cut_count: int) -> DataFrame:
-    """Count the cuts at or before each row, by a binary search that is unrolled to stay in generated code."""
-    # Over in-memory rows the optimiser would run the search itself and parse the cuts again for each row.
-    # It stops at a generator.
-    rows = rows.withColumn("_piece", F.explode(F.array("_piece")))
-    for bit in reversed(range(cut_count.bit_length())):
-        stride = 1 << bit
-        passed = F.get(cut_array, F.col("_piece") + (stride - 1)) <= position
-        rows = rows.withColumn("_piece", F.col("_piece") + F.when(passed, stride).otherwise(0))
-    return rows
+    return totals.where(F.col("_first") <= F.col("_last")).select(*keys, *columns, seeded_piece)

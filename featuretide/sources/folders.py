@@ -30,6 +30,10 @@ class Folder:
         listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
         return re.findall(r"/([^/,]+)(?:,|}\Z)", listing)
 
+    def rename(self, path: str) -> None:
+        if not self._files.rename(self._path, self._jvm.org.apache.hadoop.fs.Path(path)):
+            raise OSError(f"could not rename {self._path} to {path}")
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 

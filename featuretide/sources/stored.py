@@ -1,9 +1,8 @@
 """Parquet tables that a job can write to again after a stop without doubling or losing a row.
 
 Every write goes to a new folder, `commit=<number>.<kind>.<label>.<attempt>`, and counts only once Spark
-has left its `_SUCCESS` file there. Readers therefore never see half a write, nothing is overwritten or
-renamed, and a write whose label (a micro-batch, a day) is already present is skipped. A table has one
-writer at a time.
+has left its `_SUCCESS` file there. Readers therefore never see half a write, nothing is overwritten, and
+a write whose label (a micro-batch, a day) is already present is skipped. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +12,8 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featuretide.operators.joins import join_on
@@ -64,19 +64,21 @@ class StoredTable:
         label = label or uuid.uuid4().hex[:12]
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"label {label!r} may hold only letters, digits, '_' and '-'")
-        self._schema = self._schema or rows.schema
+        self._schema = self._schema or rows.schema.toNullable()
         commits = self._commits()
         commit = next((commit for commit in commits if commit.label == label), None)
         if commit is None:
             number = commits[-1].number + 1 if commits else 0
             name = f"{number:010d}.{'whole' if is_whole else 'part'}.{label}.{uuid.uuid4().hex[:8]}"
             commit = Commit(number, is_whole, label, f"{self.path}/commit={name}")
-            writer = rows.select(*self._schema.names).write.partitionBy(*partition_by)
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(commit.path)
+            self._save(rows.to(self._schema).write.partitionBy(*partition_by), commit.path)
             self._complete.add(commit.path)
             self._written_here.append(commit)
         return self._scan([commit]).drop("commit")
 
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of `commits`, with a column `commit` that sorts in the order of writing."""
         reader = self.spark.read.option("basePath", self.path)
@@ -115,6 +117,24 @@ class AppendTable(StoredTable):
         return self._scan(self._commits()).drop("commit")
 
 
+class StreamableTable(AppendTable):
+    """A growing table that can also be read as a stream, on a file system that renames a folder in one step.
+
+    Spark's file source takes any file that it sees and ignores `_SUCCESS`, so a write is finished out of
+    its sight. Otherwise a micro-batch could hold part of a write, or part of one that failed.
+    """
+
+    def stream(self) -> DataFrame:
+        # A pattern, unlike a folder, need not exist yet when the stream starts.
+        reader = self.spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
+        return reader.parquet(f"{self.path}/commit=*")
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        unfinished = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
+        super()._save(writer, unfinished)
+        Folder(self.spark, unfinished).rename(path)
+
+
 class SnapshotTable(StoredTable):
     """A table that each write replaces whole. Readers switch only when the new one is complete."""
 
@@ -153,15 +173,19 @@ class KeyedTable(StoredTable):
         self._compact_after = compact_after
         self._keep_changes = keep_changes
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Merge in `rows`, which hold each key at most once, once per label, and return them as stored."""
+    def upsert(self, rows: DataFrame, label: str | None = None, expired: Column | None = None) -> DataFrame:
+        """Merge in `rows`, which hold each key at most once, once per label, and return them as stored.
+
+        `expired` marks the stored rows that nobody will ask for again.
+        """
         if len(self._live()) > self._compact_after and label not in self.labels():
-            self.compact()
+            self.compact(expired)
         return self._write(rows, label, is_whole=False)
 
-    def compact(self) -> None:
-        """Write the merged table, sorted so that a filter on the first key skips row groups."""
-        self._write(self.read().sortWithinPartitions(*self.keys), None, is_whole=True)
+    def compact(self, expired: Column | None = None) -> None:
+        """Write the merged table without its `expired` rows, sorted so that a filter on the first key skips most."""
+        kept = self.read() if expired is None else self.read().where(~expired.eqNullSafe(True))
+        self._write(kept.sortWithinPartitions(*self.keys), None, is_whole=True)
         self._discard_superseded(keep_parts=self._keep_changes)
 
     def read(self, before: str | None = None, keys_of: DataFrame | None = None) -> DataFrame:
@@ -184,3 +208,14 @@ class KeyedTable(StoredTable):
         commits = self._commits(before)
         start = max((place for place, commit in enumerate(commits) if commit.is_whole), default=0)
         return commits[start:]
+
+
+class CounterTable(KeyedTable):
+    """A keyed table whose upserts add to the stored values. Every column but the keys is a number."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path, schema, keys, self._add_up)
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        counters = (name for name in self._schema.names if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in counters))

@@ -8,8 +8,9 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featuretide.session import shuffle_width
 from featuretide.sources.inputs import MESSAGE_ARRIVAL
-from featuretide.sources.stored import AppendTable, SnapshotTable
+from featuretide.sources.stored import SnapshotTable, StreamableTable
 
 MESSAGE_SCHEMA = "message_id bigint, shard_no int, arrived_at timestamp, message_key string, payload string"
 
@@ -39,7 +40,7 @@ class FolderTopic:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._log = AppendTable(spark, f"{path}/messages", MESSAGE_SCHEMA)
+        self._log = StreamableTable(spark, f"{path}/messages", MESSAGE_SCHEMA)
 
     def publish(self, messages: DataFrame, label: str | None = None, order: Sequence[str] = MESSAGE_ARRIVAL) -> None:
         """Rows that come in arrival order keep their `arrived_at` and `message_id`; others get new ones."""
@@ -55,9 +56,7 @@ class FolderTopic:
         return self._log.read()
 
     def stream_from_earliest(self) -> DataFrame:
-        # A pattern, unlike a folder, need not exist yet when the stream starts.
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
-        return reader.parquet(f"{self._log.path}/commit=*")
+        return self._log.stream()
 
     def stream_from_latest(self, consumer: str) -> DataFrame:
         arrived_at, message_id = MESSAGE_ARRIVAL
@@ -76,7 +75,9 @@ class KafkaTopic:
     ) -> None:
         self.spark = spark
         self.name = name
-        self.options = {"kafka.bootstrap.servers": brokers, **(options or {})}
+        # Without `minPartitions` one task would read and decode each shard, however large.
+        readers = str(shuffle_width(spark))
+        self.options = {"kafka.bootstrap.servers": brokers, "minPartitions": readers, **(options or {})}
 
     def publish(self, messages: DataFrame, label: str | None = None, order: Sequence[str] = MESSAGE_ARRIVAL) -> None:
         ordered = _in_key_order(messages, order) if "message_key" in messages.columns else _with_key(messages)

@@ -13,55 +13,48 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from featuretide.operators.affinity import (
-    AFFINITY_KEY,
-    count_interactions,
-    count_matches,
-    count_versions,
-    sum_affinity,
-)
-from featuretide.operators.features import merged_sums
-from featuretide.operators.joins import join_on
-from featuretide.sources.stored import KeyedTable, SnapshotTable
+from featuretide.operators.affinity import AFFINITY_KEY, count_interactions, count_matches, count_versions
+from featuretide.operators.features import merged_sums, union_all
+from featuretide.operators.joins import join_on, join_smaller
+from featuretide.sources.stored import CounterTable, KeyedTable, SnapshotTable
 from featuretide.streaming.messages import Quarantine, decode_both, merge_streams, split_batch
 from featuretide.streaming.runner import StreamingJob
-from featuretide.workspace import cached, scratch_scope
+from featuretide.workspace import cached, scratch_scope, side_by_side
 
 ARCHIVE = "archive"
 
 
-def _counter_table(spark: SparkSession, path: str, keys: tuple[str, str], count: str) -> KeyedTable:
-    schema = f"{keys[0]} string, {keys[1]} string, {count} bigint"
-    return KeyedTable(spark, path, schema, keys, lambda rows: rows.groupBy(*keys).agg(*merged_sums(count)))
-
-
 class AffinityCounts:
     """The stored state of the join, and in `totals` its result."""
 
+    INTERACTIONS = "content_id string, user_id string, events bigint"
+    VERSIONS = "content_id string, category string, versions bigint"
+    TOTALS = "user_id string, category string, affinity bigint"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._interactions = _counter_table(spark, f"{folder}/interactions", ("user_id", "content_id"), "events")
-        self._versions = _counter_table(spark, f"{folder}/versions", ("content_id", "category"), "versions")
-        self.totals = KeyedTable(
-            spark, f"{folder}/totals", "user_id string, category string, affinity bigint", AFFINITY_KEY
-        )
+        self._interactions = CounterTable(spark, f"{folder}/interactions", self.INTERACTIONS, ["content_id", "user_id"])
+        self._versions = CounterTable(spark, f"{folder}/versions", self.VERSIONS, ["content_id", "category"])
+        self.totals = KeyedTable(spark, f"{folder}/totals", self.TOTALS, AFFINITY_KEY)
 
     def advance(self, events: DataFrame, metadata: DataFrame, label: str) -> DataFrame:
         """Count new events and metadata, once per label, and return the totals that changed."""
-        new_interactions = self._interactions.upsert(count_interactions(events), label)
-        new_versions = self._versions.upsert(count_versions(metadata), label)
-
-        relevant_versions = self._versions.read_unmerged().join(new_interactions, "content_id", "left_semi")
-        gained = sum_affinity(
-            count_matches(new_interactions, relevant_versions).unionByName(
-                count_matches(self._interactions.read_unmerged(before=label), new_versions)
-            )
+        spark = events.sparkSession
+        new_interactions, new_versions = side_by_side(
+            spark,
+            lambda: self._interactions.upsert(count_interactions(events), label),
+            lambda: self._versions.upsert(count_versions(metadata), label),
+        )
+        matches = side_by_side(
+            spark,
+            lambda: join_smaller(new_interactions, self._versions.read_unmerged(), ["content_id"]),
+            lambda: join_smaller(self._interactions.read_unmerged(before=label), new_versions, ["content_id"]),
         )
-        with cached(gained):
+        with cached(count_matches(union_all(matches))) as gained:
             earlier = self.totals.read(before=label, keys_of=gained)
-            return self.totals.upsert(sum_affinity(gained.unionByName(earlier)), label)
+            changed = gained.unionByName(earlier).groupBy(*AFFINITY_KEY).agg(*merged_sums("affinity"))
+            return self.totals.upsert(changed, label)
 
 
 class AffinityJob(StreamingJob):

@@ -15,8 +15,8 @@ from featuretide.streaming.affinity import AffinityCounts
 from featuretide.streaming.feature_store import FeatureStore
 from featuretide.streaming.messages import Quarantine, decode_both, split_batch
 from featuretide.streaming.open_windows import OpenWindows
-from featuretide.streaming.runner import StreamingJob, side_by_side
-from featuretide.workspace import cached
+from featuretide.streaming.runner import StreamingJob
+from featuretide.workspace import cached, side_by_side
 
 
 class FeatureJob(StreamingJob):

@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.config import DEFAULTS, FeatureConfig
-from featuretide.functions.instants import lag_millis, shift
-from featuretide.operators.features import (
-    FEATURE_KEY,
-    WINDOW,
-    Branch,
-    content_branch,
-    divide_fractions,
-    merged_sums,
-    user_branch,
-    window_fractions,
-)
+from featuretide.functions.instants import floor_to, lag_millis, micros, micros_between, shift
+from featuretide.operators.features import Branch, branches, union_all
 from featuretide.operators.watermarks import missed_windows, with_closed_until
-from featuretide.sources.stored import KeyedTable, SnapshotTable
+from featuretide.sources.stored import CounterTable, KeyedTable
+from featuretide.workspace import side_by_side
 
 
 def highest(rows: DataFrame, *columns: str) -> dict[str, Column]:
@@ -42,17 +37,47 @@ def is_dropped(branch: Branch) -> Column:
     return branch.takes_event & (missed_windows(branch.windows, "closed_until") == branch.windows.overlap)
 
 
+class OpenPanes:
+    """One branch's stored sums per pane and entity, kept apart by how many windows their events `missed`.
+
+    A micro-batch writes only its own sums, and only the panes of closing windows are read. Compaction
+    drops the panes whose windows have all closed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, branch: Branch) -> None:
+        self.branch = branch
+        keys = ("pane_start", branch.entity, "missed")
+        sums = ", ".join(f"{name} {'decimal(38,0)' if name == 'total_dwell_ms' else 'bigint'}" for name in branch.sums)
+        schema = f"pane_start timestamp, {branch.entity} string, missed int, {sums}"
+        self.table = CounterTable(spark, path, schema, keys)
+
+    def add(self, judged: DataFrame, label: str, earlier_watermark: Column) -> DataFrame:
+        """Count the events of a micro-batch, once per label."""
+        windows = self.branch.windows
+        missed = missed_windows(windows, "closed_until")
+        panes = self.branch.panes(judged.where(missed < windows.overlap), missed.alias("missed"))
+        return self.table.upsert(panes, label, expired=shift("pane_start", windows.size) <= earlier_watermark)
+
+    def closed_between(self, earlier_watermark: Column, watermark: Column) -> DataFrame:
+        """The feature records of the windows that `watermark` closes and the earlier one, if any, did not."""
+        windows, pane_start, window_end = self.branch.windows, F.col("pane_start"), F.col("window_end")
+        first_start = shift(floor_to(earlier_watermark, windows.slide), windows.slide - windows.size)
+        last_end = floor_to(watermark, windows.slide)
+        panes = self.table.read_unmerged().where(
+            (first_start.isNull() | (pane_start >= first_start)) & (pane_start < last_end)
+        )
+        closes_now = (first_start.isNull() | (F.col("window_start") >= first_start)) & (window_end <= last_end)
+        came_in_time = micros_between(pane_start, window_end) > F.col("missed").cast("long") * micros(windows.slide)
+        return self.branch.records(self.branch.merge_panes(panes, closes_now & came_in_time))
+
+
 class OpenWindows:
-    """The stored sums of the windows that are still open, and in `progress` one row per micro-batch.
+    """The windows of both branches that are still open, and in `progress` one row per micro-batch.
 
-    Only those sums and the watermark pass from one micro-batch to the next. As long as the batches follow
+    Only pane sums and the watermark pass from one micro-batch to the next. As long as the batches follow
     the arrival order, where they are cut makes no difference.
     """
 
-    FRACTIONS = (
-        "entity_id string, feature_name string, window_start timestamp, window_end timestamp, "
-        "numerator decimal(38,0), denominator bigint, closed boolean"
-    )
     PROGRESS = (
         "batch string, recorded_at timestamp, events bigint, watermark timestamp, watermark_lag_ms bigint, "
         "user_late_dropped bigint, content_late_dropped bigint"
@@ -60,15 +85,23 @@ class OpenWindows:
 
     def __init__(self, spark: SparkSession, folder: str, config: FeatureConfig = DEFAULTS) -> None:
         self._config = config
-        self._fractions = SnapshotTable(spark, f"{folder}/fractions", self.FRACTIONS)
+        self._counters = {f"{branch.name}_late_dropped": branch for branch in branches(config)}
+        self.panes = [OpenPanes(spark, f"{folder}/{branch.name}", branch) for branch in branches(config)]
         self.progress = KeyedTable(spark, f"{folder}/progress", self.PROGRESS, ["batch"])
 
     def advance(self, events: DataFrame, label: str) -> DataFrame:
         """Count a micro-batch, once per label, and return the features of the windows that it closed."""
-        counters = {"user_late_dropped": user_branch(self._config), "content_late_dropped": content_branch(self._config)}
-        earlier = highest(self.progress.read_unmerged(before=label), *counters)
+        earlier = highest(self.progress.read_unmerged(before=label), *self._counters)
         judged = judge_batch(events, earlier["watermark"], self._config)
+        reached, *_ = side_by_side(
+            events.sparkSession,
+            partial(self._record_progress, judged, label, earlier),
+            *(partial(panes.add, judged, label, earlier["watermark"]) for panes in self.panes),
+        )
+        return union_all(panes.closed_between(earlier["watermark"], reached) for panes in self.panes)
 
+    def _record_progress(self, judged: DataFrame, label: str, earlier: Mapping[str, Column]) -> Column:
+        """Store the micro-batch's row of `progress`, and return the watermark that it reached."""
         watermark = F.greatest(shift(F.max("event_time"), -self._config.watermark_delay), earlier["watermark"])
         progress = judged.agg(
             F.lit(label).alias("batch"),
@@ -76,16 +109,6 @@ class OpenWindows:
             F.count("*").alias("events"),
             watermark.alias("watermark"),
             lag_millis(watermark, F.current_timestamp()).alias("watermark_lag_ms"),
-            *((F.count_if(is_dropped(branch)) + earlier[name]).alias(name) for name, branch in counters.items()),
-        )
-        reached = highest(self.progress.upsert(progress, label))["watermark"]
-
-        still_open = self._fractions.read(before=label).where(~F.col("closed")).drop("closed")
-        fractions = (
-            window_fractions(judged, self._config, drop_late=True)
-            .unionByName(still_open)
-            .groupBy(*FEATURE_KEY, *WINDOW)
-            .agg(*merged_sums("numerator", "denominator"))
-            .withColumn("closed", F.col("window_end") <= reached)
+            *((F.count_if(is_dropped(branch)) + earlier[name]).alias(name) for name, branch in self._counters.items()),
         )
-        return divide_fractions(self._fractions.replace(fractions, label).where("closed").drop("closed"))
+        return highest(self.progress.upsert(progress, label))["watermark"]

@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import copy_context
 from datetime import timedelta
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -78,13 +75,6 @@ class StreamingJob:
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
-    """Run independent steps of a micro-batch at the same time. Stopping the query cancels their Spark jobs too."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(copy_context().run), step) for step in steps]
-        return [step.result() for step in running]
-
-
 @contextmanager
 def _settings_unless_chosen(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be put back right afterwards."""

@@ -40,13 +40,8 @@ class ClosedWindowJob(StreamingJob):
     def start(self, events: DataFrame) -> StreamingQuery:
         branch = self.branch
         watermarked = events.where(branch.takes_event).withWatermark("event_time", interval_text(self.delay))
-        records = (
-            branch.values(watermarked)
-            .withColumnRenamed(branch.entity, "entity_id")
-            .unpivot(["entity_id", *WINDOW, *branch.sums], list(branch.features), "feature_name", "feature_value")
-            .withColumn("computed_at", F.current_timestamp())
-        )
-        return self._start_file_sink(records, f"{self.folder}/records")
+        records = branch.records(branch.counts(watermarked), *branch.sums)
+        return self._start_file_sink(records.withColumn("computed_at", F.current_timestamp()), f"{self.folder}/records")
 
     def records(self) -> DataFrame:
         """The feature records, each with its window and the sums behind it."""
