@@ -11,6 +11,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from featuretide.config import DEFAULTS, FeatureConfig, Windows
+from featuretide.operators.decoding import BadTime
 from featuretide.plans import affinity, catalogue, engagement, features, ingest, lateness, models, store, streams
 from featuretide.session import build_session
 from featuretide.sources.topics import TOPIC_NAMES, Topics
@@ -63,6 +64,7 @@ def _run_query(arguments: argparse.Namespace) -> None:
         "config": config if config != DEFAULTS else None,
         "cutoff": arguments.cutoff,
         "strict": arguments.strict,
+        "bad_time": arguments.bad_time,
     }
     chosen = {name: value for name, value in options.items() if value}
     unsupported = chosen.keys() - inspect.signature(query).parameters.keys()
@@ -88,7 +90,7 @@ def _serve(arguments: argparse.Namespace) -> None:
         _config(arguments),
         interval=None if arguments.once else arguments.interval,
         sink=topics.features,
-        real_clock=not arguments.replay,
+        bad_time=arguments.bad_time or (BadTime.ARRIVAL if arguments.replay else BadTime.NOW),
         strict=arguments.strict,
     )
     if arguments.replay:
@@ -123,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         ("--watermark-delay", DEFAULTS.watermark_delay),
     ):
         definitions.add_argument(option, type=duration, default=default, help="such as 30s or 1h (default %(default)s)")
+    definitions.add_argument("--bad-time", type=BadTime, choices=list(BadTime), help="for events with no readable time")
     definitions.add_argument("--strict", action="store_true", help="fail on an unusable event message")
 
     parser = argparse.ArgumentParser(prog="featuretide", description=__doc__)

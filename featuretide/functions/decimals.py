@@ -14,6 +14,10 @@ _NUMBER = r"\A\s*([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d{1,9}))?\s*\z"
 _LONG_DIGITS = 19
 
 
+def array_sum(counts: Column | str) -> Column:
+    return F.reduce(counts, F.lit(0).cast("long"), lambda total, count: total + count)
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The unrounded quotient, 0.0 where the denominator is 0."""
     return F.when(denominator == 0, 0.0).otherwise(numerator.cast("double") / denominator)
@@ -25,9 +29,11 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     Only integer arithmetic is used. A double, or a decimal quotient of limited scale, is rounded twice
     and can land on the wrong side of a half.
     """
-    whole = F.call_function("div", numerator, denominator)
-    rest = (numerator % denominator).cast("long")
-    half = F.when(rest < 0, -denominator).otherwise(denominator)
+    # Dividing a decimal is ten times slower, so that is left for numerators beyond 64 bits.
+    narrow = numerator.try_cast("long")
+    whole = F.coalesce(*(F.call_function("div", number, denominator) for number in (narrow, numerator)))
+    rest = F.coalesce(narrow % denominator, (numerator % denominator).cast("long"))
+    half = F.when(numerator < 0, -denominator).otherwise(denominator)
     hundredths = F.call_function("div", 200 * rest + half, 2 * denominator).cast("decimal(3,0)")
     quotient = whole + hundredths * F.lit(Decimal("0.01"))
     return F.when(denominator == 0, F.lit(Decimal("0.00"))).otherwise(quotient)

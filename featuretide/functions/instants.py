@@ -81,8 +81,12 @@ def parse_any_zone(text: Column) -> Column:
     minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
     offset = F.when(sign == "-", -minutes).otherwise(minutes) * micros(MINUTE)
     wall_time = _read_as_utc(F.left(text, F.length(text) - 6))
-    instant = F.when(sign.isin("+", "-"), F.timestamp_micros(F.unix_micros(wall_time) - offset))
-    return F.when(text.rlike(_ANY_ZONE), instant.otherwise(_read_as_utc(F.rtrim(text, F.lit("Z")))))
+    instant = (
+        F.when(text.endswith("Z"), text.try_cast("timestamp"))
+        .when(sign.isin("+", "-"), F.timestamp_micros(F.unix_micros(wall_time) - offset))
+        .otherwise(_read_as_utc(text))
+    )
+    return F.when(text.rlike(_ANY_ZONE), instant)
 
 
 def format_iso(instant: Column | str, pad_whole_seconds: bool = True) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.config import DEFAULTS, FeatureConfig
+from featuretide.functions.decimals import array_sum
 from featuretide.functions.instants import utc_date
 from featuretide.jobs.daily_loads import pending_days, upsert_by_day
 from featuretide.operators.features import WINDOW, content_branch, merged_sums, with_rates
@@ -30,16 +31,21 @@ class ContentPanes:
 
     def windows(self) -> DataFrame:
         """The sliding features, with the number of panes and of loads behind each."""
-        panes = F.size(F.collect_set("pane_start")).alias("panes")
-        loads = F.size(_all_load_dates()).alias("loads")
-        shares = self._contents.spread(self.table.read_unmerged())
-        counts = shares.groupBy("content_id", *WINDOW).agg(panes, loads, *merged_sums(*self._contents.sums))
-        return with_rates(counts, *self._contents.features)
+        contents = self._contents
+        counts = contents.gather_panes(self.table.read_unmerged(), "pane_start", "load_dates", *contents.sums).select(
+            "content_id",
+            *WINDOW,
+            F.size(F.array_distinct("pane_start")).alias("panes"),
+            F.size(_all_dates(F.col("load_dates"))).alias("loads"),
+            *(array_sum(name).alias(name) for name in contents.sums),
+        )
+        return with_rates(counts, *contents.features)
 
     def _add_up(self, panes: DataFrame) -> DataFrame:
-        return panes.groupBy(*self.KEY).agg(*merged_sums(*self._contents.sums), _all_load_dates().alias("load_dates"))
+        # A pane has one row per load, so the list stays short however many events there are.
+        load_dates = _all_dates(F.collect_list("load_dates")).alias("load_dates")
+        return panes.groupBy(*self.KEY).agg(*merged_sums(*self._contents.sums), load_dates)
 
 
-def _all_load_dates() -> Column:
-    """A group has one row per pane and load, so the list stays short however many events there are."""
-    return F.array_distinct(F.flatten(F.collect_list("load_dates")))
+def _all_dates(date_lists: Column) -> Column:
+    return F.array_distinct(F.flatten(date_lists))

@@ -48,7 +48,8 @@ class LogisticModel:
             label.cast("double").alias("label"),
             weight.alias("weight"),
         )
-        fitted = LogisticRegression(family="binomial", weightCol="weight", regParam=penalty, tol=tolerance).fit(prepared)
+        regression = LogisticRegression(family="binomial", weightCol="weight", regParam=penalty, tol=tolerance)
+        fitted = regression.fit(prepared)
         return cls(fitted.intercept, dict(zip(inputs, fitted.coefficients.toArray().tolist())))
 
     @classmethod

@@ -77,5 +77,6 @@ def _cohort_charts(seen: DataFrame, readers: DataFrame) -> DataFrame:
         )
     items = join_lookup(seen, readers, ["user_id"]).groupBy("content_id").agg(F.array(*entries).alias("entries"))
     scored = materialize(items.select("content_id", F.inline("entries")))
-    ranked = with_running(scored, ["cohort"], ["fewer_members", "fewer_users", "content_id"], chart_rank=running_count())
+    best_first = ["fewer_members", "fewer_users", "content_id"]
+    ranked = with_running(scored, ["cohort"], best_first, chart_rank=running_count())
     return ranked.select("cohort", "chart_rank", "content_id", "score")

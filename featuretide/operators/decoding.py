@@ -6,6 +6,8 @@ null for a usable message. They work alike on batches and on streams.
 
 from __future__ import annotations
 
+from enum import StrEnum
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,32 +24,46 @@ EVENT_COLUMNS = ("message_id", "arrived_at", *REQUIRED_EVENT_KEYS, "dwell_time_m
 METADATA_COLUMNS = ("message_id", "arrived_at", *METADATA_KEYS)
 
 
-def decode_events(messages: DataFrame, clock: Column | None = None, strict: bool = False) -> DataFrame:
+class BadTime(StrEnum):
+    """What becomes of an event without a readable time."""
+
+    # It takes its arrival time, which gives the same result in a replay.
+    ARRIVAL = "arrival"
+    # It takes the real clock's time. In a replay of old messages that closes every window at once.
+    NOW = "now"
+    # It is unusable, and so cannot move the watermark.
+    REJECT = "reject"
+
+
+def decode_events(messages: DataFrame, bad_time: BadTime = BadTime.ARRIVAL, strict: bool = False) -> DataFrame:
     """Decode event messages.
 
     Only the ids and the type are required, and any JSON value will do for them. A missing or mistyped
-    dwell time is 0. An unreadable time is replaced by `clock`, by default the arrival, and flagged in
-    `time_fallback`. With `strict`, the first unusable message fails the job.
+    dwell time is 0. An unreadable time is handled as `bad_time` says, and flagged in `time_fallback`.
+    With `strict`, the first unusable message fails the job.
     """
-    payload = F.col("payload")
+    bad_time = BadTime(bad_time)
+    payload, stated_time = F.col("payload"), F.col("_stated_time")
     parsed, document = parse_objects(messages, payload, EVENT_KEYS)
 
     reason = F.when(payload.isNull(), "no_payload").when(~document.is_valid, _why_no_object(payload))
     for key in REQUIRED_EVENT_KEYS:
         reason = reason.when(document[key].is_missing, f"missing_{key}")
+    if bad_time is BadTime.REJECT:
+        reason = reason.when(stated_time.isNull(), "bad_timestamp")
     if strict:
         failure = F.raise_error(F.format_string("event message %d is unusable: %s", "message_id", reason))
         reason = F.when(reason.isNotNull(), failure.cast("string"))
 
     dwell = document["dwell_time_ms"]
-    stated_time = F.col("_stated_time")
+    clock = F.current_timestamp() if bad_time is BadTime.NOW else F.col("arrived_at")
     return parsed.withColumns(
         {"_dwell": dwell.scalar_text, "_stated_time": parse_strict_utc(document["timestamp"].string)}
     ).select(
         *messages.columns,
         *(document[key].scalar_text.alias(key) for key in REQUIRED_EVENT_KEYS),
         F.coalesce(whole_part(F.col("_dwell")), dwell.is_true.cast("long"), F.lit(0)).alias("dwell_time_ms"),
-        F.coalesce(floor_to(stated_time, MILLISECOND), "arrived_at" if clock is None else clock).alias("event_time"),
+        F.coalesce(floor_to(stated_time, MILLISECOND), clock).alias("event_time"),
         stated_time.isNull().alias("time_fallback"),
         reason.alias("reason"),
     )

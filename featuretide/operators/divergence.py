@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuretide.config import DEFAULTS, FeatureConfig
 from featuretide.functions.decimals import plain_decimal, rounded_ratio
 from featuretide.functions.instants import utc_date
-from featuretide.operators.features import RATIOS, Branch, branches, click_branch, event_sums, union_all, was_open
+from featuretide.operators.features import (
+    FEATURE_COLUMNS,
+    RATIOS,
+    WINDOW,
+    Branch,
+    branches,
+    click_branch,
+    event_sums,
+    union_all,
+    was_open,
+)
 from featuretide.operators.joins import join_lookup
 from featuretide.operators.watermarks import with_closed_until
 
@@ -48,6 +58,16 @@ def daily_skew(events: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFrame
     )
 
 
+def corrections(events: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFrame:
+    """The batch's records that the stream lacks or has wrong, each with the `stream_value` that it replaces.
+
+    `is_newest` marks an entity's last window, whose value is the one to serve.
+    """
+    judged = with_closed_until(events, config)
+    changed = union_all(_corrections(branch, judged) for branch in branches(config))
+    return changed.select(*FEATURE_COLUMNS, "stream_value", "is_newest")
+
+
 def click_baselines(dump: DataFrame) -> DataFrame:
     """Each user's share of clicks over all their rows in the dumps."""
     counts = dump.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(*event_sums("total_events", "clicks"))
@@ -79,7 +99,7 @@ def _both_sides(branch: Branch, judged: DataFrame) -> DataFrame:
     on_time = was_open(F.col("window_end"))
     return (
         branch.spread(branch.panes(judged, "closed_until"))
-        .groupBy(branch.entity, "window_start")
+        .groupBy(branch.entity, *WINDOW)
         .agg(
             *(F.sum(name).alias(f"batch_{name}") for name in branch.sums),
             *(F.sum(F.when(on_time, F.col(name))).alias(f"stream_{name}") for name in branch.sums),
@@ -92,12 +112,38 @@ def _value(side: str, feature: str) -> Column:
     return rounded_ratio(F.col(f"{side}_{numerator}"), F.col(f"{side}_{denominator}"))
 
 
+def _is_complete(branch: Branch) -> Column:
+    """Whether the stream has the batch's sums. Most windows do, and need no division to be compared."""
+    batch, stream = (F.struct(*(f"{side}_{name}" for name in branch.sums)) for side in ("batch", "stream"))
+    return batch == stream
+
+
 def _gaps(branch: Branch, judged: DataFrame) -> DataFrame:
-    gaps = (
+    def gap(feature: str) -> Column:
+        distance = F.abs(_value("stream", feature) - _value("batch", feature)).cast("double")
+        return F.struct(
+            F.lit(feature).alias("feature_name"), F.when(_is_complete(branch), 0.0).otherwise(distance).alias("gap")
+        )
+
+    gaps = F.inline(F.array(*map(gap, branch.features)))
+    return _both_sides(branch, judged).select(utc_date("window_start").alias("window_date"), gaps)
+
+
+def _corrections(branch: Branch, judged: DataFrame) -> DataFrame:
+    values = (
         F.struct(
             F.lit(feature).alias("feature_name"),
-            F.abs(_value("stream", feature) - _value("batch", feature)).cast("double").alias("gap"),
+            _value("stream", feature).cast("string").alias("stream_value"),
+            _value("batch", feature).cast("string").alias("feature_value"),
         )
         for feature in branch.features
     )
-    return _both_sides(branch, judged).select(utc_date("window_start").alias("window_date"), F.inline(F.array(*gaps)))
+    # An entity has one row per window here, however many events it has.
+    is_newest = F.col("window_start") == F.max("window_start").over(Window.partitionBy(branch.entity))
+    return (
+        _both_sides(branch, judged)
+        .withColumn("is_newest", is_newest)
+        .where(~_is_complete(branch))
+        .select(F.col(branch.entity).alias("entity_id"), *WINDOW, "is_newest", F.inline(F.array(*values)))
+        .where(~F.col("stream_value").eqNullSafe(F.col("feature_value")))
+    )

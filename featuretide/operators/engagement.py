@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.config import DEFAULTS, FeatureConfig
+from featuretide.functions.decimals import array_sum
 from featuretide.functions.instants import floor_to, utc_date
 from featuretide.operators.features import (
     WINDOW,
@@ -67,8 +68,15 @@ def audience_per_window(events: DataFrame, config: FeatureConfig = DEFAULTS) ->
         .groupBy("content_id", floor_to("event_time", contents.windows.slide).alias("pane_start"))
         .agg(F.count("*").alias("events"), sketch.alias("sketch"))
     )
-    audience = F.theta_sketch_estimate(F.theta_union_agg("sketch", AUDIENCE_SKETCH_BITS)).alias("audience")
-    return contents.spread(panes).groupBy("content_id", *WINDOW).agg(*merged_sums("events"), audience)
+    sketches = F.col("sketch")
+    merged = F.reduce(
+        F.slice(sketches, 2, contents.windows.overlap),
+        sketches[0],
+        lambda so_far, sketch: F.theta_union(so_far, sketch, AUDIENCE_SKETCH_BITS),
+    )
+    return contents.gather_panes(panes, "events", "sketch").select(
+        "content_id", *WINDOW, array_sum("events").alias("events"), F.theta_sketch_estimate(merged).alias("audience")
+    )
 
 
 def hot_entities(events: DataFrame, min_share: float = 0.01) -> DataFrame:

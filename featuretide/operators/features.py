@@ -10,12 +10,12 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuretide.config import DEFAULTS, FeatureConfig, Windows
 from featuretide.functions.decimals import ratio_text
-from featuretide.functions.instants import floor_to, interval_text, shift, utc_date
+from featuretide.functions.instants import floor_to, interval_text, micros, shift, utc_date
 
 WINDOW = ("window_start", "window_end")
 FEATURE_KEY = ("entity_id", "feature_name")
@@ -124,6 +124,28 @@ class Branch:
             shares = shares.where(counts_in_window)
         return shares.groupBy(self.entity, *WINDOW).agg(*merged_sums(*self.sums))
 
+    def gather_panes(self, panes: DataFrame, *values: str) -> DataFrame:
+        """One row per entity and window, where each of `values` is an array with an entry per row of `panes`.
+
+        This is for sketches and sets, which Spark aggregates slowly when most groups are tiny. An entity may
+        have only a few rows per pane. A window is taken from the last row that it holds.
+        """
+        along = Window.partitionBy(self.entity).orderBy(F.unix_micros("pane_start"))
+        within_reach = along.rangeBetween(-micros(self.windows.size - self.windows.slide), 0)
+        entry = F.struct(*dict.fromkeys(["pane_start", *values]))
+        with_neighbours = panes.select(
+            self.entity,
+            "pane_start",
+            F.lead("pane_start").over(along).alias("next_start"),
+            F.collect_list(entry).over(within_reach).alias("recent"),
+        )
+        return (
+            spread_panes(with_neighbours, self.windows)
+            .where(F.col("next_start").isNull() | (F.col("next_start") >= F.col("window_end")))
+            .withColumn("held", F.filter("recent", lambda pane: pane["pane_start"] >= F.col("window_start")))
+            .select(self.entity, *WINDOW, *(F.col("held")[name].alias(name) for name in values))
+        )
+
     def values(self, events: DataFrame, drop_late: bool = False) -> DataFrame:
         """One row per entity and window, with the features and the sums behind them."""
         return with_rates(self.counts(events, drop_late), *self.features)
@@ -166,6 +188,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def window_features(events: DataFrame, config: FeatureConfig = DEFAULTS, drop_late: bool = False) -> DataFrame:
+    """All windowed features, in the store's form."""
+    return union_all(branch.records(branch.counts(events, drop_late)) for branch in branches(config))
+
+
 def daily_user_features(events: DataFrame) -> DataFrame:
     """Each user's features per UTC day, from the sums of their hours rather than the mean of their rates."""
     users = user_branch()

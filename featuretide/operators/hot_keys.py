@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task.
+"""Finding the keys that are too large for one task, and cutting them into pieces.
 
 A sample of bounded size says which keys to split and where. It decides only how the work is divided:
 results are computed from all rows and do not depend on it.
@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from featuretide.session import shuffle_width
 
 # Pieces are hashed to tasks, so it takes several per task to even the load.
-PIECES_PER_TASK = 4
+PIECES_PER_TASK = 16
 MAX_PIECES = 16_384
-SAMPLES_PER_PIECE = 24
-# A key is hot if it would fill more than half of an evenly loaded task.
-HOT_SAMPLES = SAMPLES_PER_PIECE * PIECES_PER_TASK // 2
+SAMPLES_PER_PIECE = 12
 
 # For the hash of each hot key, the rising positions at which its rows are cut into pieces.
 HotKeys = dict[int, list[tuple]]
@@ -33,8 +31,11 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
     """The hot keys of `rows`, each with the values of `order` that cut it into pieces of about equal size."""
-    pieces = min(PIECES_PER_TASK * shuffle_width(rows.sparkSession), MAX_PIECES)
-    fraction = min(1.0, pieces * SAMPLES_PER_PIECE / max(rows.count(), 1))
+    tasks = shuffle_width(rows.sparkSession)
+    sample_size = min(PIECES_PER_TASK * tasks, MAX_PIECES) * SAMPLES_PER_PIECE
+    # A key is hot if it would fill more than half of an evenly loaded task, and more than two pieces.
+    hot_samples = max(sample_size // tasks // 2, 2 * SAMPLES_PER_PIECE)
+    fraction = min(1.0, sample_size / max(rows.count(), 1))
     sample = rows.sample(fraction=fraction, seed=0).select(key_hash(keys), *order)
 
     positions_by_key = defaultdict(list)
@@ -43,7 +44,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     return {
         hashed: sorted(positions)[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE]
         for hashed, positions in positions_by_key.items()
-        if len(positions) > HOT_SAMPLES
+        if len(positions) > hot_samples
     }
 
 
@@ -57,3 +58,38 @@ def mark_hot_keys(rows: DataFrame, keys: Sequence[str], hot_keys: HotKeys, order
         columns[f"{name}_cuts"] = [[cut[place] for cut in cuts] for cuts in hot_keys.values()]
     hot = rows.sparkSession.createDataFrame(pa.table(columns))
     return rows.join(F.broadcast(hot), key_hash(keys) == F.col("_hot_hash"), "left").drop("_hot_hash")
+
+
+def number_pieces(rows: DataFrame, keys: Sequence[str], hot_keys: HotKeys, order: Sequence[str]) -> DataFrame:
+    """`mark_hot_keys`, and add each row's `_piece`: the number of its key's cuts at or before it.
+
+    It is found by a binary search, with one projection per halving.
+    """
+    marked = mark_hot_keys(rows, keys, hot_keys, order).withColumn("_piece", F.lit(0))
+    for bit in reversed(range(max(map(len, hot_keys.values())).bit_length())):
+        stride = 1 << bit
+        # Column by column, which is several times faster than comparing two structs.
+        passed = F.lit(True)
+        for name in reversed(order):
+            cut = F.get(f"{name}_cuts", F.col("_piece") + (stride - 1))
+            passed = (cut < F.col(name)) | ((cut == F.col(name)) & passed)
+        marked = marked.withColumn("_piece", F.col("_piece") + F.when(passed, stride).otherwise(0))
+    return marked
+
+
+def with_time_slices(rows: DataFrame, keys: Sequence[str], time: str, row_id: str) -> DataFrame:
+    """Add a `slice` and a `salt` that together split each hot key into small groups; both are 0 for other keys.
+
+    The slice never falls as `time` rises, and equal times share it. An instant with many rows is a slice of
+    its own, and only there do the salts differ.
+    """
+    timed = rows.withColumn("_time", F.unix_micros(time))
+    hot_keys = find_hot_keys(timed, keys, ["_time"])
+    if not hot_keys:
+        return rows.withColumns({"slice": F.lit(0), "salt": F.lit(0)})
+    on_cut = F.get("_time_cuts", F.col("_piece") - 1).eqNullSafe(F.col("_time"))
+    return number_pieces(timed, keys, hot_keys, ["_time"]).select(
+        *rows.columns,
+        (2 * F.col("_piece") - on_cut.cast("int")).alias("slice"),
+        F.when(on_cut, F.pmod(F.xxhash64(row_id), "_pieces")).otherwise(0).cast("int").alias("salt"),
+    )

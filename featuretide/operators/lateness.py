@@ -20,7 +20,14 @@ from featuretide.functions.instants import (
     utc_date,
 )
 from featuretide.operators.features import WINDOW, branches, spread_panes, union_all, was_open
-from featuretide.operators.watermarks import missed_windows, window_closings, with_closed_until, with_watermark
+from featuretide.operators.watermarks import (
+    is_dropped,
+    missed_windows,
+    slowest_shard_closings,
+    window_closings,
+    with_closed_until,
+    with_watermark,
+)
 
 CANDIDATE_DELAY_SECONDS = (0, 10, 30, 60, 90, 300, 3600)
 
@@ -95,6 +102,23 @@ def drops_per_delay(
     return timed.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def drops_per_shard(events: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFrame:
+    """Per branch and shard, the events dropped under one shared watermark and under the slowest shard's."""
+    shared = with_closed_until(events, config).withColumnRenamed("closed_until", "shared")
+    judged = with_closed_until(shared, config, slowest_shard_closings(events, config))
+    outcomes = (
+        F.struct(
+            F.lit(branch.name).alias("branch"),
+            F.count_if(branch.takes_event).alias("events"),
+            F.count_if(is_dropped(branch, "shared")).alias("dropped_by_shared"),
+            F.count_if(is_dropped(branch)).alias("dropped_by_slowest"),
+        )
+        for branch in branches(config)
+    )
+    shards = judged.groupBy("shard_no").agg(F.array(*outcomes).alias("outcomes"))
+    return shards.select("shard_no", F.inline("outcomes")).where(F.col("events") > 0)
+
+
 def closing_times(events: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFrame:
     """When each window closed, and how many of its events came before and after that."""
     timed = events.where(F.col("event_time").isNotNull()).select("event_id", "arrived_at", "event_time")

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from featuretide.config import DEFAULTS, FeatureConfig
 from featuretide.functions.decimals import ratio
 from featuretide.functions.instants import DAY, HOUR, SECOND, floor_to, micros, micros_between, shift
-from featuretide.operators.affinity import AFFINITY_KEY
-from featuretide.operators.features import Branch, branches, click_branch, event_sums, merged_sums
+from featuretide.operators.features import Branch, branches, click_branch, content_branch, event_sums, user_branch
+from featuretide.operators.hot_keys import with_time_slices
 from featuretide.operators.joins import join_salted
 from featuretide.operators.metadata import with_category_at_event_time
-from featuretide.operators.running import running_sum, with_running
 from featuretide.workspace import materialize
 
 
@@ -21,17 +20,19 @@ def features_before_events(
 ) -> DataFrame:
     """For each timed event, the columns `keep` and the four features from strictly earlier events."""
     needed = dict.fromkeys(["event_id", "user_id", "content_id", "event_time", *keep])
-    categorised = materialize(with_category_at_event_time(events.select(*needed), metadata).drop("has_version"))
-    described = _with_earlier_affinity(categorised)
-    for branch in branches(config):
-        pane_start = floor_to("event_time", branch.windows.slide)
-        described = join_salted(
-            described.withColumn("pane_start", pane_start),
-            _last_finished_windows(branch, events),
-            [branch.entity, "pane_start"],
-            "left",
-            skew_like=categorised.withColumn("pane_start", pane_start),
-        )
+    timed = events.where(F.col("event_time").isNotNull()).select(*needed)
+    sliced = with_time_slices(timed, ["user_id"], "event_time", "event_id")
+    categorised = materialize(with_category_at_event_time(sliced, metadata).drop("has_version"))
+
+    contents = content_branch(config)
+    pane_start = floor_to("event_time", contents.windows.slide)
+    described = join_salted(
+        _with_user_features(categorised, events, user_branch(config)).withColumn("pane_start", pane_start),
+        _last_finished_windows(contents, events),
+        ["content_id", "pane_start"],
+        "left",
+        skew_like=events.withColumn("pane_start", pane_start),
+    )
     windowed = (name for branch in branches(config) for name in (f"{branch.name}_window_end", *branch.features))
     return described.select("event_id", *keep, *windowed, "category", "affinity")
 
@@ -40,7 +41,7 @@ def hours_with_earlier_rates(events: DataFrame) -> DataFrame:
     """Each user's hours, with the click rate served in them after an hourly and after a nightly refresh.
 
     All events of a user's hour see the same two rates, so they are counted together. `fresh` and `nightly`
-    hold a `click_rate` and its `window_end`, or are null. `elapsed_seconds` sums the events' distances from
+    hold a `click_rate` and its `window_end`, or are null. `elapsed_micros` sums the events' distances from
     the start of the hour.
     """
     event_hour = floor_to("event_time", HOUR)
@@ -49,7 +50,7 @@ def hours_with_earlier_rates(events: DataFrame) -> DataFrame:
         .groupBy("user_id", event_hour.alias("event_hour"))
         .agg(
             *event_sums("total_events", "clicks"),
-            F.sum(_seconds_between(event_hour, "event_time")).alias("elapsed_seconds"),
+            F.sum(micros_between(event_hour, "event_time").cast("double")).alias("elapsed_micros"),
         )
     )
     rate = F.struct(
@@ -71,7 +72,7 @@ def staleness_per_hour(events: DataFrame) -> DataFrame:
         return F.sum(F.when(has_both, total)) / F.sum(F.when(has_both, count))
 
     def total_age(refresh: str) -> Column:
-        return _seconds_between(f"{refresh}.window_end", "event_hour") * count + F.col("elapsed_seconds")
+        return micros_between(f"{refresh}.window_end", "event_hour").cast("double") * count + F.col("elapsed_micros")
 
     difference = F.abs(F.col("fresh.click_rate") - F.col("nightly.click_rate"))
     return (
@@ -80,41 +81,62 @@ def staleness_per_hour(events: DataFrame) -> DataFrame:
         .agg(
             F.sum(count).alias("events"),
             *(F.sum(F.when(has[refresh], count).otherwise(0)).alias(f"with_{refresh}") for refresh in has),
-            *(mean(total_age(refresh)).alias(f"{refresh}_age_seconds") for refresh in has),
+            *((mean(total_age(refresh)) / micros(SECOND)).alias(f"{refresh}_age_seconds") for refresh in has),
             mean(difference * count).alias("mean_abs_difference"),
         )
     )
 
 
-def _seconds_between(earlier: Column | str, later: Column | str) -> Column:
-    return micros_between(earlier, later) / micros(SECOND)
-
+def _with_user_features(categorised: DataFrame, events: DataFrame, users: Branch) -> DataFrame:
+    """Add the user's last finished window and their affinity so far, with one shuffle of the events.
 
-def _with_earlier_affinity(categorised: DataFrame) -> DataFrame:
-    """Each event first asks and then counts, and at equal times all ask before any counts."""
-    known = F.col("user_id").isNotNull() & F.col("category").isNotNull()
-    asks = categorised.withColumn("counts", F.lit(0))
-    counts = categorised.where(known).select(*AFFINITY_KEY, "event_time", "event_id", F.lit(1).alias("counts"))
-    steps = asks.unionByName(counts, allowMissingColumns=True)
-    order = ("event_time", "counts", "event_id")
-    answers = with_running(steps, AFFINITY_KEY, order, affinity=running_sum(F.col("counts")))
-    return answers.where(F.col("counts") == 0).withColumn("affinity", F.when(known, F.col("affinity"))).drop("counts")
+    A cell holds a user's events of one category in one pane and time slice. All that came before a cell is
+    worked out on counts, so an event adds only its rank within the cell.
+    """
+    cell = ("user_id", "category_key", "pane_start", "slice", "salt")
+    placed = categorised.withColumns(
+        {
+            # Never null, so that events without a category still find their user's window.
+            "category_key": F.coalesce(F.concat(F.lit("="), "category"), F.lit("")),
+            "pane_start": floor_to("event_time", users.windows.slide),
+        }
+    )
+    # Pane and slice both rise with time, so their sum orders the cells, and is equal for those of one instant.
+    history = Window.partitionBy("user_id", "category_key").orderBy(F.unix_micros("pane_start") + F.col("slice"))
+    cells = (
+        placed.groupBy(*cell)
+        .count()
+        .withColumn("before", F.sum("count").over(history.rangeBetween(Window.unboundedPreceding, -1)))
+        .join(_last_finished_windows(users, events).hint("merge"), ["user_id", "pane_start"], "left")
+    )
+    affinity = F.coalesce("before", F.lit(0)) + F.col("rank") - 1
+    return (
+        placed.withColumn("rank", F.rank().over(Window.partitionBy(*cell).orderBy("event_time")))
+        .join(cells.hint("merge"), list(cell), "left")
+        .withColumn("affinity", F.when(F.col("user_id").isNotNull() & F.col("category").isNotNull(), affinity))
+        .drop("category_key", "pane_start", "slice", "salt", "count", "before", "rank")
+    )
 
 
 def _last_finished_windows(branch: Branch, events: DataFrame) -> DataFrame:
     """Per entity and pane with events, the entity's last window that had ended when the pane began."""
-    windows = (
-        branch.spread(branch.panes(events))
-        .groupBy(branch.entity, "window_end")
-        .agg(*merged_sums(*branch.sums), F.max("pane_start").alias("pane_start"))
-    )
-    values = F.struct(
-        F.col("window_end").alias(f"{branch.name}_window_end"),
-        *(ratio(F.col(top), F.col(bottom)).alias(name) for name, (top, bottom) in branch.ratios.items()),
+    size, along = branch.windows.size, Window.partitionBy(branch.entity).orderBy("pane_start")
+    pane = F.struct("pane_start", *branch.sums)
+    earlier = {f"back_{steps}": F.lag(pane, steps).over(along) for steps in range(1, branch.windows.overlap + 1)}
+    # That is the last window to hold the entity's previous pane, or if it is still running, the one ending now.
+    window_end = F.when(F.isnotnull("back_1"), F.least("pane_start", shift("back_1.pane_start", size)))
+
+    def total(name: str) -> Column:
+        panes = map(F.col, earlier)
+        return sum(F.when(back["pane_start"] >= shift("window_end", -size), back[name]).otherwise(0) for back in panes)
+
+    rates = (
+        F.when(F.isnotnull("window_end"), ratio(total(top), total(bottom))).alias(name)
+        for name, (top, bottom) in branch.ratios.items()
     )
-    # A pane ends together with its first window, so the one wanted is the window before that.
     return (
-        windows.withColumn("before", F.lag(values).over(Window.partitionBy(branch.entity).orderBy("window_end")))
-        .where(shift("pane_start", branch.windows.slide) == F.col("window_end"))
-        .select(branch.entity, "pane_start", "before.*")
+        branch.panes(events)
+        .withColumns(earlier)
+        .withColumn("window_end", window_end)
+        .select(branch.entity, "pane_start", F.col("window_end").alias(f"{branch.name}_window_end"), *rates)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from featuretide.operators.hot_keys import HotKeys, find_hot_keys, mark_hot_keys
+from featuretide.operators.hot_keys import find_hot_keys, number_pieces
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ def with_running(
     split_by = keys or ["_whole_table"]
     hot_keys = find_hot_keys(prepared, split_by, list(steps))
     if hot_keys:
-        pieces = _number_pieces(prepared, split_by, list(steps), hot_keys)
+        pieces = number_pieces(prepared, split_by, hot_keys, list(steps)).select(*prepared.columns, "_pieces")
         prepared = pieces.unionByName(_seeds(pieces, keys, list(steps), columns), allowMissingColumns=True)
 
     # A seed has no order values, so it comes first in its piece.
@@ -86,20 +86,6 @@ def sort_value(rows: DataFrame, name: str, backwards: bool = False) -> Column:
     return F.bitwise_not(value) if backwards else value
 
 
-def _number_pieces(rows: DataFrame, keys: Sequence[str], steps: Sequence[str], hot_keys: HotKeys) -> DataFrame:
-    """Count the cuts of its key at or before each row, by a binary search with one projection per halving."""
-    marked = mark_hot_keys(rows, keys, hot_keys, steps)
-    for bit in reversed(range(max(map(len, hot_keys.values())).bit_length())):
-        stride = 1 << bit
-        # Column by column, which is several times faster than comparing two structs.
-        passed = F.lit(True)
-        for step in reversed(steps):
-            cut = F.get(f"{step}_cuts", F.col("_piece") + (stride - 1))
-            passed = (cut < F.col(step)) | ((cut == F.col(step)) & passed)
-        marked = marked.withColumn("_piece", F.col("_piece") + F.when(passed, stride).otherwise(0))
-    return marked.select(*rows.columns, "_pieces")
-
-
 def _seeds(pieces: DataFrame, keys: Sequence[str], steps: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
     """For each piece of a hot key, one row that stands for all the key's earlier pieces."""
     has_value = F.coalesce(*(F.when(F.col(name).isNotNull(), True) for name in columns))

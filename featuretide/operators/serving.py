@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.functions.decimals import plain_decimal
-from featuretide.functions.instants import DAY, micros, micros_between, parse_any_zone, utc_date
+from featuretide.functions.instants import DAY, micros, micros_between, millis_between, parse_any_zone, utc_date
 from featuretide.operators.affinity import AFFINITY_PREFIX
 from featuretide.operators.features import FEATURE_KEY, RATIOS
 from featuretide.operators.joins import join_on
@@ -29,6 +29,24 @@ def latest_values(records: DataFrame) -> DataFrame:
     return latest_per_key(keyed_records(records), FEATURE_KEY, RECORD_ARRIVAL)
 
 
+def newest_computed(records: DataFrame) -> DataFrame:
+    """The record computed last per entity and feature, which a resent older record cannot displace.
+
+    `served_record_id` is the last arrival, and `served_behind_ms` how much earlier that was computed. A
+    record without a readable time counts as the oldest, and ties go to the last arrival.
+    """
+    timed = keyed_records(records).withColumn("computed_at", parse_any_zone(F.col("computed_at")))
+    served = F.max(F.struct(*RECORD_ARRIVAL, "computed_at"))
+    return latest_per_key(timed, FEATURE_KEY, ["computed_at", *RECORD_ARRIVAL], served=served).select(
+        *FEATURE_KEY,
+        "record_id",
+        "feature_value",
+        "computed_at",
+        F.col("served.record_id").alias("served_record_id"),
+        millis_between("served.computed_at", "computed_at").alias("served_behind_ms"),
+    )
+
+
 def feature_vectors(records: DataFrame) -> DataFrame:
     """One typed row per entity. A latest value that is no plain number is left out, not replaced by an older."""
     latest = latest_values(records.drop("computed_at")).withColumn("value", plain_decimal(F.col("feature_value")))

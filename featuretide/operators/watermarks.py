@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from featuretide.config import DEFAULTS, FeatureConfig, Windows
 from featuretide.functions.instants import floor_divide, floor_to, micros, shift
+from featuretide.operators.features import Branch
 from featuretide.operators.joins import join_lookup
 from featuretide.operators.running import running_max, with_running
 from featuretide.sources.inputs import EVENT_ARRIVAL
@@ -44,31 +45,42 @@ def window_closings(events: DataFrame, config: FeatureConfig = DEFAULTS) -> Data
     A closing is a `window_end` and its `closer`: the `arrived_at` and `event_id` of the first event whose
     time reaches that end plus the delay. Windows that never close have none.
     """
-    first_arrivals = (
-        events.where(F.col("event_time").isNotNull())
-        .groupBy(
-            floor_to("event_time", config.pane).alias("pane_start"),
-            floor_to(shift("event_time", -config.watermark_delay), config.pane).alias("closes_until"),
-        )
-        .agg(F.min(F.struct(*EVENT_ARRIVAL)).alias("arrival"))
-    )
     # Arrivals and window ends go on one time line. An end is closed by the first arrival at or beyond it.
-    ends = (
-        shift(floor_to("pane_start", windows.slide), step * windows.slide)
-        for windows in (config.user_windows, config.content_windows)
-        for step in range(1, windows.overlap + 1)
+    arrival = F.struct(F.col("closes_until").alias("window_end"), "arrival", F.lit(False).alias("is_end"))
+    timed = events.where(F.col("event_time").isNotNull())
+    time_line = _with_window_ends(_first_arrivals(timed, config), config, arrival)
+    return _closings_per_pane(time_line, F.min("arrival").over(along_calendar(F.desc("window_end"))))
+
+
+def slowest_shard_closings(events: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFrame:
+    """`window_closings` where each shard has a watermark of its own, and the lowest counts.
+
+    A stalled shard then delays the windows instead of losing its events. The closer is the event with which
+    the last shard reaches the window's end; a shard that never does keeps the window open.
+    """
+    downwards = Window.partitionBy("shard_no").orderBy(F.desc(F.unix_micros("closes_until")))
+    steps = _first_arrivals(events, config, "shard_no").withColumns(
+        {
+            "first": F.min(F.when(F.col("closes_until").isNotNull(), F.col("arrival"))).over(
+                downwards.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            ),
+            "beyond": F.min("arrival").over(downwards.rangeBetween(Window.unboundedPreceding, -1)),
+        }
     )
-    marks = F.array(
-        F.struct(F.col("closes_until").alias("window_end"), "arrival"),
-        *(F.struct(end.alias("window_end"), F.lit(None).alias("arrival")) for end in ends),
+    # Every end waits for each shard's first timed event, and the ends past a step for the arrival beyond it.
+    waits = (
+        F.struct(since.alias("window_end"), arrival.alias("arrival"), F.lit(False).alias("is_end"))
+        for since, arrival in (
+            (F.lit(None), F.col("first")),
+            (shift("closes_until", config.pane), F.nvl2("closes_until", "beyond", "first")),
+        )
     )
-    return materialize(
-        first_arrivals.select("pane_start", F.inline(marks))
-        .withColumn("closer", F.min("arrival").over(along_calendar(F.desc("window_end"))))
-        .where(F.col("arrival").isNull() & F.col("closer").isNotNull())
-        .groupBy("pane_start")
-        .agg(F.collect_set(F.struct("window_end", "closer")).alias("closings"))
+    time_line = (
+        _with_window_ends(steps, config, *waits)
+        .groupBy("pane_start", "window_end", "is_end")
+        .agg(F.max(F.struct((~F.col("is_end") & F.isnull("arrival")).alias("never"), "arrival")).alias("wait"))
     )
+    return _closings_per_pane(time_line, F.max("wait").over(along_calendar("window_end"))["arrival"])
 
 
 def with_closed_until(
@@ -86,3 +98,35 @@ def with_closed_until(
     closed_ends = (F.when(own["closer"] < F.struct(*EVENT_ARRIVAL), own["window_end"]) for own in own_windows)
     judged = join_lookup(paned, closings, ["pane_start"], "left")
     return judged.select(*events.columns, F.greatest(*closed_ends).alias("closed_until"))
+
+
+def is_dropped(branch: Branch, closed_until: str = "closed_until") -> Column:
+    """Whether a judged event belongs to the branch and missed all its windows."""
+    return branch.takes_event & (missed_windows(branch.windows, closed_until) == branch.windows.overlap)
+
+
+def _first_arrivals(events: DataFrame, config: FeatureConfig, *also_by: str) -> DataFrame:
+    """The first `arrival` per pane and latest window end that an event `closes_until`."""
+    pane_start = floor_to("event_time", config.pane).alias("pane_start")
+    closes_until = floor_to(shift("event_time", -config.watermark_delay), config.pane).alias("closes_until")
+    return events.groupBy(pane_start, closes_until, *also_by).agg(F.min(F.struct(*EVENT_ARRIVAL)).alias("arrival"))
+
+
+def _with_window_ends(panes: DataFrame, config: FeatureConfig, *marks: Column) -> DataFrame:
+    """One row for each of a pane's `marks`, and one for the end of each window that holds the pane."""
+    ends = (
+        F.struct(
+            shift(floor_to("pane_start", windows.slide), step * windows.slide).alias("window_end"),
+            F.lit(None).alias("arrival"),
+            F.lit(True).alias("is_end"),
+        )
+        for windows in (config.user_windows, config.content_windows)
+        for step in range(1, windows.overlap + 1)
+    )
+    return panes.select("pane_start", F.inline(F.array(*marks, *ends)))
+
+
+def _closings_per_pane(time_line: DataFrame, closer: Column) -> DataFrame:
+    closed = time_line.withColumn("closer", closer).where(F.col("is_end") & F.col("closer").isNotNull())
+    closings = F.collect_set(F.struct("window_end", "closer")).alias("closings")
+    return materialize(closed.groupBy("pane_start").agg(closings))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from featuretide.config import DEFAULTS, FeatureConfig
-from featuretide.jobs.backfill import backfill
+from featuretide.jobs.backfill import backfill, backfill_from_messages, correct_stream
 from featuretide.jobs.click_rate import NightlyClickRates, write_click_rate_report
 from featuretide.jobs.panes import ContentPanes
 from featuretide.operators.features import FEATURE_COLUMNS, content_branch, daily_user_features, user_branch
 from featuretide.operators.point_in_time import features_before_events, staleness_per_hour
-from featuretide.sources.inputs import DAILY_DUMP, USER_EVENTS, read_archive
+from featuretide.sources.inputs import DAILY_DUMP, EVENT_MESSAGES, METADATA_MESSAGES, USER_EVENTS, read_archive
+from featuretide.sources.topics import Topics
 from featuretide.workspace import new_folder
 
 
@@ -22,6 +23,24 @@ def feature_backfill(
     return backfill(events, metadata, output_dir or new_folder(spark, "backfill"), config).select(*FEATURE_COLUMNS)
 
 
+def feature_backfill_from_topics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: FeatureConfig = DEFAULTS
+) -> DataFrame:
+    """Rebuild the feature job's store in batch from the raw topics, with late events and open windows."""
+    events, metadata = EVENT_MESSAGES.read(spark, data_dir), METADATA_MESSAGES.read(spark, data_dir)
+    store = backfill_from_messages(events, metadata, output_dir or new_folder(spark, "backfill"), config)
+    return store.select(*FEATURE_COLUMNS)
+
+
+def late_event_corrections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: FeatureConfig = DEFAULTS
+) -> DataFrame:
+    """Write the records that put right what the stream dropped as late, and publish those that are served."""
+    folder = output_dir or new_folder(spark, "corrections")
+    topic = Topics.in_folder(spark, f"{folder}/topics").features
+    return correct_stream(USER_EVENTS.read(spark, data_dir), f"{folder}/records", topic, config).drop("computed_at")
+
+
 def user_features_tumbling(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULTS) -> DataFrame:
     """Each user's click rate and average dwell time per hour."""
     return user_branch(config).values(USER_EVENTS.read(spark, data_dir))

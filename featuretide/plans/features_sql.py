@@ -2,6 +2,7 @@
 
 from featuretide.plans import shared_sql as sql
 from featuretide.plans.catalogue_sql import VERSION_HISTORY
+from featuretide.plans.ingest_sql import DECODED_EVENTS, DECODED_VERSIONS
 
 HOURLY_USER_FEATURES = sql.user_windows(sql.EVENTS)
 
@@ -11,6 +12,20 @@ ALL_FEATURES = f"""
 ({sql.window_features(sql.EVENTS)}) UNION ALL BY NAME {sql.affinity_features(sql.EVENTS, sql.METADATA)}
 """
 
+FEATURES_FROM_MESSAGES = f"""
+WITH events AS ({DECODED_EVENTS}), versions AS ({DECODED_VERSIONS})
+({sql.window_features("events")}) UNION ALL BY NAME {sql.affinity_features("events", "versions")}
+"""
+
+CORRECTED_FEATURES = f"""
+SELECT b.*, s.feature_value AS stream_value,
+    b.window_start = max(b.window_start) OVER (PARTITION BY entity_id, feature_name) AS is_newest
+FROM ({sql.window_features(sql.EVENTS)}) b
+LEFT JOIN ({sql.window_features(sql.with_watermark(sql.EVENTS), sql.ON_TIME)}) s
+    USING (entity_id, feature_name, window_start)
+QUALIFY s.feature_value IS DISTINCT FROM b.feature_value
+"""
+
 DAILY_USER_FEATURES = f"""
 SELECT user_id, event_time::DATE AS event_date, count(DISTINCT window_start)::INT AS active_hours, {sql.USER_COLUMNS}
 FROM {sql.in_hours(sql.EVENTS)} WHERE user_id IS NOT NULL GROUP BY ALL

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featuretide.jobs.ingest import land, validate_events
 from featuretide.operators import decoding
+from featuretide.operators.decoding import BadTime
 from featuretide.sources.inputs import EVENT_MESSAGES, FEATURE_MESSAGES, METADATA_MESSAGES
 from featuretide.workspace import new_folder
 
 
-def ingest_event_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_event_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bad_time: BadTime = BadTime.ARRIVAL
+) -> DataFrame:
     """Write the event topic as typed events, with unusable messages in quarantine."""
-    decoded = decoding.decode_events(EVENT_MESSAGES.read(spark, data_dir))
+    decoded = decoding.decode_events(EVENT_MESSAGES.read(spark, data_dir), bad_time)
     return land(decoded, output_dir or new_folder(spark, "events")).accepted.select(*decoding.EVENT_COLUMNS)
 
 

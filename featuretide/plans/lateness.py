@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featuretide.config import DEFAULTS, FeatureConfig
 from featuretide.operators import divergence, lateness, progress
-from featuretide.operators.features import content_branch, user_branch
-from featuretide.operators.watermarks import with_closed_until
+from featuretide.operators.features import content_branch, user_branch, window_features
+from featuretide.operators.watermarks import slowest_shard_closings, with_closed_until
 from featuretide.sources.inputs import USER_EVENTS
 
 
@@ -23,6 +23,18 @@ def content_features_late_drop(spark: SparkSession, data_dir: str, config: Featu
     return content_branch(config).values(judged, drop_late=True)
 
 
+def features_by_slowest_shard(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULTS) -> DataFrame:
+    """The windowed features as a stream gives them if each window waits for the slowest shard."""
+    events = USER_EVENTS.read(spark, data_dir)
+    judged = with_closed_until(events, config, slowest_shard_closings(events, config))
+    return window_features(judged, config, drop_late=True)
+
+
+def shard_drop_comparison(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULTS) -> DataFrame:
+    """Per shard, the events dropped under one shared watermark, and how many remain so if windows wait for all."""
+    return lateness.drops_per_shard(USER_EVENTS.read(spark, data_dir), config)
+
+
 def batch_stream_divergence(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULTS) -> DataFrame:
     """Each user's hourly click rate from the batch beside the stream's."""
     return divergence.click_rate_divergence(USER_EVENTS.read(spark, data_dir), config)

@@ -10,11 +10,31 @@ _SLIDING_CLOSED = " + ".join(
     f"coalesce({sql.floor_to('event_time', '5 MINUTE')} + INTERVAL {minutes} MINUTE <= watermark, false)::INT"
     for minutes in (5, 10, 15)
 )
+_MARKED_BY_SLOWEST = f"""(
+SELECT * FROM {sql.EVENTS} JOIN (
+    SELECT event_id, CASE WHEN count(newest) = count(*) THEN min(newest) - INTERVAL 30 SECOND END AS watermark
+    FROM (
+        SELECT event_id, max(CASE WHEN shard_no = shard THEN event_time END) OVER (
+            PARTITION BY shard ORDER BY arrived_at, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+        FROM (SELECT *, unnest((SELECT list(DISTINCT shard_no) FROM user_events)) AS shard FROM {sql.EVENTS}))
+    GROUP BY event_id) USING (event_id))"""
 
 ON_TIME_USER_FEATURES = sql.user_windows(_MARKED, sql.ON_TIME)
 
 ON_TIME_CONTENT_FEATURES = sql.content_windows(_MARKED, sql.ON_TIME)
 
+ON_TIME_BY_SLOWEST_SHARD = sql.window_features(_MARKED_BY_SLOWEST, sql.ON_TIME)
+
+DROPS_PER_SHARD = f"""
+WITH marked AS (SELECT *, true AS shared FROM {_MARKED} UNION ALL SELECT *, false FROM {_MARKED_BY_SLOWEST}),
+verdicts AS (
+    SELECT *, 'user' AS branch, {_HOUR_CLOSED} AS dropped FROM marked WHERE user_id IS NOT NULL
+    UNION ALL SELECT *, 'content', {_SLIDING_CLOSED} = 3 FROM marked WHERE content_id IS NOT NULL)
+SELECT shard_no, branch, count(*) FILTER (shared) AS events, count(*) FILTER (shared AND dropped) AS dropped_by_shared,
+    count(*) FILTER (NOT shared AND dropped) AS dropped_by_slowest
+FROM verdicts WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
 CLICK_RATE_DIVERGENCE = f"""
 SELECT user_id, window_start, b.total_events AS batch_events, coalesce(s.total_events, 0) AS stream_events,
     b.click_rate AS batch_click_rate, s.click_rate AS stream_click_rate,

@@ -17,6 +17,11 @@ def feature_store_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.latest_values(FEATURE_RECORDS.read(spark, data_dir))
 
 
+def feature_store_newest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recently computed value of each feature, and how far the served one is behind it."""
+    return serving.newest_computed(FEATURE_RECORDS.read(spark, data_dir))
+
+
 def feature_store_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the latest values, and merge newly arrived feature messages into them."""
     table = LatestValues(spark, output_dir or new_folder(spark, "latest"))

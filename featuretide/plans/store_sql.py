@@ -12,6 +12,17 @@ LATEST_VALUES = f"""
 SELECT entity_id, feature_name, record_id, arrived_at, feature_value, computed_at FROM {sql.LATEST_RECORDS}
 """
 
+NEWEST_COMPUTED = f"""
+WITH timed AS (SELECT * REPLACE ({_COMPUTED_AT} AS computed_at) FROM {sql.RECORDS}),
+newest AS (
+    SELECT * FROM timed QUALIFY row_number() OVER (
+        PARTITION BY entity_id, feature_name ORDER BY computed_at DESC NULLS LAST, arrived_at DESC, record_id DESC) = 1)
+SELECT n.entity_id, n.feature_name, n.record_id, n.feature_value, n.computed_at, s.record_id AS served_record_id,
+    {sql.millis_between("s.computed_at", "n.computed_at")} AS served_behind_ms
+FROM {sql.last_per_key("timed", "entity_id, feature_name", "record_id")} s
+JOIN newest n ON s.entity_id = n.entity_id AND s.feature_name IS NOT DISTINCT FROM n.feature_name
+"""
+
 MERGED_VALUES = f"""
 SELECT coalesce(m.entity_id, s.entity_id) AS entity_id, coalesce(m.feature_name, s.feature_name) AS feature_name,
     CASE WHEN message_id IS NULL THEN s.feature_value ELSE m.feature_value END AS feature_value,

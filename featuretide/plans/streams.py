@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from featuretide.config import DEFAULTS, FeatureConfig
 from featuretide.functions.instants import SECOND
 from featuretide.operators.affinity import as_features
-from featuretide.operators.decoding import FEATURE_KEYS, decode_features
+from featuretide.operators.decoding import FEATURE_KEYS, BadTime, decode_features
 from featuretide.operators.features import FEATURE_COLUMNS, Branch, content_branch, user_branch
 from featuretide.sources.inputs import (
     CONTENT_METADATA,
@@ -32,10 +32,15 @@ from featuretide.workspace import new_folder
 
 
 def feature_job_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: FeatureConfig = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: FeatureConfig = DEFAULTS,
+    bad_time: BadTime = BadTime.ARRIVAL,
+    strict: bool = False,
 ) -> DataFrame:
     """Run the feature job over the raw event and metadata topics, and return the store's final values."""
-    job = FeatureJob(spark, output_dir or new_folder(spark, "feature-job"), config)
+    job = FeatureJob(spark, output_dir or new_folder(spark, "feature-job"), config, bad_time=bad_time, strict=strict)
     job.start(EVENT_MESSAGES.stream(spark, data_dir), METADATA_MESSAGES.stream(spark, data_dir)).awaitTermination()
     return job.store.final_values().select(*FEATURE_COLUMNS)
 
@@ -60,7 +65,7 @@ def feature_job_on_broker(
     folder = output_dir or new_folder(spark, "feature-job")
     topics = Topics.on_kafka(spark, brokers) if brokers else Topics.in_folder(spark, f"{folder}/topics")
     topics.metadata.publish(METADATA_MESSAGES.read(spark, data_dir), "catalogue")
-    job = FeatureJob(spark, folder, interval=SECOND / 4, sink=topics.features, real_clock=True)
+    job = FeatureJob(spark, folder, interval=SECOND / 4, sink=topics.features, bad_time=BadTime.NOW)
     run_live(job, topics, {topics.events: EVENT_MESSAGES.read(spark, data_dir)}, steps=1)
     return decode_features(topics.features.read()).select("message_key", *FEATURE_KEYS)
 
@@ -95,14 +100,15 @@ def stream_user_features_revised(
 ) -> DataFrame:
     """Stream each user's hourly features as early values that later events revise."""
     job = RevisedWindowJob(spark, output_dir or new_folder(spark, "revised"), user_branch(config))
-    job.start(USER_EVENTS.stream(spark, data_dir)).awaitTermination()
+    job.start(USER_EVENTS.stream(spark, data_dir, any_order=True)).awaitTermination()
     return job.table.read()
 
 
 def stream_category_affinity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join the event and metadata streams, and keep each user's count per category up to date."""
     job = AffinityJob(spark, output_dir or new_folder(spark, "affinity"))
-    job.start(USER_EVENTS.stream(spark, data_dir), CONTENT_METADATA.stream(spark, data_dir)).awaitTermination()
+    events, metadata = (table.stream(spark, data_dir, any_order=True) for table in (USER_EVENTS, CONTENT_METADATA))
+    job.start(events, metadata).awaitTermination()
     return as_features(job.counts.totals.read())
 
 
@@ -110,14 +116,15 @@ def affinity_bootstrap_stream(spark: SparkSession, data_dir: str, output_dir: st
     """Backfill affinity from the archive, and go on counting from the raw topics."""
     job = BootstrappedAffinityJob(spark, output_dir or new_folder(spark, "affinity"))
     job.load_archive(*read_archive(spark, data_dir))
-    job.start(EVENT_MESSAGES.stream(spark, data_dir), METADATA_MESSAGES.stream(spark, data_dir)).awaitTermination()
+    events, metadata = (table.stream(spark, data_dir, any_order=True) for table in (EVENT_MESSAGES, METADATA_MESSAGES))
+    job.start(events, metadata).awaitTermination()
     return job.read()
 
 
 def stream_feature_board(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Consume the feature topic into a dashboard's table of latest values and their freshness."""
     job = FeatureBoardJob(spark, output_dir or new_folder(spark, "board"))
-    job.start(FEATURE_MESSAGES.stream(spark, data_dir)).awaitTermination()
+    job.start(FEATURE_MESSAGES.stream(spark, data_dir, any_order=True)).awaitTermination()
     return job.board.read().drop(*MESSAGE_ARRIVAL)
 
 
@@ -133,7 +140,7 @@ def stream_ops_metrics(
 def stream_event_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the raw event stream in daily dumps, and return what they hold per hour."""
     job = ArchiveJob(spark, output_dir or new_folder(spark, "archive"))
-    job.start(EVENT_MESSAGES.stream(spark, data_dir)).awaitTermination()
+    job.start(EVENT_MESSAGES.stream(spark, data_dir, any_order=True)).awaitTermination()
     return job.summary()
 
 
@@ -147,7 +154,8 @@ def stream_event_retry_filter(spark: SparkSession, data_dir: str, output_dir: st
 def stream_event_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each arriving event the category and creator known at that moment."""
     job = EnrichmentJob(spark, output_dir or new_folder(spark, "enriched"))
-    job.start(USER_EVENTS.stream(spark, data_dir), lambda: CONTENT_METADATA.read(spark, data_dir)).awaitTermination()
+    events = USER_EVENTS.stream(spark, data_dir, any_order=True)
+    job.start(events, lambda: CONTENT_METADATA.read(spark, data_dir)).awaitTermination()
     return job.enriched.read()
 
 
@@ -155,7 +163,7 @@ def stream_baseline_comparison(spark: SparkSession, data_dir: str, output_dir: s
     """Set each live click rate against the user's baseline from the dumps, in a side output."""
     job = BaselineComparisonJob(spark, output_dir or new_folder(spark, "comparisons"))
     job.refresh_baselines(DAILY_DUMP.read(spark, data_dir))
-    job.start(FEATURE_RECORDS.stream(spark, data_dir)).awaitTermination()
+    job.start(FEATURE_RECORDS.stream(spark, data_dir, any_order=True)).awaitTermination()
     return job.comparisons.read()
 
 

@@ -14,31 +14,50 @@ VERSION_ARRIVAL = ("arrived_at", "version_id")
 RECORD_ARRIVAL = ("arrived_at", "record_id")
 MESSAGE_ARRIVAL = ("arrived_at", "message_id")
 
+FILE_FORMATS = ("parquet", "json")
+# A JSON line that does not fit the schema fails the job instead of becoming a row of nulls.
+_READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
+
+BATCH_LIMIT_SETTING = "spark.featuretide.microBatchLimitBytes"
+DEFAULT_BATCH_LIMIT = 1024**4
+
 
 @dataclass(frozen=True)
 class InputTable:
-    """The Parquet file, or folder of files, `<name>.parquet` in a data folder."""
+    """A file or a folder of files in a data folder: `<name>.parquet`, or else JSON lines in `<name>.json`."""
 
     name: str
     schema: str
 
-    def path(self, data_dir: str) -> str:
-        return f"{data_dir}/{self.name}.parquet"
+    def path(self, data_dir: str, file_format: str = "parquet") -> str:
+        return f"{data_dir}/{self.name}.{file_format}"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        file_format = self._format_in(spark, data_dir)
+        return spark.read.load(self.path(data_dir, file_format), file_format, self.schema, **_READ_OPTIONS)
 
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read the table in place as a stream.
+    def stream(self, spark: SparkSession, data_dir: str, any_order: bool = False) -> DataFrame:
+        """Read the table in place as a stream. Files added later form later micro-batches.
 
-        The order of the files says nothing about time, so all that are present form the first micro-batch,
-        which the jobs put in arrival order themselves. Files added later form later micro-batches.
+        The order of the files says nothing about time, so all that are present form one micro-batch, which
+        the job puts in arrival order itself. A job that can take its rows in `any_order` gets a backlog in
+        micro-batches of bounded size instead, and so loses little work to a stop.
         """
-        path = self.path(data_dir)
+        file_format = self._format_in(spark, data_dir)
+        path = self.path(data_dir, file_format)
         if Folder(spark, path).is_file():
             # The file source takes a folder or a pattern, but not the path of one file.
-            path = f"{data_dir}/{{{self.name}}}.parquet"
-        return spark.readStream.schema(self.schema).parquet(path)
+            path = f"{data_dir}/{{{self.name}}}.{file_format}"
+        reader = spark.readStream
+        if any_order:
+            reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_LIMIT_SETTING, str(DEFAULT_BATCH_LIMIT)))
+        return reader.load(path, file_format, self.schema, **_READ_OPTIONS)
+
+    def _format_in(self, spark: SparkSession, data_dir: str) -> str:
+        for file_format in FILE_FORMATS:
+            if Folder(spark, self.path(data_dir, file_format)).exists():
+                return file_format
+        raise FileNotFoundError(f"{data_dir} holds no table {self.name} as {' or '.join(FILE_FORMATS)}")
 
 
 USER_EVENTS = InputTable(

@@ -170,7 +170,7 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self._merge = merge or (lambda rows: latest_per_key(rows, self.keys, ["commit"]))
-        self._compact_after = compact_after
+        self.compact_after = compact_after
         self._keep_changes = keep_changes
 
     def upsert(self, rows: DataFrame, label: str | None = None, expired: Column | None = None) -> DataFrame:
@@ -178,7 +178,7 @@ class KeyedTable(StoredTable):
 
         `expired` marks the stored rows that nobody will ask for again.
         """
-        if len(self._live()) > self._compact_after and label not in self.labels():
+        if len(self._live()) > self.compact_after and label not in self.labels():
             self.compact(expired)
         return self._write(rows, label, is_whole=False)
 

@@ -13,12 +13,12 @@ from featuretide.functions.instants import HOUR, floor_to, utc_date
 from featuretide.jobs.ingest import Landed, with_outcome
 from featuretide.operators.decoding import decode_events
 from featuretide.operators.features import event_sums
-from featuretide.operators.joins import join_lookup
+from featuretide.operators.joins import is_small, join_lookup
 from featuretide.operators.metadata import with_version_at_arrival
 from featuretide.sources.inputs import EVENT_ARRIVAL
 from featuretide.sources.stored import AppendTable
 from featuretide.streaming.runner import StreamingJob
-from featuretide.workspace import cached
+from featuretide.workspace import materialize
 
 
 class ArchiveJob(StreamingJob):
@@ -94,10 +94,11 @@ class EnrichmentJob(StreamingJob):
         """`read_metadata` is called for each micro-batch, so the job sees versions published while it runs."""
 
         def process(batch: DataFrame, label: str) -> None:
-            with cached(batch):
-                items = batch.select("content_id").distinct()
-                with cached(join_lookup(read_metadata(), items, ["content_id"], "left_semi")) as versions:
-                    enriched = with_version_at_arrival(batch, versions)
-                    self.enriched.append(enriched.withColumnRenamed("arrived_at", "proctime"), label)
+            versions = read_metadata()
+            if not is_small(versions):
+                items = materialize(batch.select("content_id").distinct())
+                versions = materialize(join_lookup(versions, items, ["content_id"], "left_semi"))
+            enriched = with_version_at_arrival(batch, versions)
+            self.enriched.append(enriched.withColumnRenamed("arrived_at", "proctime"), label)
 
         return self._start_batches(events.select(*EVENT_ARRIVAL, "user_id", "content_id"), process)

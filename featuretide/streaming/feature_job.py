@@ -5,11 +5,11 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featuretide.config import DEFAULTS, FeatureConfig
 from featuretide.operators.affinity import as_features
+from featuretide.operators.decoding import BadTime
 from featuretide.sources.topics import Topic
 from featuretide.streaming.affinity import AffinityCounts
 from featuretide.streaming.feature_store import FeatureStore
@@ -25,9 +25,8 @@ class FeatureJob(StreamingJob):
     Every write carries the label of its micro-batch and every read asks for the state before that label,
     so a batch that is repeated after a stop counts once, wherever in it the stop came.
 
-    `sink` is a topic that gets the records as well. An event without a readable time takes its arrival
-    time, or with `real_clock` the time of its micro-batch; in a replay of old messages that would close
-    every window at once. With `strict` an unusable event fails the job instead of going to quarantine.
+    `sink` is a topic that gets the records as well. `bad_time` says what becomes of an event without a
+    readable time. With `strict` an unusable event fails the job instead of going to quarantine.
     """
 
     def __init__(
@@ -37,7 +36,7 @@ class FeatureJob(StreamingJob):
         config: FeatureConfig = DEFAULTS,
         interval: timedelta | None = None,
         sink: Topic | None = None,
-        real_clock: bool = False,
+        bad_time: BadTime = BadTime.ARRIVAL,
         strict: bool = False,
     ) -> None:
         super().__init__(spark, folder, interval)
@@ -45,13 +44,13 @@ class FeatureJob(StreamingJob):
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
         self.windows = OpenWindows(spark, f"{folder}/windows", config)
         self.affinity = AffinityCounts(spark, f"{folder}/affinity")
-        self._real_clock = real_clock
+        self._bad_time = bad_time
         self._strict = strict
 
     def start(self, event_messages: DataFrame, metadata_messages: DataFrame) -> StreamingQuery:
         """Start on two streams of raw messages."""
-        clock = F.current_timestamp() if self._real_clock else None
-        return self._start_batches(decode_both(event_messages, metadata_messages, clock, self._strict), self.process)
+        decoded = decode_both(event_messages, metadata_messages, self._bad_time, self._strict)
+        return self._start_batches(decoded, self.process)
 
     def subscribe(self, events: Topic, metadata: Topic, consumer: str = "feature-job") -> StreamingQuery:
         """Start on two topics: new events only, but the whole catalogue, since old items get new events."""

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuretide.operators.decoding import accepted, decode_events, decode_versions, rejected
+from featuretide.operators.decoding import BadTime, accepted, decode_events, decode_versions, rejected
 from featuretide.sources.stored import AppendTable
 
 EVENTS = "events"
@@ -25,10 +25,10 @@ def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def decode_both(
-    event_messages: DataFrame, metadata_messages: DataFrame, clock: Column | None = None, strict: bool = False
+    event_messages: DataFrame, metadata_messages: DataFrame, bad_time: BadTime = BadTime.ARRIVAL, strict: bool = False
 ) -> DataFrame:
     """Decode and merge the raw topics. Of the metadata only the item and its category are needed."""
-    events = decode_events(event_messages, clock, strict).drop("shard_no", "message_key", "time_fallback")
+    events = decode_events(event_messages, bad_time, strict).drop("shard_no", "message_key", "time_fallback")
     versions = decode_versions(metadata_messages).drop("shard_no", "message_key", "creator_id", "publish_timestamp")
     return without_usable_payloads(merge_streams(events, versions))
 

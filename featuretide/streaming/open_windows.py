@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from featuretide.config import DEFAULTS, FeatureConfig
 from featuretide.functions.instants import floor_to, lag_millis, micros, micros_between, shift
 from featuretide.operators.features import Branch, branches, union_all
-from featuretide.operators.watermarks import missed_windows, with_closed_until
+from featuretide.operators.watermarks import is_dropped, missed_windows, with_closed_until
 from featuretide.sources.stored import CounterTable, KeyedTable
 from featuretide.workspace import side_by_side
 
@@ -32,11 +32,6 @@ def judge_batch(events: DataFrame, earlier_watermark: Column, config: FeatureCon
     return judged.withColumn("closed_until", F.greatest("closed_until", earlier_watermark))
 
 
-def is_dropped(branch: Branch) -> Column:
-    """Whether a judged event belongs to the branch and missed all its windows."""
-    return branch.takes_event & (missed_windows(branch.windows, "closed_until") == branch.windows.overlap)
-
-
 class OpenPanes:
     """One branch's stored sums per pane and entity, kept apart by how many windows their events `missed`.
 

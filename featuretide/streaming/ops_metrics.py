@@ -12,9 +12,10 @@ from featuretide.config import DEFAULTS, FeatureConfig
 from featuretide.functions.instants import SECOND, floor_to, lag_millis, shift
 from featuretide.operators.features import user_branch
 from featuretide.operators.running import running_max, running_sum, with_running
+from featuretide.operators.watermarks import is_dropped
 from featuretide.sources.inputs import EVENT_ARRIVAL
 from featuretide.sources.stored import KeyedTable
-from featuretide.streaming.open_windows import highest, is_dropped, judge_batch
+from featuretide.streaming.open_windows import highest, judge_batch
 from featuretide.streaming.runner import StreamingJob
 from featuretide.workspace import cached
 
@@ -26,7 +27,9 @@ class OpsMetricsJob(StreamingJob):
     events fall into two micro-batches is corrected by the second.
     """
 
-    SCHEMA = "polled_at timestamp, record_type string, late_dropped bigint, watermark timestamp, watermark_lag_ms bigint"
+    SCHEMA = (
+        "polled_at timestamp, record_type string, late_dropped bigint, watermark timestamp, watermark_lag_ms bigint"
+    )
 
     def __init__(
         self,

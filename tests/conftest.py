@@ -9,9 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from featuretide import build_session
-from featuretide.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.odd_tables import write_odd_tables
-from tests.support import settings
+from tests.support import NO_BROADCASTS, settings
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             # The inputs are tiny, so the optimising compiler would cost more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.shuffle.partitions": "4",
             # A zone with an odd offset, and a clock change within the data, shows any dependence on it.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -36,8 +36,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
-    """Make every join take the way that it takes for large tables."""
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCASTS):
         yield
 
 

@@ -114,7 +114,8 @@ class _Maker:
         return message_id, arrival, self.pick([item] * 8 + ["other", None]), self.pick([payload] * 6 + [None])
 
     def record(self, record_id: int, arrival: datetime) -> tuple:
-        key = (USERS[0], FEATURE_NAMES[0]) if self.chance.random() < 1 / 3 else (self.pick(USERS), self.pick(FEATURE_NAMES))
+        is_hot = self.chance.random() < 1 / 3
+        key = (USERS[0], FEATURE_NAMES[0]) if is_hot else (self.pick(USERS), self.pick(FEATURE_NAMES))
         return record_id, arrival, *key, self.pick(FEATURE_VALUES), self.time_text(arrival)
 
     def feature_message(self, message_id: int, arrival: datetime) -> tuple:

@@ -34,6 +34,8 @@ STATED_RESULTS = {
     streams.stream_event_enrichment: streams_sql.ENRICHED_EVENTS,
     streams.stream_baseline_comparison: streams_sql.BASELINE_COMPARISONS,
     features.feature_backfill: features_sql.ALL_FEATURES,
+    features.feature_backfill_from_topics: features_sql.FEATURES_FROM_MESSAGES,
+    features.late_event_corrections: features_sql.CORRECTED_FEATURES,
     features.batch_click_rate: features_sql.CLICK_RATE_REPORT,
     features.click_rate_nightly_merge: features_sql.NIGHTLY_CLICK_RATE_CHANGES,
     features.user_features_tumbling: features_sql.HOURLY_USER_FEATURES,
@@ -62,6 +64,8 @@ STATED_RESULTS = {
     affinity.affinity_recommendations: affinity_sql.UNSEEN_IN_TOP_CATEGORY,
     lateness.user_features_late_drop: lateness_sql.ON_TIME_USER_FEATURES,
     lateness.content_features_late_drop: lateness_sql.ON_TIME_CONTENT_FEATURES,
+    lateness.features_by_slowest_shard: lateness_sql.ON_TIME_BY_SLOWEST_SHARD,
+    lateness.shard_drop_comparison: lateness_sql.DROPS_PER_SHARD,
     lateness.batch_stream_divergence: lateness_sql.CLICK_RATE_DIVERGENCE,
     lateness.feature_skew_summary: lateness_sql.DAILY_SKEW,
     lateness.late_event_audit: lateness_sql.LATE_EVENTS,
@@ -72,6 +76,7 @@ STATED_RESULTS = {
     lateness.watermark_progress: lateness_sql.WATERMARK_PER_MINUTE,
     lateness.shard_low_watermark: lateness_sql.WATERMARKS_ACROSS_SHARDS,
     store.feature_store_latest: store_sql.LATEST_VALUES,
+    store.feature_store_newest: store_sql.NEWEST_COMPUTED,
     store.feature_store_upsert: store_sql.MERGED_VALUES,
     store.feature_store_compact: store_sql.COMPACTION_REPORT,
     store.feature_records_json: store_sql.RECORD_MESSAGES,

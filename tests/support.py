@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featuretide.operators.joins import BROADCAST_LIMIT_SETTING
 from featuretide.sources.inputs import INPUT_TABLES, InputTable
 
 ARROW_TYPES = {
@@ -25,6 +26,9 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+# Settings under which every join takes the way that it takes for large tables.
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def at(text: str) -> datetime:
     """A UTC time; the date may be left out."""
@@ -67,6 +71,11 @@ def evaluate(spark: SparkSession, schema: str, inputs: Sequence[Sequence], expre
     return [value for _, value in tuples(numbered.repartition(2).select("place", expression.alias("value")))]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def largest_partition_share(spark: SparkSession, rows: DataFrame) -> float:
     """The share of `rows` that the fullest task of their last stage holds."""
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):

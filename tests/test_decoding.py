@@ -2,13 +2,20 @@
 
 import json
 import random
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from featuretide.functions.strict_json import is_json, parse_objects
-from featuretide.operators.decoding import decode_events, decode_features, decode_metadata, profile_event_payloads
+from featuretide.operators.decoding import (
+    BadTime,
+    decode_events,
+    decode_features,
+    decode_metadata,
+    profile_event_payloads,
+)
 from featuretide.operators.encoding import encode_features
 from featuretide.sources.inputs import FEATURE_MESSAGES
 from tests.support import at, frame, records, tuples
@@ -25,7 +32,8 @@ def decoded(spark, decoder, payloads, column):
 
 
 def event(user='"u"', dwell="1", time='"2025-03-09T10:00:00Z"'):
-    return f'{{"user_id": {user}, "content_id": "c", "event_type": "view", "dwell_time_ms": {dwell}, "timestamp": {time}}}'
+    required = f'"user_id": {user}, "content_id": "c", "event_type": "view"'
+    return f'{{{required}, "dwell_time_ms": {dwell}, "timestamp": {time}}}'
 
 
 def test_each_unusable_event_gets_the_first_reason_that_applies(spark):
@@ -68,11 +76,20 @@ def test_a_mistyped_dwell_time_is_coerced_or_zero(spark):
 
 
 def test_an_unreadable_time_falls_back_on_the_clock(spark):
-    raw = messages(spark, [event(time=time) for time in ('"2025-03-09T10:00:00.123999Z"', '"10 o\'clock"', "1741514400")])
+    times = ('"2025-03-09T10:00:00.123999Z"', '"10 o\'clock"', "1741514400")
+    raw = messages(spark, [event(time=time) for time in times])
     stated = (at("10:00:00.123"), False)
     assert tuples(decode_events(raw), "event_time", "time_fallback") == [stated, (ARRIVAL, True), (ARRIVAL, True)]
-    now = at("13:00:00")
-    assert tuples(decode_events(raw, clock=F.lit(now)), "event_time") == [stated[:1], (now,), (now,)]
+    started = datetime.now(UTC)
+    [(kept,), *replaced] = tuples(decode_events(raw, BadTime.NOW), "event_time")
+    assert kept == stated[0]
+    assert [started <= time <= datetime.now(UTC) for (time,) in replaced] == [True, True]
+
+
+def test_an_unreadable_time_can_be_rejected_instead(spark):
+    raw = messages(spark, [event(), event(time='"2025-03-09T10:00:00+02:00"'), "{}"])
+    reasons = tuples(decode_events(raw, BadTime.REJECT), "message_id", "reason")
+    assert reasons == [(0, None), (1, "bad_timestamp"), (2, "missing_user_id")]
 
 
 def test_strict_mode_names_the_message_that_fails(spark):

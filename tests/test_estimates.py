@@ -62,7 +62,9 @@ def test_small_audiences_are_exact(spark, request, tables):
 
 def test_a_large_audience_is_within_five_percent_and_ignores_repeats(spark):
     events = spark.range(100_000).select(
-        F.col("id").cast("string").alias("user_id"), F.lit("c").alias("content_id"), F.lit(at("10:00:00")).alias("event_time")
+        F.col("id").cast("string").alias("user_id"),
+        F.lit("c").alias("content_id"),
+        F.lit(at("10:00:00")).alias("event_time"),
     )
     [once] = {row.audience for row in audience_per_window(events).collect()}
     [twice] = {row.audience for row in audience_per_window(events.union(events).repartition(3)).collect()}

@@ -1,14 +1,26 @@
 """The feature definitions and the watermark's rule, on cases small enough to work out by hand."""
 
+import random
+from bisect import bisect_left
 from datetime import timedelta
 
 import pytest
 
 from featuretide import FeatureConfig, Windows
-from featuretide.operators.affinity import affinity_at_event_time, affinity_by_current_version, affinity_over_all_versions
+from featuretide.operators.affinity import (
+    affinity_at_event_time,
+    affinity_by_current_version,
+    affinity_over_all_versions,
+)
 from featuretide.operators.features import content_branch, user_branch
 from featuretide.operators.point_in_time import features_before_events
-from featuretide.operators.watermarks import missed_windows, with_closed_until, with_watermark
+from featuretide.operators.watermarks import (
+    is_dropped,
+    missed_windows,
+    slowest_shard_closings,
+    with_closed_until,
+    with_watermark,
+)
 from featuretide.sources.inputs import CONTENT_METADATA, USER_EVENTS
 from tests.support import assert_same_rows, at, frame, tuples
 
@@ -30,9 +42,8 @@ def versions(spark, *rows):
 
 @pytest.mark.parametrize(("newest", "on_time"), [("11:00:29.999999", (4, "0.50")), ("11:00:30", (3, "0.33"))])
 def test_a_late_click_counts_in_the_batch_but_not_once_its_hour_has_closed(spark, newest, on_time):
-    log = events(
-        spark, ("10:05:00", "view"), ("10:15:00", "click"), ("10:25:00", "view"), (newest, "view"), ("10:45:00", "click")
-    )
+    in_order = [("10:05:00", "view"), ("10:15:00", "click"), ("10:25:00", "view"), (newest, "view")]
+    log = events(spark, *in_order, ("10:45:00", "click"))
     columns = ("window_start", "total_events", "click_rate")
     assert tuples(user_branch().values(log), *columns)[0] == (at("10:00:00"), 4, "0.50")
     stream = user_branch().values(with_closed_until(log), drop_late=True)
@@ -92,6 +103,28 @@ def test_both_ways_of_judging_lateness_agree_for_other_windows_and_delays(spark,
     assert by_watermark.select("content").distinct().count() == 5
 
 
+@pytest.mark.parametrize(("stalled_time", "dropped"), [("10:20:00", []), (None, []), ("11:00:30", [(3,)])])
+def test_an_hour_waits_for_the_slowest_shard(spark, stalled_time, dropped):
+    arrivals = [(1, stalled_time), (0, "10:10:00"), (0, "11:30:00"), (1, "10:50:00")]
+    rows = [
+        (place, shard, at("20:00:00"), "u", "c", "view", 1, time and at(time))
+        for place, (shard, time) in enumerate(arrivals)
+    ]
+    log = frame(spark, USER_EVENTS.schema, rows)
+    by_slowest = with_closed_until(log, closings=slowest_shard_closings(log))
+    assert tuples(by_slowest.where(is_dropped(user_branch())), "event_id") == dropped
+    assert (3,) in tuples(with_closed_until(log).where(is_dropped(user_branch())), "event_id")
+
+
+def test_earlier_affinity_is_exact_when_a_third_of_the_events_are_copies_of_one(spark):
+    chance = random.Random(0)
+    minutes = [chance.choice([100, chance.randrange(240), chance.randrange(240)]) for _ in range(3000)]
+    log = events(spark, *((f"{10 + minute // 60}:{minute % 60:02}:00", "view") for minute in minutes))
+    described = features_before_events(log, versions(spark, ("09:00:00", "news")))
+    in_order = sorted(minutes)
+    assert tuples(described, "event_id", "affinity") == [(n, bisect_left(in_order, m)) for n, m in enumerate(minutes)]
+
+
 def test_impossible_windows_and_delays_are_refused():
     with pytest.raises(ValueError, match="multiple of slide"):
         Windows(timedelta(minutes=15), timedelta(minutes=4))

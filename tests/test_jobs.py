@@ -9,12 +9,15 @@ from featuretide.jobs.catalogue import ContentLookup
 from featuretide.jobs.click_rate import NightlyClickRates
 from featuretide.jobs.ingest import land
 from featuretide.jobs.panes import ContentPanes
-from featuretide.operators.decoding import decode_events
+from featuretide.operators.decoding import decode_events, decode_features
+from featuretide.operators.features import FEATURE_COLUMNS, FEATURE_KEY, window_features
+from featuretide.operators.watermarks import with_closed_until
 from featuretide.plans import catalogue, features, features_sql, store
 from featuretide.sources import inputs
 from featuretide.sources.stored import SnapshotTable
+from featuretide.sources.topics import Topics
 from tests.stated_results import STATED_RESULTS
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, tuples
+from tests.support import add_file, assert_matches_sql, assert_same_rows, at, frame, tuples
 
 RERUN_JOBS = [
     features.feature_backfill,
@@ -55,6 +58,29 @@ def test_panes_give_the_same_windows_after_a_compaction_between_loads(spark, odd
     assert_matches_sql(panes.windows(), odd_tables, features_sql.WINDOWS_FROM_PANES)
 
 
+def test_corrections_turn_the_stream_into_the_batch(spark, odd_tables):
+    def by_window(rows):
+        return {row[:-1]: row[-1] for row in tuples(rows, *FEATURE_COLUMNS)}
+
+    events = inputs.USER_EVENTS.read(spark, odd_tables)
+    batch = by_window(window_features(events))
+    stream = by_window(window_features(with_closed_until(events), drop_late=True))
+    corrections = by_window(features.late_event_corrections(spark, odd_tables))
+    assert stream != stream | corrections == batch
+
+
+def test_a_correction_is_sent_only_if_no_newer_window_would_be_displaced(spark, tmp_path):
+    arrivals = [("active", "view", "12:00:00"), ("active", "click", "10:10:00"), ("gone", "click", "10:20:00")]
+    rows = [(n, 0, at("13:00:00"), user, None, kind, 5, at(time)) for n, (user, kind, time) in enumerate(arrivals)]
+    add_file(tmp_path, inputs.USER_EVENTS, rows)
+    corrections = features.late_event_corrections(spark, str(tmp_path), f"{tmp_path}/job")
+    assert set(tuples(corrections, "entity_id", "stream_value")) == {("active", None), ("gone", None)}
+
+    topic = Topics.in_folder(spark, f"{tmp_path}/job/topics").features
+    sent = tuples(decode_features(topic.read()), *FEATURE_KEY, "feature_value")
+    assert sent == [("gone", "avg_dwell_time", "5.00"), ("gone", "click_rate", "1.00")]
+
+
 def test_the_click_rate_report_accounts_for_every_dumped_row(spark, odd_tables, tmp_path):
     report = features.batch_click_rate(spark, odd_tables, str(tmp_path))
     skipped = SnapshotTable(spark, f"{tmp_path}/skipped").read()

@@ -1,6 +1,7 @@
 """The operators that split hot keys: right against brute force, and with no task left holding a hot key."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -8,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from featuretide.operators.asof import SHORT_HISTORY, join_asof
-from featuretide.operators.hot_keys import find_hot_keys
-from featuretide.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
+from featuretide.operators.hot_keys import find_hot_keys, with_time_slices
+from featuretide.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup, join_smaller
 from featuretide.operators.quantiles import exact_percentiles
 from featuretide.operators.ranking import first_unseen
 from featuretide.operators.running import running_count, running_last, running_max, running_sum, with_running
-from tests.support import at, frame, largest_partition_share, records, settings, tuples
+from tests.support import at, frame, largest_partition_share, plan_of, records, settings, tuples
 
 START = at("00:00:00")
 LOG = "key string, time timestamp, id bigint, value bigint"
@@ -34,10 +35,6 @@ def skewed_log(rows, seed=0):
     ]
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(("keys", "backwards"), [(["key"], False), (["key"], True), ([], False)])
 def test_running_aggregates_equal_a_single_pass(spark, keys, backwards):
     log, value = skewed_log(3000), F.col("value")
@@ -76,6 +73,19 @@ def test_a_hot_key_with_a_hot_instant_is_spread_over_the_tasks(spark):
         assert largest_partition_share(spark, result) < 0.12
 
 
+def test_time_slices_keep_the_order_and_split_even_a_hot_instant(spark):
+    sliced = with_time_slices(frame(spark, LOG, skewed_log(20_000)), ["key"], "time", "id")
+    sizes = [size for (size,) in tuples(sliced.groupBy("key", "slice", "salt").count(), "count")]
+    assert max(sizes) < 0.06 * sum(sizes)
+
+    hot = sliced.where("key = 'hot'")
+    times, slices = zip(*tuples(hot.select("time", "slice").distinct()))
+    assert len(times) == len(set(times))
+    assert list(slices) == sorted(slices)
+    spread = hot.groupBy("slice").agg(F.count_distinct("salt").alias("salts"), F.count_distinct("time").alias("times"))
+    assert spread.where("salts > 1 and times > 1").isEmpty()
+
+
 def test_evenly_spread_keys_and_empty_tables_have_no_hot_keys(spark):
     assert find_hot_keys(spark.range(5000), ["id"]) == {}
     assert find_hot_keys(spark.range(0), ["id"]) == {}
@@ -109,13 +119,23 @@ def test_a_lookup_is_broadcast_only_while_it_is_measured_to_be_small(spark):
             assert strategy in plan_of(join_lookup(facts, lookup, ["id"]))
 
 
+def test_either_side_of_an_inner_join_may_be_the_small_one(spark):
+    small, large = spark.range(10), spark.range(10_000)
+    cases = [(small, large, "BroadcastHashJoin"), (large, small, "BroadcastHashJoin"), (large, large, "SortMergeJoin")]
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        for left, right, strategy in cases:
+            joined = join_smaller(left, right, ["id"])
+            assert strategy in plan_of(joined)
+            assert joined.count() == min(left.count(), right.count())
+
+
 @pytest.mark.parametrize(("version_count", "is_broadcast"), [(SHORT_HISTORY, True), (10 * SHORT_HISTORY, False)])
 def test_both_ways_of_an_asof_join_find_the_last_version(spark, version_count, is_broadcast):
     probes, versions = skewed_log(600), skewed_log(version_count, seed=1)
     joined = join_asof(
         frame(spark, LOG, probes), frame(spark, LOG, versions), "key", ["time", "id"], ["time", "id"], ["id"]
     )
-    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+    assert bool(re.search("BroadcastHashJoin.*_until", plan_of(joined))) == is_broadcast
 
     def last_version(key, time):
         candidates = (row[1:3] for row in versions if key is not None and row[0] == key and row[1] <= time)
@@ -136,8 +156,9 @@ def test_exact_percentiles_take_the_nearest_rank(spark):
 def test_first_unseen_skips_any_number_of_seen_items(spark):
     items = [f"item{rank}" for rank in range(1, 201)]
     seen = {"new": [], "gaps": items[:100:2], "most": items[:198], "all": items, "elsewhere": ["unlisted"]}
+    chart = [(0, item, rank) for rank, item in enumerate(items, 1)]
     picks = first_unseen(
-        frame(spark, "chart int, content_id string, chart_rank bigint", [(0, *row[::-1]) for row in enumerate(items, 1)]),
+        frame(spark, "chart int, content_id string, chart_rank bigint", chart),
         frame(spark, "user_id string, chart int", [(user, 0) for user in seen]),
         frame(spark, "user_id string, content_id string", [(user, item) for user in seen for item in seen[user]]),
         "chart",

@@ -1,12 +1,12 @@
 """Every query with one exact result, against the SQL that states it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from featuretide.cli import available_queries
 from tests.stated_results import STATED_RESULTS
-from tests.support import assert_same_rows, run_sql
-
-each_query = pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
+from tests.support import NO_BROADCASTS, assert_same_rows, plan_of, run_sql, settings
 
 # These have no single right result, and are tested by their laws, error bounds or held-out accuracy.
 TESTED_OTHERWISE = {
@@ -21,22 +21,39 @@ TESTED_OTHERWISE = {
     "learned_recommendations",
 }
 
+# Each input with its settings. The odd, skewed rows take the way that large tables take.
+INPUTS = {"small_sample": {}, "odd_tables": NO_BROADCASTS}
+UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
-def check(spark, query, data_dir):
-    expected = run_sql(data_dir, STATED_RESULTS[query])
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The plan and the rows of each selected case. Planning takes most of the time, so several run at once."""
 
-@each_query
-def test_on_the_sample(spark, small_sample, query):
-    check(spark, query, small_sample)
+    def run(query, data_dir, chosen):
+        session = spark.newSession()
+        with settings(session, chosen):
+            result = query(session, data_dir)
+            return plan_of(result), result.toArrow()
 
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    cases = [(case["query"], case["tables"]) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (query, tables): pool.submit(run, query, request.getfixturevalue(tables), INPUTS[tables])
+        for query, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
-@each_query
-@pytest.mark.usefixtures("no_broadcasts")
-def test_on_odd_and_skewed_rows_without_broadcasts(spark, odd_tables, query):
-    check(spark, query, odd_tables)
+
+@pytest.mark.parametrize("tables", INPUTS)
+@pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
+def test_the_result_is_the_stated_one(request, runs, query, tables):
+    expected = run_sql(request.getfixturevalue(tables), STATED_RESULTS[query])
+    plan, rows = runs[query, tables].result()
+    assert expected.num_rows > 0
+    assert_same_rows(rows, expected)
+    assert [operator for operator in UNWANTED_OPERATORS if operator in plan] == []
 
 
 def test_no_query_is_left_out():

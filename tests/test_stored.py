@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from featuretide.sources.stored import AppendTable, KeyedTable, SnapshotTable
+from featuretide.sources.stored import AppendTable, CounterTable, KeyedTable, SnapshotTable, StreamableTable
 from featuretide.sources.topics import MESSAGE_SCHEMA, FolderTopic, kafka_messages
 from featuretide.workspace import materialize, scratch_scope, shared_folder
-from tests.support import at, frame, tuples
+from tests.support import at, frame, settings, tuples
 
 SCHEMA = "key string, value bigint"
 
@@ -18,6 +18,11 @@ def rows(spark, *pairs):
     return frame(spark, SCHEMA, pairs)
 
 
+def failing_rows(spark):
+    """The last of four tasks divides by zero."""
+    return spark.range(4).select(F.lit("b").alias("key"), (F.lit(6) / (3 - F.col("id"))).cast("long").alias("value"))
+
+
 def test_a_label_is_appended_once_even_by_a_new_process(spark, tmp_path):
     AppendTable(spark, str(tmp_path), SCHEMA).append(rows(spark, ("a", 1)), "first")
     table = AppendTable(spark, str(tmp_path), SCHEMA)
@@ -29,9 +34,8 @@ def test_a_label_is_appended_once_even_by_a_new_process(spark, tmp_path):
 def test_a_failed_write_leaves_the_old_snapshot_and_can_be_repeated(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), SCHEMA)
     table.replace(rows(spark, ("a", 1)))
-    failing = spark.range(4).select(F.lit("b").alias("key"), (F.lit(6) / (3 - F.col("id"))).cast("long").alias("value"))
     with pytest.raises(PySparkException):
-        table.replace(failing, "next")
+        table.replace(failing_rows(spark), "next")
     assert tuples(SnapshotTable(spark, str(tmp_path)).read()) == [("a", 1)]
     assert tuples(table.replace(rows(spark, ("b", 2)), "next")) == tuples(table.read()) == [("b", 2)]
     assert tuples(table.read(before="next")) == [("a", 1)]
@@ -57,6 +61,27 @@ def test_upserts_keep_one_row_per_key_across_compactions(spark, tmp_path):
     assert "batch-0" not in table.labels()
 
 
+def test_counters_add_up_and_compaction_drops_the_expired(spark, tmp_path):
+    table = CounterTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for label in ("first", "second", "second"):
+        table.upsert(rows(spark, ("a", 1), ("old", 2), (None, 3)), label)
+    assert tuples(table.read()) == [("a", 2), ("old", 4), (None, 6)]
+    table.compact(expired=F.col("key") == "old")
+    assert tuples(table.read_unmerged()) == [("a", 2), (None, 6)]
+
+
+def test_a_stream_sees_no_file_of_an_unfinished_write(spark, tmp_path):
+    table = StreamableTable(spark, f"{tmp_path}/table", SCHEMA)
+    # With this committer the files of the tasks that succeeded stay behind.
+    with settings(spark, {"mapreduce.fileoutputcommitter.algorithm.version": "2"}), pytest.raises(PySparkException):
+        table.append(failing_rows(spark), "first")
+    table.append(rows(spark, ("a", 1)), "first")
+
+    writer = table.stream().writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint")
+    writer.trigger(availableNow=True).start(f"{tmp_path}/seen", format="parquet").awaitTermination()
+    assert tuples(spark.read.parquet(f"{tmp_path}/seen")) == [("a", 1)]
+
+
 def test_an_unwritten_table_is_empty_if_its_schema_is_known(spark, tmp_path):
     assert KeyedTable(spark, f"{tmp_path}/none", SCHEMA, ["key"]).read().count() == 0
     with pytest.raises(FileNotFoundError):

@@ -1,5 +1,6 @@
 """The streaming jobs over several micro-batches, with restarts and with batches that are read twice."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,13 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from featuretide.operators.features import FEATURE_COLUMNS, user_branch
+from featuretide import FeatureConfig, Windows
+from featuretide.operators.features import FEATURE_COLUMNS, user_branch, window_features
+from featuretide.operators.watermarks import with_closed_until
 from featuretide.plans import streams, streams_sql
 from featuretide.sources import inputs
 from featuretide.streaming.feature_job import FeatureJob
+from featuretide.streaming.open_windows import OpenWindows
 from featuretide.streaming.windows import ClosedWindowJob
 from tests.stated_results import STATED_RESULTS
-from tests.support import add_file, assert_matches_sql, at, records, run_sql, tuples
+from tests.support import add_file, assert_matches_sql, at, records, run_sql, settings, tuples
 
 # Each job with the tables that reach it bit by bit.
 STREAMED_TABLES = {
@@ -30,13 +34,17 @@ STREAMED_TABLES = {
 }
 
 
+def in_arrival_order(rows):
+    return rows.sort_by([("arrived_at", "ascending"), (rows.column_names[0], "ascending")])
+
+
 def deliver(source_dir, data_dir, streamed, steps):
     """Copy the tables, the `streamed` ones in `steps` stretches of their arrival order, and yield after each."""
     for step in range(steps):
         for table in inputs.INPUT_TABLES:
             rows = pq.read_table(table.path(source_dir))
             if table in streamed:
-                rows = rows.sort_by([("arrived_at", "ascending"), (rows.column_names[0], "ascending")])
+                rows = in_arrival_order(rows)
                 add_file(data_dir, table, rows[step * len(rows) // steps : (step + 1) * len(rows) // steps])
             elif step == 0:
                 add_file(data_dir, table, rows)
@@ -88,12 +96,43 @@ def test_a_failure_between_two_writes_of_a_batch_loses_and_doubles_nothing(spark
     resumed = FeatureJob(spark, job_dir)
     run(resumed)
     assert_matches_sql(resumed.store.final_values().select(*FEATURE_COLUMNS), odd_tables, streams_sql.STREAMED_FEATURES)
-    assert_matches_sql(resumed.store.latest.read().drop("computed_at"), odd_tables, streams_sql.LATEST_STREAMED_FEATURES)
+    latest = resumed.store.latest.read().drop("computed_at")
+    assert_matches_sql(latest, odd_tables, streams_sql.LATEST_STREAMED_FEATURES)
     rejects = resumed.quarantine.read()
     assert rejects.count() == rejects.distinct().count() > 0
     assert tuples(resumed.store.search(" ann\t").select("entity_id").distinct()) == [("ann",)]
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize(
+    "job", [streams.stream_category_affinity, streams.stream_feature_board], ids=lambda job: job.__name__
+)
+def test_a_backlog_in_any_order_is_read_in_bounded_batches(spark, odd_tables, tmp_path, job):
+    with settings(spark, {inputs.BATCH_LIMIT_SETTING: "1"}):
+        assert_matches_sql(job(spark, odd_tables, str(tmp_path)), odd_tables, STATED_RESULTS[job])
+    assert (tmp_path / "checkpoint" / "commits" / "1").exists()
+
+
+def test_other_windows_match_the_batch_while_closed_panes_are_dropped(spark, odd_tables, tmp_path):
+    minute = timedelta(minutes=1)
+    config = FeatureConfig(Windows(36 * minute, 18 * minute), Windows(16 * minute, 4 * minute), 1.5 * minute)
+    log = in_arrival_order(pq.read_table(inputs.USER_EVENTS.path(odd_tables)))
+    windows = OpenWindows(spark, str(tmp_path), config)
+    for panes in windows.panes:
+        panes.table.compact_after = 1
+
+    emitted = []
+    for start in range(0, len(log), 150):
+        emitted += tuples(windows.advance(spark.createDataFrame(log[start : start + 150]), f"batch-{start}"))
+
+    *_, before_last, last = (watermark for (watermark,) in tuples(windows.progress.read(), "watermark"))
+    expected = window_features(with_closed_until(spark.createDataFrame(log), config), config, drop_late=True)
+    assert sorted(emitted) == tuples(expected.where(F.col("window_end") <= last))
+    for panes in windows.panes:
+        (oldest,) = tuples(panes.table.read(), "pane_start")[0]
+        assert oldest + panes.branch.windows.size > before_last
+
+
 def test_a_window_is_written_once_when_it_closes_and_then_forgotten(spark, tmp_path):
     def run(*new_events):
         add_file(tmp_path, inputs.USER_EVENTS, new_events)
@@ -119,8 +158,8 @@ def test_the_job_between_topics_sends_keyed_records_on_the_real_clock(spark, odd
     is_affinity = "feature_name is null or feature_name like 'affinity%'"
     counts = sent.where(is_affinity).groupBy("entity_id", "feature_name")
     final = counts.agg(F.max(F.col("feature_value").cast("long")).cast("string").alias("feature_value"))
-    replayed = f"SELECT entity_id, feature_name, feature_value FROM ({streams_sql.STREAMED_FEATURES}) WHERE {is_affinity}"
-    assert_matches_sql(final, odd_tables, replayed)
+    replayed = f"SELECT entity_id, feature_name, feature_value FROM ({streams_sql.STREAMED_FEATURES})"
+    assert_matches_sql(final, odd_tables, f"{replayed} WHERE {is_affinity}")
 
 
 def test_the_running_job_records_its_own_watermark_lag_and_drops(spark, odd_tables):
@@ -132,4 +171,5 @@ def test_the_running_job_records_its_own_watermark_lag_and_drops(spark, odd_tabl
     last = progress[-1]
     assert last["watermark"].replace(tzinfo=None) == expected["watermark"]
     assert last["user_late_dropped"] == expected["user_late_dropped"] > 0
-    assert last["watermark_lag_ms"] == pytest.approx((last["recorded_at"] - last["watermark"]).total_seconds() * 1000, abs=1)
+    lag = last["recorded_at"] - last["watermark"]
+    assert last["watermark_lag_ms"] == pytest.approx(lag.total_seconds() * 1000, abs=1)
