@@ -1,4 +1,4 @@
-"""The command line: list and run the queries, run the feature job as a service, and search its store."""
+"""The command line: list and run the queries, run the services between topics, and look at what they hold."""
 
 from __future__ import annotations
 
@@ -8,14 +8,19 @@ import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from featuretide.config import DEFAULTS, FeatureConfig, Windows
+from featuretide.jobs.catalogue import publish_catalogue
 from featuretide.operators.decoding import BadTime
+from featuretide.operators.lookups import search_store
 from featuretide.plans import affinity, catalogue, engagement, features, ingest, lateness, models, store, streams
 from featuretide.session import build_session
+from featuretide.sources.inputs import CONTENT_METADATA, EVENT_MESSAGES
 from featuretide.sources.topics import TOPIC_NAMES, Topics
+from featuretide.streaming.board import FeatureBoardJob
 from featuretide.streaming.feature_job import FeatureJob
+from featuretide.workspace import new_folder
 
 QUERY_MODULES = (streams, features, ingest, catalogue, affinity, lateness, store, engagement, models)
 
@@ -51,6 +56,12 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def setting(text: str) -> tuple[str, str]:
+    """Read 'name=value'."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _list_queries(_arguments: argparse.Namespace) -> None:
     for name, query in available_queries().items():
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
@@ -78,12 +89,19 @@ def _run_query(arguments: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _serve(arguments: argparse.Namespace) -> None:
+def _publish(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
-    if arguments.brokers:
-        topics = Topics.on_kafka(spark, arguments.brokers, arguments.topics)
+    topics = _topics(spark, arguments)
+    if arguments.log == "catalogue":
+        folder = arguments.output_dir or new_folder(spark, "catalogue")
+        publish_catalogue(CONTENT_METADATA.read(spark, arguments.data_dir), topics.metadata, folder)
     else:
-        topics = Topics.in_folder(spark, arguments.topic_dir, arguments.topics)
+        topics.events.publish(EVENT_MESSAGES.read(spark, arguments.data_dir))
+
+
+def _serve(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    topics = _topics(spark, arguments)
     job = FeatureJob(
         spark,
         arguments.output_dir,
@@ -92,6 +110,7 @@ def _serve(arguments: argparse.Namespace) -> None:
         sink=topics.features,
         bad_time=arguments.bad_time or (BadTime.ARRIVAL if arguments.replay else BadTime.NOW),
         strict=arguments.strict,
+        shards=spark.range(arguments.shards).toDF("shard_no") if arguments.shards else None,
     )
     if arguments.replay:
         query = job.start(topics.events.stream_from_earliest(), topics.metadata.stream_from_earliest())
@@ -100,9 +119,30 @@ def _serve(arguments: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _board(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    topic = _topics(spark, arguments).features
+    interval = None if arguments.once else arguments.interval
+    job = FeatureBoardJob(spark, arguments.output_dir, interval, real_clock=not arguments.replay)
+    messages = topic.stream_from_earliest() if arguments.replay else topic.stream_from_latest("feature-board")
+    job.start(messages).awaitTermination()
+
+
 def _search(arguments: argparse.Namespace) -> None:
-    job = FeatureJob(build_session(arguments.master), arguments.output_dir)
-    job.store.search(arguments.entity).show(arguments.rows, truncate=False)
+    spark, folder = build_session(arguments.master), arguments.output_dir
+    table = FeatureBoardJob(spark, folder).board if arguments.board else FeatureJob(spark, folder).store.latest
+    search_store(table.read(), arguments.entity).show(arguments.rows, truncate=False)
+
+
+def _progress(arguments: argparse.Namespace) -> None:
+    progress = FeatureJob(build_session(arguments.master), arguments.output_dir).windows.progress.read()
+    progress.orderBy("recorded_at", ascending=False).show(arguments.rows, truncate=False)
+
+
+def _topics(spark: SparkSession, arguments: argparse.Namespace) -> Topics:
+    if arguments.brokers:
+        return Topics.on_kafka(spark, arguments.brokers, arguments.topics, dict(arguments.kafka_option))
+    return Topics.in_folder(spark, arguments.topic_dir, arguments.topics)
 
 
 def _config(arguments: argparse.Namespace) -> FeatureConfig:
@@ -114,46 +154,77 @@ def _config(arguments: argparse.Namespace) -> FeatureConfig:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session = argparse.ArgumentParser(add_help=False)
-    session.add_argument("--master", help="such as 'local[8]'; leave it out under spark-submit")
-
-    definitions = argparse.ArgumentParser(add_help=False)
-    for option, default in (
-        ("--user-window", DEFAULTS.user_windows.size),
-        ("--content-window", DEFAULTS.content_windows.size),
-        ("--content-slide", DEFAULTS.content_windows.slide),
-        ("--watermark-delay", DEFAULTS.watermark_delay),
-    ):
-        definitions.add_argument(option, type=duration, default=default, help="such as 30s or 1h (default %(default)s)")
-    definitions.add_argument("--bad-time", type=BadTime, choices=list(BadTime), help="for events with no readable time")
-    definitions.add_argument("--strict", action="store_true", help="fail on an unusable event message")
-
     parser = argparse.ArgumentParser(prog="featuretide", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="name the queries").set_defaults(command=_list_queries)
 
-    run = commands.add_parser("run", parents=[session, definitions], help="run one query over a data folder")
-    run.set_defaults(command=_run_query)
+    def add_command(name: str, command: Callable[[argparse.Namespace], None], purpose: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=purpose, description=purpose)
+        options.set_defaults(command=command)
+        options.add_argument("--master", help="such as 'local[8]'; leave it out under spark-submit")
+        return options
+
+    run = add_command("run", _run_query, "run one query over a data folder")
     run.add_argument("query", choices=available_queries(), metavar="QUERY")
     run.add_argument("--data-dir", required=True, help="the folder that holds the input tables")
     run.add_argument("--output-dir", help="where a job keeps its tables and checkpoint; give it again to resume")
     run.add_argument("--result-dir", help="a new folder for the returned rows; without it a few are printed")
     run.add_argument("--cutoff", type=instant, help="models learn from the events before this time")
+    _add_feature_options(run)
 
-    serve = commands.add_parser("serve", parents=[session, definitions], help="run the feature job between topics")
-    serve.set_defaults(command=_serve)
-    transport = serve.add_mutually_exclusive_group(required=True)
-    transport.add_argument("--brokers", help="Kafka bootstrap servers")
-    transport.add_argument("--topic-dir", help="a folder that holds the topics as Parquet files")
-    serve.add_argument("--topics", nargs=3, default=TOPIC_NAMES, metavar=("EVENTS", "METADATA", "FEATURES"))
-    serve.add_argument("--output-dir", required=True, help="the job's store, state and checkpoint")
-    serve.add_argument("--interval", type=duration, default=timedelta(seconds=30), help="time between micro-batches")
-    serve.add_argument("--once", action="store_true", help="read what has arrived and end")
-    serve.add_argument("--replay", action="store_true", help="start at the earliest event, with arrivals as the clock")
-
-    search = commands.add_parser("search", parents=[session], help="show the feature job's latest values")
-    search.set_defaults(command=_search)
+    publish = add_command("publish", _publish, "send the catalogue or archived event messages to their topic")
+    publish.add_argument("log", choices=("catalogue", "events"))
+    publish.add_argument("--data-dir", required=True, help="the folder that holds the input tables")
+    publish.add_argument("--output-dir", help="where catalogue rows without a content id are set aside")
+    _add_topic_options(publish)
+
+    serve = add_command("serve", _serve, "run the feature job between topics")
+    serve.add_argument("--shards", type=int, help="the event topic's number of shards; windows then wait for all")
+    _add_service_options(serve)
+    _add_feature_options(serve)
+
+    _add_service_options(add_command("board", _board, "keep a dashboard's table of the feature topic's latest values"))
+
+    search = add_command("search", _search, "show the latest values")
     search.add_argument("entity", nargs="?", help="a user or content id; without it, any")
-    search.add_argument("--output-dir", required=True, help="the feature job's folder")
-    search.add_argument("--rows", type=int, default=100, help="how many rows to print")
+    search.add_argument("--board", action="store_true", help="the folder is the board's, not the feature job's")
+    progress = add_command("progress", _progress, "show the feature job's watermark, lag and late drops")
+    for view in (search, progress):
+        view.add_argument("--output-dir", required=True, help="the job's folder")
+        view.add_argument("--rows", type=int, default=100, help="how many rows to print")
     return parser
+
+
+def _add_feature_options(options: argparse.ArgumentParser) -> None:
+    for option, default in (
+        ("--user-window", DEFAULTS.user_windows.size),
+        ("--content-window", DEFAULTS.content_windows.size),
+        ("--content-slide", DEFAULTS.content_windows.slide),
+        ("--watermark-delay", DEFAULTS.watermark_delay),
+    ):
+        options.add_argument(option, type=duration, default=default, help="such as 30s or 1h (default %(default)s)")
+    options.add_argument("--bad-time", type=BadTime, choices=list(BadTime), help="for events with no readable time")
+    options.add_argument("--strict", action="store_true", help="fail on an unusable event message")
+
+
+def _add_topic_options(options: argparse.ArgumentParser) -> None:
+    transport = options.add_mutually_exclusive_group(required=True)
+    transport.add_argument("--brokers", help="Kafka bootstrap servers")
+    transport.add_argument("--topic-dir", help="a folder that holds the topics as Parquet files")
+    options.add_argument("--topics", nargs=3, default=TOPIC_NAMES, metavar=("EVENTS", "METADATA", "FEATURES"))
+    options.add_argument(
+        "--kafka-option",
+        type=setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="for Spark's Kafka connector, such as maxOffsetsPerTrigger=1000000; may be repeated",
+    )
+
+
+def _add_service_options(options: argparse.ArgumentParser) -> None:
+    _add_topic_options(options)
+    options.add_argument("--output-dir", required=True, help="the job's tables, state and checkpoint")
+    options.add_argument("--interval", type=duration, default=timedelta(seconds=30), help="time between micro-batches")
+    options.add_argument("--once", action="store_true", help="read what has arrived and end")
+    options.add_argument("--replay", action="store_true", help="start at the earliest message; arrivals are the clock")

@@ -18,6 +18,9 @@ class Windows:
         if not timedelta(0) < self.slide <= self.size or self.size % self.slide:
             raise ValueError(f"window size {self.size} must be a positive multiple of slide {self.slide}")
 
+    def __str__(self) -> str:
+        return f"{self.size} every {self.slide}"
+
     @classmethod
     def tumbling(cls, size: timedelta) -> Windows:
         return cls(size, size)

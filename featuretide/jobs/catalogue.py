@@ -14,10 +14,10 @@ from featuretide.sources.stored import SnapshotTable
 from featuretide.sources.topics import Topic
 
 
-def publish_catalogue(metadata: DataFrame, topic: Topic, folder: str, label: str | None = None) -> None:
+def publish_catalogue(metadata: DataFrame, topic: Topic, folder: str) -> None:
     """Send every version as a keyed message that keeps its place in the arrival order."""
     messages = encode_metadata(set_aside_keyless(metadata, "content_id", folder))
-    topic.publish(messages.withColumnRenamed("version_id", "message_id"), label)
+    topic.publish(messages.withColumnRenamed("version_id", "message_id"))
 
 
 def compact_topic(messages: DataFrame, folder: str) -> DataFrame:

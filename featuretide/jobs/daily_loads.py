@@ -18,5 +18,7 @@ def upsert_by_day(changes: DataFrame, day_column: str, table: KeyedTable) -> Non
     """Compute `changes` once, then upsert them oldest day first, each under its ISO date as the label."""
     with scratch_scope(changes.sparkSession):
         by_day = materialize(changes, day_column)
-        for (day,) in sorted(by_day.select(day_column).distinct().collect()):
-            table.upsert(by_day.where(F.col(day_column) == day), day.isoformat())
+        # Days cross to Python as text, because a date would pass through Java's older calendar.
+        day = F.col(day_column).cast("string")
+        for (label,) in sorted(by_day.select(day).distinct().collect()):
+            table.upsert(by_day.where(day == label), label)

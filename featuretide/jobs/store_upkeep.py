@@ -37,10 +37,10 @@ def compact_store(records: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def publish_records(records: DataFrame, topic: Topic, label: str | None = None) -> None:
+def publish_records(records: DataFrame, topic: Topic) -> None:
     """Send every record that has an entity as a keyed message, with `computed_at` in one format."""
     timed = keyed_records(records).withColumn("computed_at", parse_any_zone(F.col("computed_at")))
-    topic.publish(encode_features(timed).withColumnRenamed("record_id", "message_id"), label)
+    topic.publish(encode_features(timed).withColumnRenamed("record_id", "message_id"))
 
 
 def export_vectors(records: DataFrame, path: str) -> DataFrame:

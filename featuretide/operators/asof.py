@@ -12,10 +12,11 @@ from itertools import zip_longest
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featuretide.operators.hot_keys import count_cuts_passed
 from featuretide.operators.joins import broadcast_limit, row_bytes
 from featuretide.operators.running import running_last, sort_value, with_running
 
-# Up to this many versions of one key, trying them all for each probe is cheaper than sorting the probes.
+# A probe is tried against at most this many versions. A longer history is cut into pieces of this length.
 SHORT_HISTORY = 64
 
 
@@ -29,24 +30,36 @@ def join_asof(
 ) -> DataFrame:
     """Join to a table of versions, such as a catalogue. A null key matches nothing.
 
-    If the table is measured to be small and its histories short, its periods of validity are broadcast and
-    the probes are not shuffled. Any other table goes through `merge_asof`.
+    If the table is measured to be small, its periods of validity are broadcast and the probes are not
+    shuffled. A larger table goes through `merge_asof`.
     """
     versions = versions.where(F.col(key).isNotNull()).select(*dict.fromkeys([key, *version_order, *values]))
     histories = versions.groupBy(key).agg(F.count("*").alias("length"), F.sum(row_bytes(versions)).alias("size"))
     [(longest, size)] = histories.agg(F.max("length"), F.sum("size")).collect()
-    if (longest or 0) > SHORT_HISTORY or (size or 0) > broadcast_limit(versions.sparkSession):
+    if (size or 0) > broadcast_limit(versions.sparkSession):
         return merge_asof(probes, versions, [key], probe_order, version_order, values)
 
+    history, start = Window.partitionBy(key).orderBy(*version_order), version_order[0]
     periods = versions.select(
         F.col(key).alias("_key"),
-        F.col(version_order[0]).alias("_from"),
-        F.lead(version_order[0]).over(Window.partitionBy(key).orderBy(*version_order)).alias("_until"),
+        (F.row_number().over(history) - 1).alias("_place"),
+        F.col(start).alias("_from"),
+        F.lead(start).over(history).alias("_until"),
         F.struct(*values).alias("version"),
     )
-    at, until = F.col(probe_order[0]), F.col("_until")
+    at, until, place = F.col("_at"), F.col("_until"), F.col("_place")
+    placed = probes.withColumn("_at", F.col(probe_order[0]))
     holds = (F.col(key) == F.col("_key")) & (F.col("_from") <= at) & (until.isNull() | (at < until))
-    return probes.join(F.broadcast(periods), holds, "left").select(*probes.columns, "version")
+    if (longest or 0) > SHORT_HISTORY:
+        # The measured size bounds these arrays too.
+        cuts = (
+            periods.where((place > 0) & (place % SHORT_HISTORY == 0))
+            .groupBy(F.col("_key").alias(key))
+            .agg(F.sort_array(F.collect_list("_from")).alias("_at_cuts"))
+        )
+        placed = count_cuts_passed(placed.join(F.broadcast(cuts), key, "left"), ["_at"], longest // SHORT_HISTORY)
+        holds &= F.col("_piece") == F.floor(place / SHORT_HISTORY)
+    return placed.join(F.broadcast(periods), holds, "left").select(*probes.columns, "version")
 
 
 def merge_asof(

@@ -61,20 +61,25 @@ def mark_hot_keys(rows: DataFrame, keys: Sequence[str], hot_keys: HotKeys, order
 
 
 def number_pieces(rows: DataFrame, keys: Sequence[str], hot_keys: HotKeys, order: Sequence[str]) -> DataFrame:
-    """`mark_hot_keys`, and add each row's `_piece`: the number of its key's cuts at or before it.
+    """`mark_hot_keys`, and add each row's `_piece`."""
+    return count_cuts_passed(mark_hot_keys(rows, keys, hot_keys, order), order, max(map(len, hot_keys.values())))
 
-    It is found by a binary search, with one projection per halving.
+
+def count_cuts_passed(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Add `_piece`: how many of the rising cuts in the arrays `<name>_cuts` lie at or before the row's `order`.
+
+    It is found by a binary search, with one projection per halving. Rows without cuts are in piece 0.
     """
-    marked = mark_hot_keys(rows, keys, hot_keys, order).withColumn("_piece", F.lit(0))
-    for bit in reversed(range(max(map(len, hot_keys.values())).bit_length())):
+    rows = rows.withColumn("_piece", F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
         stride = 1 << bit
         # Column by column, which is several times faster than comparing two structs.
         passed = F.lit(True)
         for name in reversed(order):
             cut = F.get(f"{name}_cuts", F.col("_piece") + (stride - 1))
             passed = (cut < F.col(name)) | ((cut == F.col(name)) & passed)
-        marked = marked.withColumn("_piece", F.col("_piece") + F.when(passed, stride).otherwise(0))
-    return marked
+        rows = rows.withColumn("_piece", F.col("_piece") + F.when(passed, stride).otherwise(0))
+    return rows
 
 
 def with_time_slices(rows: DataFrame, keys: Sequence[str], time: str, row_id: str) -> DataFrame:

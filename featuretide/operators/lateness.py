@@ -53,10 +53,12 @@ def late_events(events: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFram
 
 def hourly_drops(events: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFrame:
     """Per branch and hour of arrival, the events that missed all their windows, or only some."""
+    # Two flags go through the watermark's shuffle instead of two ids.
+    flagged = events.withColumns({f"in_{branch.name}": branch.takes_event for branch in branches(config)})
     verdicts = (
         F.struct(
             F.lit(branch.name).alias("branch"),
-            branch.takes_event.alias("taken"),
+            F.col(f"in_{branch.name}").alias("taken"),
             missed_windows(branch.windows, "watermark").alias("missed"),
             F.lit(branch.windows.overlap).alias("windows"),
         )
@@ -64,7 +66,7 @@ def hourly_drops(events: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFra
     )
     missed, windows = F.col("missed"), F.col("windows")
     return (
-        with_watermark(events, config.watermark_delay)
+        with_watermark(flagged, config.watermark_delay)
         .select("arrived_at", "event_time", "watermark", F.inline(F.array(*verdicts)))
         .where("taken")
         .groupBy("branch", floor_to("arrived_at", HOUR).alias("arrival_hour"))

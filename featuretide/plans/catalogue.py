@@ -16,7 +16,7 @@ def publish_content_metadata(spark: SparkSession, data_dir: str, output_dir: str
     """Publish the catalogue as JSON messages keyed by content id, and return them as a consumer reads them."""
     folder = output_dir or new_folder(spark, "topics")
     topic = Topics.in_folder(spark, folder).metadata
-    publish_catalogue(CONTENT_METADATA.read(spark, data_dir), topic, folder, label="catalogue")
+    publish_catalogue(CONTENT_METADATA.read(spark, data_dir), topic, folder)
     fields = ("category", "creator_id", "publish_timestamp")
     return topic.read().select(
         F.col("message_id").alias("version_id"),

@@ -60,14 +60,17 @@ FROM totals
 """
 
 FEATURES_BEFORE_EVENTS = f"""
-WITH timed AS (SELECT * FROM {sql.EVENTS} WHERE event_time IS NOT NULL)
+WITH timed AS (SELECT * FROM {sql.EVENTS} WHERE event_time IS NOT NULL),
+hours AS (
+    SELECT user_id, window_end, {sql.CLICK_COLUMNS}, {sql.DWELL} AS total_dwell_ms
+    FROM {sql.in_hours("timed")} GROUP BY ALL)
 SELECT event_id, u.window_end AS user_window_end, u.clicks / u.total_events AS click_rate,
     u.total_dwell_ms / u.total_events AS avg_dwell_time, c.window_end AS content_window_end,
     CASE WHEN c.views = 0 THEN 0 ELSE c.engagements / c.views END AS engagement_rate, v.category,
     CASE WHEN e.user_id IS NOT NULL AND v.category IS NOT NULL
         THEN rank() OVER (PARTITION BY e.user_id, v.category ORDER BY event_time) - 1 END AS affinity
 FROM timed e
-ASOF LEFT JOIN ({HOURLY_USER_FEATURES}) u ON e.user_id = u.user_id AND event_time >= u.window_end
+ASOF LEFT JOIN hours u ON e.user_id = u.user_id AND event_time >= u.window_end
 ASOF LEFT JOIN ({SLIDING_CONTENT_FEATURES}) c ON e.content_id = c.content_id AND event_time >= c.window_end
 ASOF LEFT JOIN ({VERSION_HISTORY}) v ON e.content_id = v.content_id AND event_time >= v.valid_from
 """

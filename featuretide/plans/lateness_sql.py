@@ -10,14 +10,7 @@ _SLIDING_CLOSED = " + ".join(
     f"coalesce({sql.floor_to('event_time', '5 MINUTE')} + INTERVAL {minutes} MINUTE <= watermark, false)::INT"
     for minutes in (5, 10, 15)
 )
-_MARKED_BY_SLOWEST = f"""(
-SELECT * FROM {sql.EVENTS} JOIN (
-    SELECT event_id, CASE WHEN count(newest) = count(*) THEN min(newest) - INTERVAL 30 SECOND END AS watermark
-    FROM (
-        SELECT event_id, max(CASE WHEN shard_no = shard THEN event_time END) OVER (
-            PARTITION BY shard ORDER BY arrived_at, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
-        FROM (SELECT *, unnest((SELECT list(DISTINCT shard_no) FROM user_events)) AS shard FROM {sql.EVENTS}))
-    GROUP BY event_id) USING (event_id))"""
+_MARKED_BY_SLOWEST = sql.with_slowest_watermark(sql.EVENTS, "user_events")
 
 ON_TIME_USER_FEATURES = sql.user_windows(_MARKED, sql.ON_TIME)
 

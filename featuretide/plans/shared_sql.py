@@ -117,6 +117,17 @@ def with_watermark(events: str) -> str:
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 30 SECOND AS watermark FROM {events})"""
 
 
+def with_slowest_watermark(events: str, topic: str) -> str:
+    """`with_watermark` per shard of `topic`, where the lowest counts and a shard without one holds all back."""
+    return f"""(SELECT * FROM {events} JOIN (
+        SELECT event_id, CASE WHEN count(newest) = count(*) THEN min(newest) - INTERVAL 30 SECOND END AS watermark
+        FROM (
+            SELECT event_id, max(CASE WHEN shard_no = shard THEN event_time END) OVER (PARTITION BY shard
+                ORDER BY arrived_at, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+            FROM (SELECT *, unnest((SELECT list(DISTINCT shard_no) FROM {topic})) AS shard FROM {events}))
+        GROUP BY event_id) USING (event_id))"""
+
+
 def in_hours(events: str) -> str:
     return f"""(SELECT *, {floor_to("event_time", "1 HOUR")} AS window_start,
         window_start + INTERVAL 1 HOUR AS window_end FROM {events} WHERE event_time IS NOT NULL)"""

@@ -38,7 +38,7 @@ def feature_store_compact(spark: SparkSession, data_dir: str, output_dir: str |
 def feature_records_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the feature records as JSON messages keyed by entity and feature."""
     topic = Topics.in_folder(spark, output_dir or new_folder(spark, "topics")).features
-    publish_records(FEATURE_RECORDS.read(spark, data_dir), topic, label="records")
+    publish_records(FEATURE_RECORDS.read(spark, data_dir), topic)
     return topic.read().select(F.col("message_id").alias("record_id"), "message_key", "payload")
 
 

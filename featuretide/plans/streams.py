@@ -28,7 +28,7 @@ from featuretide.streaming.feature_job import FeatureJob
 from featuretide.streaming.ops_metrics import OpsMetricsJob
 from featuretide.streaming.replay import rehearse_restart, run_live
 from featuretide.streaming.windows import ClosedWindowJob, RevisedWindowJob
-from featuretide.workspace import new_folder
+from featuretide.workspace import materialize, new_folder
 
 
 def feature_job_stream(
@@ -45,6 +45,16 @@ def feature_job_stream(
     return job.store.final_values().select(*FEATURE_COLUMNS)
 
 
+def feature_job_by_slowest_shard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: FeatureConfig = DEFAULTS
+) -> DataFrame:
+    """Run the feature job with windows that wait for every shard of the event topic, and return its final values."""
+    shards = materialize(EVENT_MESSAGES.read(spark, data_dir).select("shard_no").distinct())
+    job = FeatureJob(spark, output_dir or new_folder(spark, "feature-job"), config, shards=shards)
+    job.start(EVENT_MESSAGES.stream(spark, data_dir), METADATA_MESSAGES.stream(spark, data_dir)).awaitTermination()
+    return job.store.final_values().select(*FEATURE_COLUMNS)
+
+
 def feature_job_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: FeatureConfig = DEFAULTS
 ) -> DataFrame:
@@ -148,7 +158,7 @@ def stream_event_retry_filter(spark: SparkSession, data_dir: str, output_dir: st
     """Pass each event on once, however often its sender retried."""
     job = RetryFilterJob(spark, output_dir or new_folder(spark, "first-arrivals"))
     job.start(USER_EVENTS.stream(spark, data_dir)).awaitTermination()
-    return job.first_arrivals.read()
+    return job.first_arrivals.read().drop("event_date")
 
 
 def stream_event_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

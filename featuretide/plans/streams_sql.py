@@ -16,6 +16,15 @@ SELECT * FROM ({sql.window_features(sql.with_watermark("events"), sql.ON_TIME)})
 UNION ALL BY NAME {sql.affinity_features("events", "versions")}
 """
 
+STREAMED_BY_SLOWEST_SHARD = f"""
+WITH {_DECODED},
+sharded AS (SELECT events.*, shard_no FROM events JOIN event_messages USING (message_id)),
+shards AS (SELECT max(event_time) AS newest FROM event_messages LEFT JOIN events USING (message_id) GROUP BY shard_no)
+SELECT * FROM ({sql.window_features(sql.with_slowest_watermark("sharded", "event_messages"), sql.ON_TIME)})
+WHERE window_end + INTERVAL 30 SECOND <= ALL (SELECT newest FROM shards)
+UNION ALL BY NAME {sql.affinity_features("events", "versions")}
+"""
+
 LATEST_STREAMED_FEATURES = f"""
 SELECT entity_id, feature_name, feature_value, window_end FROM ({STREAMED_FEATURES})
 QUALIFY row_number() OVER (PARTITION BY entity_id, feature_name ORDER BY window_end DESC) = 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,21 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def read_text(self) -> str:
+        """The content of a small file, empty if it is absent."""
+        if not self.exists():
+            return ""
+        with closing(self._files.open(self._path)) as file:
+            return file.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        with closing(self._files.create(self._path)) as file:
+            file.write(text.encode())
+
     def names(self) -> list[str]:
         """The names of the entries, none if the folder is absent."""
         if not self.exists():

@@ -21,6 +21,10 @@ _READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
 BATCH_LIMIT_SETTING = "spark.featuretide.microBatchLimitBytes"
 DEFAULT_BATCH_LIMIT = 1024**4
 
+# Spark gives a task at least the first of these amounts of a file. Of JSON payloads, the second is worth a task.
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
+_PAYLOAD_BYTES_PER_TASK = 128 * 1024
+
 
 @dataclass(frozen=True)
 class InputTable:
@@ -34,7 +38,8 @@ class InputTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         file_format = self._format_in(spark, data_dir)
-        return spark.read.load(self.path(data_dir, file_format), file_format, self.schema, **_READ_OPTIONS)
+        path = self.path(data_dir, file_format)
+        return _spread_for_decoding(spark.read.load(path, file_format, self.schema, **_READ_OPTIONS), path)
 
     def stream(self, spark: SparkSession, data_dir: str, any_order: bool = False) -> DataFrame:
         """Read the table in place as a stream. Files added later form later micro-batches.
@@ -45,13 +50,12 @@ class InputTable:
         """
         file_format = self._format_in(spark, data_dir)
         path = self.path(data_dir, file_format)
-        if Folder(spark, path).is_file():
-            # The file source takes a folder or a pattern, but not the path of one file.
-            path = f"{data_dir}/{{{self.name}}}.{file_format}"
+        # The file source takes a folder or a pattern, but not the path of one file.
+        source = f"{data_dir}/{{{self.name}}}.{file_format}" if Folder(spark, path).is_file() else path
         reader = spark.readStream
         if any_order:
             reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_LIMIT_SETTING, str(DEFAULT_BATCH_LIMIT)))
-        return reader.load(path, file_format, self.schema, **_READ_OPTIONS)
+        return _spread_for_decoding(reader.load(source, file_format, self.schema, **_READ_OPTIONS), path)
 
     def _format_in(self, spark: SparkSession, data_dir: str) -> str:
         for file_format in FILE_FORMATS:
@@ -111,3 +115,13 @@ INPUT_TABLES = (
 def read_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The decoded events and the decoded metadata, which many queries take together."""
     return USER_EVENTS.read(spark, data_dir), CONTENT_METADATA.read(spark, data_dir)
+
+
+def _spread_for_decoding(rows: DataFrame, path: str) -> DataFrame:
+    """Shuffle raw messages whose files are too small to occupy every core, as decoding costs far more."""
+    if "payload" not in rows.columns:
+        return rows
+    spark = rows.sparkSession
+    size = Folder(spark, path).size()
+    tasks = min(spark.sparkContext.defaultParallelism, size // _PAYLOAD_BYTES_PER_TASK)
+    return rows.repartition(tasks, "message_id") if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else rows

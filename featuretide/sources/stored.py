@@ -109,12 +109,13 @@ class StoredTable:
 class AppendTable(StoredTable):
     """A table that only grows."""
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add `rows`, once per label, and return them as stored."""
-        return self._write(rows, label, is_whole=False)
+        return self._write(rows, label, is_whole=False, partition_by=partition_by)
 
-    def read(self) -> DataFrame:
-        return self._scan(self._commits()).drop("commit")
+    def read(self, label: str | None = None) -> DataFrame:
+        """All rows, or those appended under `label`."""
+        return self._scan([commit for commit in self._commits() if label in (None, commit.label)]).drop("commit")
 
 
 class StreamableTable(AppendTable):

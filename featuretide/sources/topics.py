@@ -43,11 +43,17 @@ class FolderTopic:
         self._log = StreamableTable(spark, f"{path}/messages", MESSAGE_SCHEMA)
 
     def publish(self, messages: DataFrame, label: str | None = None, order: Sequence[str] = MESSAGE_ARRIVAL) -> None:
-        """Rows that come in arrival order keep their `arrived_at` and `message_id`; others get new ones."""
+        """Rows that come in arrival order keep their `arrived_at` and `message_id`; others get new ones.
+
+        Without a label, the former are left out if the topic holds them, so a growing log can be sent again.
+        """
         messages = _with_key(messages)
         if tuple(order) != MESSAGE_ARRIVAL:
             stamps = {"arrived_at": F.current_timestamp(), "message_id": F.monotonically_increasing_id()}
             messages = _in_key_order(messages, order).withColumns(stamps)
+        elif label is None:
+            sent = self.read().select(*MESSAGE_ARRIVAL)
+            messages = messages.join(sent.hint("merge"), list(MESSAGE_ARRIVAL), "left_anti")
         if "shard_no" not in messages.columns:
             messages = messages.withColumn("shard_no", F.lit(0))
         self._log.append(messages, label)
@@ -110,8 +116,14 @@ class Topics(NamedTuple):
         return cls(*(FolderTopic(spark, f"{folder}/{name}") for name in names))
 
     @classmethod
-    def on_kafka(cls, spark: SparkSession, brokers: str, names: Sequence[str] = TOPIC_NAMES) -> Topics:
-        return cls(*(KafkaTopic(spark, brokers, name) for name in names))
+    def on_kafka(
+        cls,
+        spark: SparkSession,
+        brokers: str,
+        names: Sequence[str] = TOPIC_NAMES,
+        options: Mapping[str, str] | None = None,
+    ) -> Topics:
+        return cls(*(KafkaTopic(spark, brokers, name, options) for name in names))
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:

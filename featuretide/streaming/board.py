@@ -27,7 +27,10 @@ def _last_arrivals(rows: DataFrame) -> DataFrame:
 
 
 class FeatureBoardJob(StreamingJob):
-    """Keeps the table behind a dashboard: each key's last value, how old it was on arrival, and its updates."""
+    """Keeps the table behind a dashboard: each key's last value, how old that was, and its number of updates.
+
+    The age is taken at the record's arrival, which a replay repeats, or with `real_clock` when the job reads it.
+    """
 
     VALUES = (*FEATURE_KEY, "feature_value", "computed_at")
     SCHEMA = (
@@ -35,8 +38,11 @@ class FeatureBoardJob(StreamingJob):
         "freshness_ms decimal(20,2), updates bigint, arrived_at timestamp, message_id bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, interval: timedelta | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, interval: timedelta | None = None, real_clock: bool = False
+    ) -> None:
         super().__init__(spark, folder, interval)
+        self._now = F.current_timestamp() if real_clock else F.col("arrived_at")
         self.board = KeyedTable(spark, f"{folder}/board", self.SCHEMA, FEATURE_KEY, _last_arrivals)
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
 
@@ -48,7 +54,7 @@ class FeatureBoardJob(StreamingJob):
         with cached(batch):
             measured = self.quarantine.sift(batch, label).select(
                 *self.VALUES,
-                freshness_millis("computed_at", "arrived_at").alias("freshness_ms"),
+                freshness_millis("computed_at", self._now).alias("freshness_ms"),
                 F.lit(1).alias("updates"),
                 *MESSAGE_ARRIVAL,
             )

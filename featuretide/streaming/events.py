@@ -13,8 +13,9 @@ from featuretide.functions.instants import HOUR, floor_to, utc_date
 from featuretide.jobs.ingest import Landed, with_outcome
 from featuretide.operators.decoding import decode_events
 from featuretide.operators.features import event_sums
-from featuretide.operators.joins import is_small, join_lookup
+from featuretide.operators.joins import is_small, join_lookup, join_on
 from featuretide.operators.metadata import with_version_at_arrival
+from featuretide.operators.ranking import top_per_key
 from featuretide.sources.inputs import EVENT_ARRIVAL
 from featuretide.sources.stored import AppendTable
 from featuretide.streaming.runner import StreamingJob
@@ -51,12 +52,17 @@ class ArchiveJob(StreamingJob):
 
 
 class RetryFilterJob(StreamingJob):
-    """Passes on the first arrival of each event. A retry may come at any time, so no event is ever forgotten."""
+    """Passes on the first arrival of each event, however long after it a retry comes.
 
-    IDENTITY = ("user_id", "content_id", "event_type", "dwell_time_ms", "event_time")
+    No event may be forgotten, so a state store would grow into a second copy of the log on the executors.
+    The output table is the memory instead. Copies share their event time, so a micro-batch is compared only
+    with the stored days in which it has events.
+    """
+
+    IDENTITY = ("event_date", "event_time", "user_id", "content_id", "event_type", "dwell_time_ms")
     SCHEMA = (
         "event_id bigint, arrived_at timestamp, user_id string, content_id string, event_type string, "
-        "dwell_time_ms bigint, event_time timestamp"
+        "dwell_time_ms bigint, event_time timestamp, event_date date"
     )
 
     def __init__(self, spark: SparkSession, folder: str, interval: timedelta | None = None) -> None:
@@ -64,18 +70,24 @@ class RetryFilterJob(StreamingJob):
         self.first_arrivals = AppendTable(spark, f"{folder}/events", self.SCHEMA)
 
     def start(self, events: DataFrame) -> StreamingQuery:
-        # `dropDuplicates` would keep any copy, not the first, and would send all copies to one task.
-        # The aggregate emits every event that a micro-batch holds; the new ones are in no other batch.
-        seen = (
-            events.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*self.IDENTITY)
-            .agg(
-                F.min(F.struct(*EVENT_ARRIVAL)).alias("first"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-        )
-        new = seen.where("is_new").select("first.*", *self.IDENTITY)
-        return self._start_updates(new, self.first_arrivals, self.first_arrivals.append)
+        dated = events.withColumn("event_date", utc_date("event_time"))
+        return self._start_batches(dated.select(*EVENT_ARRIVAL, *self.IDENTITY), self._process)
+
+    def _process(self, batch: DataFrame, label: str) -> None:
+        # `dropDuplicates` would keep any copy, not the first.
+        new = top_per_key(batch, self.IDENTITY, [F.asc(name) for name in EVENT_ARRIVAL], places=1)
+        if self.first_arrivals.labels():
+            new = join_on(new, self._possible_copies(batch).hint("merge"), self.IDENTITY, "left_anti", match_nulls=True)
+        self.first_arrivals.append(new, label, partition_by=["event_date"])
+
+    def _possible_copies(self, batch: DataFrame) -> DataFrame:
+        """The stored events of the batch's days; for a small batch only its own, so that no day is shuffled."""
+        day = F.coalesce(F.col("event_date").cast("string"), F.lit("untimed"))
+        days = [name for (name,) in batch.select(day).distinct().collect()]
+        stored, identities = self.first_arrivals.read().where(day.isin(days)), batch.select(*self.IDENTITY)
+        if is_small(identities):
+            return join_on(stored, F.broadcast(identities), self.IDENTITY, "left_semi", match_nulls=True)
+        return stored
 
 
 class EnrichmentJob(StreamingJob):

@@ -27,6 +27,9 @@ class FeatureJob(StreamingJob):
 
     `sink` is a topic that gets the records as well. `bad_time` says what becomes of an event without a
     readable time. With `strict` an unusable event fails the job instead of going to quarantine.
+
+    By default any event moves the watermark. Given the `shards` of the event topic, as a column `shard_no`,
+    windows wait for the slowest of them, so a stalled shard delays the features instead of losing its events.
     """
 
     def __init__(
@@ -38,11 +41,13 @@ class FeatureJob(StreamingJob):
         sink: Topic | None = None,
         bad_time: BadTime = BadTime.ARRIVAL,
         strict: bool = False,
+        shards: DataFrame | None = None,
     ) -> None:
-        super().__init__(spark, folder, interval)
+        windows = [config.user_windows, config.content_windows]
+        super().__init__(spark, folder, interval, windows=windows, waits_for_shards=shards is not None)
         self.store = FeatureStore(spark, f"{folder}/store", sink)
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
-        self.windows = OpenWindows(spark, f"{folder}/windows", config)
+        self.windows = OpenWindows(spark, f"{folder}/windows", config, shards)
         self.affinity = AffinityCounts(spark, f"{folder}/affinity")
         self._bad_time = bad_time
         self._strict = strict
@@ -57,7 +62,12 @@ class FeatureJob(StreamingJob):
         return self.start(events.stream_from_latest(consumer), metadata.stream_from_earliest())
 
     def process(self, batch: DataFrame, label: str) -> None:
-        """Handle one micro-batch of decoded messages."""
+        """Handle one micro-batch of decoded messages. One whose records are logged already is not read again."""
+        if label not in self.store.log.labels():
+            self.store.record(self._features(batch, label), label)
+        self.store.serve(label)
+
+    def _features(self, batch: DataFrame, label: str) -> DataFrame:
         with cached(batch):
             events, metadata = split_batch(self.quarantine.sift(batch, label))
             windowed, affinity = side_by_side(
@@ -65,4 +75,4 @@ class FeatureJob(StreamingJob):
                 lambda: self.windows.advance(events.withColumnRenamed("message_id", "event_id"), label),
                 lambda: as_features(self.affinity.advance(events, metadata, label)),
             )
-        self.store.publish(windowed.unionByName(affinity, allowMissingColumns=True), label)
+        return windowed.unionByName(affinity, allowMissingColumns=True)

@@ -24,11 +24,17 @@ class FeatureStore:
         self.latest = KeyedTable(spark, f"{folder}/latest", self.LATEST, FEATURE_KEY)
         self._topic = topic
 
-    def publish(self, features: DataFrame, label: str) -> None:
-        """Store the features of one micro-batch, once per label, and send them to the topic if there is one."""
-        records = self.log.append(encode_features(features.withColumn("computed_at", F.current_timestamp())), label)
+    def record(self, features: DataFrame, label: str) -> None:
+        """Log the features of one micro-batch, once per label."""
+        self.log.append(encode_features(features.withColumn("computed_at", F.current_timestamp())), label)
+
+    def serve(self, label: str) -> None:
+        """Make the records logged under `label` the latest values, and send them to the topic if there is one."""
+        records, has_window = self.log.read(label), F.col("window_end").isNotNull()
         values = records.select(*FEATURE_KEY, "feature_value", "computed_at", "window_end")
-        self.latest.upsert(latest_per_key(values, FEATURE_KEY, ["window_end"]), label)
+        # A micro-batch may close many windows of a key, but holds one value at most of a feature without windows.
+        newest_windows = latest_per_key(values.where(has_window), FEATURE_KEY, ["window_end"])
+        self.latest.upsert(newest_windows.unionByName(values.where(~has_window)), label)
         if self._topic is not None:
             self._topic.publish(records, label, order=["window_end"])
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from featuretide.config import DEFAULTS, FeatureConfig
 from featuretide.functions.instants import floor_to, lag_millis, micros, micros_between, shift
 from featuretide.operators.features import Branch, branches, union_all
-from featuretide.operators.watermarks import is_dropped, missed_windows, with_closed_until
-from featuretide.sources.stored import CounterTable, KeyedTable
+from featuretide.operators.watermarks import is_dropped, missed_windows, slowest_shard_closings, with_closed_until
+from featuretide.sources.inputs import EVENT_ARRIVAL
+from featuretide.sources.stored import CounterTable, KeyedTable, SnapshotTable
 from featuretide.workspace import side_by_side
 
 
@@ -26,12 +27,39 @@ def highest(rows: DataFrame, *columns: str) -> dict[str, Column]:
     }
 
 
-def judge_batch(events: DataFrame, earlier_watermark: Column, config: FeatureConfig) -> DataFrame:
+def judge_batch(
+    events: DataFrame, earlier_watermark: Column, config: FeatureConfig, closings: DataFrame | None = None
+) -> DataFrame:
     """`with_closed_until` for a micro-batch that follows others."""
-    judged = with_closed_until(events, config)
+    judged = with_closed_until(events, config, closings)
     return judged.withColumn("closed_until", F.greatest("closed_until", earlier_watermark))
 
 
+class ShardTimes:
+    """The `newest` event time of each shard, for windows that wait for the slowest.
+
+    Each `shard_no` in `expected` holds the windows open from the start, any other from its first event on.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, expected: DataFrame, config: FeatureConfig) -> None:
+        self.newest = SnapshotTable(spark, path, "shard_no int, event_time timestamp")
+        self._expected = expected.select(F.col("shard_no").cast("int"))
+        self._config = config
+
+    def advance(self, events: DataFrame, label: str) -> tuple[DataFrame, Column]:
+        """The closings of a micro-batch's windows, and the time that every shard has reached after it."""
+        # A shard's past is one event without an arrival, which therefore sorts before the whole batch.
+        past = self.newest.read(before=label).unionByName(self._expected, allowMissingColumns=True)
+        log = events.select(*past.columns, *EVENT_ARRIVAL).unionByName(past, allowMissingColumns=True)
+        newest, closings = side_by_side(
+            events.sparkSession,
+            lambda: self.newest.replace(log.groupBy("shard_no").agg(F.max("event_time").alias("event_time")), label),
+            lambda: slowest_shard_closings(log, self._config),
+        )
+        all_have_a_time = F.count("event_time") == F.count("*")
+        return closings, newest.agg(F.when(all_have_a_time, F.min("event_time"))).scalar()
+
+
 class OpenPanes:
     """One branch's stored sums per pane and entity, kept apart by how many windows their events `missed`.
 
@@ -70,7 +98,7 @@ class OpenWindows:
     """The windows of both branches that are still open, and in `progress` one row per micro-batch.
 
     Only pane sums and the watermark pass from one micro-batch to the next. As long as the batches follow
-    the arrival order, where they are cut makes no difference.
+    the arrival order, where they are cut makes no difference. With `shards`, the watermark is the slowest one's.
     """
 
     PROGRESS = (
@@ -78,8 +106,11 @@ class OpenWindows:
         "user_late_dropped bigint, content_late_dropped bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, config: FeatureConfig = DEFAULTS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, config: FeatureConfig = DEFAULTS, shards: DataFrame | None = None
+    ) -> None:
         self._config = config
+        self._shard_times = None if shards is None else ShardTimes(spark, f"{folder}/shards", shards, config)
         self._counters = {f"{branch.name}_late_dropped": branch for branch in branches(config)}
         self.panes = [OpenPanes(spark, f"{folder}/{branch.name}", branch) for branch in branches(config)]
         self.progress = KeyedTable(spark, f"{folder}/progress", self.PROGRESS, ["batch"])
@@ -87,17 +118,23 @@ class OpenWindows:
     def advance(self, events: DataFrame, label: str) -> DataFrame:
         """Count a micro-batch, once per label, and return the features of the windows that it closed."""
         earlier = highest(self.progress.read_unmerged(before=label), *self._counters)
-        judged = judge_batch(events, earlier["watermark"], self._config)
+        if self._shard_times is None:
+            closings, time_reached = None, F.max("event_time")
+        else:
+            closings, time_reached = self._shard_times.advance(events, label)
+        judged = judge_batch(events, earlier["watermark"], self._config, closings)
         reached, *_ = side_by_side(
             events.sparkSession,
-            partial(self._record_progress, judged, label, earlier),
+            partial(self._record_progress, judged, time_reached, label, earlier),
             *(partial(panes.add, judged, label, earlier["watermark"]) for panes in self.panes),
         )
         return union_all(panes.closed_between(earlier["watermark"], reached) for panes in self.panes)
 
-    def _record_progress(self, judged: DataFrame, label: str, earlier: Mapping[str, Column]) -> Column:
+    def _record_progress(
+        self, judged: DataFrame, time_reached: Column, label: str, earlier: Mapping[str, Column]
+    ) -> Column:
         """Store the micro-batch's row of `progress`, and return the watermark that it reached."""
-        watermark = F.greatest(shift(F.max("event_time"), -self._config.watermark_delay), earlier["watermark"])
+        watermark = F.greatest(shift(time_reached, -self._config.watermark_delay), earlier["watermark"])
         progress = judged.agg(
             F.lit(label).alias("batch"),
             F.current_timestamp().alias("recorded_at"),

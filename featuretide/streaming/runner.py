@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from featuretide.functions.instants import interval_text
 from featuretide.session import shuffle_width
-from featuretide.sources.stored import StoredTable
+from featuretide.sources.folders import Folder
 from featuretide.workspace import scratch_scope
 
 # State goes to disk rather than the heap, and a micro-batch uploads only what it changed.
@@ -28,12 +29,16 @@ class StreamingJob:
     """A job whose checkpoint, state and output all lie in `folder`. Start it there again to resume it.
 
     With an `interval` it runs until it is stopped; without one it reads what has arrived and ends.
+    `definition` names the settings that give the state its meaning, which must be the same on resuming.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: timedelta | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, interval: timedelta | None = None, **definition: object
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.interval = interval
+        self._definition = json.dumps(definition, default=str, sort_keys=True)
 
     def _start_batches(
         self, stream: DataFrame, process: Callable[[DataFrame, str], object], output_mode: str = "append"
@@ -46,20 +51,6 @@ class StreamingJob:
 
         return self._start(stream.writeStream.outputMode(output_mode).foreachBatch(process_batch))
 
-    def _start_updates(
-        self, updates: DataFrame, table: StoredTable, write: Callable[[DataFrame, str], object]
-    ) -> StreamingQuery:
-        """`write` the changed rows of a streaming aggregate to `table`."""
-
-        def process(batch: DataFrame, label: str) -> None:
-            if label in table.labels():
-                # The rows are stored already, but Spark saves its state only for a batch that is read.
-                batch.write.format("noop").mode("append").save()
-            else:
-                write(batch, label)
-
-        return self._start_batches(updates, process, output_mode="update")
-
     def _start_file_sink(self, stream: DataFrame, path: str, *partition_by: str) -> StreamingQuery:
         """Append the stream to Parquet files. The sink's own log makes each row appear once."""
         writer = stream.writeStream.format("parquet").option("path", path)
@@ -71,8 +62,22 @@ class StreamingJob:
         else:
             writer = writer.trigger(processingTime=interval_text(self.interval))
         defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
+        checkpoint, record = f"{self.folder}/checkpoint", Folder(self.spark, f"{self.folder}/definition.json")
+        earlier_definition = record.read_text()
+        if earlier_definition:
+            self._check_resumable(earlier_definition, checkpoint)
         with _settings_unless_chosen(self.spark, defaults):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+            query = writer.option("checkpointLocation", checkpoint).start()
+        if not earlier_definition:
+            record.write_text(self._definition)
+        return query
+
+    def _check_resumable(self, earlier_definition: str, checkpoint: str) -> None:
+        if earlier_definition != self._definition:
+            raise ValueError(f"{self.folder} was started with {earlier_definition}, not {self._definition}")
+        # Micro-batches would be numbered from 0 again, and skipped as already written.
+        if not Folder(self.spark, checkpoint).exists():
+            raise ValueError(f"{self.folder} has lost its checkpoint; start again in a new folder")
 
 
 @contextmanager

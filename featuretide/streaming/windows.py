@@ -33,7 +33,7 @@ class ClosedWindowJob(StreamingJob):
         delay: timedelta = DEFAULTS.watermark_delay,
         interval: timedelta | None = None,
     ) -> None:
-        super().__init__(spark, folder, interval)
+        super().__init__(spark, folder, interval, branch=branch.name, windows=branch.windows)
         self.branch = branch
         self.delay = delay
 
@@ -72,7 +72,7 @@ class RevisedWindowJob(StreamingJob):
         horizon: timedelta | None = None,
         interval: timedelta | None = None,
     ) -> None:
-        super().__init__(spark, folder, interval)
+        super().__init__(spark, folder, interval, branch=branch.name, windows=branch.windows)
         self.branch = branch
         self.horizon = horizon
         features = ", ".join(f"{name} string" for name in branch.features)
@@ -82,4 +82,11 @@ class RevisedWindowJob(StreamingJob):
     def start(self, events: DataFrame) -> StreamingQuery:
         if self.horizon is not None:
             events = events.withWatermark("event_time", interval_text(self.horizon))
-        return self._start_updates(self.branch.values(events), self.table, self.table.upsert)
+        return self._start_batches(self.branch.values(events), self._upsert, output_mode="update")
+
+    def _upsert(self, changed: DataFrame, label: str) -> None:
+        if label in self.table.labels():
+            # The rows are stored already, but Spark saves its state only for a batch that is read.
+            changed.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(changed, label)

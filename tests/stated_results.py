@@ -21,6 +21,7 @@ from featuretide.plans import (
 
 STATED_RESULTS = {
     streams.feature_job_stream: streams_sql.STREAMED_FEATURES,
+    streams.feature_job_by_slowest_shard: streams_sql.STREAMED_BY_SLOWEST_SHARD,
     streams.feature_job_restart: streams_sql.LATEST_STREAMED_FEATURES,
     streams.stream_user_features: streams_sql.CLOSED_USER_WINDOWS,
     streams.stream_content_features: streams_sql.CLOSED_CONTENT_WINDOWS,

@@ -1,11 +1,13 @@
 """The command line, inside the tests' session."""
 
+import re
+
 import pytest
 
 from featuretide.cli import main
 from featuretide.sources import inputs
 from featuretide.sources.topics import Topics
-from tests.support import add_file, at, frame, tuples
+from tests.support import add_file, at, tuples
 
 
 def test_list_names_each_query_with_its_purpose(capsys):
@@ -27,15 +29,27 @@ def test_run_refuses_an_option_that_the_query_would_ignore():
         main(["run", "metadata_latest", "--data-dir", "unused", "--watermark-delay", "1m"])
 
 
-def test_serve_replays_a_topic_and_search_shows_the_result(spark, tmp_path, capsys):
-    topics = Topics.in_folder(spark, f"{tmp_path}/topics")
-    # Made-up messages.
+def test_published_messages_pass_through_the_job_and_the_board_to_a_search(spark, tmp_path, capsys):
+    # A made-up message.
     event = '{"user_id": "u", "content_id": "c", "event_type": "view"}'
-    topics.events.publish(frame(spark, inputs.EVENT_MESSAGES.schema, [(1, 0, at("10:00:00"), event)]))
-    version = '{"content_id": "c", "category": "news"}'
-    topics.metadata.publish(frame(spark, inputs.METADATA_MESSAGES.schema, [(1, at("10:00:01"), "c", version)]))
-
-    main(["serve", "--topic-dir", f"{tmp_path}/topics", "--output-dir", f"{tmp_path}/job", "--replay", "--once"])
-    assert tuples(topics.features.read(), "message_key") == [('{"entity_id":"u","feature_name":"affinity_news"}',)]
-    main(["search", "u", "--output-dir", f"{tmp_path}/job"])
+    add_file(tmp_path, inputs.EVENT_MESSAGES, [(1, 0, at("10:00:00"), event)])
+    add_file(tmp_path, inputs.CONTENT_METADATA, [(1, at("10:00:01"), "c", "news", "k", None)])
+    topics = ["--topic-dir", f"{tmp_path}/topics"]
+    job, board = ["--output-dir", f"{tmp_path}/job"], ["--output-dir", f"{tmp_path}/board"]
+
+    main(["board", *topics, *board, "--once"])
+    for log in ("catalogue", "events"):
+        main(["publish", log, *topics, "--data-dir", str(tmp_path)])
+    main(["serve", *topics, *job, "--replay", "--once", "--shards", "2"])
+    sent = Topics.in_folder(spark, f"{tmp_path}/topics").features.read()
+    assert tuples(sent, "message_key") == [('{"entity_id":"u","feature_name":"affinity_news"}',)]
+    main(["search", "u", *job])
     assert "|affinity_news|1 " in capsys.readouterr().out
+
+    main(["board", *topics, *board, "--once"])
+    main(["search", "u", *board, "--board"])
+    assert re.search(r"\|freshness_ms\|.*\|affinity_news\|1 ", capsys.readouterr().out, re.DOTALL)
+
+    # One event, and no watermark while the second shard is silent.
+    main(["progress", *job])
+    assert re.search(r"\|batch-0\|[^|]+\|1 +\|NULL +\|", capsys.readouterr().out)

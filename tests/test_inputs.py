@@ -1,13 +1,14 @@
 """Finding and reading the input tables."""
 
 import json
+import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from featuretide.plans import features, streams
 from featuretide.sources import inputs
-from tests.support import at, plan_of, tuples
+from tests.support import add_file, at, largest_partition_share, plan_of, tuples
 
 
 def write_lines(data_dir, table, rows):
@@ -40,6 +41,14 @@ def test_a_missing_table_is_named(spark, tmp_path):
         features.user_features_tumbling(spark, str(tmp_path))
 
 
+def test_one_small_file_of_messages_is_decoded_on_every_core(spark, tmp_path):
+    # Random payloads, made up so that they do not compress.
+    add_file(tmp_path, inputs.FEATURE_MESSAGES, [(n, at("10:00:00"), uuid.uuid4().hex) for n in range(30_000)])
+    messages = inputs.FEATURE_MESSAGES.read(spark, str(tmp_path))
+    assert largest_partition_share(spark, messages) < 0.3
+    assert messages.count() == 30_000
+
+
 def test_a_query_scans_only_its_columns_and_shuffles_sums(spark, odd_tables):
     plan = plan_of(features.user_features_tumbling(spark, odd_tables))
     assert "ReadSchema: struct<user_id:string,event_type:string,dwell_time_ms:bigint,event_time:timestamp>" in plan

@@ -48,6 +48,20 @@ def test_the_nightly_merge_goes_on_with_the_first_dump_not_yet_merged(spark, odd
     assert_same_rows(resumed.table.read().select(*report.columns), report)
 
 
+def test_dumps_of_any_year_are_merged(spark, tmp_path):
+    days = [date(1, 1, 3), date(1582, 10, 10), date(2025, 3, 9), date(9999, 12, 28)]
+    add_file(tmp_path, inputs.DAILY_DUMP, [("u", "click", "2025-03-09T10:00:00Z", day) for day in days])
+    changes = features.click_rate_nightly_merge(spark, str(tmp_path))
+    assert tuples(changes, "dump_date", "clicks") == list(zip(days, [1, 2, 3, 4]))
+
+
+def test_publishing_a_grown_catalogue_sends_only_the_new_versions(spark, tmp_path):
+    for version_id in (1, 2):
+        add_file(tmp_path, inputs.CONTENT_METADATA, [(version_id, at("10:00:00"), "c", "news", "k", None)])
+        messages = catalogue.publish_content_metadata(spark, str(tmp_path), f"{tmp_path}/job")
+    assert tuples(messages, "version_id") == [(1,), (2,)]
+
+
 def test_panes_give_the_same_windows_after_a_compaction_between_loads(spark, odd_tables, tmp_path):
     events = inputs.USER_EVENTS.read(spark, odd_tables)
     panes = ContentPanes(spark, str(tmp_path))

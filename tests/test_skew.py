@@ -129,12 +129,14 @@ def test_either_side_of_an_inner_join_may_be_the_small_one(spark):
             assert joined.count() == min(left.count(), right.count())
 
 
-@pytest.mark.parametrize(("version_count", "is_broadcast"), [(SHORT_HISTORY, True), (10 * SHORT_HISTORY, False)])
+@pytest.mark.parametrize("is_broadcast", [True, False])
+@pytest.mark.parametrize("version_count", [SHORT_HISTORY, 10 * SHORT_HISTORY])
 def test_both_ways_of_an_asof_join_find_the_last_version(spark, version_count, is_broadcast):
     probes, versions = skewed_log(600), skewed_log(version_count, seed=1)
-    joined = join_asof(
-        frame(spark, LOG, probes), frame(spark, LOG, versions), "key", ["time", "id"], ["time", "id"], ["id"]
-    )
+    with settings(spark, {} if is_broadcast else {BROADCAST_LIMIT_SETTING: "0"}):
+        joined = join_asof(
+            frame(spark, LOG, probes), frame(spark, LOG, versions), "key", ["time", "id"], ["time", "id"], ["id"]
+        )
     assert bool(re.search("BroadcastHashJoin.*_until", plan_of(joined))) == is_broadcast
 
     def last_version(key, time):

@@ -1,5 +1,6 @@
 """The streaming jobs over several micro-batches, with restarts and with batches that are read twice."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -17,11 +18,12 @@ from featuretide.streaming.feature_job import FeatureJob
 from featuretide.streaming.open_windows import OpenWindows
 from featuretide.streaming.windows import ClosedWindowJob
 from tests.stated_results import STATED_RESULTS
-from tests.support import add_file, assert_matches_sql, at, records, run_sql, settings, tuples
+from tests.support import add_file, assert_matches_sql, at, frame, records, run_sql, settings, tuples
 
 # Each job with the tables that reach it bit by bit.
 STREAMED_TABLES = {
     streams.feature_job_stream: [inputs.EVENT_MESSAGES, inputs.METADATA_MESSAGES],
+    streams.feature_job_by_slowest_shard: [inputs.EVENT_MESSAGES, inputs.METADATA_MESSAGES],
     streams.stream_user_features_revised: [inputs.USER_EVENTS],
     streams.stream_category_affinity: [inputs.USER_EVENTS, inputs.CONTENT_METADATA],
     streams.affinity_bootstrap_stream: [inputs.EVENT_MESSAGES, inputs.METADATA_MESSAGES],
@@ -149,6 +151,56 @@ def test_a_window_is_written_once_when_it_closes_and_then_forgotten(spark, tmp_p
     assert tuples(state, "key.window.start") == [(at("11:00:00"),)]
 
 
+def test_a_stalled_shard_holds_its_windows_open_across_batches(spark, tmp_path):
+    windows = OpenWindows(spark, str(tmp_path), shards=spark.range(2).toDF("shard_no"))
+
+    def click_rates_after(event_id, shard_no, time, kind):
+        row = event_id, shard_no, *event(event_id, time, kind)[2:]
+        closed = windows.advance(frame(spark, inputs.USER_EVENTS.schema, [row]), f"batch-{event_id}")
+        return tuples(closed.where("feature_name = 'click_rate'"), "window_start", "feature_value")
+
+    assert click_rates_after(1, 0, "12:30:00", "view") == []
+    assert click_rates_after(2, 1, "10:45:00", "click") == []
+    assert click_rates_after(3, 1, "11:00:30", "view") == [(at("10:00:00"), "1.00")]
+    # A shard that was not expected cannot open the hour again.
+    assert click_rates_after(4, 2, "10:50:00", "view") == []
+    assert tuples(windows.progress.read(), "batch", "watermark", "user_late_dropped")[-1][1:] == (at("11:00:00"), 1)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_retries_are_looked_for_only_in_the_days_of_their_event_times(spark, tmp_path):
+    def run(*new_events):
+        add_file(tmp_path, inputs.USER_EVENTS, new_events)
+        return streams.stream_event_retry_filter(spark, str(tmp_path), f"{tmp_path}/job")
+
+    def untimed(event_id):
+        return event_id, 0, at("20:00:00"), None, None, None, None, None
+
+    run(event(1, "2025-03-01 10:00:00"), event(3, "10:00:00"), event(2, "10:00:00"), untimed(4))
+    [old_day] = tmp_path.glob("job/events/*/event_date=2025-03-01/*.parquet")
+    content = old_day.read_bytes()
+    # Made-up damage, so that reading the old day would fail the job.
+    old_day.write_bytes(bytes(len(content)))
+    first_arrivals = run(event(5, "10:00:00"), event(6, "10:00:01"), untimed(7))
+    old_day.write_bytes(content)
+    assert tuples(first_arrivals, "event_id") == [(1,), (2,), (4,), (6,)]
+
+
+def test_a_job_refuses_to_resume_with_other_windows_or_without_its_checkpoint(spark, tmp_path):
+    def run(job_dir, **config):
+        return streams.stream_user_features_revised(spark, str(tmp_path), str(job_dir), FeatureConfig(**config))
+
+    add_file(tmp_path, inputs.USER_EVENTS, [event(1, "10:05:00")])
+    run(tmp_path / "job")
+    with pytest.raises(ValueError, match="started with .*1:00:00 every 1:00:00.* not .*0:30:00"):
+        run(tmp_path / "job", user_windows=Windows.tumbling(timedelta(minutes=30)))
+    assert run(tmp_path / "job").count() == 1
+
+    shutil.copytree(tmp_path / "job", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        run(tmp_path / "copy")
+
+
 def test_the_job_between_topics_sends_keyed_records_on_the_real_clock(spark, odd_tables):
     sent = streams.feature_job_on_broker(spark, odd_tables)
     assert sent.where(F.col("computed_at") < F.current_timestamp() - F.expr("interval 1 hour")).count() == 0
