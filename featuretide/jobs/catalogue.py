@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.jobs.ingest import land, set_aside_keyless
-from featuretide.jobs.merging import START, merge_messages, starting_rows
+from featuretide.jobs.merging import merge_messages, start_table
 from featuretide.operators.decoding import decode_metadata
 from featuretide.operators.encoding import encode_metadata
 from featuretide.operators.metadata import compact_messages, current_versions
-from featuretide.sources.stored import SnapshotTable
+from featuretide.sources.stored import KeyedTable, SnapshotTable
 from featuretide.sources.topics import Topic
 
 
@@ -36,20 +36,19 @@ class ContentLookup:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._table = SnapshotTable(spark, f"{folder}/lookup", self.SCHEMA)
+        self._table = KeyedTable(spark, f"{folder}/lookup", self.SCHEMA, ["content_id"])
 
     def start_from(self, metadata: DataFrame) -> None:
         """Store the last version of each item in the log, unless the table already exists."""
-        if not self._table.labels():
-            current = current_versions(metadata, "category", "creator_id", "arrived_at")
-            self._table.replace(starting_rows(current).withColumn("deleted", F.lit(False)), START)
+        current = current_versions(metadata, "category", "creator_id", "arrived_at")
+        start_table(self._table, current.withColumn("deleted", F.lit(False)))
 
     def apply(self, messages: DataFrame) -> DataFrame:
         """Merge in inserts, updates and deletions by `message_key`, and return the quarantined messages."""
         reason = F.when(F.col("message_key").isNull(), "no_key").otherwise(F.col("reason"))
         decoded = decode_metadata(messages).withColumns({"content_id": F.col("message_key"), "reason": reason})
         landed = land(decoded, f"{self._folder}/messages")
-        self._table.replace(merge_messages(self._table.read(), landed.accepted, ["content_id"]))
+        merge_messages(self._table, landed.accepted)
         return landed.quarantined
 
     def read(self) -> DataFrame:

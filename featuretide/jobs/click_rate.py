@@ -11,6 +11,7 @@ from featuretide.jobs.daily_loads import pending_days, upsert_by_day
 from featuretide.operators.decoding import decode_dump, rejected
 from featuretide.operators.features import click_branch, with_rates
 from featuretide.sources.stored import KeyedTable, SnapshotTable
+from featuretide.workspace import cached
 
 
 def write_click_rate_report(dump: DataFrame, folder: str, config: FeatureConfig = DEFAULTS) -> DataFrame:
@@ -39,21 +40,20 @@ class NightlyClickRates:
 
     def merge(self, dumps: DataFrame) -> None:
         """Merge, oldest first, each dump that the table does not hold yet."""
-        clicks = click_branch()
         pending = decode_dump(pending_days(dumps, "dump_date", self.table))
-        counts = clicks.panes(pending, "dump_date").withColumnRenamed("pane_start", "window_start")
-        stored = self.table.read(keys_of=counts).select(*self.KEY, *clicks.sums)
+        with cached(click_branch().panes(pending, "dump_date").withColumnRenamed("pane_start", "window_start")) as new:
+            upsert_by_day(self._changes(new), "dump_date", self.table)
 
+    def _changes(self, counts: DataFrame) -> DataFrame:
+        """Each key's row after each dump. Of the stored history, only the hours that the dumps touch are shuffled."""
+        sums = click_branch().sums
+        stored = self.table.read(keys_of=counts.select("window_start")).select(*self.KEY, *sums)
         # The stored row has no date here and so comes first. A key has at most one further row per dump.
         so_far = Window.partitionBy(*self.KEY).orderBy(F.asc_nulls_first("dump_date"))
-        changes = (
-            counts.unionByName(stored, allowMissingColumns=True)
-            .withColumns(
-                {
-                    **{name: F.sum(name).over(so_far) for name in clicks.sums},
-                    "change_kind": F.when(F.row_number().over(so_far) == 1, "insert").otherwise("update"),
-                }
-            )
-            .where(F.col("dump_date").isNotNull())
+        totals = counts.unionByName(stored, allowMissingColumns=True).withColumns(
+            {
+                **{name: F.sum(name).over(so_far) for name in sums},
+                "change_kind": F.when(F.row_number().over(so_far) == 1, "insert").otherwise("update"),
+            }
         )
-        upsert_by_day(with_rates(changes, "click_rate"), "dump_date", self.table)
+        return with_rates(totals.where(F.col("dump_date").isNotNull()), "click_rate")

@@ -1,4 +1,4 @@
-"""Merging a batch of changes into a stored snapshot, as SQL's MERGE would."""
+"""Merging a batch of messages into a stored table, as SQL's MERGE would."""
 
 from __future__ import annotations
 
@@ -9,34 +9,31 @@ from pyspark.sql import functions as F
 
 from featuretide.operators.ranking import latest_per_key
 from featuretide.sources.inputs import MESSAGE_ARRIVAL
+from featuretide.sources.stored import KeyedTable
 
-START = "start"
 
+def start_table(table: KeyedTable, latest: DataFrame) -> None:
+    """Store `latest` as rows that no message has touched yet, unless the table already exists."""
+    if not table.labels():
+        table.upsert(latest.withColumnRenamed("arrived_at", "updated_at").withColumn("change_kind", F.lit("kept")))
 
-def starting_rows(latest: DataFrame) -> DataFrame:
-    """The rows of a table that no message has touched yet."""
-    return latest.withColumnRenamed("arrived_at", "updated_at").withColumn("change_kind", F.lit("kept"))
 
-
-def merge_messages(
-    stored: DataFrame, messages: DataFrame, keys: Sequence[str], unchanged: Sequence[str] = ()
-) -> DataFrame:
+def merge_messages(table: KeyedTable, messages: DataFrame, unchanged: Sequence[str] = ()) -> None:
     """Let the last message of each key replace or insert its row, except for the `unchanged` columns.
 
-    `change_kind` compares with the starting table, not with the last merge: 'kept', 'updated' or 'inserted'.
-    Merging the same messages again therefore changes nothing. One aggregate stands for both the search for
-    the last message and the outer join, and null keys match.
+    Only the keys of the messages are written. `change_kind` compares with the starting table, not with the
+    last merge: 'kept', 'updated' or 'inserted'. Merging the same messages again therefore changes nothing.
     """
-    is_message = F.col("is_message")
+    stored, is_message = table.read(keys_of=messages), F.col("is_message")
     incoming = messages.withColumns({"is_message": F.lit(True), "updated_at": F.col("arrived_at")})
     rows = stored.withColumn("is_message", F.lit(False)).unionByName(incoming, allowMissingColumns=True)
+    # One aggregate finds the last message and joins it to the stored row, with null keys matching.
     merged = latest_per_key(
         rows.select(*stored.columns, "is_message", *MESSAGE_ARRIVAL),
-        keys,
+        table.keys,
         ["is_message", *MESSAGE_ARRIVAL],
         earlier=F.max(F.when(~is_message, F.struct("change_kind", *unchanged))),
     )
-    at_start = F.col("earlier.change_kind").isin("kept", "updated")
-    change_kind = F.when(~is_message, F.col("change_kind")).when(at_start, "updated").otherwise("inserted")
+    change_kind = F.when(F.col("earlier.change_kind").isin("kept", "updated"), "updated").otherwise("inserted")
     restored = {name: F.col("earlier")[name] for name in unchanged}
-    return merged.withColumns({"change_kind": change_kind, **restored}).select(*stored.columns)
+    table.upsert(merged.withColumns({"change_kind": change_kind, **restored}))

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from featuretide.functions.instants import parse_any_zone
 from featuretide.jobs.ingest import land, set_aside_keyless
-from featuretide.jobs.merging import START, merge_messages, starting_rows
+from featuretide.jobs.merging import merge_messages, start_table
 from featuretide.operators.decoding import decode_features
 from featuretide.operators.encoding import encode_features
 from featuretide.operators.features import FEATURE_KEY
 from featuretide.operators.joins import join_on
 from featuretide.operators.serving import feature_vectors, keyed_records, latest_values
-from featuretide.sources.stored import SnapshotTable
+from featuretide.sources.stored import KeyedTable, SnapshotTable
 from featuretide.sources.topics import Topic
 
 
@@ -59,20 +59,19 @@ class LatestValues:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._table = SnapshotTable(spark, f"{folder}/latest", self.SCHEMA)
+        self._table = KeyedTable(spark, f"{folder}/latest", self.SCHEMA, FEATURE_KEY)
 
     def start_from(self, records: DataFrame) -> None:
         """Store the last record of each key in the log, unless the table already exists."""
-        if not self._table.labels():
-            latest = starting_rows(latest_values(records)).withColumns(
-                {"previous_value": F.col("feature_value"), "computed_at": parse_any_zone(F.col("computed_at"))}
-            )
-            self._table.replace(latest, START)
+        latest = latest_values(records).withColumns(
+            {"previous_value": F.col("feature_value"), "computed_at": parse_any_zone(F.col("computed_at"))}
+        )
+        start_table(self._table, latest)
 
     def apply(self, messages: DataFrame) -> DataFrame:
         """Merge in feature messages, and return the quarantined ones. `previous_value` stays the starting one."""
         landed = land(decode_features(messages), f"{self._folder}/messages")
-        self._table.replace(merge_messages(self.read(), landed.accepted, FEATURE_KEY, unchanged=["previous_value"]))
+        merge_messages(self._table, landed.accepted, unchanged=["previous_value"])
         return landed.quarantined
 
     def read(self) -> DataFrame:

@@ -86,6 +86,11 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """`rows` as the second side of a join without hot keys. If it is small, the first side is not shuffled."""
+    return F.broadcast(rows) if is_small(rows) else rows.hint("merge")
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows` may be broadcast. They are read once to find out."""
     [(size,)] = rows.agg(F.sum(row_bytes(rows))).collect()

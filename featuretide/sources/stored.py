@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featuretide.operators.joins import join_on
+from featuretide.operators.joins import broadcast_if_small, join_on
 from featuretide.operators.ranking import latest_per_key
 from featuretide.sources.folders import Folder
 
@@ -47,15 +49,19 @@ class StoredTable:
 
     def _commits(self, before: str | None = None) -> list[Commit]:
         """The finished writes, oldest first; only those before the label `before` if that is among them."""
-        commits = []
-        for name in sorted(Folder(self.spark, self.path).names()):
-            parts, path = _COMMIT_FOLDER.fullmatch(name), f"{self.path}/{name}"
-            if parts and (path in self._complete or Folder(self.spark, f"{path}/_SUCCESS").exists()):
-                self._complete.add(path)
-                if parts[3] == before:
-                    break
-                commits.append(Commit(int(parts[1]), parts[2] == "whole", parts[3], path))
-        return commits
+        folders = filter(None, map(_COMMIT_FOLDER.fullmatch, sorted(Folder(self.spark, self.path).names())))
+        attempts = [Commit(int(name[1]), name[2] == "whole", name[3], f"{self.path}/{name[0]}") for name in folders]
+        failed = {attempt for attempt in self._may_have_failed(attempts) if not self._has_succeeded(attempt)}
+        finished = (attempt for attempt in attempts if attempt not in failed)
+        return list(takewhile(lambda commit: commit.label != before, finished))
+
+    def _may_have_failed(self, attempts: list[Commit]) -> list[Commit]:
+        return attempts
+
+    def _has_succeeded(self, attempt: Commit) -> bool:
+        if attempt.path not in self._complete and Folder(self.spark, f"{attempt.path}/_SUCCESS").exists():
+            self._complete.add(attempt.path)
+        return attempt.path in self._complete
 
     def _write(
         self, rows: DataFrame, label: str | None, is_whole: bool, partition_by: Sequence[str] = ()
@@ -117,6 +123,11 @@ class AppendTable(StoredTable):
         """All rows, or those appended under `label`."""
         return self._scan([commit for commit in self._commits() if label in (None, commit.label)]).drop("commit")
 
+    def _may_have_failed(self, attempts: list[Commit]) -> list[Commit]:
+        """A failed write's number is used again, so a restart need not look into every folder of a long log."""
+        uses = Counter(attempt.number for attempt in attempts)
+        return [attempt for attempt in attempts if uses[attempt.number] > 1 or attempt is attempts[-1]]
+
 
 class StreamableTable(AppendTable):
     """A growing table that can also be read as a stream, on a file system that renames a folder in one step.
@@ -190,11 +201,16 @@ class KeyedTable(StoredTable):
         self._discard_superseded(keep_parts=self._keep_changes)
 
     def read(self, before: str | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The table, or as it was before the upsert labelled `before`; optionally only the keys of `keys_of`."""
+        """The table, or as it was before the upsert labelled `before`.
+
+        `keys_of` holds some or all of the key columns, and limits the result to the keys that it names.
+        """
         live = self._live(before)
         rows = self._scan(live)
-        if keys_of is not None:
-            rows = join_on(rows, keys_of.select(*self.keys), self.keys, "left_semi", match_nulls=True)
+        if live and keys_of is not None:
+            keys = [key for key in self.keys if key in keys_of.columns]
+            wanted = broadcast_if_small(keys_of.select(*keys).distinct())
+            rows = join_on(rows, wanted, keys, "left_semi", match_nulls=True)
         return (self._merge(rows) if len(live) > 1 else rows).select(*self._schema.names)
 
     def read_unmerged(self, before: str | None = None) -> DataFrame:

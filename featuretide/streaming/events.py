@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from featuretide.functions.instants import HOUR, floor_to, utc_date
+from featuretide.functions.instants import HOUR, floor_to, format_iso, utc_date
 from featuretide.jobs.ingest import Landed, with_outcome
 from featuretide.operators.decoding import decode_events
 from featuretide.operators.features import event_sums
@@ -40,9 +40,14 @@ class ArchiveJob(StreamingJob):
     def read(self) -> Landed:
         return Landed.from_stored(self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/dumps"))
 
+    def events(self) -> DataFrame:
+        """The dumps as the batch operators take them, with the columns of `user_events` and of `daily_dump`."""
+        accepted = self.read().accepted.withColumnRenamed("message_id", "event_id")
+        return accepted.withColumn("event_ts", format_iso("event_time"))
+
     def summary(self) -> DataFrame:
         """What each dump holds per hour of event time."""
-        hours = self.read().accepted.groupBy("dump_date", floor_to("event_time", HOUR).alias("event_hour"))
+        hours = self.events().groupBy("dump_date", floor_to("event_time", HOUR).alias("event_hour"))
         return hours.agg(
             F.count("*").alias("events"),
             F.count_distinct("user_id").alias("users"),

@@ -120,6 +120,15 @@ def test_compacting_the_store_again_removes_nothing(spark, odd_tables, tmp_path)
     assert again.where("records_before != records_after").count() == 0
 
 
+def test_a_merge_writes_only_the_keys_of_its_messages(spark, odd_tables, tmp_path):
+    lookup = ContentLookup(spark, str(tmp_path))
+    lookup.start_from(inputs.CONTENT_METADATA.read(spark, odd_tables))
+    items = lookup.read().count()
+    lookup.apply(frame(spark, inputs.METADATA_MESSAGES.schema, [(1, at("11:00:00"), "viral", "{}")]))
+    assert tuples(spark.read.parquet(str(max(tmp_path.glob("lookup/commit=*")))), "content_id") == [("viral",)]
+    assert lookup.read().count() == items > 1
+
+
 def test_an_item_that_returns_after_its_deletion_counts_as_updated(spark, tmp_path):
     def messages(*rows):
         return frame(spark, inputs.METADATA_MESSAGES.schema, [(row_id, at("11:00:00"), *row) for row_id, *row in rows])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from featuretide.sources.stored import AppendTable, CounterTable, KeyedTable, SnapshotTable, StreamableTable
 from featuretide.sources.topics import MESSAGE_SCHEMA, FolderTopic, kafka_messages
 from featuretide.workspace import materialize, scratch_scope, shared_folder
-from tests.support import at, frame, settings, tuples
+from tests.support import at, frame, plan_of, settings, tuples
 
 SCHEMA = "key string, value bigint"
 
@@ -41,6 +41,29 @@ def test_a_failed_write_leaves_the_old_snapshot_and_can_be_repeated(spark, tmp_p
     assert tuples(table.read(before="next")) == [("a", 1)]
 
 
+def test_a_failed_append_stays_invisible_behind_later_ones(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    # With this committer the files of the tasks that succeeded stay behind.
+    with settings(spark, {"mapreduce.fileoutputcommitter.algorithm.version": "2"}), pytest.raises(PySparkException):
+        table.append(failing_rows(spark), "failed")
+    assert AppendTable(spark, str(tmp_path), SCHEMA).labels() == set()
+    for value in (1, 2):
+        table.append(rows(spark, ("a", value)), f"write-{value}")
+    reopened = AppendTable(spark, str(tmp_path), SCHEMA)
+    assert reopened.labels() == {"write-1", "write-2"}
+    assert tuples(reopened.read()) == [("a", 1), ("a", 2)]
+    assert tuples(reopened.read("write-2")) == [("a", 2)]
+
+
+def test_reading_a_few_keys_does_not_shuffle_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(rows(spark, ("a", 1), ("b", 2), (None, 3)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.read(keys_of=rows(spark, ("a", 0), ("a", 0), (None, 0)))
+        assert "BroadcastHashJoin" in plan_of(found)
+        assert tuples(found) == [("a", 1), (None, 3)]
+
+
 def test_a_snapshot_removes_only_what_it_wrote_itself(spark, tmp_path):
     SnapshotTable(spark, str(tmp_path), SCHEMA).replace(rows(spark, ("a", 0)), "earlier-run")
     (tmp_path / "notes.txt").write_text("not the table's")

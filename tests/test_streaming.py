@@ -10,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from featuretide import FeatureConfig, Windows
+from featuretide.jobs.click_rate import write_click_rate_report
 from featuretide.operators.features import FEATURE_COLUMNS, user_branch, window_features
 from featuretide.operators.watermarks import with_closed_until
-from featuretide.plans import streams, streams_sql
+from featuretide.plans import ingest_sql, shared_sql, streams, streams_sql
 from featuretide.sources import inputs
+from featuretide.streaming.events import ArchiveJob
 from featuretide.streaming.feature_job import FeatureJob
 from featuretide.streaming.open_windows import OpenWindows
 from featuretide.streaming.windows import ClosedWindowJob
@@ -186,6 +188,15 @@ def test_retries_are_looked_for_only_in_the_days_of_their_event_times(spark, tmp
     assert tuples(first_arrivals, "event_id") == [(1,), (2,), (4,), (6,)]
 
 
+def test_the_batch_jobs_run_on_what_the_archive_job_wrote(spark, odd_tables, tmp_path):
+    streams.stream_event_archive(spark, odd_tables, f"{tmp_path}/archive")
+    archived = ArchiveJob(spark, f"{tmp_path}/archive").events()
+    hours = user_branch().values(archived)
+    assert_matches_sql(hours, odd_tables, shared_sql.user_windows(f"({ingest_sql.DECODED_EVENTS})"))
+    report = write_click_rate_report(archived, f"{tmp_path}/report").drop("window_label")
+    assert tuples(report) == tuples(hours, *report.columns)
+
+
 def test_a_job_refuses_to_resume_with_other_windows_or_without_its_checkpoint(spark, tmp_path):
     def run(job_dir, **config):
         return streams.stream_user_features_revised(spark, str(tmp_path), str(job_dir), FeatureConfig(**config))
