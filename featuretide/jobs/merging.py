@@ -11,6 +11,9 @@ from featuretide.operators.ranking import latest_per_key
 from featuretide.sources.inputs import MESSAGE_ARRIVAL
 from featuretide.sources.stored import KeyedTable
 
+# Beyond this many messages per stored row, writing the whole table is cheaper than looking their keys up.
+REWRITE_SHARE = 0.25
+
 
 def start_table(table: KeyedTable, latest: DataFrame) -> None:
     """Store `latest` as rows that no message has touched yet, unless the table already exists."""
@@ -21,19 +24,27 @@ def start_table(table: KeyedTable, latest: DataFrame) -> None:
 def merge_messages(table: KeyedTable, messages: DataFrame, unchanged: Sequence[str] = ()) -> None:
     """Let the last message of each key replace or insert its row, except for the `unchanged` columns.
 
-    Only the keys of the messages are written. `change_kind` compares with the starting table, not with the
+    A small batch writes only its own keys. `change_kind` compares with the starting table, not with the
     last merge: 'kept', 'updated' or 'inserted'. Merging the same messages again therefore changes nothing.
     """
-    stored, is_message = table.read(keys_of=messages), F.col("is_message")
+    if messages.count() > REWRITE_SHARE * table.read_unmerged().count():
+        table.replace(_merged(table.read(), messages, table.keys, unchanged))
+    else:
+        table.upsert(_merged(table.read(keys_of=messages), messages, table.keys, unchanged))
+
+
+def _merged(stored: DataFrame, messages: DataFrame, keys: Sequence[str], unchanged: Sequence[str]) -> DataFrame:
+    """One aggregate stands for both the search for the last message and the outer join, and null keys match."""
+    is_message = F.col("is_message")
     incoming = messages.withColumns({"is_message": F.lit(True), "updated_at": F.col("arrived_at")})
     rows = stored.withColumn("is_message", F.lit(False)).unionByName(incoming, allowMissingColumns=True)
-    # One aggregate finds the last message and joins it to the stored row, with null keys matching.
     merged = latest_per_key(
         rows.select(*stored.columns, "is_message", *MESSAGE_ARRIVAL),
-        table.keys,
+        keys,
         ["is_message", *MESSAGE_ARRIVAL],
         earlier=F.max(F.when(~is_message, F.struct("change_kind", *unchanged))),
     )
-    change_kind = F.when(F.col("earlier.change_kind").isin("kept", "updated"), "updated").otherwise("inserted")
+    at_start = F.col("earlier.change_kind").isin("kept", "updated")
+    change_kind = F.when(~is_message, F.col("change_kind")).when(at_start, "updated").otherwise("inserted")
     restored = {name: F.col("earlier")[name] for name in unchanged}
-    table.upsert(merged.withColumns({"change_kind": change_kind, **restored}))
+    return merged.withColumns({"change_kind": change_kind, **restored}).select(*stored.columns)

@@ -47,17 +47,18 @@ def join_asof(
         F.lead(start).over(history).alias("_until"),
         F.struct(*values).alias("version"),
     )
-    at, until, place = F.col("_at"), F.col("_until"), F.col("_place")
-    placed = probes.withColumn("_at", F.col(probe_order[0]))
+    at, until, place = F.col(probe_order[0]), F.col("_until"), F.col("_place")
+    placed = probes
     holds = (F.col(key) == F.col("_key")) & (F.col("_from") <= at) & (until.isNull() | (at < until))
     if (longest or 0) > SHORT_HISTORY:
         # The measured size bounds these arrays too.
         cuts = (
             periods.where((place > 0) & (place % SHORT_HISTORY == 0))
             .groupBy(F.col("_key").alias(key))
-            .agg(F.sort_array(F.collect_list("_from")).alias("_at_cuts"))
+            .agg(F.sort_array(F.collect_list("_from")).alias("_cuts"))
         )
-        placed = count_cuts_passed(placed.join(F.broadcast(cuts), key, "left"), ["_at"], longest // SHORT_HISTORY)
+        with_cuts = probes.join(F.broadcast(cuts), key, "left")
+        placed = count_cuts_passed(with_cuts, probe_order[0], longest // SHORT_HISTORY)
         holds &= F.col("_piece") == F.floor(place / SHORT_HISTORY)
     return placed.join(F.broadcast(periods), holds, "left").select(*probes.columns, "version")
 
@@ -80,8 +81,8 @@ def merge_asof(
 
     def position_of(rows: DataFrame, order: Sequence[str], is_probe: int) -> list[Column]:
         at, *breakers = (sort_value(rows, name) for name in order)
-        padded = zip_longest([at, F.lit(is_probe), *breakers], position, fillvalue=F.lit(0).cast("long"))
-        return [value.alias(name) for value, name in padded]
+        padded = zip_longest([at, F.lit(is_probe), *breakers], position, fillvalue=F.lit(0))
+        return [value.cast("long").alias(name) for value, name in padded]
 
     merged = probes.select("*", *position_of(probes, probe_order, 1)).unionByName(
         versions.select(*keys, *position_of(versions, version_order, 0), F.struct(*values).alias("version")),

@@ -21,7 +21,7 @@ MAX_PIECES = 16_384
 SAMPLES_PER_PIECE = 12
 
 # For the hash of each hot key, the rising positions at which its rows are cut into pieces.
-HotKeys = dict[int, list[tuple]]
+HotKeys = dict[int, list[int | str]]
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -29,18 +29,18 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
-    """The hot keys of `rows`, each with the values of `order` that cut it into pieces of about equal size."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: str | None = None) -> HotKeys:
+    """The hot keys of `rows`, each with the values of `position` that cut it into pieces of about equal size."""
     tasks = shuffle_width(rows.sparkSession)
     sample_size = min(PIECES_PER_TASK * tasks, MAX_PIECES) * SAMPLES_PER_PIECE
     # A key is hot if it would fill more than half of an evenly loaded task, and more than two pieces.
     hot_samples = max(sample_size // tasks // 2, 2 * SAMPLES_PER_PIECE)
     fraction = min(1.0, sample_size / max(rows.count(), 1))
-    sample = rows.sample(fraction=fraction, seed=0).select(key_hash(keys), *order)
+    sample = rows.sample(fraction=fraction, seed=0).select(key_hash(keys), position or F.lit(0))
 
     positions_by_key = defaultdict(list)
-    for hashed, *position in sample.collect():
-        positions_by_key[hashed].append(tuple(position))
+    for hashed, value in sample.collect():
+        positions_by_key[hashed].append(value)
     return {
         hashed: sorted(positions)[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE]
         for hashed, positions in positions_by_key.items()
@@ -48,37 +48,33 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     }
 
 
-def mark_hot_keys(rows: DataFrame, keys: Sequence[str], hot_keys: HotKeys, order: Sequence[str] = ()) -> DataFrame:
-    """Add the key's number of `_pieces` and an array `<name>_cuts` per `order` column; null unless it is hot.
+def mark_hot_keys(rows: DataFrame, keys: Sequence[str], hot_keys: HotKeys) -> DataFrame:
+    """Add the key's number of `_pieces` and its `_cuts`, both null unless it is hot.
 
-    The size of the sample bounds what is broadcast here: at most `MAX_PIECES` cuts over all keys.
+    The size of the sample bounds what is broadcast here: about `MAX_PIECES` cuts at most, over all keys.
     """
-    columns = {"_hot_hash": list(hot_keys), "_pieces": [len(cuts) + 1 for cuts in hot_keys.values()]}
-    for place, name in enumerate(order):
-        columns[f"{name}_cuts"] = [[cut[place] for cut in cuts] for cuts in hot_keys.values()]
+    cuts = list(hot_keys.values())
+    columns = {"_hot_hash": list(hot_keys), "_pieces": [len(own) + 1 for own in cuts], "_cuts": cuts}
     hot = rows.sparkSession.createDataFrame(pa.table(columns))
     return rows.join(F.broadcast(hot), key_hash(keys) == F.col("_hot_hash"), "left").drop("_hot_hash")
 
 
-def number_pieces(rows: DataFrame, keys: Sequence[str], hot_keys: HotKeys, order: Sequence[str]) -> DataFrame:
+def number_pieces(rows: DataFrame, keys: Sequence[str], hot_keys: HotKeys, position: str) -> DataFrame:
     """`mark_hot_keys`, and add each row's `_piece`."""
-    return count_cuts_passed(mark_hot_keys(rows, keys, hot_keys, order), order, max(map(len, hot_keys.values())))
+    return count_cuts_passed(mark_hot_keys(rows, keys, hot_keys), position, max(map(len, hot_keys.values())))
 
 
-def count_cuts_passed(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
-    """Add `_piece`: how many of the rising cuts in the arrays `<name>_cuts` lie at or before the row's `order`.
+def count_cuts_passed(rows: DataFrame, position: str, most_cuts: int) -> DataFrame:
+    """Add `_piece`: how many of the row's rising `_cuts`, if it has any, lie at or before its `position`.
 
-    It is found by a binary search, with one projection per halving. Rows without cuts are in piece 0.
+    This is a binary search with one projection per halving. Each makes a single comparison, which keeps the
+    generated method below 8,000 bytes; the JVM compiles none that is larger.
     """
-    rows = rows.withColumn("_piece", F.lit(0))
+    rows, piece = rows.withColumn("_piece", F.lit(0)), F.col("_piece")
     for bit in reversed(range(most_cuts.bit_length())):
         stride = 1 << bit
-        # Column by column, which is several times faster than comparing two structs.
-        passed = F.lit(True)
-        for name in reversed(order):
-            cut = F.get(f"{name}_cuts", F.col("_piece") + (stride - 1))
-            passed = (cut < F.col(name)) | ((cut == F.col(name)) & passed)
-        rows = rows.withColumn("_piece", F.col("_piece") + F.when(passed, stride).otherwise(0))
+        passed = F.get("_cuts", piece + (stride - 1)) <= F.col(position)
+        rows = rows.withColumn("_piece", piece + F.when(passed, stride).otherwise(0))
     return rows
 
 
@@ -89,11 +85,11 @@ def with_time_slices(rows: DataFrame, keys: Sequence[str], time: str, row_id: st
     its own, and only there do the salts differ.
     """
     timed = rows.withColumn("_time", F.unix_micros(time))
-    hot_keys = find_hot_keys(timed, keys, ["_time"])
+    hot_keys = find_hot_keys(timed, keys, "_time")
     if not hot_keys:
         return rows.withColumns({"slice": F.lit(0), "salt": F.lit(0)})
-    on_cut = F.get("_time_cuts", F.col("_piece") - 1).eqNullSafe(F.col("_time"))
-    return number_pieces(timed, keys, hot_keys, ["_time"]).select(
+    on_cut = F.get("_cuts", F.col("_piece") - 1).eqNullSafe(F.col("_time"))
+    return number_pieces(timed, keys, hot_keys, "_time").select(
         *rows.columns,
         (2 * F.col("_piece") - on_cut.cast("int")).alias("slice"),
         F.when(on_cut, F.pmod(F.xxhash64(row_id), "_pieces")).otherwise(0).cast("int").alias("salt"),

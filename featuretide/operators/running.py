@@ -13,10 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StringType, TimestampType
 
 from featuretide.operators.hot_keys import find_hot_keys, number_pieces
 
+_SIGN_BIT = -(2**63)
+
 
 @dataclass(frozen=True)
 class Running:
@@ -55,19 +57,19 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates per `keys` (none for the whole table; null is a key like any other).
 
-    The `order` columns must be timestamps, integers or, going forwards, strings; never null; and together
-    unique within a key. `rows` is read several times, so `materialize` it if it is costly.
+    The `order` columns must be timestamps or integers, never null, and together unique within a key. Going
+    forwards, the last may be a string. `rows` is read several times, so `materialize` it if it is costly.
     """
-    steps = {f"_order_{name}": sort_value(rows, name, backwards) for name in order}
+    position = _position(rows, order, backwards)
     values = {name: running.value for name, running in columns.items()}
     # One key for all rows. A literal would do, but would turn the hash join with the cuts into a nested loop.
     whole_table = F.xxhash64(order[0]) % 1
-    prepared = rows.withColumns({**steps, **values, "_whole_table": whole_table, "_piece": F.lit(0)})
+    prepared = rows.withColumns({**values, "_position": position, "_whole_table": whole_table, "_piece": F.lit(0)})
     split_by = keys or ["_whole_table"]
-    hot_keys = find_hot_keys(prepared, split_by, list(steps))
+    hot_keys = find_hot_keys(prepared, split_by, "_position")
     if hot_keys:
-        pieces = number_pieces(prepared, split_by, hot_keys, list(steps)).select(*prepared.columns, "_pieces")
-        prepared = pieces.unionByName(_seeds(pieces, keys, list(steps), columns), allowMissingColumns=True)
+        pieces = number_pieces(prepared, split_by, hot_keys, "_position").select(*prepared.columns, "_pieces")
+        prepared = pieces.unionByName(_seeds(pieces, keys, columns), allowMissingColumns=True)
 
     # A seed has no order values, so it comes first in its piece.
     direction = F.desc_nulls_first if backwards else F.asc_nulls_first
@@ -86,7 +88,22 @@ def sort_value(rows: DataFrame, name: str, backwards: bool = False) -> Column:
     return F.bitwise_not(value) if backwards else value
 
 
-def _seeds(pieces: DataFrame, keys: Sequence[str], steps: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+def _position(rows: DataFrame, order: Sequence[str], backwards: bool) -> Column:
+    """One value that sorts like all of `order`. With the sign bit flipped, integers sort like their hex digits."""
+    if len(order) == 1:
+        return sort_value(rows, order[0], backwards)
+
+    def as_text(name: str) -> Column:
+        if rows.schema[name].dataType == StringType():
+            if backwards or name != order[-1]:
+                raise ValueError(f"the string {name} can only come last in an order that goes forwards")
+            return F.col(name)
+        return F.lpad(F.hex(sort_value(rows, name, backwards).bitwiseXOR(_SIGN_BIT)), 16, "0")
+
+    return F.concat(*map(as_text, order))
+
+
+def _seeds(pieces: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
     """For each piece of a hot key, one row that stands for all the key's earlier pieces."""
     has_value = F.coalesce(*(F.when(F.col(name).isNotNull(), True) for name in columns))
     summaries = (
@@ -94,7 +111,7 @@ def _seeds(pieces: DataFrame, keys: Sequence[str], steps: Sequence[str], columns
         .groupBy(*keys, "_pieces", "_piece")
         .agg(
             *(
-                running.summarise(F.col(name), F.when(F.col(name).isNotNull(), F.struct(*steps))).alias(name)
+                running.summarise(F.col(name), F.when(F.col(name).isNotNull(), F.col("_position"))).alias(name)
                 for name, running in columns.items()
             )
         )

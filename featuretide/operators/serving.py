@@ -8,13 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.functions.decimals import plain_decimal
-from featuretide.functions.instants import DAY, micros, micros_between, millis_between, parse_any_zone, utc_date
+from featuretide.functions.instants import (
+    DAY,
+    HOUR,
+    floor_to,
+    micros,
+    micros_between,
+    millis_between,
+    parse_any_zone,
+    utc_date,
+)
 from featuretide.operators.affinity import AFFINITY_PREFIX
 from featuretide.operators.features import FEATURE_KEY, RATIOS
 from featuretide.operators.joins import join_on
 from featuretide.operators.quantiles import approximate_quantiles, exact_percentiles
 from featuretide.operators.ranking import latest_per_key
-from featuretide.operators.running import running_count, running_last, with_running
+from featuretide.operators.running import running_count, running_last, running_max, with_running
 from featuretide.sources.inputs import RECORD_ARRIVAL
 from featuretide.workspace import materialize
 
@@ -93,6 +102,31 @@ def value_history(records: DataFrame) -> DataFrame:
     )
 
 
+def delivery_faults(records: DataFrame) -> DataFrame:
+    """Per hour of arrival, the affinity updates that are out of step with the highest earlier count of their key.
+
+    A count never falls, so the log shows its own delivery faults: `repeats` were sent again, and `fallbacks`
+    displaced a newer value. `jumps` rose by more than one, which is a loss if the writer sends every step.
+    """
+    name, value = F.col("feature_name"), F.col("feature_value")
+    count, highest = F.col("count"), F.col("highest")
+    updates = (
+        keyed_records(records)
+        .where((name.isNull() | name.startswith(AFFINITY_PREFIX)) & value.rlike(r"\A\d{1,18}\z"))
+        .select(*FEATURE_KEY, *RECORD_ARRIVAL, value.try_cast("long").alias("count"))
+    )
+    return (
+        with_running(updates, FEATURE_KEY, RECORD_ARRIVAL, highest=running_max(count, include_current=False))
+        .groupBy(floor_to("arrived_at", HOUR).alias("arrival_hour"))
+        .agg(
+            F.count("*").alias("updates"),
+            F.count_if(count == highest).alias("repeats"),
+            F.count_if(count < highest).alias("fallbacks"),
+            F.count_if(count > highest + 1).alias("jumps"),
+        )
+    )
+
+
 def served_ages(records: DataFrame, stale_after: timedelta = DAY) -> DataFrame:
     """Per feature, how old the latest values are at the log's last arrival. The percentiles are exact."""
     now = records.agg(F.max("arrived_at")).scalar()

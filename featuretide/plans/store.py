@@ -52,6 +52,11 @@ def feature_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.value_history(FEATURE_RECORDS.read(spark, data_dir))
 
 
+def feature_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the affinity updates that reached the store twice, out of order or after a gap."""
+    return serving.delivery_faults(FEATURE_RECORDS.read(spark, data_dir))
+
+
 def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, the median, 99th percentile and greatest age of the served values."""
     return serving.served_ages(FEATURE_RECORDS.read(spark, data_dir))

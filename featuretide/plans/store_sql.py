@@ -72,6 +72,18 @@ FROM flagged WHERE changed OR nth = 1
 WINDOW runs AS (PARTITION BY entity_id, feature_name ORDER BY nth)
 """
 
+DELIVERY_FAULTS = f"""
+SELECT {sql.floor_to("arrived_at", "1 HOUR")} AS arrival_hour, count(*) AS updates,
+    {sql.count_if("rise = 0")} AS repeats, {sql.count_if("rise < 0")} AS fallbacks, {sql.count_if("rise > 1")} AS jumps
+FROM (
+    SELECT arrived_at, feature_value::BIGINT - max(feature_value::BIGINT) OVER (PARTITION BY entity_id, feature_name
+        ORDER BY arrived_at, record_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS rise
+    FROM {sql.RECORDS}
+    WHERE entity_id IS NOT NULL AND coalesce(starts_with(feature_name, 'affinity_'), true)
+        AND regexp_full_match(feature_value, '[0-9]{{1,18}}'))
+GROUP BY ALL
+"""
+
 SERVED_AGES = f"""
 WITH aged AS (
     SELECT feature_name,

@@ -195,9 +195,12 @@ class KeyedTable(StoredTable):
         return self._write(rows, label, is_whole=False)
 
     def compact(self, expired: Column | None = None) -> None:
-        """Write the merged table without its `expired` rows, sorted so that a filter on the first key skips most."""
-        kept = self.read() if expired is None else self.read().where(~expired.eqNullSafe(True))
-        self._write(kept.sortWithinPartitions(*self.keys), None, is_whole=True)
+        """Write the merged table without its `expired` rows."""
+        self.replace(self.read() if expired is None else self.read().where(~expired.eqNullSafe(True)))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows`, one per key, the whole table, sorted so that a filter on the first key skips most."""
+        self._write(rows.sortWithinPartitions(*self.keys), None, is_whole=True)
         self._discard_superseded(keep_parts=self._keep_changes)
 
     def read(self, before: str | None = None, keys_of: DataFrame | None = None) -> DataFrame:

@@ -53,3 +53,8 @@ def medium_sample() -> str:
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("empty"), rows=0)

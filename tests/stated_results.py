@@ -83,6 +83,7 @@ STATED_RESULTS = {
     store.feature_records_json: store_sql.RECORD_MESSAGES,
     store.feature_vectors_export: store_sql.FEATURE_VECTORS,
     store.feature_value_history: store_sql.VALUE_HISTORY,
+    store.feature_delivery_audit: store_sql.DELIVERY_FAULTS,
     store.feature_freshness: store_sql.SERVED_AGES,
     store.feature_lookup: store_sql.SEARCH_RESULTS,
     store.feature_lookup_asof: store_sql.VALUES_WHEN_ASKED,

@@ -9,6 +9,7 @@ from featuretide.jobs.catalogue import ContentLookup
 from featuretide.jobs.click_rate import NightlyClickRates
 from featuretide.jobs.ingest import land
 from featuretide.jobs.panes import ContentPanes
+from featuretide.jobs.store_upkeep import LatestValues
 from featuretide.operators.decoding import decode_events, decode_features
 from featuretide.operators.features import FEATURE_COLUMNS, FEATURE_KEY, window_features
 from featuretide.operators.watermarks import with_closed_until
@@ -120,7 +121,18 @@ def test_compacting_the_store_again_removes_nothing(spark, odd_tables, tmp_path)
     assert again.where("records_before != records_after").count() == 0
 
 
-def test_a_merge_writes_only_the_keys_of_its_messages(spark, odd_tables, tmp_path):
+def test_small_merges_end_like_one_large_merge(spark, odd_tables, tmp_path):
+    table = LatestValues(spark, str(tmp_path))
+    table.start_from(inputs.FEATURE_RECORDS.read(spark, odd_tables))
+    messages = inputs.FEATURE_MESSAGES.read(spark, odd_tables).orderBy(*inputs.MESSAGE_ARRIVAL).toArrow()
+    for batch in (messages[:15], messages[15:-15], messages[-15:], messages[-15:]):
+        table.apply(spark.createDataFrame(batch))
+    kinds = [path.name.split(".")[1] for path in sorted(tmp_path.glob("latest/commit=*"))]
+    assert kinds == ["part", "part", "whole", "part", "part"]
+    assert_matches_sql(table.read().drop("computed_at"), odd_tables, STATED_RESULTS[store.feature_store_upsert])
+
+
+def test_a_small_merge_writes_only_the_keys_of_its_messages(spark, odd_tables, tmp_path):
     lookup = ContentLookup(spark, str(tmp_path))
     lookup.start_from(inputs.CONTENT_METADATA.read(spark, odd_tables))
     items = lookup.read().count()

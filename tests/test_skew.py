@@ -8,8 +8,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from featuretide.operators.asof import SHORT_HISTORY, join_asof
-from featuretide.operators.hot_keys import find_hot_keys, with_time_slices
+from featuretide.operators.asof import SHORT_HISTORY, join_asof, merge_asof
+from featuretide.operators.hot_keys import MAX_PIECES, SAMPLES_PER_PIECE, find_hot_keys, with_time_slices
 from featuretide.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup, join_smaller
 from featuretide.operators.quantiles import exact_percentiles
 from featuretide.operators.ranking import first_unseen
@@ -148,6 +148,16 @@ def test_both_ways_of_an_asof_join_find_the_last_version(spark, version_count, i
     assert found == {probe_id: last_version(key, time) for key, time, probe_id, _ in probes}
 
 
+@pytest.mark.parametrize("version_order", [["at", "id"], ["at", "at", "id"]])
+def test_the_finest_split_still_generates_code_that_the_jvm_compiles(spark, capsys, version_order):
+    log = spark.range(MAX_PIECES * SAMPLES_PER_PIECE).selectExpr("sign(id) as key", "timestamp_micros(id) as at", "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "8000", "spark.sql.adaptive.enabled": "false"}):
+        merge_asof(log, log, ["key"], ["at", "id"], version_order, ["id"]).explain("codegen")
+    method_bytes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
+    # The limit is 8,000 bytes, and the scan and projections of a real query share the method.
+    assert max(method_bytes) < 5000
+
+
 def test_exact_percentiles_take_the_nearest_rank(spark):
     rows = [("a", value, 1) for value in range(1, 202)] + [(None, 5, 99), (None, 6, 1), (None, None, 500)]
     histogram = frame(spark, "key string, value bigint, count bigint", rows)

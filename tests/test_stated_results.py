@@ -22,7 +22,7 @@ TESTED_OTHERWISE = {
 }
 
 # Each input with its settings. The odd, skewed rows take the way that large tables take.
-INPUTS = {"small_sample": {}, "odd_tables": NO_BROADCASTS}
+INPUTS = {"small_sample": {}, "odd_tables": NO_BROADCASTS, "empty_tables": {}}
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
@@ -51,7 +51,7 @@ def runs(spark, request):
 def test_the_result_is_the_stated_one(request, runs, query, tables):
     expected = run_sql(request.getfixturevalue(tables), STATED_RESULTS[query])
     plan, rows = runs[query, tables].result()
-    assert expected.num_rows > 0
+    assert expected.num_rows > 0 or tables == "empty_tables"
     assert_same_rows(rows, expected)
     assert [operator for operator in UNWANTED_OPERATORS if operator in plan] == []
 

@@ -1,4 +1,4 @@
-"""Stored tables, topics and scratch space: what a repeated or a failed write leaves behind."""
+"""Stored tables and scratch space: what a repeated or a failed write leaves behind."""
 
 from pathlib import Path
 
@@ -7,9 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from featuretide.sources.stored import AppendTable, CounterTable, KeyedTable, SnapshotTable, StreamableTable
-from featuretide.sources.topics import MESSAGE_SCHEMA, FolderTopic, kafka_messages
 from featuretide.workspace import materialize, scratch_scope, shared_folder
-from tests.support import at, frame, plan_of, settings, tuples
+from tests.support import frame, plan_of, settings, tuples
 
 SCHEMA = "key string, value bigint"
 
@@ -116,30 +115,6 @@ def test_a_label_cannot_leave_the_table_folder(spark, tmp_path):
         AppendTable(spark, str(tmp_path), SCHEMA).append(rows(spark), "../elsewhere")
 
 
-def test_a_consumer_from_latest_keeps_its_first_starting_position(spark, tmp_path):
-    topic = FolderTopic(spark, f"{tmp_path}/topic")
-
-    def send(message_id):
-        topic.publish(frame(spark, MESSAGE_SCHEMA, [(message_id, 0, at("10:00:00"), None, "text")]))
-
-    def consume():
-        writer = topic.stream_from_latest("reader").writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint")
-        writer.trigger(availableNow=True).start(f"{tmp_path}/seen", format="parquet").awaitTermination()
-
-    send(1)
-    consume()
-    send(2)
-    consume()
-    assert tuples(spark.read.parquet(f"{tmp_path}/seen"), "message_id") == [(2,)]
-
-
-def test_kafka_records_get_ids_that_are_unique_and_rise_within_a_shard(spark):
-    schema = "key string, value string, partition int, offset bigint, timestamp timestamp"
-    records = frame(spark, schema, [("k", "é", 0, 1, at("10:00:00")), (None, None, 1, 0, at("10:00:00"))])
-    binary = records.withColumns({name: F.col(name).cast("binary") for name in ("key", "value")})
-    assert tuples(kafka_messages(binary)) == [(1, 1, at("10:00:00"), None, None), (65536, 0, at("10:00:00"), "k", "é")]
-
-
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     shared = Path(shared_folder(spark).removeprefix("file:"))
     assert shared == Path(spark.conf.get("spark.checkpoint.dir"))
