@@ -50,12 +50,14 @@ class InputTable:
         """
         file_format = self._format_in(spark, data_dir)
         path = self.path(data_dir, file_format)
-        # The file source takes a folder or a pattern, but not the path of one file.
-        source = f"{data_dir}/{{{self.name}}}.{file_format}" if Folder(spark, path).is_file() else path
         reader = spark.readStream
         if any_order:
             reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_LIMIT_SETTING, str(DEFAULT_BATCH_LIMIT)))
-        return _spread_for_decoding(reader.load(source, file_format, self.schema, **_READ_OPTIONS), path)
+        if not Folder(spark, path).is_file():
+            return reader.load(path, file_format, self.schema, **_READ_OPTIONS)
+        # The file source takes a pattern, but not the path of one file. Unlike a folder, that file will not grow.
+        pattern = f"{data_dir}/{{{self.name}}}.{file_format}"
+        return _spread_for_decoding(reader.load(pattern, file_format, self.schema, **_READ_OPTIONS), path)
 
     def _format_in(self, spark: SparkSession, data_dir: str) -> str:
         for file_format in FILE_FORMATS:
