@@ -107,7 +107,7 @@ def _summarise(measured: DataFrame) -> list[Row]:
 
 
 def _next_segment(summary: list[Row], count: int) -> Column | None:
-    """Each user's segment for the next round, or None if the grouping is final."""
+    """Each user's segment for the next refinement, or None if the grouping is final."""
     unused = set(range(count)) - {row.segment for row in summary}
     outliers = sorted((row.farthest for row in summary if row.is_mixed), reverse=True)
     if unused and outliers:
