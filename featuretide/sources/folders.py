@@ -34,8 +34,11 @@ class Folder:
             return file.readAllBytes().decode()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         with closing(self._files.create(self._path)) as file:
-            file.write(text.encode())
+            file.write(content)
 
     def names(self) -> list[str]:
         """The names of the entries, none if the folder is absent."""

@@ -67,6 +67,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Folder(spark, scratch).remove()
 
 
+def outliving_scratch(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of `compute`, and then remove whatever else it materialized on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, compute())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several actions use them. Lost blocks are recomputed."""
