@@ -1,13 +1,12 @@
 """Score texts for toxicity by the clauses that a weighted finite-state grammar matches in them.
 
-The grammar is fixed (`abuse_grammar`). Labelled texts teach which words are abusive, and how much evidence makes a
-text toxic.
+The grammar is fixed (`abuse_grammar`). Labelled texts teach which words are abusive and how much each one weighs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +25,14 @@ SEED_INSULTS = """
     asshole bastard cretin disgusting dumb fool idiot idiots imbecile jerk loser losers moron morons pathetic scum
     stupid worthless
 """.split()
-SEED_WEIGHT = 0.8
-
-# A term of the lexicon is a whole word, or the first letters of words followed by this mark.
+# A term of the lexicon is a whole word, the first letters of words followed by the mark, or any threat.
 STEM_MARK = "*"
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
+THREAT = "<threat>"
+
+# In log odds. Without training, a text is toxic if it has two insults, an aimed one, or an announced threat.
+SEED_LEXICON = dict.fromkeys([THREAT, *SEED_INSULTS], 3.0)
+LOWEST_BIAS = -5.0
 
 LETTERS = ByteSet(rb"[A-Za-z0-9'\x80-\xFF]")
 MARKS = ByteSet(rb'[.!?,;"\n]')
@@ -42,11 +44,13 @@ CLAUSES = "array<struct<start: long, end: long, pattern: string, weight: double>
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weight of each abusive term, and the curve from evidence to score: logistic(bias + slope * log(1 + it))."""
+    """The log odds that a text is toxic are `bias`, plus each match's weight in the grammar times its word's.
+
+    A word weighs as much as all terms of `lexicon` that fit it.
+    """
 
-    lexicon: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_INSULTS, SEED_WEIGHT))
-    bias: float = -3.0
-    slope: float = 5.0
+    lexicon: Mapping[str, float] = field(default_factory=SEED_LEXICON.copy)
+    bias: float = LOWEST_BIAS
 
 
 def score_toxicity(
@@ -56,7 +60,7 @@ def score_toxicity(
     text_col: str = "text",
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """The columns in `keep`, the matched `clauses`, their summed weight as `evidence`, and a `score` from 0 to 1.
+    """The columns in `keep`, a `score` from 0 to 1, and the matched `clauses` that it rests on.
 
     A clause runs between punctuation marks. It has its place in code points, its heaviest pattern, and the weight of
     all its matches. Only the text decides the score. Every row gives one row, repeated ones too; a null or empty
@@ -64,12 +68,11 @@ def score_toxicity(
     """
 
     def compute(texts: pa.Array) -> list:
-        rows, clauses = _matched_clauses(texts, model.lexicon)
-        evidence = np.bincount(rows, clauses["weight"], len(texts)).astype(float)
-        score = 1 / (1 + np.exp(-model.bias - model.slope * np.log1p(evidence)))
-        return [score, evidence, lists_by_row(rows, len(texts), **clauses)]
+        rows, clauses = _Reading(texts).clauses(model.lexicon)
+        log_odds = model.bias + np.bincount(rows, clauses["weight"], len(texts))
+        return [_logistic(log_odds), lists_by_row(rows, len(texts), **clauses)]
 
-    return map_texts(docs, text_col, keep, f"score double, evidence double, clauses {CLAUSES}", compute)
+    return map_texts(docs, text_col, keep, f"score double, clauses {CLAUSES}", compute)
 
 
 def fit_toxicity(
@@ -78,17 +81,17 @@ def fit_toxicity(
     *,
     max_rows: int = 20_000,
     max_terms: int = 2_000,
-    min_documents: int = 2,
-    min_precision: float = 0.8,
+    min_lift: float = 5.0,
+    penalty: float = 0.5,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Learn the lexicon and the curve from a sample of at most `max_rows` of `labels`, where 0 is clean.
+    """Learn the lexicon from a sample of at most `max_rows` of `labels`, where 0 is clean.
 
-    The `max_terms` words and stems with most toxic texts, among those with `min_precision`, are candidates. They
-    join the lexicon one by one, while one still explains `min_documents` toxic texts that no earlier term does.
-    That keeps out the harmless words of a toxic text that was copied many times.
+    Candidates are the `max_terms` words and stems in most toxic texts, of those that are `min_lift` times as common
+    there as in clean ones. Their weights are fitted through the grammar by logistic regression with an L1 `penalty`.
+    That leaves out terms which explain nothing new, such as the harmless words of a much copied toxic text.
 
     Rows with a null id or label are left out, and repeated texts count once. Without rows, the model is the default.
     """
@@ -97,31 +100,86 @@ def fit_toxicity(
     with scratch_scope(docs.sparkSession):
         labelled = texts.join(F.broadcast(bounded_sample(labels, "id", max_rows)), "id")
         sample = materialize(labelled.select("text", "toxic").distinct())
-        weights = _candidate_terms(sample, max_terms, min_documents, min_precision)
-        chosen = [*SEED_INSULTS, *_explaining_terms(sample, list(weights), min_documents)]
-        model = ToxicityModel({term: weights.get(term, SEED_WEIGHT) for term in chosen})
-        evidence = score_toxicity(sample, model, keep=["toxic"])
-        tally = evidence.groupBy(F.round(F.log1p("evidence"), 2), F.col("toxic").cast("int")).count().collect()
-    return _calibrated(model, *np.array(sorted(tally), float).reshape(-1, 3).T)
-
-
-def _read(texts: pa.Array) -> tuple[Words, list[pa.Array]]:
-    """The words and marks of the texts, and for each distinct one its lower-case form and its stems."""
-    if pc.any(pc.match_substring_regex(texts, f"[{''.join(PLAIN_MARKS)}]")).as_py():
-        for mark, plain in PLAIN_MARKS.items():
-            texts = pc.replace_substring(texts, mark, plain)
-    words = Words(texts, LETTERS, MARKS)
-    spelled = pc.utf8_trim(pc.replace_substring(pc.utf8_lower(words.vocabulary), "'''", "'"), "'").cast(pa.string())
-    lengths = pc.utf8_length(spelled)
-    stems = [
-        pc.if_else(
-            pc.greater_equal(lengths, length),
-            pc.binary_join_element_wise(pc.utf8_slice_codeunits(spelled, 0, length), STEM_MARK, ""),
-            None,
-        )
-        for length in STEM_LENGTHS
-    ]
-    return words, [spelled, *stems]
+        terms = list(dict.fromkeys([*SEED_LEXICON, *_candidate_terms(sample, max_terms, min_lift)]))
+        fields = "uses array<struct<term: int, weight: float>>"
+        described = map_texts(sample, "text", ["toxic"], fields, lambda batch: [_Reading(batch).uses(terms)]).toArrow()
+    if not described.num_rows:
+        return ToxicityModel()
+    prior = np.array([SEED_LEXICON.get(term, 0.0) for term in terms])
+    weights, bias = _sparse_fit(described["uses"].combine_chunks(), described["toxic"].to_numpy(), prior, penalty)
+    return ToxicityModel({term: weight for term, weight in zip(terms, weights.round(3).tolist()) if weight}, bias)
+
+
+class _Reading:
+    """A batch of texts as words and marks. `forms` holds, for each distinct word, the terms that would fit it."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self._texts = texts
+        if pc.any(pc.match_substring_regex(texts, f"[{''.join(PLAIN_MARKS)}]")).as_py():
+            for mark, plain in PLAIN_MARKS.items():
+                texts = pc.replace_substring(texts, mark, plain)
+        self.words = Words(texts, LETTERS, MARKS)
+        spelled = pc.utf8_lower(self.words.vocabulary).cast(pa.string())
+        spelled = pc.utf8_trim(pc.replace_substring(spelled, "'''", "'"), "'")
+        self.forms = [spelled, *(_stems(spelled, length) for length in STEM_LENGTHS)]
+        cues = {cue: ALPHABET.index(name) for name, members in CUES.items() for cue in members.split()}
+        self._cues = _look_up(spelled, cues | {"\n": cues["."]}, 0)[self.words.codes]
+
+    def clauses(self, lexicon: Mapping[str, float]) -> tuple[np.ndarray, dict]:
+        """The text that each matched clause lies in, and the clauses' fields."""
+        words = self.words
+        word_weights = sum(_look_up(form, lexicon, 0.0) for form in self.forms)
+        places, patterns, weights = self._matches(word_weights > 0)
+        weights *= np.where(self._cues[places], lexicon.get(THREAT, 0.0), word_weights[words.codes[places]])
+
+        breaks = np.flatnonzero(np.isin(self._cues, [ALPHABET.index("pause"), ALPHABET.index("stop")]))
+        bounds = np.sort(np.concatenate([words.bounds, breaks, breaks + 1]))
+        clause_of = np.searchsorted(bounds, places, "right") - 1
+        clauses, firsts, members = np.unique(clause_of, return_index=True, return_inverse=True)
+        heaviest = np.lexsort([-weights, clause_of])[firsts]
+        rows = self._rows_of(places[heaviest])
+        in_bytes = np.stack([words.starts[bounds[clauses]], words.ends[bounds[clauses + 1] - 1]])
+        start, end = code_point_offsets(self._texts, rows, in_bytes)
+        total = np.bincount(members, weights).astype(float)
+        return rows, {"start": start, "end": end, "pattern": patterns.take(heaviest), "weight": total}
+
+    def uses(self, terms: list[str]) -> pa.ListArray:
+        """For each text, the numbers of the `terms` in its matches, each with the grammar's summed weight."""
+        numbers = {term: number for number, term in enumerate(terms)}
+        fitting = np.array([_look_up(form, numbers, -1) for form in self.forms])
+        places, _, weights = self._matches((fitting >= 0).any(axis=0))
+        fitting, is_threat = fitting[:, self.words.codes[places]], self._cues[places] > 0
+        fitting[:, is_threat], fitting[0, is_threat] = -1, numbers[THREAT]
+        _, match = np.nonzero(fitting >= 0)
+        pairs = self._rows_of(places[match]) * len(terms) + fitting[fitting >= 0]
+        pairs, members = np.unique(pairs, return_inverse=True)
+        total = np.bincount(members, weights[match]).astype(np.float32)
+        return lists_by_row(pairs // len(terms), len(self._texts), term=pairs % len(terms), weight=total)
+
+    def _matches(self, is_abusive: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """The word at which each match ends, its pattern, and its weight in the grammar."""
+        words, table, abuse = self.words, grammar(), ALPHABET.index("abuse")
+        symbols = np.where(is_abusive[words.codes] & (self._cues == 0), abuse, self._cues)
+        # The grammar starts anew on each line, and can match nothing on one without abuse or violence.
+        bounds = np.sort(np.concatenate([words.bounds, np.flatnonzero(words.data[words.starts] == ord("\n"))]))
+        triggers = np.flatnonzero((symbols == abuse) | (symbols == ALPHABET.index("violence")))
+        matches = []
+        for line in np.unique(np.searchsorted(bounds, triggers, "right") - 1):
+            state = 0
+            for place, symbol in enumerate(symbols[bounds[line] : bounds[line + 1]].tolist(), bounds[line]):
+                state, written, weight = table[state][symbol]
+                if symbol and is_pattern(written):
+                    matches.append((place, written, weight))
+        places, patterns, weights = zip(*matches) if matches else ((), (), ())
+        return np.array(places, np.int64), pa.array(patterns, pa.string()), np.array(weights, float)
+
+    def _rows_of(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.words.bounds, places, "right") - 1
+
+
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), STEM_MARK, "")
+    return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
 
 
 def _look_up(terms: pa.Array, table: Mapping[str, float], default: float) -> np.ndarray:
@@ -129,105 +187,53 @@ def _look_up(terms: pa.Array, table: Mapping[str, float], default: float) -> np.
     return np.array([*table.values(), default])[places.to_numpy()]
 
 
-def _matched_clauses(texts: pa.Array, lexicon: Mapping[str, float]) -> tuple[np.ndarray, dict]:
-    """The text that each matched clause lies in, and the clauses' fields."""
-    words, forms = _read(texts)
-    cues = {cue: ALPHABET.index(name) for name, members in CUES.items() for cue in members.split()}
-    abusiveness = np.max([_look_up(form, lexicon, 0.0) for form in forms], axis=0)
-    classes = _look_up(forms[0], cues | {"\n": cues["."]}, 0)
-    classes[(classes == 0) & (abusiveness > 0)] = ALPHABET.index("abuse")
-    symbols = classes[words.codes]
-    strengths = np.where(classes == ALPHABET.index("abuse"), abusiveness, 1.0)
-
-    def places_of(*names: str) -> np.ndarray:
-        return np.flatnonzero(np.isin(symbols, [ALPHABET.index(name) for name in names]))
-
-    # The grammar starts anew on each line, and can match nothing on one without abuse or violence.
-    line_bounds = np.union1d(words.bounds, np.flatnonzero(words.data[words.starts] == ord("\n")))
-    lines = np.unique(np.searchsorted(line_bounds, places_of("abuse", "violence"), "right") - 1)
-    matches = [match for line in lines for match in _run_grammar(symbols, line_bounds[line], line_bounds[line + 1])]
-    places = np.array([place for place, _, _ in matches], np.int64)
-    weights = np.array([weight for _, _, weight in matches]) * strengths[words.codes[places]]
-
-    breaks = places_of("pause", "stop")
-    clause_bounds = np.union1d(words.bounds, np.concatenate([breaks, breaks + 1]))
-    clause_of = np.searchsorted(clause_bounds, places, "right") - 1
-    clauses, firsts, members = np.unique(clause_of, return_index=True, return_inverse=True)
-    heaviest = np.lexsort([-weights, clause_of])[firsts]
-    rows = np.searchsorted(words.bounds, places[heaviest], "right") - 1
-    byte_places = np.stack([words.starts[clause_bounds[clauses]], words.ends[clause_bounds[clauses + 1] - 1]])
-    start, end = code_point_offsets(texts, rows, byte_places)
-    patterns = pa.array([matches[i][1] for i in heaviest], pa.string())
-    return rows, {"start": start, "end": end, "pattern": patterns, "weight": np.bincount(members, weights).astype(float)}
-
-
-def _run_grammar(symbols: np.ndarray, first: int, end: int) -> Iterator[tuple[int, str, float]]:
-    table, state = grammar(), 0
-    for place, symbol in enumerate(symbols[first:end].tolist(), first):
-        state, written, weight = table[state][symbol]
-        if symbol and is_pattern(written):
-            yield place, written, weight
-
-
-def _candidate_terms(sample: DataFrame, max_terms: int, min_documents: int, min_precision: float) -> dict[str, float]:
-    """The seeds that occur and the best other terms, best first, each with its smoothed share of toxic texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            words, forms = _read(batch.column("text"))
-            is_toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-            for form in forms:
-                terms = form.dictionary_encode(null_encoding="encode")
-                term_of = terms.indices.to_numpy()[words.codes].astype(np.int64)
-                pairs, uses = np.unique(term_of * len(batch) + owners(words.bounds), return_counts=True)
-                term, row = np.divmod(pairs, len(batch))
-                sums = {"texts": None, "toxic": is_toxic[row], "uses": uses}
-                counts = {name: np.bincount(term, by, len(terms.dictionary)).astype(np.int64) for name, by in sums.items()}
-                yield pa.record_batch({"term": terms.dictionary, **counts})
-
-    counts = map_batches(sample, count, "term string, texts long, toxic long, uses long").where("term != ''")
-    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "uses")))
-    is_seed = F.col("term").isin(SEED_INSULTS)
-    promising = (F.col("toxic") >= min_documents) & (F.col("toxic") >= min_precision * F.col("texts"))
-    # Of terms that do equally well, the narrowest comes first.
-    best_first = [~is_seed, -F.col("toxic"), -F.col("uses"), F.col("term").endswith(STEM_MARK), -F.length("term"), "term"]
-    weight = (F.col("toxic") + F.when(is_seed, SEED_WEIGHT).otherwise(0)) / (F.col("texts") + 1)
-    best = counts.where(is_seed | promising).orderBy(*best_first).limit(len(SEED_INSULTS) + max_terms)
-    return dict(best.select("term", weight).collect())
-
-
-def _explaining_terms(sample: DataFrame, terms: list[str], min_documents: int) -> list[str]:
-    """A greedy cover, by `terms`, of the toxic texts that hold no seed."""
-
-    def holdings(texts: pa.Array) -> list:
-        words, forms = _read(texts)
-        holds = np.zeros((len(texts), len(terms) + 1), bool)
-        for form in forms:
-            holds[owners(words.bounds), _look_up(form, places, len(terms))[words.codes]] = True
-        return [[bits.tobytes() for bits in np.packbits(holds[:, :-1], axis=1)]]
-
-    if not terms:
-        return []
-    places = {term: place for place, term in enumerate(terms)}
-    packed = map_texts(sample.where("toxic"), "text", [], "holds binary", holdings).collect()
-    bits = np.frombuffer(b"".join(row.holds for row in packed), np.uint8).reshape(-1, -(-len(terms) // 8))
-    unexplained = np.unpackbits(bits, axis=1, count=len(terms)).view(bool)
-    unexplained = unexplained[~unexplained[:, np.isin(terms, SEED_INSULTS)].any(axis=1)]
-    chosen = []
-    while (gains := unexplained.sum(axis=0)).max() >= min_documents:
-        chosen.append(terms[gains.argmax()])
-        unexplained = unexplained[~unexplained[:, gains.argmax()]]
-    return chosen
-
-
-def _calibrated(model: ToxicityModel, levels: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> ToxicityModel:
-    """Fit the curve to a tally of texts by damped Newton steps, with a weak pull towards the present curve."""
-    prior, pull = np.array([model.bias, model.slope]), 0.1
-    inputs, curve = np.column_stack([np.ones(len(levels)), levels]), prior
-    for _ in range(100):
-        scores = 1 / (1 + np.exp(-inputs @ curve))
-        gradient = inputs.T @ (texts * (scores - toxic)) + pull * (curve - prior)
-        curvature = inputs.T * (texts * scores * (1 - scores)) @ inputs + pull * np.eye(2)
-        step = np.linalg.solve(curvature, gradient)
-        curve = curve - step / max(1.0, np.abs(step).max())
-    return replace(model, bias=float(curve[0]), slope=float(max(curve[1], 0.0)))
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-log_odds))
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch, how many of its clean and of its toxic texts hold each term."""
+    for batch in text_batches(batches):
+        reading, is_toxic = _Reading(batch.column("text")), batch.column("toxic").to_numpy(zero_copy_only=False)
+        rows = owners(reading.words.bounds)
+        for form in reading.forms:
+            terms = form.fill_null("").dictionary_encode()
+            pairs = np.sort(terms.indices.to_numpy().astype(np.int64)[reading.words.codes] * len(batch) + rows)
+            term, row = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(batch))
+            clean, toxic = np.bincount(2 * term + is_toxic[row], minlength=2 * len(terms.dictionary)).reshape(-1, 2).T
+            yield pa.record_batch({"term": terms.dictionary, "clean": clean, "toxic": toxic})
+
+
+def _candidate_terms(sample: DataFrame, max_terms: int, min_lift: float) -> list[str]:
+    sizes = dict(sample.groupBy("toxic").count().collect())
+    counts = map_batches(sample, _count_terms, "term string, clean long, toxic long").where("term != ''")
+    counts = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    lifted = F.col("toxic") * sizes.get(False, 0) > min_lift * (F.col("clean") + 1) * sizes.get(True, 0)
+    best = counts.where(lifted & (F.col("toxic") > 1)).orderBy(F.desc("toxic"), "clean", "term").take(max_terms)
+    # Of terms that do equally well, the fit takes the first, which is then the narrowest.
+    return sorted((row.term for row in best), key=lambda term: (term.endswith(STEM_MARK), -len(term), term))
+
+
+def _sparse_fit(uses: pa.ListArray, toxic: np.ndarray, prior: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """Weights of at least 0 that pay `penalty` per unit away from `prior`, and the bias, by greedy coordinate steps."""
+    rows = owners(uses.offsets.to_numpy())
+    terms, values = (np.array(column) for column in uses.flatten().flatten())
+    weights, bias = prior.copy(), LOWEST_BIAS
+    for _ in range(10 * len(weights)):
+        scores = _logistic(bias + np.bincount(rows, values * weights[terms], len(toxic)))
+        # The error stands in for the curvature where it is larger, which keeps a step from overshooting.
+        errors = scores - toxic
+        spreads = np.maximum(scores * (1 - scores), np.abs(errors) / 4)
+        bias = max(bias - errors.sum() / (spreads.sum() + 1), LOWEST_BIAS)
+
+        slopes = np.bincount(terms, values * errors[rows], len(weights))
+        curvatures = np.bincount(terms, values**2 * spreads[rows], len(weights)) + penalty / 2
+        free = weights - slopes / curvatures - prior
+        moved = np.maximum(prior + np.sign(free) * np.maximum(np.abs(free) - penalty / curvatures, 0), 0)
+        steps = moved - weights
+        losses = steps * (slopes + steps * curvatures / 2) + penalty * (np.abs(moved - prior) - np.abs(weights - prior))
+        best = losses.round(6).argmin()
+        if losses[best] > -1e-3:
+            break
+        weights[best] = moved[best]
+    return weights, round(float(bias), 3)
