@@ -37,11 +37,11 @@ def scan_licenses(
 ) -> DataFrame:
     """The columns in `keep`, `path`, and the file's `license` with its `similarity`, `origin` and `license_path`.
 
-    A header is a run of lines with legal wording, wherever in the text it stands. A file that is named like LICENSE
-    or COPYING is compared as a whole too. The best match of at least `min_similarity` is the file's own licence, with
-    origin "own"; a mere "all rights reserved" counts only if nothing else matches. Other files take that of a licence
-    file in the nearest directory that has one, with origin "inherited". Without either, all four results are null.
-    Ties go to the licence, and then the path, that sorts first.
+    A header is a run of lines with legal wording, wherever in the text it stands; it is compared as a whole and line
+    by line. A file that is named like LICENSE or COPYING is compared as a whole too. The best match of at least
+    `min_similarity` is the file's own licence, with origin "own"; a mere "all rights reserved" counts only if nothing
+    else matches. Other files take that of a licence file in the nearest directory that has one, with origin
+    "inherited". Without either, all four results are null. Ties go to the licence, and then the path, that sorts first.
 
     Paths are parted by "/". A file with a null path inherits nothing, and a null text has no licence of its own.
     Every row gives one row, repeated ones too. A result replaces a kept column of the same name.
@@ -76,10 +76,12 @@ def scan_licenses(
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """The distinct headers of a lower-cased text, and all of a licence file. Null if there is neither."""
+    """The distinct headers of a lower-cased text, their single lines, and all of a licence file. Null without any."""
     cue = "|".join(LEGAL_CUES)
     lines = F.transform(F.split(text, "\n"), lambda line: F.when(line.rlike(cue), F.concat(line, F.lit(" "))))
-    headers = F.array_distinct(F.array_remove(F.split(F.array_join(lines, "", "\n"), "\n"), ""))
+    # Joining nothing between legal lines, and a line break in place of each other line, leaves the runs.
+    runs = F.array_remove(F.split(F.array_join(lines, "", "\n"), "\n"), "")
+    headers = F.array_union(runs, F.array_compact(lines))
     return F.when(is_license_file, F.array_append(headers, text)).when(text.rlike(cue), headers)
 
 
