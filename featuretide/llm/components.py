@@ -1,11 +1,11 @@
-"""Connected components of a graph that stays distributed (large and small stars, Kiveris et al., 2014)."""
+"""Connected components of a graph that stays distributed, by hooking and pointer jumping (Liu and Tarjan, 2019)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.operators.joins import join_salted
+from featuretide.llm.groups import group_totals, join_skewed
 from featuretide.workspace import materialize
 
 
@@ -19,29 +19,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("smaller"))
     edges = materialize(edges.where("node > smaller").distinct())
     while not _only_stars(edges):
-        edges = materialize(_skip_parents(materialize(_join_neighbours(edges))))
+        edges = materialize(_flattened(edges))
     return edges.withColumnRenamed("smaller", "root")
 
 
-def _parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("smaller").alias("parent"))
-
-
-def _join_neighbours(edges: DataFrame) -> DataFrame:
-    """Each node keeps the edge to its smallest neighbour, and hands its other smaller neighbours over to that."""
+def _flattened(edges: DataFrame) -> DataFrame:
+    """A node's parent is its smallest neighbour. The node and its other smaller neighbours go to the parent's parent."""
+    parents = group_totals(edges, "node", parent=F.min("smaller"))
     node = F.when(F.col("smaller") == F.col("parent"), F.col("node")).otherwise(F.col("smaller"))
-    return join_salted(edges, _parents(edges), ["node"]).select(node.alias("node"), F.col("parent").alias("smaller"))
-
-
-def _skip_parents(edges: DataFrame) -> DataFrame:
-    """Each node hands its larger neighbours over to its smallest one."""
-    parents = _parents(edges).withColumnRenamed("node", "smaller")
-    moved = join_salted(edges, parents, ["smaller"], "left")
-    return moved.select("node", F.coalesce("parent", "smaller").alias("smaller")).distinct()
+    hooked = join_skewed(edges, parents, "node").select(node.alias("node"), "parent")
+    jumped = join_skewed(hooked, parents.toDF("parent", "grandparent"), "parent", "left")
+    return jumped.select("node", F.coalesce("grandparent", "parent").alias("smaller")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether each node is either a centre, or a leaf with one edge."""
     roles = edges.select(F.posexplode(F.array("smaller", "node")).alias("is_leaf", "node"))
     degrees = roles.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("degree"))
-    return degrees.where("is_leaf = 1 AND degree > 1").count() == 0
+    return degrees.where("is_leaf = 1 AND degree > 1").isEmpty()

@@ -28,9 +28,10 @@ from xxhash import xxh3_128_digest
 
 from featuretide.llm.batches import map_batches, map_texts, named, text_batches, whole_text
 from featuretide.llm.components import connected_components
+from featuretide.llm.groups import group_totals, join_skewed
 from featuretide.llm.partenum import PartEnum, shingle_sets
 from featuretide.llm.tiles import check_tiles
-from featuretide.operators.joins import broadcast_if_small, join_salted
+from featuretide.operators.joins import broadcast_if_small
 from featuretide.workspace import materialize, outliving_scratch
 
 BLOCK_SHINGLES = 2**20
@@ -72,7 +73,7 @@ def jaccard_components(
         members = _classes(texts, similarity)
         links = _links(texts, members, similarity, all_links=False)
         roots = connected_components(links.select("id", "other_id").union(members.select("id", "class_id")))
-        rooted = join_salted(members, roots.withColumnRenamed("node", "id"), ["id"], "left")
+        rooted = join_skewed(members, roots.withColumnRenamed("node", "id"), "id", "left")
         return rooted.select("id", "n_shingles", F.coalesce("root", "id").alias("component_id"), "class_id")
 
     return outliving_scratch(docs.sparkSession, compute).withColumnRenamed("id", id_col)
@@ -111,8 +112,9 @@ def drop_near_duplicates(
 
     kept, repeated_roots = having_id(doubled, "left_anti"), doubled.where("is_root")
     if not repeated_roots.isEmpty():
-        first = F.min_by(F.struct("*"), whole_text(text_col))
-        kept = kept.unionByName(having_id(repeated_roots, "left_semi").groupBy(named(id_col)).agg(first).toDF("id", "row").select("row.*"))
+        repeats = having_id(repeated_roots, "left_semi").groupBy(named(id_col))
+        firsts = repeats.agg(F.min_by(F.struct(*map(named, docs.columns)), whole_text(text_col))).toDF("id", "first")
+        kept = kept.unionByName(firsts.select("first.*"))
     return kept.select(*map(named, docs.columns))
 
 
@@ -128,17 +130,18 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return [[len(own) for own in sets], [xxh3_128_digest(own.tobytes()) for own in sets]]
 
     sets = materialize(map_texts(texts, "text", ["id"], "n_shingles long, fingerprint binary", describe))
-    classes = sets.where("n_shingles > 0").groupBy("fingerprint")
-    copies = classes.agg(F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
+    copies = group_totals(sets.where("n_shingles > 0"), "fingerprint", first=F.min("id"), rows=F.count("*"))
     class_id = F.when(F.col("id").isNotNull(), F.coalesce("first", "id")).alias("class_id")
-    return materialize(join_salted(sets, copies, ["fingerprint"], "left").select("id", "n_shingles", class_id))
+    members = join_skewed(sets, copies.where("rows > 1"), "fingerprint", "left")
+    return materialize(members.select("id", "n_shingles", class_id))
 
 
 def _links(texts: DataFrame, members: DataFrame, similarity: Similarity, all_links: bool) -> DataFrame:
     """Links (id, other_id) between classes: all with their similarity, or enough to connect the same ones."""
     representatives = members.where("id = class_id AND n_shingles > 0").select("id")
-    probes = _probes(_shared_signatures(texts.join(broadcast_if_small(representatives), "id", "left_semi"), similarity))
-    pivots = materialize(probes.groupBy("id").agg(F.min("first_holder").alias("pivot")))
+    distinct_texts = texts.join(broadcast_if_small(representatives), "id", "left_semi")
+    probes = _probes(_shared_signatures(distinct_texts, similarity))
+    pivots = probes.select("id", "pivot")
     sets = _with_shingles(texts.join(broadcast_if_small(pivots), "id"), similarity)
     if all_links:
         placed = sets.select("id", "pivot", "n_shingles", F.lit(False).alias("settled"))
@@ -193,14 +196,15 @@ def _after_the_second(values: np.ndarray) -> np.ndarray:
 
 
 def _probes(shared: DataFrame) -> DataFrame:
-    """id, signature and first_holder, without each set's `spare` most common signatures in a band.
+    """id, pivot and shared signatures, without each set's `spare` most common ones in a band.
 
     Linked sets share more signatures than that, so the rarest one that they share stays with both.
     """
-    buckets = shared.groupBy("signature").agg(F.count("*").alias("holders"), F.min("id").alias("first_holder"))
+    buckets = group_totals(shared, "signature", holders=F.count("*"), first_holder=F.min("id"))
+    counted = join_skewed(shared, buckets, "signature").repartition("id")
     commonest_first = Window.partitionBy("id", "band").orderBy(F.desc("holders"), "signature")
-    ranked = join_salted(shared, buckets, ["signature"]).withColumn("rank", F.row_number().over(commonest_first))
-    return materialize(ranked.where("rank > spare").select("id", "signature", "first_holder"))
+    telling = counted.withColumn("rank", F.row_number().over(commonest_first)).where("rank > spare").groupBy("id")
+    return materialize(telling.agg(F.min("first_holder").alias("pivot"), F.collect_set("signature").alias("signatures")))
 
 
 def _with_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -208,33 +212,34 @@ def _with_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         sets = [own.view(np.int64) for own in shingle_sets(batch, similarity.shingle_words)]
         return [[len(own) for own in sets], sets]
 
-    return materialize(map_texts(texts, "text", ["id", "pivot"], "n_shingles long, shingles array<long>", compute))
+    sets = map_texts(texts, "text", ["id", "pivot"], "n_shingles long, shingles array<long>", compute)
+    return materialize(sets.where("n_shingles > 0"))
 
 
 def _compared_with_pivot(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """id, pivot, n_shingles, and `settled`: whether the set is linked with its pivot, or is that itself."""
-    others = sets.where("id != pivot")
     pivots = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("theirs"))
-    pivots = pivots.join(broadcast_if_small(others.select("pivot").distinct()), "pivot", "left_semi")
     # shared / (both - shared) >= a / b is the same as shared * (a + b) >= both * a.
     a, b = similarity.ratio.as_integer_ratio()
     shared = F.size(F.array_intersect("shingles", "theirs")).cast("long")
     linked = F.col("theirs").isNotNull() & (shared * (a + b) >= (F.col("n_shingles") + F.size("theirs")) * a)
-    compared = join_salted(others.where("n_shingles > 0"), pivots, ["pivot"], "left").withColumn("settled", linked)
-    columns = ["id", "pivot", "n_shingles", "settled"]
+    compared = join_skewed(sets.where("id != pivot"), pivots, "pivot", "left").withColumn("settled", linked)
     themselves = sets.where("id = pivot").withColumn("settled", F.lit(True))
+    columns = ["id", "pivot", "n_shingles", "settled"]
     return materialize(compared.select(columns).union(themselves.select(columns)))
 
 
 def _visits(probes: DataFrame, placed: DataFrame) -> DataFrame:
     """For each document its own `block`, and each family (`other`, with its number of blocks) that it has to meet."""
-    family_keys = ["pivot", "settled"]
     load = F.greatest(F.least("n_shingles", F.lit(BLOCK_SHINGLES)), F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS))
-    sizes = placed.groupBy(family_keys).agg(F.ceil(F.sum(load) / BLOCK_SHINGLES).alias("blocks"))
-    families = join_salted(placed, sizes, family_keys).select("id", F.struct(*family_keys, "blocks").alias("family"))
-    holders = materialize(probes.select("id", "signature").join(families.hint("merge"), "id"))
+    loads = group_totals(placed, "pivot", load=F.sum(load), settled_load=F.sum(load * F.col("settled").cast("int")))
+    family_load = F.expr("IF(settled, settled_load, load - settled_load)")
+    family = F.struct("pivot", "settled", F.ceil(family_load / BLOCK_SHINGLES).alias("blocks"))
+    families = join_skewed(placed, loads, "pivot").select("id", family.alias("family"))
+    holders = materialize(join_skewed(probes.drop("pivot"), families, "id"))
+    holders = holders.select("id", "family", F.explode("signatures").alias("signature"))
     present = holders.select("signature", F.col("family").alias("other")).distinct()
-    meetings = join_salted(holders, present, ["signature"]).where("NOT (family.settled AND family = other)")
+    meetings = join_skewed(holders, present, "signature").where("NOT (family.settled AND family = other)")
     own_block = _block("family", F.pmod(F.xxhash64("id"), F.col("family.blocks")))
     return meetings.select("id", own_block.alias("block"), "other").distinct()
 
@@ -249,13 +254,8 @@ def _checked(visits: DataFrame, sets: DataFrame, similarity: Similarity, all_lin
     own, other = F.col("block"), _block("other", F.col("number"))
     tile = F.struct(F.least(own, other).alias("first"), F.greatest(own, other).alias("second"))
     side = F.when(own < other, 0).when(own > other, 1)
-    tiles = (
-        visits.select(F.to_json(tile).alias("tile"), side.alias("side"), "id")
-        .join(sets.where("n_shingles > 0").select("id", "shingles").hint("merge"), "id")
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-        .select("tile", "side", "id", "shingles")
-    )
+    sent = join_skewed(visits.select(F.to_json(tile).alias("tile"), side.alias("side"), "id"), sets, "id")
+    tiles = sent.select("tile", "side", "id", "shingles").repartition("tile").sortWithinPartitions("tile")
     check = partial(check_tiles, threshold=similarity.ratio, all_links=all_links)
     return map_batches(tiles, check, f"id {_id_type(sets)}, other_id {_id_type(sets)}, similarity double")
 

@@ -13,14 +13,14 @@ import pyarrow as pa
 MATRIX_CELLS = 4_000_000
 LINKS_PER_BATCH = 50_000
 
-Link = tuple[object, object, float]
+Link = tuple[object, object, float | None]
 
 
 def check_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction, all_links: bool) -> Iterator[pa.RecordBatch]:
     """From rows (tile, side, id, shingles), sorted by tile, to the links (id, other_id, similarity) in each tile.
 
     The sets on side 0 are compared with those on side 1; in a tile without sides, with each other. Unless
-    `all_links` is set, only as many links are given as it takes to connect the same sets.
+    `all_links` is set, each id is given only with the smallest that it is connected to, and without a similarity.
     """
     id_types = []
 
@@ -79,21 +79,19 @@ def _links_in(members: list[tuple], threshold: Fraction, all_links: bool) -> lis
     either = sizes[: len(shared), None] + sizes[first_right:] - shared
     rows, columns = np.nonzero(shared * threshold.denominator >= either * threshold.numerator)
     if not all_links:
-        needed = _spanning_edges(rows, columns + first_right, len(sets))
-        rows, columns = rows[needed], columns[needed]
+        distinct, nodes = np.unique(np.array(ids, object), return_inverse=True)
+        roots = _roots(nodes[rows], nodes[first_right + columns], len(distinct))
+        return [(own, root, None) for own, root in zip(distinct, distinct[roots]) if own != root]
     similarities = (shared[rows, columns] / either[rows, columns]).tolist()
     return [(ids[a], ids[first_right + b], similarity) for a, b, similarity in zip(rows, columns, similarities)]
 
 
-def _spanning_edges(ends: np.ndarray, other_ends: np.ndarray, n_nodes: int) -> list[int]:
-    """The numbers of fewer than `n_nodes` edges that connect the same nodes as all do."""
-    roots, chosen = np.arange(n_nodes), []
-    open_edges = np.arange(len(ends))
-    while len(open_edges := open_edges[roots[ends[open_edges]] != roots[other_ends[open_edges]]]):
-        pairs = roots[ends[open_edges]], roots[other_ends[open_edges]]
-        larger, firsts = np.unique(np.maximum(*pairs), return_index=True)
-        roots[larger] = np.minimum(*pairs)[firsts]
-        chosen.extend(open_edges[firsts])
+def _roots(ends: np.ndarray, other_ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The smallest node that each node is connected to."""
+    roots = np.arange(n_nodes)
+    while (roots[ends] != roots[other_ends]).any():
+        pairs = roots[ends], roots[other_ends]
+        np.minimum.at(roots, np.maximum(*pairs), np.minimum(*pairs))
         while (roots[roots] != roots).any():
             roots = roots[roots]
-    return chosen
+    return roots
