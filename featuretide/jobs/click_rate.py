@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from featuretide.config import DEFAULTS, FeatureConfig
 from featuretide.functions.instants import format_time_of_day
-from featuretide.jobs.daily_loads import pending_days, upsert_by_day
+from featuretide.jobs.daily_loads import DailyTable, day_text
 from featuretide.operators.decoding import decode_dump, rejected
 from featuretide.operators.features import click_branch, with_rates
-from featuretide.sources.stored import KeyedTable, SnapshotTable
+from featuretide.operators.joins import broadcast_if_small
+from featuretide.sources.stored import SnapshotTable
 from featuretide.workspace import cached
 
 
@@ -30,30 +31,43 @@ class NightlyClickRates:
     """A stored table of hourly click rates that each night's dump extends and corrects."""
 
     KEY = ("user_id", "window_start")
+    # Each row also keeps what its own dump added to the sums, from which they can be worked out again.
+    ADDED = {"total_events": "dump_events", "clicks": "dump_clicks"}
     SCHEMA = (
         "dump_date date, user_id string, window_start timestamp, total_events bigint, clicks bigint, "
-        "click_rate string, change_kind string"
+        "click_rate string, change_kind string, dump_events bigint, dump_clicks bigint"
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, f"{folder}/click_rates", self.SCHEMA, self.KEY, keep_changes=True)
+        self.table = DailyTable(spark, f"{folder}/click_rates", self.SCHEMA, self.KEY)
 
     def merge(self, dumps: DataFrame) -> None:
-        """Merge, oldest first, each dump that the table does not hold yet."""
-        pending = decode_dump(pending_days(dumps, "dump_date", self.table))
-        with cached(click_branch().panes(pending, "dump_date").withColumnRenamed("pane_start", "window_start")) as new:
-            upsert_by_day(self._changes(new), "dump_date", self.table)
-
-    def _changes(self, counts: DataFrame) -> DataFrame:
-        """Each key's row after each dump. Of the stored history, only the hours that the dumps touch are shuffled."""
-        sums = click_branch().sums
-        stored = self.table.read(keys_of=counts.select("window_start")).select(*self.KEY, *sums)
-        # The stored row has no date here and so comes first. A key has at most one further row per dump.
-        so_far = Window.partitionBy(*self.KEY).orderBy(F.asc_nulls_first("dump_date"))
-        totals = counts.unionByName(stored, allowMissingColumns=True).withColumns(
+        """Merge, oldest first, each dump that is new or has grown. The stored dumps after it are then merged again."""
+        held, pending = self.table.loads(), self.table.pending(dumps, "dump_date")
+        # A dump is out of date if an older one was merged after it, or is about to be.
+        order = [*held, *pending]
+        outdated = {day for place, day in enumerate(held) if day > min(order[place:])} - pending.keys()
+        loads = {day: held[day] for day in outdated} | pending
+        if not loads:
+            return
+        new = click_branch().panes(decode_dump(dumps.where(day_text("dump_date").isin(*pending))), "dump_date")
+        new = new.withColumnsRenamed({"pane_start": "window_start", **self.ADDED})
+        with cached(new.unionByName(self.table.changes(outdated).select(new.columns))) as counts:
+            self.table.upsert_days(self._summed(counts, self.table.changes(held.keys() - loads)), "dump_date", loads)
+
+    def changes(self) -> DataFrame:
+        """Each key's row after each dump that touches it."""
+        return self.table.changes().drop(*self.ADDED.values())
+
+    def _summed(self, counts: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Each key's row after each dump. Of the earlier rows, only the hours that the dumps touch are shuffled."""
+        earlier = earlier.join(broadcast_if_small(counts.select("window_start").distinct()), "window_start", "left_semi")
+        # A key has at most one row per dump.
+        so_far = Window.partitionBy(*self.KEY).orderBy("dump_date")
+        totals = counts.unionByName(earlier.select(counts.columns)).withColumns(
             {
-                **{name: F.sum(name).over(so_far) for name in sums},
+                **{name: F.sum(added).over(so_far) for name, added in self.ADDED.items()},
                 "change_kind": F.when(F.row_number().over(so_far) == 1, "insert").otherwise("update"),
             }
         )
-        return with_rates(totals.where(F.col("dump_date").isNotNull()), "click_rate")
+        return with_rates(totals, "click_rate")

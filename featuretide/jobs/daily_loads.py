@@ -1,24 +1,65 @@
-"""Loading a table day by day, where the table itself remembers which days it holds."""
+"""Loading a table day by day, where the table itself remembers what each day's load held."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.sources.stored import KeyedTable
+from featuretide.sources.stored import Commit, KeyedTable
 from featuretide.workspace import materialize, scratch_scope
 
 
-def pending_days(rows: DataFrame, day_column: str, table: KeyedTable) -> DataFrame:
-    """The rows of the days that `table` does not hold yet. A day is loaded once, so give only complete days."""
-    return rows.where(~F.col(day_column).cast("string").isin(table.labels()))
+class Load(NamedTuple):
+    """What the input held for one day."""
+
+    rows: int
+    checksum: int
+
+
+def day_text(day_column: str) -> Column:
+    """Days cross to Python as text, because a date would pass through Java's older calendar."""
+    return F.col(day_column).cast("string")
+
+
+class DailyTable(KeyedTable):
+    """A keyed table with one upsert per day, which is written anew if that day's input grows."""
+
+    def loads(self) -> dict[str, Load]:
+        """What each day was last loaded from, in the order of loading."""
+        return {day: Load(*map(int, commit.label.split("_")[1:3])) for day, commit in self._newest_per_day().items()}
+
+    def pending(self, rows: DataFrame, day_column: str) -> dict[str, Load]:
+        """The days of `rows` that are new or have grown. Of each day that it has, `rows` must hold all rows so far."""
+        checksum = F.sum(F.pmod(F.xxhash64(*rows.columns), F.lit(2**20)))
+        given = rows.groupBy(day_text(day_column)).agg(F.count("*"), checksum).collect()
+        held = self.loads()
+        pending = {day: Load(*load) for day, *load in given if Load(*load) != held.get(day)}
+        for day in pending.keys() & held.keys():
+            if pending[day].rows <= held[day].rows:
+                raise ValueError(f"{day} lacks rows that it was loaded with; give all its rows, old and new")
+        return pending
+
+    def upsert_days(self, changes: DataFrame, day_column: str, loads: Mapping[str, Load]) -> None:
+        """Compute `changes` once, then upsert them, oldest day first."""
+        with scratch_scope(self.spark):
+            by_day = materialize(changes, day_column)
+            for number, (day, load) in enumerate(sorted(loads.items()), len(self._upserts())):
+                self.upsert(by_day.where(day_text(day_column) == day), f"{day}_{load.rows}_{load.checksum}_{number}")
+
+    def changes(self, days: Collection[str] | None = None) -> DataFrame:
+        """The rows of the last upsert of each day, or of each of `days`."""
+        commits = [commit for day, commit in self._newest_per_day().items() if days is None or day in days]
+        return self._scan(commits).drop("commit")
+
+    def _upserts(self) -> list[Commit]:
+        return [commit for commit in self._commits() if commit.kind == "part"]
 
+    def _newest_per_day(self) -> dict[str, Commit]:
+        newest = {commit.label.split("_")[0]: commit for commit in self._upserts()}
+        return dict(sorted(newest.items(), key=lambda entry: entry[1].number))
 
-def upsert_by_day(changes: DataFrame, day_column: str, table: KeyedTable) -> None:
-    """Compute `changes` once, then upsert them oldest day first, each under its ISO date as the label."""
-    with scratch_scope(changes.sparkSession):
-        by_day = materialize(changes, day_column)
-        # Days cross to Python as text, because a date would pass through Java's older calendar.
-        day = F.col(day_column).cast("string")
-        for (label,) in sorted(by_day.select(day).distinct().collect()):
-            table.upsert(by_day.where(day == label), label)
+    def _discard_all_but(self, needed: list[Commit]) -> None:
+        super()._discard_all_but([*needed, *self._upserts()])

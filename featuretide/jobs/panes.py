@@ -2,50 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.config import DEFAULTS, FeatureConfig
 from featuretide.functions.decimals import array_sum
 from featuretide.functions.instants import utc_date
-from featuretide.jobs.daily_loads import pending_days, upsert_by_day
-from featuretide.operators.features import WINDOW, content_branch, merged_sums, with_rates
-from featuretide.sources.stored import KeyedTable
+from featuretide.jobs.daily_loads import DailyTable, day_text
+from featuretide.operators.features import WINDOW, content_branch, with_rates
 
 
 class ContentPanes:
-    """A stored table with one row of counts per item and pane, and the days that contributed to it."""
+    """A stored table with one row of counts per item, pane and UTC day of arrival."""
 
-    KEY = ("content_id", "pane_start")
-    SCHEMA = "content_id string, pane_start timestamp, views bigint, engagements bigint, load_dates array<date>"
+    KEY = ("content_id", "pane_start", "load_date")
+    SCHEMA = "content_id string, pane_start timestamp, load_date date, views bigint, engagements bigint"
 
     def __init__(self, spark: SparkSession, folder: str, config: FeatureConfig = DEFAULTS) -> None:
         self._contents = content_branch(config)
-        self.table = KeyedTable(spark, f"{folder}/panes", self.SCHEMA, self.KEY, self._add_up, keep_changes=True)
+        self.table = DailyTable(spark, f"{folder}/panes", self.SCHEMA, self.KEY)
 
     def load(self, events: DataFrame) -> None:
-        """Merge in each UTC day of arrivals that the table does not hold yet."""
-        pending = pending_days(events.withColumn("load_date", utc_date("arrived_at")), "load_date", self.table)
-        panes = self._contents.panes(pending, "load_date").withColumn("load_dates", F.array("load_date"))
-        upsert_by_day(panes, "load_date", self.table)
+        """Merge in each day of arrivals that is new. The counts of a day that has grown since are replaced."""
+        load_date = utc_date("arrived_at").alias("load_date")
+        dated = events.select("event_id", "content_id", "event_type", "event_time", load_date)
+        if pending := self.table.pending(dated, "load_date"):
+            panes = self._contents.panes(dated.where(day_text("load_date").isin(*pending)), "load_date")
+            self.table.upsert_days(panes, "load_date", pending)
 
     def windows(self) -> DataFrame:
         """The sliding features, with the number of panes and of loads behind each."""
         contents = self._contents
-        counts = contents.gather_panes(self.table.read_unmerged(), "pane_start", "load_dates", *contents.sums).select(
+        counts = contents.gather_panes(self.table.changes(), "pane_start", "load_date", *contents.sums).select(
             "content_id",
             *WINDOW,
             F.size(F.array_distinct("pane_start")).alias("panes"),
-            F.size(_all_dates(F.col("load_dates"))).alias("loads"),
+            F.size(F.array_distinct("load_date")).alias("loads"),
             *(array_sum(name).alias(name) for name in contents.sums),
         )
         return with_rates(counts, *contents.features)
-
-    def _add_up(self, panes: DataFrame) -> DataFrame:
-        # A pane has one row per load, so the list stays short however many events there are.
-        load_dates = _all_dates(F.collect_list("load_dates")).alias("load_dates")
-        return panes.groupBy(*self.KEY).agg(*merged_sums(*self._contents.sums), load_dates)
-
-
-def _all_dates(date_lists: Column) -> Column:
-    return F.array_distinct(F.flatten(date_lists))

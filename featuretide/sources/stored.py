@@ -3,13 +3,14 @@
 Every write goes to a new folder, `commit=<number>.<kind>.<label>.<attempt>`, and counts only once Spark
 has left its `_SUCCESS` file there. Readers therefore never see half a write, nothing is overwritten, and
 a write whose label (a micro-batch, a day) is already present is skipped. A table has one writer at a time.
+
+A write of the kind `part` adds rows, `whole` replaces all earlier writes, and `from<n>` those from number n on.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections import Counter
 from collections.abc import Callable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
@@ -22,20 +23,39 @@ from featuretide.operators.joins import broadcast_if_small, join_on
 from featuretide.operators.ranking import latest_per_key
 from featuretide.sources.folders import Folder
 
+BUCKET_SIZE_SETTING = "spark.featuretide.bucketBytes"
+DEFAULT_BUCKET_SIZE = 8 * 1024**2
+# A write is merged with the later ones only once they are this share of its size. So however long a job runs,
+# each row is rewritten a logarithmic number of times.
+MERGE_SHARE = 0.5
+
 _LABEL = r"[\w-]+"
-_COMMIT_FOLDER = re.compile(rf"commit=(\d+)\.(whole|part)\.({_LABEL})\.\w+")
+_COMMIT_FOLDER = re.compile(rf"commit=(\d+)\.(whole|part|from\d+)\.({_LABEL})\.\w+")
+_BUCKET_FOLDER = re.compile(r"bucket=(\d+)of(\d+)")
+
+Layout = Callable[[DataFrame], DataFrameWriter]
 
 
 class Commit(NamedTuple):
     number: int
-    is_whole: bool
+    kind: str
     label: str
     path: str
 
+    @property
+    def first(self) -> int:
+        """The number of the oldest write that this one stands for."""
+        if self.kind == "part":
+            return self.number
+        return 0 if self.kind == "whole" else int(self.kind.removeprefix("from"))
+
 
 class StoredTable:
     """What the kinds of table share. Without a `schema`, that of the written rows is used."""
 
+    # Beyond this many writes to read from, the newest are merged.
+    compact_after = 16
+
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
         self.spark = spark
         self.path = path
@@ -44,17 +64,20 @@ class StoredTable:
         self._written_here: list[Commit] = []
 
     def labels(self) -> set[str]:
-        """The labels of the finished writes."""
+        """The labels of the finished writes. Those of old writes are forgotten some time after they are merged."""
         return {commit.label for commit in self._commits()}
 
     def _commits(self, before: str | None = None) -> list[Commit]:
         """The finished writes, oldest first; only those before the label `before` if that is among them."""
         folders = filter(None, map(_COMMIT_FOLDER.fullmatch, sorted(Folder(self.spark, self.path).names())))
-        attempts = [Commit(int(name[1]), name[2] == "whole", name[3], f"{self.path}/{name[0]}") for name in folders]
+        attempts = [Commit(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in folders]
         failed = {attempt for attempt in self._may_have_failed(attempts) if not self._has_succeeded(attempt)}
         finished = (attempt for attempt in attempts if attempt not in failed)
         return list(takewhile(lambda commit: commit.label != before, finished))
 
+    def _live(self, before: str | None = None) -> list[Commit]:
+        return _not_superseded(self._commits(before))
+
     def _may_have_failed(self, attempts: list[Commit]) -> list[Commit]:
         return attempts
 
@@ -63,9 +86,7 @@ class StoredTable:
             self._complete.add(attempt.path)
         return attempt.path in self._complete
 
-    def _write(
-        self, rows: DataFrame, label: str | None, is_whole: bool, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def _write(self, rows: DataFrame, label: str | None, kind: str, layout: Layout) -> DataFrame:
         """Write `rows` unless `label` is present, and return what is stored under it."""
         label = label or uuid.uuid4().hex[:12]
         if not re.fullmatch(_LABEL, label):
@@ -75,11 +96,13 @@ class StoredTable:
         commit = next((commit for commit in commits if commit.label == label), None)
         if commit is None:
             number = commits[-1].number + 1 if commits else 0
-            name = f"{number:010d}.{'whole' if is_whole else 'part'}.{label}.{uuid.uuid4().hex[:8]}"
-            commit = Commit(number, is_whole, label, f"{self.path}/commit={name}")
-            self._save(rows.to(self._schema).write.partitionBy(*partition_by), commit.path)
+            name = f"{number:010d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
+            commit = Commit(number, kind, label, f"{self.path}/commit={name}")
+            self._save(layout(rows.to(self._schema)), commit.path)
             self._complete.add(commit.path)
             self._written_here.append(commit)
+            if kind != "part":
+                self._discard_all_but([*_not_superseded(commits), commit])
         return self._scan([commit]).drop("commit")
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
@@ -99,47 +122,69 @@ class StoredTable:
             return self.spark.createDataFrame([], schema).limit(0)
         return reader.schema(schema).parquet(*paths).select(*schema.names)
 
-    def _discard_superseded(self, keep_parts: bool = False) -> None:
+    def _size(self, commits: Sequence[Commit]) -> int:
+        return sum(Folder(self.spark, commit.path).size() for commit in commits)
+
+    def _due_for_merging(self, live: list[Commit]) -> list[Commit]:
+        """None while there are few writes; else the newest ones, back to the oldest that they are a fair share of."""
+        if len(live) <= self.compact_after:
+            return []
+        sizes = [self._size([commit]) for commit in live]
+        worth_it = (place for place, size in enumerate(sizes[:-1]) if sum(sizes[place + 1 :]) >= MERGE_SHARE * size)
+        return live[next(worth_it, -2) :]
+
+    def _discard_all_but(self, needed: list[Commit]) -> None:
         """Remove superseded writes, but only this object's own.
 
-        The state before the newest one stays too, for running readers and for a repeated micro-batch.
+        The state before the newest write stays too, for running readers and for a repeated micro-batch.
         """
-        wholes = [commit.number for commit in self._commits() if commit.is_whole]
-        for commit in list(self._written_here):
-            if len(wholes) > 1 and commit.number < wholes[-2] and (commit.is_whole or not keep_parts):
-                Folder(self.spark, commit.path).remove()
-                self._written_here.remove(commit)
-                self._complete.discard(commit.path)
+        for commit in [commit for commit in self._written_here if commit not in needed]:
+            Folder(self.spark, commit.path).remove()
+            self._written_here.remove(commit)
+            self._complete.discard(commit.path)
 
 
 class AppendTable(StoredTable):
-    """A table that only grows."""
+    """A table that only grows. Small appends are merged as it does, so the number of its folders hardly does."""
 
     def append(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add `rows`, once per label, and return them as stored."""
-        return self._write(rows, label, is_whole=False, partition_by=partition_by)
+        if (due := self._due_for_merging(self._live())) and label not in self.labels():
+            merged = self._scan(due).drop("commit").hint("rebalance", *partition_by)
+            self._write(merged, None, f"from{due[0].first}", _partitioned_by(partition_by))
+        return self._write(rows, label, "part", _partitioned_by(partition_by))
 
     def read(self, label: str | None = None) -> DataFrame:
-        """All rows, or those appended under `label`."""
-        return self._scan([commit for commit in self._commits() if label in (None, commit.label)]).drop("commit")
-
-    def _may_have_failed(self, attempts: list[Commit]) -> list[Commit]:
-        """A failed write's number is used again, so a restart need not look into every folder of a long log."""
-        uses = Counter(attempt.number for attempt in attempts)
-        return [attempt for attempt in attempts if uses[attempt.number] > 1 or attempt is attempts[-1]]
+        """All rows, or those recently appended under `label`."""
+        commits = [commit for commit in self._commits() if commit.label == label] if label else self._live()
+        return self._scan(commits).drop("commit")
 
 
 class StreamableTable(AppendTable):
     """A growing table that can also be read as a stream, on a file system that renames a folder in one step.
 
     Spark's file source takes any file that it sees and ignores `_SUCCESS`, so a write is finished out of
-    its sight. Otherwise a micro-batch could hold part of a write, or part of one that failed.
+    its sight. Otherwise a micro-batch could hold part of a write, or part of one that failed. For the same
+    reason, nothing is ever merged.
     """
 
-    def stream(self) -> DataFrame:
+    def position(self) -> int:
+        """The number that the next append will get."""
+        return len(self._commits())
+
+    def stream(self, position: int = 0) -> DataFrame:
+        """The rows of the appends from number `position` on."""
         # A pattern, unlike a folder, need not exist yet when the stream starts.
         reader = self.spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
-        return reader.parquet(f"{self.path}/commit=*")
+        rows = reader.parquet(f"{self.path}/commit=*")
+        number = F.regexp_extract("_metadata.file_path", r"/commit=(\d+)\.[^/]*/[^/]*$", 1).cast("long")
+        return rows.where(number >= position) if position else rows
+
+    def _due_for_merging(self, live: list[Commit]) -> list[Commit]:
+        return []
+
+    def _may_have_failed(self, attempts: list[Commit]) -> list[Commit]:
+        return []
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         unfinished = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
@@ -152,21 +197,21 @@ class SnapshotTable(StoredTable):
 
     def replace(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows`, which may be derived from this table, its content, and return them as stored."""
-        stored = self._write(rows, label, is_whole=True, partition_by=partition_by)
-        self._discard_superseded()
-        return stored
+        return self._write(rows, label, "whole", _partitioned_by(partition_by))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current content, or the content before the write labelled `before`."""
-        return self._scan(self._commits(before)[-1:]).drop("commit")
+        return self._scan(self._live(before)).drop("commit")
 
 
 class KeyedTable(StoredTable):
     """A table with one row per key, where an upsert writes only the changed rows.
 
-    Reading merges the upserts, and after `compact_after` of them the merged table is written out. By
-    default a key's latest upsert wins; `merge` may reduce the rows of each key to one in another way, such
-    as adding them up. With `keep_changes`, compaction leaves the upserts and their labels in place.
+    Reading merges the upserts. By default a key's latest upsert wins; `merge` may reduce the rows of each key
+    to one in another way, such as adding them up.
+
+    Upserts that are many or large are written out merged, in buckets by a hash of the first key. The number of
+    buckets grows with the data, so reading a few keys costs about the same however large the table is.
     """
 
     def __init__(
@@ -176,32 +221,35 @@ class KeyedTable(StoredTable):
         schema: str,
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        compact_after: int = 16,
-        keep_changes: bool = False,
+        compact_after: int = StoredTable.compact_after,
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self._merge = merge or (lambda rows: latest_per_key(rows, self.keys, ["commit"]))
         self.compact_after = compact_after
-        self._keep_changes = keep_changes
 
     def upsert(self, rows: DataFrame, label: str | None = None, expired: Column | None = None) -> DataFrame:
         """Merge in `rows`, which hold each key at most once, once per label, and return them as stored.
 
         `expired` marks the stored rows that nobody will ask for again.
         """
-        if len(self._live()) > self.compact_after and label not in self.labels():
-            self.compact(expired)
-        return self._write(rows, label, is_whole=False)
+        if label not in self.labels():
+            self.tidy(expired)
+        return self._write(rows, label, "part", _partitioned_by([]))
+
+    def tidy(self, expired: Column | None = None) -> None:
+        """Merge the newest upserts if they are many, or put the last one into buckets if it is large."""
+        live = self._live()
+        last = [commit for commit in live[-1:] if commit.kind == "part"]
+        self._rewrite(self._due_for_merging(live) or (last if self._buckets_for(last) > 2 else []), expired)
 
     def compact(self, expired: Column | None = None) -> None:
-        """Write the merged table without its `expired` rows."""
-        self.replace(self.read() if expired is None else self.read().where(~expired.eqNullSafe(True)))
+        """Write the whole table out merged, without its `expired` rows."""
+        self._rewrite(self._live(), expired)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, one per key, the whole table, sorted so that a filter on the first key skips most."""
-        self._write(rows.sortWithinPartitions(*self.keys), None, is_whole=True)
-        self._discard_superseded(keep_parts=self._keep_changes)
+        """Make `rows`, one per key, the whole table."""
+        self._write(rows, None, "whole", self._in_buckets(self._buckets_for(self._live())))
 
     def read(self, before: str | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The table, or as it was before the upsert labelled `before`.
@@ -209,25 +257,65 @@ class KeyedTable(StoredTable):
         `keys_of` holds some or all of the key columns, and limits the result to the keys that it names.
         """
         live = self._live(before)
-        rows = self._scan(live)
+        rows = self._scan_buckets(live, keys_of)
         if live and keys_of is not None:
             keys = [key for key in self.keys if key in keys_of.columns]
             wanted = broadcast_if_small(keys_of.select(*keys).distinct())
             rows = join_on(rows, wanted, keys, "left_semi", match_nulls=True)
-        return (self._merge(rows) if len(live) > 1 else rows).select(*self._schema.names)
-
-    def read_unmerged(self, before: str | None = None) -> DataFrame:
-        """The rows that `read` would merge. It saves a shuffle for a caller who adds them up anyway."""
-        return self._scan(self._live(before)).drop("commit")
-
-    def changes(self) -> DataFrame:
-        """The rows of all upserts that are still kept."""
-        return self._scan([commit for commit in self._commits() if not commit.is_whole]).drop("commit")
-
-    def _live(self, before: str | None = None) -> list[Commit]:
-        commits = self._commits(before)
-        start = max((place for place, commit in enumerate(commits) if commit.is_whole), default=0)
-        return commits[start:]
+        return self._merged(rows, live)
+
+    def look_up(self, first_key: object) -> DataFrame:
+        """The rows with one value of the first key. The comparison reaches the Parquet scan of its bucket."""
+        live, wanted = self._live(), F.lit(first_key)
+        rows = self._scan_buckets(live, self.spark.range(1).select(wanted.alias(self.keys[0])))
+        return self._merged(rows.where(F.col(self.keys[0]).eqNullSafe(wanted)), live)
+
+    def read_unmerged(self, before: str | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The rows that `read` would merge, and others of their buckets. For a caller who joins and adds them up."""
+        return self._scan_buckets(self._live(before), keys_of).drop("commit")
+
+    def _merged(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        return (self._merge(rows) if len(commits) > 1 else rows).select(*self._schema.names)
+
+    def _rewrite(self, commits: list[Commit], expired: Column | None) -> None:
+        if commits:
+            rows = self._merged(self._scan_buckets(commits), commits)
+            rows = rows if expired is None else rows.where(~expired.eqNullSafe(True))
+            self._write(rows, None, f"from{commits[0].first}", self._in_buckets(self._buckets_for(commits)))
+
+    def _buckets_for(self, commits: Sequence[Commit]) -> int:
+        """A power of two, so that a key's bucket among many tells its bucket among fewer."""
+        bucket_size = int(self.spark.conf.get(BUCKET_SIZE_SETTING, str(DEFAULT_BUCKET_SIZE)))
+        return 1 << (self._size(commits) // bucket_size).bit_length()
+
+    def _bucket(self, buckets: int) -> Column:
+        first_key = F.col(self.keys[0]).cast(self._schema[self.keys[0]].dataType)
+        return F.pmod(F.xxhash64(first_key), F.lit(buckets))
+
+    def _in_buckets(self, buckets: int) -> Layout:
+        def layout(rows: DataFrame) -> DataFrameWriter:
+            named = rows.withColumn("bucket", F.concat(self._bucket(buckets), F.lit(f"of{buckets}")))
+            # Unlike a repartition, a rebalance splits the bucket of a hot key over several tasks.
+            dealt = named.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
+            return dealt.write.partitionBy("bucket")
+
+        return layout
+
+    def _scan_buckets(self, commits: Sequence[Commit], keys_of: DataFrame | None = None) -> DataFrame:
+        """The upserts among `commits`, and of the others the buckets that can hold a first key of `keys_of`."""
+        buckets = [
+            (int(name[1]), int(name[2]), commit._replace(path=f"{commit.path}/{name[0]}"))
+            for commit in commits
+            if commit.kind != "part"
+            for name in filter(None, map(_BUCKET_FOLDER.fullmatch, Folder(self.spark, commit.path).names()))
+        ]
+        counts = {count for _, count, _ in buckets}
+        if keys_of is not None and self.keys[0] in keys_of.columns and counts - {1}:
+            finest = [bucket for (bucket,) in keys_of.select(self._bucket(max(counts))).distinct().collect()]
+            wanted = {(bucket % count, count) for bucket in finest for count in counts}
+            buckets = [entry for entry in buckets if entry[:2] in wanted]
+        upserts = self._scan([commit for commit in commits if commit.kind == "part"])
+        return upserts.unionByName(self._scan([folder for _, _, folder in buckets])) if buckets else upserts
 
 
 class CounterTable(KeyedTable):
@@ -239,3 +327,15 @@ class CounterTable(KeyedTable):
     def _add_up(self, rows: DataFrame) -> DataFrame:
         counters = (name for name in self._schema.names if name not in self.keys)
         return rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in counters))
+
+
+def _not_superseded(commits: Sequence[Commit]) -> list[Commit]:
+    live: list[Commit] = []
+    for commit in reversed(commits):
+        if not live or commit.number < live[-1].first:
+            live.append(commit)
+    return live[::-1]
+
+
+def _partitioned_by(columns: Sequence[str]) -> Layout:
+    return lambda rows: rows.write.partitionBy(*columns)

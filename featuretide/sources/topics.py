@@ -65,12 +65,10 @@ class FolderTopic:
         return self._log.stream()
 
     def stream_from_latest(self, consumer: str) -> DataFrame:
-        arrived_at, message_id = MESSAGE_ARRIVAL
-        position = F.array(F.unix_micros(arrived_at), F.col(message_id))
         start = SnapshotTable(self.spark, f"{self.path}/consumers/{consumer}")
-        [(last_before_start,)] = start.replace(self.read().agg(F.max(position).alias("last")), "start").collect()
-        messages = self.stream_from_earliest()
-        return messages.where(position > F.lit(last_before_start)) if last_before_start else messages
+        now = self.spark.range(1, numPartitions=1).select(F.lit(self._log.position()).alias("position"))
+        [(position,)] = start.replace(now, "start").collect()
+        return self._log.stream(position)
 
 
 class KafkaTopic:

@@ -5,7 +5,8 @@ cannot feed an updating aggregate. So the counts are maintained from the changes
 
     gained = new events x all metadata  +  earlier events x new metadata
 
-The state is one count per user and item and one per item and category.
+The state is one count per user and item and one per item and category, both stored in buckets by item, and the
+totals in buckets by user. A micro-batch reads only the buckets of its own items and users.
 """
 
 from __future__ import annotations
@@ -46,10 +47,12 @@ class AffinityCounts:
             lambda: self._interactions.upsert(count_interactions(events), label),
             lambda: self._versions.upsert(count_versions(metadata), label),
         )
+        versions = self._versions.read_unmerged(keys_of=new_interactions)
+        earlier_interactions = self._interactions.read_unmerged(before=label, keys_of=new_versions)
         matches = side_by_side(
             spark,
-            lambda: join_smaller(new_interactions, self._versions.read_unmerged(), ["content_id"]),
-            lambda: join_smaller(self._interactions.read_unmerged(before=label), new_versions, ["content_id"]),
+            lambda: join_smaller(new_interactions, versions, ["content_id"]),
+            lambda: join_smaller(earlier_interactions, new_versions, ["content_id"]),
         )
         with cached(count_matches(union_all(matches))) as gained:
             earlier = self.totals.read(before=label, keys_of=gained)

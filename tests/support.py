@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.operators.joins import BROADCAST_LIMIT_SETTING
+from featuretide.sources.folders import Folder
 from featuretide.sources.inputs import INPUT_TABLES, InputTable
 
 ARROW_TYPES = {
@@ -76,6 +77,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def bytes_scanned(rows: DataFrame) -> int:
+    """The size of the files that computing `rows` opens."""
+    return sum(Folder(rows.sparkSession, path).size() for path in rows.inputFiles())
+
+
 def largest_partition_share(spark: SparkSession, rows: DataFrame) -> float:
     """The share of `rows` that the fullest task of their last stage holds."""
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):

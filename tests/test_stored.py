@@ -6,7 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from featuretide.sources.stored import AppendTable, CounterTable, KeyedTable, SnapshotTable, StreamableTable
+from featuretide.sources.stored import (
+    BUCKET_SIZE_SETTING,
+    AppendTable,
+    CounterTable,
+    KeyedTable,
+    SnapshotTable,
+    StreamableTable,
+)
 from featuretide.workspace import materialize, scratch_scope, shared_folder
 from tests.support import frame, plan_of, settings, tuples
 
@@ -17,6 +24,10 @@ def rows(spark, *pairs):
     return frame(spark, SCHEMA, pairs)
 
 
+def many_rows(spark, count):
+    return spark.range(count).select(F.col("id").cast("string").alias("key"), F.xxhash64("id").alias("value"))
+
+
 def failing_rows(spark):
     """The last of four tasks divides by zero."""
     return spark.range(4).select(F.lit("b").alias("key"), (F.lit(6) / (3 - F.col("id"))).cast("long").alias("value"))
@@ -83,6 +94,31 @@ def test_upserts_keep_one_row_per_key_across_compactions(spark, tmp_path):
     assert "batch-0" not in table.labels()
 
 
+def test_small_upserts_are_merged_with_each_other_and_a_lookup_reads_one_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
+    with settings(spark, {BUCKET_SIZE_SETTING: "20000"}):
+        table.upsert(many_rows(spark, 10_000))
+        for value in range(5):
+            table.upsert(rows(spark, ("7", value)))
+    [large] = tmp_path.glob("commit=0000000001.*")
+    assert len(list(large.glob("bucket=*"))) >= 8
+    assert sum(large.name in path for path in table.look_up("7").inputFiles()) == 1
+    assert tuples(table.look_up("7")) == [("7", 4)]
+
+    reopened = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    assert tuples(reopened.read(keys_of=many_rows(spark, 5))) == tuples(many_rows(spark, 5))
+    assert reopened.read().count() == 10_000
+
+
+def test_forty_appends_leave_few_folders(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    table.compact_after = 4
+    for value in range(40):
+        table.append(rows(spark, ("a", value)), f"batch-{value}")
+    assert len(list(tmp_path.glob("commit=*"))) <= 10
+    assert tuples(AppendTable(spark, str(tmp_path), SCHEMA).read()) == [("a", value) for value in range(40)]
+
+
 def test_counters_add_up_and_compaction_drops_the_expired(spark, tmp_path):
     table = CounterTable(spark, str(tmp_path), SCHEMA, ["key"])
     for label in ("first", "second", "second"):

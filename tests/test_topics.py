@@ -6,11 +6,11 @@ from featuretide.sources.topics import MESSAGE_SCHEMA, FolderTopic, Topics, kafk
 from tests.support import at, frame, tuples
 
 
-def test_a_consumer_from_latest_keeps_its_first_starting_position(spark, tmp_path):
+def test_a_consumer_from_latest_gets_every_message_sent_after_its_first_start(spark, tmp_path):
     topic = FolderTopic(spark, f"{tmp_path}/topic")
 
-    def send(message_id):
-        topic.publish(frame(spark, MESSAGE_SCHEMA, [(message_id, 0, at("10:00:00"), None, "text")]))
+    def send(message_id, arrived_at="10:00:00"):
+        topic.publish(frame(spark, MESSAGE_SCHEMA, [(message_id, 0, at(arrived_at), None, "text")]))
 
     def consume():
         writer = topic.stream_from_latest("reader").writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint")
@@ -19,8 +19,9 @@ def test_a_consumer_from_latest_keeps_its_first_starting_position(spark, tmp_pat
     send(1)
     consume()
     send(2)
+    send(3, arrived_at="09:00:00")
     consume()
-    assert tuples(spark.read.parquet(f"{tmp_path}/seen"), "message_id") == [(2,)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/seen"), "message_id") == [(2,), (3,)]
 
 
 def test_kafka_records_get_ids_that_are_unique_and_rise_within_a_shard(spark):
