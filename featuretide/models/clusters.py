@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featuretide.workspace import materialize
 
@@ -13,12 +14,17 @@ from featuretide.workspace import materialize
 START_STEPS = 5
 
 
-def cluster_users(points: DataFrame, coordinates: Column, count: int, name: str, iterations: int) -> DataFrame:
-    """Give each `user_id` the number, in column `name`, of one of at most `count` clusters."""
-    located = materialize(points.select("user_id", coordinates.alias("point")))
-    count = located.select("point").distinct().limit(count).count()
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector from rising indices and their values. Spark builds one without Python only by reading it."""
+    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def cluster_users(points: DataFrame, count: int, name: str, iterations: int) -> DataFrame:
+    """Give each `user_id`, by its vector of `features`, the number of one of at most `count` clusters as `name`."""
+    points = materialize(points)
+    count = points.select("features").distinct().limit(count).count()
     if count < 2:
-        return located.select("user_id", F.lit(0).alias(name))
-    vectors = located.select("user_id", array_to_vector(F.col("point")).alias("features"))
-    model = KMeans(k=count, initSteps=START_STEPS, maxIter=iterations, seed=1, predictionCol=name).fit(vectors)
-    return model.transform(vectors).select("user_id", name)
+        return points.select("user_id", F.lit(0).alias(name))
+    model = KMeans(k=count, initSteps=START_STEPS, maxIter=iterations, seed=1, predictionCol=name).fit(points)
+    return model.transform(points).select("user_id", name)

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.models.clusters import cluster_users
@@ -26,15 +27,17 @@ AXES = tuple(f"axis_{bit}" for bit in range(16))
 COHORT_ITERATIONS = 10
 
 
-def recommend(events: DataFrame, places: int = 10, cohorts: int = 16) -> DataFrame:
-    """The `places` best unseen items for each user of `events`, among the items of `events`."""
+def recommend(events: DataFrame, places: int = 10, cohorts: int = 16, passes: int = 2) -> DataFrame:
+    """The `places` best unseen items for each user of `events`, among the items of `events`.
+
+    Each of the `passes` from the users to their items and back costs two joins over all pairs. More of them
+    cancel more noise, and blur the finer tastes.
+    """
     seen = materialize(events.select("user_id", "content_id").dropna().distinct())
-    pairs = seen.count()
-    if not pairs:
+    if seen.isEmpty():
         return seen.select("user_id", F.lit(1).alias("place"), "content_id", F.lit(0.0).alias("score"))
-    # The share of signal in the random start shrinks with the data, and each pass multiplies it.
-    tastes = _taste_vectors(seen, passes=max(2, round(math.log10(pairs)) - 3))
-    readers = materialize(cluster_users(tastes, _direction(tastes), cohorts, "cohort", COHORT_ITERATIONS))
+    tastes = _taste_vectors(seen, passes)
+    readers = materialize(cluster_users(_directions(tastes), cohorts, "cohort", COHORT_ITERATIONS))
     picks = first_unseen(materialize(_cohort_charts(seen, readers)), readers, seen, "cohort", places)
     return picks.select("user_id", "place", "content_id", "score")
 
@@ -51,12 +54,13 @@ def _taste_vectors(seen: DataFrame, passes: int) -> DataFrame:
     return users
 
 
-def _direction(tastes: DataFrame) -> Column:
-    """The unit vector from the average user to each user."""
+def _directions(tastes: DataFrame) -> DataFrame:
+    """As `features`, the unit vector from the average user to each user."""
     [means] = tastes.agg(*map(F.avg, AXES)).collect()
     offsets = [F.col(axis) - mean for axis, mean in zip(AXES, means)]
     length = F.sqrt(sum(offset * offset for offset in offsets)) + math.ulp(1.0)
-    return F.array(*(offset / length for offset in offsets))
+    direction = array_to_vector(F.array(*(offset / length for offset in offsets)))
+    return tastes.select("user_id", direction.alias("features"))
 
 
 def _cohort_charts(seen: DataFrame, readers: DataFrame) -> DataFrame:

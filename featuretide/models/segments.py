@@ -1,7 +1,7 @@
 """Taste segments: users grouped by how their events are spread over the categories.
 
-MLlib's k-means on the most common categories gives a start. It neither promises to use every segment nor
-sees rare categories, so the grouping is then checked and refined as joins over all of them.
+MLlib's k-means, on sparse vectors over all categories, gives a start. It promises neither to use every segment
+nor to end on a stable grouping, so that is then checked, and refined if need be.
 """
 
 from __future__ import annotations
@@ -11,12 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from featuretide.models.clusters import cluster_users
+from featuretide.models.clusters import cluster_users, sparse_vector
 from featuretide.operators.joins import join_lookup
+from featuretide.operators.running import running_count, with_running
 from featuretide.operators.tastes import taste_profiles
 from featuretide.workspace import materialize
 
-START_CATEGORIES = 64
 START_ITERATIONS = 30
 MAX_REFINEMENTS = 100
 # A grouping is stable when at most this share of users would be nearer to another centre.
@@ -34,7 +34,7 @@ class Segments(NamedTuple):
 def segment_users(events: DataFrame, metadata: DataFrame, count: int = 8) -> Segments:
     """Each user's segment and distance to its centre, and each centre's `weight` per category."""
     profiles = materialize(taste_profiles(events, metadata).drop("affinity"))
-    assignment = _starting_assignment(profiles, count)
+    assignment = starting_assignment(profiles, count)
     for _ in range(MAX_REFINEMENTS):
         members = materialize(profiles.join(assignment, "user_id"))
         centres = materialize(_centres(members))
@@ -46,14 +46,14 @@ def segment_users(events: DataFrame, metadata: DataFrame, count: int = 8) -> Seg
     raise RuntimeError(f"the segments did not settle in {MAX_REFINEMENTS} refinements")
 
 
-def _starting_assignment(profiles: DataFrame, count: int) -> DataFrame:
-    weights = profiles.groupBy("category").agg(F.count("*").alias("users"))
-    common = [row.category for row in weights.orderBy(F.desc("users"), "category").take(START_CATEGORIES)]
-    if len(common) < 2:
-        return profiles.select("user_id", F.lit(0).alias("segment"))
-    shares = (F.sum(F.when(F.col("category") == category, F.col("share")).otherwise(0.0)) for category in common)
-    points = profiles.groupBy("user_id").agg(F.array(*shares).alias("shares"))
-    return cluster_users(points, F.col("shares"), count, "segment", START_ITERATIONS)
+def starting_assignment(profiles: DataFrame, count: int) -> DataFrame:
+    """Each user's segment by k-means, where every category is an axis."""
+    categories = materialize(profiles.select("category").distinct())
+    axes = materialize(with_running(categories, [], ["category"], axis=running_count()))
+    shares = F.sort_array(F.collect_list(F.struct((F.col("axis") - 1).alias("axis"), "share"))).alias("shares")
+    points = join_lookup(profiles, axes, ["category"]).groupBy("user_id").agg(shares)
+    features = sparse_vector(categories.count(), F.col("shares.axis"), F.col("shares.share")).alias("features")
+    return cluster_users(points.select("user_id", features), count, "segment", START_ITERATIONS)
 
 
 def _centres(members: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from featuretide.models.clicks import click_examples, score_clicks
 from featuretide.models.logistic import LogisticModel
-from featuretide.models.segments import segment_users
+from featuretide.models.segments import segment_users, starting_assignment
 from featuretide.plans import affinity_sql, features_sql, models
 from featuretide.sources.inputs import CONTENT_METADATA, USER_EVENTS, read_archive
 from featuretide.sources.stored import SnapshotTable
@@ -55,6 +55,15 @@ def test_with_few_distinct_profiles_each_has_its_own_segment(spark):
     assert members.where("distance > 1e-9").count() == 0
 
 
+def test_the_starting_segments_see_the_rarest_categories_too(spark):
+    common = [(f"generalist {n}", f"common {category}", 1 / 80) for n in range(3) for category in range(80)]
+    rare = [(f"specialist {n}", f"rare {n}", 1.0) for n in range(2)]
+    profiles = spark.createDataFrame([*common, *rare], "user_id string, category string, share double")
+    segments = [segment for _, segment in tuples(starting_assignment(profiles, 3))]
+    assert len(set(segments[:3])) == 1
+    assert len(set(segments)) == 3
+
+
 def test_the_saved_click_model_beats_the_click_share_on_later_events(spark, medium_sample, tmp_path):
     result = models.click_model(spark, medium_sample, str(tmp_path))
     scored = result.toPandas()
