@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.config import DEFAULTS, FeatureConfig
-from featuretide.jobs.ingest import land
 from featuretide.operators.affinity import affinity_over_all_versions, as_features
-from featuretide.operators.decoding import decode_events, decode_versions
 from featuretide.operators.divergence import corrections
 from featuretide.operators.encoding import encode_features
 from featuretide.operators.features import FEATURE_COLUMNS, window_features
+from featuretide.sources.folders import Folder
 from featuretide.sources.stored import SnapshotTable
 from featuretide.sources.topics import Topic
-from featuretide.workspace import side_by_side
 
 
 def all_features(events: DataFrame, metadata: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFrame:
@@ -30,26 +28,20 @@ def backfill(events: DataFrame, metadata: DataFrame, path: str, config: FeatureC
     return SnapshotTable(events.sparkSession, path).replace(records)
 
 
-def backfill_from_messages(
-    event_messages: DataFrame, metadata_messages: DataFrame, folder: str, config: FeatureConfig = DEFAULTS
-) -> DataFrame:
-    """Land both raw topics in `folder`, each decoded once, and `backfill` the store `folder`/store from them."""
-    events, versions = side_by_side(
-        event_messages.sparkSession,
-        lambda: land(decode_events(event_messages), f"{folder}/events"),
-        lambda: land(decode_versions(metadata_messages), f"{folder}/versions"),
-    )
-    return backfill(events.accepted, versions.accepted, f"{folder}/store", config)
-
-
 def correct_stream(events: DataFrame, path: str, topic: Topic, config: FeatureConfig = DEFAULTS) -> DataFrame:
     """Write to `path` what late events change in the stream's features, and send what is served to `topic`.
 
     The topic keeps the last message of each entity and feature, so a correction to an older window would
-    displace a newer value there. Only those to an entity's newest window in `events` are sent; give all events
-    up to now.
+    displace a newer value there. Only those to an entity's newest closed window are sent; give all events up to
+    now. A second run on the same events sends nothing.
     """
+    spark = events.sparkSession
+    [(count, last_id)] = events.agg(F.count("*"), F.max("event_id")).collect()
+    label = f"corrections-{count}-{last_id}"
     stamped = corrections(events, config).withColumn("computed_at", F.current_timestamp())
-    stored = SnapshotTable(events.sparkSession, path).replace(stamped)
-    topic.publish(encode_features(stored.where("is_newest")), order=["window_end"])
+    stored = SnapshotTable(spark, path).replace(stamped, label)
+    receipt = Folder(spark, f"{path}/_last_sent")
+    if receipt.read_text() != label:
+        topic.publish(encode_features(stored.where("is_newest")), label, order=["window_end"])
+        receipt.write_text(label)
     return stored

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuretide.jobs.ingest import land, set_aside_keyless
+from featuretide.jobs.ingest import Rejects, land, set_aside_keyless
 from featuretide.jobs.merging import merge_messages, start_table
 from featuretide.operators.decoding import decode_metadata
 from featuretide.operators.encoding import encode_metadata
 from featuretide.operators.metadata import compact_messages, current_versions
+from featuretide.sources.inputs import METADATA_MESSAGES
 from featuretide.sources.stored import KeyedTable, SnapshotTable
 from featuretide.sources.topics import Topic
 
@@ -37,6 +38,7 @@ class ContentLookup:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
         self._table = KeyedTable(spark, f"{folder}/lookup", self.SCHEMA, ["content_id"])
+        self.quarantine = Rejects(spark, f"{folder}/quarantine", METADATA_MESSAGES.schema)
 
     def start_from(self, metadata: DataFrame) -> None:
         """Store the last version of each item in the log, unless the table already exists."""
@@ -49,7 +51,7 @@ class ContentLookup:
         decoded = decode_metadata(messages).withColumns({"content_id": F.col("message_key"), "reason": reason})
         landed = land(decoded, f"{self._folder}/messages")
         merge_messages(self._table, landed.accepted)
-        return landed.quarantined
+        return self.quarantine.upsert(landed.quarantined)
 
     def read(self) -> DataFrame:
         """The items that exist. Deleted ones stay stored, so that their return counts as an update."""

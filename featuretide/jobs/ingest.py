@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.operators.decoding import decode_events, rejected
-from featuretide.sources.stored import SnapshotTable
+from featuretide.sources.inputs import MESSAGE_ARRIVAL
+from featuretide.sources.stored import KeyedTable, SnapshotTable
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
@@ -28,6 +29,13 @@ class Landed(NamedTuple):
         )
 
 
+class Rejects(KeyedTable):
+    """The messages that any merge has rejected, each once, as they arrived and with the reason."""
+
+    def __init__(self, spark: SparkSession, path: str, message_schema: str) -> None:
+        super().__init__(spark, path, f"{message_schema}, reason string", MESSAGE_ARRIVAL[::-1])
+
+
 def with_outcome(decoded: DataFrame) -> DataFrame:
     """Name each row's folder. Only quarantined rows keep their payload, so that they can be replayed."""
     usable = F.col("reason").isNull()

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.functions.instants import parse_any_zone
-from featuretide.jobs.ingest import land, set_aside_keyless
+from featuretide.jobs.ingest import Rejects, land, set_aside_keyless
 from featuretide.jobs.merging import merge_messages, start_table
 from featuretide.operators.decoding import decode_features
 from featuretide.operators.encoding import encode_features
 from featuretide.operators.features import FEATURE_KEY
 from featuretide.operators.joins import join_on
 from featuretide.operators.serving import feature_vectors, keyed_records, latest_values
+from featuretide.sources.inputs import FEATURE_MESSAGES
 from featuretide.sources.stored import KeyedTable, SnapshotTable
 from featuretide.sources.topics import Topic
 
@@ -60,6 +61,7 @@ class LatestValues:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
         self._table = KeyedTable(spark, f"{folder}/latest", self.SCHEMA, FEATURE_KEY)
+        self.quarantine = Rejects(spark, f"{folder}/quarantine", FEATURE_MESSAGES.schema)
 
     def start_from(self, records: DataFrame) -> None:
         """Store the last record of each key in the log, unless the table already exists."""
@@ -72,7 +74,7 @@ class LatestValues:
         """Merge in feature messages, and return the quarantined ones. `previous_value` stays the starting one."""
         landed = land(decode_features(messages), f"{self._folder}/messages")
         merge_messages(self._table, landed.accepted, unchanged=["previous_value"])
-        return landed.quarantined
+        return self.quarantine.upsert(landed.quarantined)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featuretide.config import DEFAULTS, FeatureConfig
 from featuretide.functions.decimals import plain_decimal, rounded_ratio
-from featuretide.functions.instants import utc_date
+from featuretide.functions.instants import micros, utc_date
 from featuretide.operators.features import (
     FEATURE_COLUMNS,
     RATIOS,
@@ -61,10 +61,12 @@ def daily_skew(events: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFrame
 def corrections(events: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFrame:
     """The batch's records that the stream lacks or has wrong, each with the `stream_value` that it replaces.
 
-    `is_newest` marks an entity's last window, whose value is the one to serve.
+    `is_newest` marks the last of an entity's windows that the watermark has closed, whose value is the one to serve.
     """
+    [(watermark,)] = events.agg(F.unix_micros(F.max("event_time")) - micros(config.watermark_delay)).collect()
+    is_closed = F.unix_micros("window_end") <= F.lit(watermark)
     judged = with_closed_until(events, config)
-    changed = union_all(_corrections(branch, judged) for branch in branches(config))
+    changed = union_all(_corrections(branch, judged, is_closed) for branch in branches(config))
     return changed.select(*FEATURE_COLUMNS, "stream_value", "is_newest")
 
 
@@ -129,7 +131,7 @@ def _gaps(branch: Branch, judged: DataFrame) -> DataFrame:
     return _both_sides(branch, judged).select(utc_date("window_start").alias("window_date"), gaps)
 
 
-def _corrections(branch: Branch, judged: DataFrame) -> DataFrame:
+def _corrections(branch: Branch, judged: DataFrame, is_closed: Column) -> DataFrame:
     values = (
         F.struct(
             F.lit(feature).alias("feature_name"),
@@ -139,10 +141,10 @@ def _corrections(branch: Branch, judged: DataFrame) -> DataFrame:
         for feature in branch.features
     )
     # An entity has one row per window here, however many events it has.
-    is_newest = F.col("window_start") == F.max("window_start").over(Window.partitionBy(branch.entity))
+    newest_closed = F.max(F.when(is_closed, F.col("window_start"))).over(Window.partitionBy(branch.entity))
     return (
         _both_sides(branch, judged)
-        .withColumn("is_newest", is_newest)
+        .withColumn("is_newest", F.col("window_start") == newest_closed)
         .where(~_is_complete(branch))
         .select(F.col(branch.entity).alias("entity_id"), *WINDOW, "is_newest", F.inline(F.array(*values)))
         .where(~F.col("stream_value").eqNullSafe(F.col("feature_value")))

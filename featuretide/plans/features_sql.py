@@ -19,7 +19,9 @@ WITH events AS ({DECODED_EVENTS}), versions AS ({DECODED_VERSIONS})
 
 CORRECTED_FEATURES = f"""
 SELECT b.*, s.feature_value AS stream_value,
-    b.window_start = max(b.window_start) OVER (PARTITION BY entity_id, feature_name) AS is_newest
+    b.window_start = max(b.window_start)
+        FILTER (b.window_end <= (SELECT max(event_time) FROM {sql.EVENTS}) - INTERVAL 30 SECOND)
+        OVER (PARTITION BY entity_id, feature_name) AS is_newest
 FROM ({sql.window_features(sql.EVENTS)}) b
 LEFT JOIN ({sql.window_features(sql.with_watermark(sql.EVENTS), sql.ON_TIME)}) s
     USING (entity_id, feature_name, window_start)

@@ -44,11 +44,46 @@ def test_the_nightly_merge_goes_on_with_the_first_dump_not_yet_merged(spark, odd
     resumed = NightlyClickRates(spark, str(tmp_path))
     resumed.merge(dumps)
 
-    assert_matches_sql(resumed.table.changes(), odd_tables, features_sql.NIGHTLY_CLICK_RATE_CHANGES)
+    assert_matches_sql(resumed.changes(), odd_tables, features_sql.NIGHTLY_CLICK_RATE_CHANGES)
     report = features.batch_click_rate(spark, odd_tables).drop("window_label")
     assert_same_rows(resumed.table.read().select(*report.columns), report)
 
 
+def test_a_day_loaded_in_two_halves_equals_the_batch(spark, tmp_path):
+    for event_id, kind in enumerate(["view", "click"]):
+        add_file(tmp_path, inputs.USER_EVENTS, [(event_id, 0, at("10:00:00"), "u", "c", "view", 1, at("10:00:00"))])
+        add_file(tmp_path, inputs.DAILY_DUMP, [("u", kind, "2025-03-09T10:00:00Z", date(2025, 3, 9))])
+        windows = features.content_features_pane_merge(spark, str(tmp_path), f"{tmp_path}/panes")
+        rates = features.click_rate_nightly_merge(spark, str(tmp_path), f"{tmp_path}/rates")
+    assert tuples(windows, "loads", "views") == [(1, 2)] * 3
+    assert tuples(rates, "total_events", "click_rate", "change_kind") == [(2, "0.50", "insert")]
+
+    with pytest.raises(ValueError, match="2025-03-09 lacks rows"):
+        NightlyClickRates(spark, f"{tmp_path}/rates").merge(inputs.DAILY_DUMP.read(spark, str(tmp_path)).limit(1))
+
+
+def test_a_dump_that_comes_out_of_order_takes_its_place_even_after_a_stop(spark, tmp_path):
+    def dump(day, kind):
+        return frame(spark, inputs.DAILY_DUMP.schema, [("u", kind, "2025-03-09T10:00:00Z", date(2025, 3, day))])
+
+    def stop_at_the_tenth(rows, label):
+        if label.startswith("2025-03-10"):
+            raise OSError("made-up storage failure")
+        rates.table.upsert(rows, label)
+
+    rates, stopping = NightlyClickRates(spark, str(tmp_path)), NightlyClickRates(spark, str(tmp_path))
+    rates.merge(dump(10, "click"))
+    stopping.table.upsert = stop_at_the_tenth
+    with pytest.raises(OSError, match="made-up"):
+        stopping.merge(dump(9, "view"))
+    rates.merge(dump(9, "view"))
+    assert tuples(rates.changes(), "dump_date", "total_events", "click_rate", "change_kind") == [
+        (date(2025, 3, 9), 1, "0.00", "insert"),
+        (date(2025, 3, 10), 2, "0.50", "update"),
+    ]
+    assert tuples(rates.table.read(), "total_events", "click_rate") == [(2, "0.50")]
+
+
 def test_dumps_of_any_year_are_merged(spark, tmp_path):
     days = [date(1, 1, 3), date(1582, 10, 10), date(2025, 3, 9), date(9999, 12, 28)]
     add_file(tmp_path, inputs.DAILY_DUMP, [("u", "click", "2025-03-09T10:00:00Z", day) for day in days])
@@ -84,16 +119,28 @@ def test_corrections_turn_the_stream_into_the_batch(spark, odd_tables):
     assert stream != stream | corrections == batch
 
 
-def test_a_correction_is_sent_only_if_no_newer_window_would_be_displaced(spark, tmp_path):
-    arrivals = [("active", "view", "12:00:00"), ("active", "click", "10:10:00"), ("gone", "click", "10:20:00")]
+def test_a_correction_is_sent_once_and_only_for_the_newest_closed_window(spark, tmp_path):
+    on_time = [("open", "10:05:00"), ("moved on", "10:06:00"), ("moved on", "11:05:00"), ("open", "12:10:00")]
+    late = [(user, "10:45:00") for user in ("open", "moved on", "gone")]
+    arrivals = [*((user, "view", time) for user, time in on_time), *((user, "click", time) for user, time in late)]
     rows = [(n, 0, at("13:00:00"), user, None, kind, 5, at(time)) for n, (user, kind, time) in enumerate(arrivals)]
     add_file(tmp_path, inputs.USER_EVENTS, rows)
-    corrections = features.late_event_corrections(spark, str(tmp_path), f"{tmp_path}/job")
-    assert set(tuples(corrections, "entity_id", "stream_value")) == {("active", None), ("gone", None)}
+    for _ in range(2):
+        corrections = features.late_event_corrections(spark, str(tmp_path), f"{tmp_path}/job")
+    changed = set(tuples(corrections, "entity_id", "stream_value"))
+    assert changed == {("open", "0.00"), ("moved on", "0.00"), ("gone", None)}
 
     topic = Topics.in_folder(spark, f"{tmp_path}/job/topics").features
     sent = tuples(decode_features(topic.read()), *FEATURE_KEY, "feature_value")
-    assert sent == [("gone", "avg_dwell_time", "5.00"), ("gone", "click_rate", "1.00")]
+    assert sent == [("gone", "avg_dwell_time", "5.00"), ("gone", "click_rate", "1.00"), ("open", "click_rate", "0.50")]
+
+
+@pytest.mark.parametrize("kind", [ContentLookup, LatestValues])
+def test_the_quarantine_keeps_the_rejects_of_every_merge_once(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path))
+    for message_id in (1, 2, 2, 3):
+        table.apply(frame(spark, inputs.METADATA_MESSAGES.schema, [(message_id, at("11:00:00"), "c", "{")]))
+    assert tuples(table.quarantine.read(), "message_id", "payload", "reason") == [(n, "{", "malformed") for n in (1, 2, 3)]
 
 
 def test_the_click_rate_report_accounts_for_every_dumped_row(spark, odd_tables, tmp_path):
