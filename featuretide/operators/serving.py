@@ -107,13 +107,14 @@ def delivery_faults(records: DataFrame) -> DataFrame:
 
     A count never falls, so the log shows its own delivery faults: `repeats` were sent again, and `fallbacks`
     displaced a newer value. `jumps` rose by more than one, which is a loss if the writer sends every step.
+    Updates whose value is no 64-bit count are `unreadable`, and are compared with nothing.
     """
     name, value = F.col("feature_name"), F.col("feature_value")
     count, highest = F.col("count"), F.col("highest")
     updates = (
         keyed_records(records)
-        .where((name.isNull() | name.startswith(AFFINITY_PREFIX)) & value.rlike(r"\A\d{1,18}\z"))
-        .select(*FEATURE_KEY, *RECORD_ARRIVAL, value.try_cast("long").alias("count"))
+        .where(name.isNull() | name.startswith(AFFINITY_PREFIX))
+        .select(*FEATURE_KEY, *RECORD_ARRIVAL, F.when(value.rlike(r"\A\d+\z"), value.try_cast("long")).alias("count"))
     )
     return (
         with_running(updates, FEATURE_KEY, RECORD_ARRIVAL, highest=running_max(count, include_current=False))
@@ -122,7 +123,8 @@ def delivery_faults(records: DataFrame) -> DataFrame:
             F.count("*").alias("updates"),
             F.count_if(count == highest).alias("repeats"),
             F.count_if(count < highest).alias("fallbacks"),
-            F.count_if(count > highest + 1).alias("jumps"),
+            F.count_if(count - highest > 1).alias("jumps"),
+            F.count_if(count.isNull()).alias("unreadable"),
         )
     )
 

@@ -5,7 +5,7 @@ from featuretide.plans.ingest_sql import ACCEPTED_FEATURES
 
 _COMPUTED_AT = sql.any_zone_time("computed_at")
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
-_SEARCHES = f"""(SELECT DISTINCT request_id, requested_at,
+SEARCHES = f"""(SELECT DISTINCT request_id, requested_at,
     regexp_replace(coalesce(search_text, ''), '^{_SPACE}+|{_SPACE}+$', '', 'g') AS search_id FROM {sql.REQUESTS})"""
 
 LATEST_VALUES = f"""
@@ -74,13 +74,13 @@ WINDOW runs AS (PARTITION BY entity_id, feature_name ORDER BY nth)
 
 DELIVERY_FAULTS = f"""
 SELECT {sql.floor_to("arrived_at", "1 HOUR")} AS arrival_hour, count(*) AS updates,
-    {sql.count_if("rise = 0")} AS repeats, {sql.count_if("rise < 0")} AS fallbacks, {sql.count_if("rise > 1")} AS jumps
+    {sql.count_if("rise = 0")} AS repeats, {sql.count_if("rise < 0")} AS fallbacks, {sql.count_if("rise > 1")} AS jumps,
+    count(*) - count(counted) AS unreadable
 FROM (
-    SELECT arrived_at, feature_value::BIGINT - max(feature_value::BIGINT) OVER (PARTITION BY entity_id, feature_name
+    SELECT arrived_at, counted, counted - max(counted) OVER (PARTITION BY entity_id, feature_name
         ORDER BY arrived_at, record_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS rise
-    FROM {sql.RECORDS}
-    WHERE entity_id IS NOT NULL AND coalesce(starts_with(feature_name, 'affinity_'), true)
-        AND regexp_full_match(feature_value, '[0-9]{{1,18}}'))
+    FROM (SELECT *, TRY_CAST(regexp_extract(feature_value, '^[0-9]+$') AS BIGINT) AS counted FROM {sql.RECORDS})
+    WHERE entity_id IS NOT NULL AND coalesce(starts_with(feature_name, 'affinity_'), true))
 GROUP BY ALL
 """
 
@@ -105,13 +105,13 @@ FROM {sql.RECORDS} WHERE number IS NOT NULL
 SEARCH_RESULTS = f"""
 SELECT search_id, entity_id, feature_name, feature_value, computed_at
 FROM (SELECT *, unnest(list_distinct([entity_id, ''])) AS search_id FROM {sql.LATEST_RECORDS})
-WHERE search_id IN (SELECT search_id FROM {_SEARCHES})
+WHERE search_id IN (SELECT search_id FROM {SEARCHES})
 """
 
 VALUES_WHEN_ASKED = f"""
 SELECT request_id, feature_name, entity_id, record_id, feature_value,
     {sql.millis_between("arrived_at", "requested_at")} AS age_ms
-FROM {_SEARCHES} JOIN {sql.RECORDS} ON search_id = entity_id AND arrived_at <= requested_at
+FROM {SEARCHES} JOIN {sql.RECORDS} ON search_id = entity_id AND arrived_at <= requested_at
 WHERE search_id <> ''
 QUALIFY row_number() OVER (PARTITION BY request_id, feature_name ORDER BY arrived_at DESC, record_id DESC) = 1
 """
@@ -123,6 +123,6 @@ _MEASURED = f"""(SELECT * FROM (
 
 FRESHNESS_WHEN_ASKED = f"""
 SELECT request_id, record_id, freshness_ms
-FROM {_SEARCHES} s ASOF LEFT JOIN {sql.last_per_key(_MEASURED, "search_id, arrived_at", "record_id")} r
+FROM {SEARCHES} s ASOF LEFT JOIN {sql.last_per_key(_MEASURED, "search_id, arrived_at", "record_id")} r
     ON s.search_id = r.search_id AND requested_at >= arrived_at
 """
