@@ -9,17 +9,19 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featuretide.config import DEFAULTS, FeatureConfig, Windows
 from featuretide.jobs.catalogue import publish_catalogue
-from featuretide.operators.decoding import BadTime
-from featuretide.operators.lookups import search_store
+from featuretide.operators.decoding import BadTime, decode_events
 from featuretide.plans import affinity, catalogue, engagement, features, ingest, lateness, models, store, streams
 from featuretide.session import build_session
 from featuretide.sources.inputs import CONTENT_METADATA, EVENT_MESSAGES
 from featuretide.sources.topics import TOPIC_NAMES, Topics
 from featuretide.streaming.board import FeatureBoardJob
 from featuretide.streaming.feature_job import FeatureJob
+from featuretide.streaming.feature_store import search_table
+from featuretide.streaming.stall_monitor import StallMonitorJob
 from featuretide.workspace import new_folder
 
 QUERY_MODULES = (streams, features, ingest, catalogue, affinity, lateness, store, engagement, models)
@@ -110,8 +112,10 @@ def _serve(arguments: argparse.Namespace) -> None:
         sink=topics.features,
         bad_time=arguments.bad_time or (BadTime.ARRIVAL if arguments.replay else BadTime.NOW),
         strict=arguments.strict,
-        shards=spark.range(arguments.shards).toDF("shard_no") if arguments.shards else None,
+        shards=None if arguments.shared_watermark else spark.range(arguments.shards).toDF("shard_no"),
     )
+    if arguments.rebuild:
+        job.rebuild(topics.events.read(), topics.metadata.read())
     if arguments.replay:
         query = job.start(topics.events.stream_from_earliest(), topics.metadata.stream_from_earliest())
     else:
@@ -128,15 +132,31 @@ def _board(arguments: argparse.Namespace) -> None:
     job.start(messages).awaitTermination()
 
 
+def _monitor(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    topic = _topics(spark, arguments).events
+    interval = None if arguments.once else arguments.interval
+    job = StallMonitorJob(spark, arguments.output_dir, interval=interval, real_clock=not arguments.replay)
+    messages = topic.stream_from_earliest() if arguments.replay else topic.stream_from_latest("stall-monitor")
+    events = decode_events(messages).withColumn("event_time", F.when(~F.col("time_fallback"), F.col("event_time")))
+    job.start(events, topic.read() if arguments.replay else None).awaitTermination()
+
+
 def _search(arguments: argparse.Namespace) -> None:
     spark, folder = build_session(arguments.master), arguments.output_dir
     table = FeatureBoardJob(spark, folder).board if arguments.board else FeatureJob(spark, folder).store.latest
-    search_store(table.read(), arguments.entity).show(arguments.rows, truncate=False)
+    search_table(table, arguments.entity).show(arguments.rows, truncate=False)
 
 
 def _progress(arguments: argparse.Namespace) -> None:
-    progress = FeatureJob(build_session(arguments.master), arguments.output_dir).windows.progress.read()
-    progress.orderBy("recorded_at", ascending=False).show(arguments.rows, truncate=False)
+    spark, folder = build_session(arguments.master), arguments.output_dir
+    if arguments.monitor:
+        newest_first = StallMonitorJob(spark, folder).metrics.read().orderBy(F.desc("polled_at"))
+    else:
+        windows = FeatureJob(spark, folder).windows
+        windows.lag_now().show(truncate=False)
+        newest_first = windows.progress.read().orderBy(F.desc("recorded_at"))
+    newest_first.show(arguments.rows, truncate=False)
 
 
 def _topics(spark: SparkSession, arguments: argparse.Namespace) -> Topics:
@@ -179,16 +199,22 @@ def _parser() -> argparse.ArgumentParser:
     _add_topic_options(publish)
 
     serve = add_command("serve", _serve, "run the feature job between topics")
-    serve.add_argument("--shards", type=int, help="the event topic's number of shards; windows then wait for all")
+    serve.add_argument("--shards", type=int, default=0, help="wait for this many shards even before their first event")
+    serve.add_argument("--shared-watermark", action="store_true", help="do not wait for the slowest shard")
+    serve.add_argument("--rebuild", action="store_true", help="first recover, in a new folder, from the topics so far")
     _add_service_options(serve)
     _add_feature_options(serve)
 
     _add_service_options(add_command("board", _board, "keep a dashboard's table of the feature topic's latest values"))
+    monitor = add_command("monitor", _monitor, "record the event topic's lag every two seconds, also while it is silent")
+    _add_service_options(monitor)
+    monitor.set_defaults(interval=timedelta(seconds=2))
 
     search = add_command("search", _search, "show the latest values")
     search.add_argument("entity", nargs="?", help="a user or content id; without it, any")
     search.add_argument("--board", action="store_true", help="the folder is the board's, not the feature job's")
     progress = add_command("progress", _progress, "show the feature job's watermark, lag and late drops")
+    progress.add_argument("--monitor", action="store_true", help="the folder is the monitor's, not the feature job's")
     for view in (search, progress):
         view.add_argument("--output-dir", required=True, help="the job's folder")
         view.add_argument("--rows", type=int, default=100, help="how many rows to print")

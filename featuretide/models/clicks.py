@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from featuretide.models.logistic import LogisticModel
 from featuretide.operators.point_in_time import features_before_events, hours_with_earlier_rates
-from featuretide.workspace import materialize
+from featuretide.sources.stored import SnapshotTable
+from featuretide.workspace import materialize, scratch_scope
 
 FEATURES = ("click_rate", "avg_dwell_time", "engagement_rate", "affinity")
 RIDGE_PENALTY = 0.01
@@ -28,6 +29,16 @@ def train_click_model(examples: DataFrame) -> LogisticModel:
     return LogisticModel.fit(_with_inputs(examples), inputs, F.col("clicked"), penalty=RIDGE_PENALTY)
 
 
+def train_unless_saved(events: DataFrame, metadata: DataFrame, cutoff: datetime, model_path: str) -> None:
+    """Learn from the events before `cutoff` and save the model, if `model_path` holds none yet."""
+    spark = events.sparkSession
+    if not SnapshotTable(spark, model_path).labels():
+        with scratch_scope(spark):
+            # An event's features depend only on earlier events, so the later ones need not be read.
+            examples = materialize(click_examples(events.where(F.col("event_time") < cutoff), metadata))
+            train_click_model(examples).save(spark, model_path)
+
+
 def score_clicks(examples: DataFrame, model: LogisticModel) -> DataFrame:
     """Add the `probability` of a click to rows, batch or streaming, that hold the four features."""
     return _with_inputs(examples).select(*examples.columns, model.probability().alias("probability"))

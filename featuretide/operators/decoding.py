@@ -29,7 +29,7 @@ class BadTime(StrEnum):
 
     # It takes its arrival time, which gives the same result in a replay.
     ARRIVAL = "arrival"
-    # It takes the real clock's time. In a replay of old messages that closes every window at once.
+    # It takes the real clock's time. That does not move the watermark, or one such event would close a whole replay.
     NOW = "now"
     # It is unusable, and so cannot move the watermark.
     REJECT = "reject"

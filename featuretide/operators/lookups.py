@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +25,6 @@ def search_id(search_text: Column) -> Column:
     return F.coalesce(trim_white_space(search_text), F.lit(EVERYTHING))
 
 
-def search_store(latest: DataFrame, search_text: str | None) -> DataFrame:
-    """Answer one search from a table of latest values. The comparison reaches the Parquet scan."""
-    wanted = search_id(F.lit(search_text).cast("string"))
-    return latest.where((wanted == EVERYTHING) | (F.col("entity_id") == wanted))
-
-
 def answer_searches(requests: DataFrame, records: DataFrame) -> DataFrame:
     """The latest features that each distinct search matches."""
     searches = requests.select(search_id(F.col("search_text")).alias("search_id"))
@@ -45,16 +41,7 @@ def answer_searches(requests: DataFrame, records: DataFrame) -> DataFrame:
 def values_when_asked(requests: DataFrame, records: DataFrame) -> DataFrame:
     """The values that the store held for each request's entity at the time of the request."""
     asked = _distinct_requests(requests).where(F.col("entity_id") != EVERYTHING)
-    keyed = keyed_records(records)
-    features = keyed.groupBy(*FEATURE_KEY).agg(F.min("arrived_at").alias("known_from"))
-    wanted = materialize(features.join(asked.select("entity_id").distinct(), "entity_id"))
-    probes = (
-        join_lookup(asked, wanted, ["entity_id"], skewed_lookup=True)
-        .where(F.col("known_from") <= F.col("requested_at"))
-        .drop("known_from")
-    )
-    values = [*RECORD_ARRIVAL, "feature_value"]
-    return merge_asof(materialize(probes), keyed, FEATURE_KEY, REQUEST_ORDER, RECORD_ARRIVAL, values).select(
+    return _records_when_asked(asked, keyed_records(records), [*RECORD_ARRIVAL, "feature_value"]).select(
         "request_id",
         "feature_name",
         "entity_id",
@@ -64,6 +51,22 @@ def values_when_asked(requests: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def answers_when_asked(asked: DataFrame, records: DataFrame) -> DataFrame:
+    """One row for each distinct request, misses too, with its entity's features at that time as lists by name."""
+    seen = _records_when_asked(asked, records, ["feature_value", "computed_at"])
+    feature = F.struct("feature_name", "version.feature_value", "version.computed_at").alias("feature")
+    rows = asked.unionByName(seen.select("request_id", "entity_id", feature), allowMissingColumns=True)
+    answers = rows.groupBy("request_id", "entity_id").agg(F.sort_array(F.collect_list("feature")).alias("features"))
+    return answers.select(
+        "request_id",
+        "entity_id",
+        (F.size("features") > 0).alias("found"),
+        F.col("features.feature_name").alias("feature_names"),
+        F.col("features.feature_value").alias("feature_values"),
+        F.col("features.computed_at").alias("computed_at"),
+    )
+
+
 def freshness_when_asked(requests: DataFrame, records: DataFrame) -> DataFrame:
     """For each request, how old the last matching record was on arrival."""
     freshness_ms = freshness_millis(parse_any_zone(F.col("computed_at")), "arrived_at").alias("freshness_ms")
@@ -75,6 +78,18 @@ def freshness_when_asked(requests: DataFrame, records: DataFrame) -> DataFrame:
     return answered.select("request_id", "version.*")
 
 
+def _records_when_asked(asked: DataFrame, records: DataFrame, values: Sequence[str]) -> DataFrame:
+    """For each request and feature of its entity, the `values` of the last record by then, as `version`."""
+    features = records.groupBy(*FEATURE_KEY).agg(F.min("arrived_at").alias("known_from"))
+    wanted = materialize(features.join(asked.select("entity_id").distinct(), "entity_id"))
+    probes = (
+        join_lookup(asked, wanted, ["entity_id"], skewed_lookup=True)
+        .where(F.col("known_from") <= F.col("requested_at"))
+        .drop("known_from")
+    )
+    return merge_asof(materialize(probes), records, FEATURE_KEY, REQUEST_ORDER, RECORD_ARRIVAL, values)
+
+
 def _distinct_requests(requests: DataFrame) -> DataFrame:
     entity_id = search_id(F.col("search_text")).alias("entity_id")
     return materialize(requests.select(*REQUEST_ORDER, entity_id).distinct())

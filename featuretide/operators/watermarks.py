@@ -26,6 +26,18 @@ def along_calendar(step: Column | str) -> WindowSpec:
     return Window.orderBy(step)
 
 
+def first_arrival() -> Column:
+    """The aggregate min(struct(arrived_at, event_id)), where an event without an arrival comes first.
+
+    Spark sorts all rows for the least of structs. Packed into one decimal, the pair allows a hash aggregate.
+    """
+    packed = F.expr(f"cast(unix_micros(arrived_at) as decimal(19, 0)) * {2**64} + event_id")
+    event_id = (F.min(packed) - F.unix_micros(F.min("arrived_at")) * F.expr(str(2**64))).cast("long")
+    all_arrived = F.count("arrived_at") == F.count("*")
+    arrival = zip(EVENT_ARRIVAL, [F.min("arrived_at"), event_id])
+    return F.struct(*(F.when(all_arrived, value).alias(name) for name, value in arrival))
+
+
 def with_watermark(events: DataFrame, delay: timedelta) -> DataFrame:
     """Add each event's `watermark`, null until a timed event has arrived. Shuffles the events once."""
     earlier = running_max(shift("event_time", -delay), include_current=False)
@@ -109,7 +121,7 @@ def _first_arrivals(events: DataFrame, config: FeatureConfig, *also_by: str) ->
     """The first `arrival` per pane and latest window end that an event `closes_until`."""
     pane_start = floor_to("event_time", config.pane).alias("pane_start")
     closes_until = floor_to(shift("event_time", -config.watermark_delay), config.pane).alias("closes_until")
-    return events.groupBy(pane_start, closes_until, *also_by).agg(F.min(F.struct(*EVENT_ARRIVAL)).alias("arrival"))
+    return events.groupBy(pane_start, closes_until, *also_by).agg(first_arrival().alias("arrival"))
 
 
 def _with_window_ends(panes: DataFrame, config: FeatureConfig, *marks: Column) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from featuretide.config import DEFAULTS, FeatureConfig
-from featuretide.jobs.backfill import backfill, backfill_from_messages, correct_stream
+from featuretide.jobs.backfill import backfill, correct_stream
 from featuretide.jobs.click_rate import NightlyClickRates, write_click_rate_report
 from featuretide.jobs.panes import ContentPanes
 from featuretide.operators.features import FEATURE_COLUMNS, content_branch, daily_user_features, user_branch
 from featuretide.operators.point_in_time import features_before_events, staleness_per_hour
 from featuretide.sources.inputs import DAILY_DUMP, EVENT_MESSAGES, METADATA_MESSAGES, USER_EVENTS, read_archive
 from featuretide.sources.topics import Topics
+from featuretide.streaming.feature_job import FeatureJob
 from featuretide.workspace import new_folder
 
 
@@ -26,10 +27,13 @@ def feature_backfill(
 def feature_backfill_from_topics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: FeatureConfig = DEFAULTS
 ) -> DataFrame:
-    """Rebuild the feature job's store in batch from the raw topics, with late events and open windows."""
-    events, metadata = EVENT_MESSAGES.read(spark, data_dir), METADATA_MESSAGES.read(spark, data_dir)
-    store = backfill_from_messages(events, metadata, output_dir or new_folder(spark, "backfill"), config)
-    return store.select(*FEATURE_COLUMNS)
+    """Rebuild the feature job's store and state in batch from the raw topics, so that the job can go on from there.
+
+    Late events count. The result is the store, and what the windows that are still open hold so far.
+    """
+    job = FeatureJob(spark, output_dir or new_folder(spark, "feature-job"), config)
+    job.rebuild(EVENT_MESSAGES.read(spark, data_dir), METADATA_MESSAGES.read(spark, data_dir))
+    return job.store.final_values().select(*FEATURE_COLUMNS).unionByName(job.windows.still_open())
 
 
 def late_event_corrections(
@@ -77,7 +81,7 @@ def click_rate_nightly_merge(spark: SparkSession, data_dir: str, output_dir: str
     """Merge the dumps one by one into stored hourly click rates, and return what each of them changed."""
     rates = NightlyClickRates(spark, output_dir or new_folder(spark, "nightly"))
     rates.merge(DAILY_DUMP.read(spark, data_dir))
-    return rates.table.changes()
+    return rates.changes()
 
 
 def features_at_event_time(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULTS) -> DataFrame:

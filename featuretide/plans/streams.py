@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from featuretide.config import DEFAULTS, FeatureConfig
 from featuretide.functions.instants import SECOND
+from featuretide.models.clicks import train_unless_saved
 from featuretide.operators.affinity import as_features
 from featuretide.operators.decoding import FEATURE_KEYS, BadTime, decode_features
 from featuretide.operators.features import FEATURE_COLUMNS, Branch, content_branch, user_branch
+from featuretide.plans.models import DEFAULT_CUTOFF
 from featuretide.sources.inputs import (
     CONTENT_METADATA,
     DAILY_DUMP,
     EVENT_MESSAGES,
     FEATURE_MESSAGES,
     FEATURE_RECORDS,
+    LOOKUP_REQUESTS,
     MESSAGE_ARRIVAL,
     METADATA_MESSAGES,
     USER_EVENTS,
@@ -23,10 +28,13 @@ from featuretide.sources.inputs import (
 from featuretide.sources.topics import Topics
 from featuretide.streaming.affinity import AffinityJob, BootstrappedAffinityJob
 from featuretide.streaming.board import BaselineComparisonJob, FeatureBoardJob
+from featuretide.streaming.click_scoring import ClickScoringJob
 from featuretide.streaming.events import ArchiveJob, EnrichmentJob, RetryFilterJob
 from featuretide.streaming.feature_job import FeatureJob
 from featuretide.streaming.ops_metrics import OpsMetricsJob
+from featuretide.streaming.point_lookup import PointLookupJob
 from featuretide.streaming.replay import rehearse_restart, run_live
+from featuretide.streaming.stall_monitor import StallMonitorJob
 from featuretide.streaming.windows import ClosedWindowJob, RevisedWindowJob
 from featuretide.workspace import materialize, new_folder
 
@@ -65,18 +73,18 @@ def feature_job_restart(
 
 
 def feature_job_on_broker(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, brokers: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, brokers: str | None = None, steps: int = 1
 ) -> DataFrame:
     """Run the feature job between topics on the real clock while the logs are sent, and return what it sent.
 
     The topics are on the Kafka `brokers`, or without them in folders. The catalogue is published before
-    the job starts and the events after, so the job needs both of its starting positions.
+    the job starts and the events after, in `steps` deliveries, so the job needs both of its starting positions.
     """
     folder = output_dir or new_folder(spark, "feature-job")
     topics = Topics.on_kafka(spark, brokers) if brokers else Topics.in_folder(spark, f"{folder}/topics")
     topics.metadata.publish(METADATA_MESSAGES.read(spark, data_dir), "catalogue")
     job = FeatureJob(spark, folder, interval=SECOND / 4, sink=topics.features, bad_time=BadTime.NOW)
-    run_live(job, topics, {topics.events: EVENT_MESSAGES.read(spark, data_dir)}, steps=1)
+    run_live(job, topics, {topics.events: EVENT_MESSAGES.read(spark, data_dir)}, steps)
     return decode_features(topics.features.read()).select("message_key", *FEATURE_KEYS)
 
 
@@ -147,6 +155,41 @@ def stream_ops_metrics(
     return job.metrics.read()
 
 
+def stream_stall_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: FeatureConfig = DEFAULTS
+) -> DataFrame:
+    """Record the slowest shard's lag every two seconds, also while nothing arrives."""
+    job = StallMonitorJob(spark, output_dir or new_folder(spark, "stalls"), config.watermark_delay)
+    job.start(USER_EVENTS.stream(spark, data_dir), USER_EVENTS.read(spark, data_dir)).awaitTermination()
+    return job.read()
+
+
+def stream_point_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the feature log as a table, and answer each arriving request by a lookup of its entity."""
+    job = PointLookupJob(spark, output_dir or new_folder(spark, "lookups"))
+    job.start(FEATURE_RECORDS.stream(spark, data_dir), LOOKUP_REQUESTS.stream(spark, data_dir)).awaitTermination()
+    return job.read()
+
+
+def stream_click_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Score each arriving event from the cutoff on with a saved click model and the features known at that moment.
+
+    `model_dir` is where `click_model` saved one. If there is none, it is first learned from the earlier events.
+    """
+    folder = output_dir or new_folder(spark, "scores")
+    model_dir = model_dir or f"{folder}/model"
+    train_unless_saved(*read_archive(spark, data_dir), cutoff, model_dir)
+    job = ClickScoringJob(spark, folder, model_dir, score_from=cutoff)
+    job.start(USER_EVENTS.stream(spark, data_dir), lambda: CONTENT_METADATA.read(spark, data_dir)).awaitTermination()
+    return job.scores.read()
+
+
 def stream_event_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the raw event stream in daily dumps, and return what they hold per hour."""
     job = ArchiveJob(spark, output_dir or new_folder(spark, "archive"))

@@ -2,6 +2,7 @@
 
 from featuretide.plans import shared_sql as sql
 from featuretide.plans.ingest_sql import ACCEPTED_FEATURES, DECODED_EVENTS, DECODED_VERSIONS
+from featuretide.plans.store_sql import SEARCHES, VALUES_WHEN_ASKED
 
 _DECODED = f"events AS (SELECT *, message_id AS event_id FROM ({DECODED_EVENTS})), versions AS ({DECODED_VERSIONS})"
 
@@ -16,6 +17,12 @@ SELECT * FROM ({sql.window_features(sql.with_watermark("events"), sql.ON_TIME)})
 UNION ALL BY NAME {sql.affinity_features("events", "versions")}
 """
 
+WINDOWS_OF_TIMED_EVENTS = f"""
+WITH {_DECODED}, timed AS (SELECT * FROM events WHERE NOT time_fallback)
+SELECT entity_id, feature_name, feature_value FROM ({sql.window_features(sql.with_watermark("timed"), sql.ON_TIME)})
+WHERE {_is_closed("timed")}
+"""
+
 STREAMED_BY_SLOWEST_SHARD = f"""
 WITH {_DECODED},
 sharded AS (SELECT events.*, shard_no FROM events JOIN event_messages USING (message_id)),
@@ -80,6 +87,35 @@ FROM (
     FROM polls WINDOW so_far AS (ORDER BY polled_at))
 """
 
+LAG_AT_EVERY_POLL = f"""
+WITH seen AS (
+    SELECT {sql.floor_to("arrived_at", "2 SECOND")} + INTERVAL 2 SECOND AS polled_at, shard_no, count(*) AS events,
+        max(arrived_at) AS arrived_at, max(event_time) AS event_time
+    FROM {sql.EVENTS} GROUP BY ALL),
+polls AS (SELECT unnest(generate_series(min(polled_at), max(polled_at), INTERVAL 2 SECOND)) AS polled_at FROM seen),
+shards AS (
+    SELECT polled_at, events, max(arrived_at) OVER so_far AS arrived_at, max(event_time) OVER so_far AS newest
+    FROM (SELECT polled_at, unnest((SELECT list(DISTINCT shard_no) FROM seen)) AS shard_no FROM polls)
+    LEFT JOIN seen USING (polled_at, shard_no) WINDOW so_far AS (PARTITION BY shard_no ORDER BY polled_at))
+SELECT *, greatest({sql.millis_between("low_watermark", "polled_at")}, 0) AS watermark_lag_ms
+FROM (
+    SELECT polled_at, coalesce(sum(events), 0)::BIGINT AS new_events,
+        {sql.millis_between("max(arrived_at)", "polled_at")} AS silent_ms,
+        CASE WHEN count(newest) = count(*) THEN min(newest) - INTERVAL 30 SECOND END AS low_watermark
+    FROM shards GROUP BY polled_at)
+"""
+
+_LISTED = "coalesce(list({} ORDER BY r.feature_name NULLS FIRST) FILTER (r.record_id IS NOT NULL), [])"
+
+ANSWERED_REQUESTS = f"""
+SELECT request_id, search_id AS entity_id, count(r.record_id) > 0 AS found,
+    {_LISTED.format("r.feature_name")} AS feature_names, {_LISTED.format("r.feature_value")} AS feature_values,
+    {_LISTED.format("r.computed_at")} AS computed_at
+FROM {SEARCHES} LEFT JOIN ({VALUES_WHEN_ASKED}) v USING (request_id)
+LEFT JOIN feature_records r ON r.record_id = v.record_id
+WHERE search_id <> '' GROUP BY request_id, search_id
+"""
+
 ARCHIVE_SUMMARY = f"""
 SELECT arrived_at::DATE AS dump_date, {sql.floor_to("event_time", "1 HOUR")} AS event_hour, count(*) AS events,
     count(DISTINCT user_id) AS users, count(*) FILTER (time_fallback) AS fallback_events,
@@ -99,6 +135,20 @@ FROM {sql.EVENTS} e ASOF LEFT JOIN {sql.last_per_key(sql.METADATA, "content_id,
     ON e.content_id = m.content_id AND e.arrived_at >= m.arrived_at
 """
 
+LIVE_CLICK_INPUTS = f"""
+WITH events AS (SELECT * FROM {sql.with_watermark(sql.EVENTS)}),
+counted AS (
+    SELECT events.*, category, CASE WHEN events.user_id IS NOT NULL AND category IS NOT NULL THEN
+        row_number() OVER (PARTITION BY events.user_id, category ORDER BY arrived_at, event_id) - 1 END AS affinity
+    FROM events JOIN ({ENRICHED_EVENTS}) USING (event_id))
+SELECT event_id, click_rate, avg_dwell_time, engagement_rate, category, affinity
+FROM counted e
+ASOF LEFT JOIN ({sql.user_windows("events", sql.ON_TIME)}) u ON e.user_id = u.user_id AND watermark >= u.window_end
+ASOF LEFT JOIN ({sql.content_windows("events", sql.ON_TIME)}) c
+    ON e.content_id = c.content_id AND watermark >= c.window_end
+WHERE event_time >= TIMESTAMP '2025-03-10'
+"""
+
 BASELINE_COMPARISONS = f"""
 WITH baselines AS (SELECT user_id AS entity_id, {sql.CLICK_COLUMNS} FROM daily_dump GROUP BY ALL)
 SELECT record_id, entity_id, {sql.plain_decimal("feature_value")} AS live_value,

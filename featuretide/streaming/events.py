@@ -13,9 +13,9 @@ from featuretide.functions.instants import HOUR, floor_to, format_iso, utc_date
 from featuretide.jobs.ingest import Landed, with_outcome
 from featuretide.operators.decoding import decode_events
 from featuretide.operators.features import event_sums
-from featuretide.operators.joins import is_small, join_lookup, join_on
+from featuretide.operators.joins import is_small, join_lookup
 from featuretide.operators.metadata import with_version_at_arrival
-from featuretide.operators.ranking import top_per_key
+from featuretide.operators.watermarks import first_arrival
 from featuretide.sources.inputs import EVENT_ARRIVAL
 from featuretide.sources.stored import AppendTable
 from featuretide.streaming.runner import StreamingJob
@@ -59,12 +59,11 @@ class ArchiveJob(StreamingJob):
 class RetryFilterJob(StreamingJob):
     """Passes on the first arrival of each event, however long after it a retry comes.
 
-    No event may be forgotten, so a state store would grow into a second copy of the log on the executors.
-    The output table is the memory instead. Copies share their event time, so a micro-batch is compared only
-    with the stored days in which it has events.
+    Each event is a key in Spark's state store, on disk, so a micro-batch costs one lookup per event of its own,
+    however long the history is. No key is ever forgotten.
     """
 
-    IDENTITY = ("event_date", "event_time", "user_id", "content_id", "event_type", "dwell_time_ms")
+    IDENTITY = ("event_time", "user_id", "content_id", "event_type", "dwell_time_ms")
     SCHEMA = (
         "event_id bigint, arrived_at timestamp, user_id string, content_id string, event_type string, "
         "dwell_time_ms bigint, event_time timestamp, event_date date"
@@ -75,24 +74,23 @@ class RetryFilterJob(StreamingJob):
         self.first_arrivals = AppendTable(spark, f"{folder}/events", self.SCHEMA)
 
     def start(self, events: DataFrame) -> StreamingQuery:
-        dated = events.withColumn("event_date", utc_date("event_time"))
-        return self._start_batches(dated.select(*EVENT_ARRIVAL, *self.IDENTITY), self._process)
-
-    def _process(self, batch: DataFrame, label: str) -> None:
-        # `dropDuplicates` would keep any copy, not the first.
-        new = top_per_key(batch, self.IDENTITY, [F.asc(name) for name in EVENT_ARRIVAL], places=1)
-        if self.first_arrivals.labels():
-            new = join_on(new, self._possible_copies(batch).hint("merge"), self.IDENTITY, "left_anti", match_nulls=True)
+        # `dropDuplicates` would keep any copy in a micro-batch, not the first. The time is that of the micro-batch,
+        # so an event is new if all its copies so far have the same.
+        copies = events.withColumn("read_at", F.current_timestamp()).groupBy(*self.IDENTITY)
+        seen = copies.agg(first_arrival().alias("first"), (F.min("read_at") == F.max("read_at")).alias("is_new"))
+        return self._start_updates(seen, self.first_arrivals, self._append_new)
+
+    def _append_new(self, seen: DataFrame, label: str) -> None:
+        new = seen.where("is_new").select("first.*", *self.IDENTITY, utc_date("event_time").alias("event_date"))
         self.first_arrivals.append(new, label, partition_by=["event_date"])
 
-    def _possible_copies(self, batch: DataFrame) -> DataFrame:
-        """The stored events of the batch's days; for a small batch only its own, so that no day is shuffled."""
-        day = F.coalesce(F.col("event_date").cast("string"), F.lit("untimed"))
-        days = [name for (name,) in batch.select(day).distinct().collect()]
-        stored, identities = self.first_arrivals.read().where(day.isin(days)), batch.select(*self.IDENTITY)
-        if is_small(identities):
-            return join_on(stored, F.broadcast(identities), self.IDENTITY, "left_semi", match_nulls=True)
-        return stored
+
+def enrich_batch(events: DataFrame, versions: DataFrame) -> DataFrame:
+    """`with_version_at_arrival` for a micro-batch. Of a large catalogue, only the batch's items are shuffled."""
+    if not is_small(versions):
+        items = materialize(events.select("content_id").distinct())
+        versions = materialize(join_lookup(versions, items, ["content_id"], "left_semi"))
+    return with_version_at_arrival(events, versions)
 
 
 class EnrichmentJob(StreamingJob):
@@ -111,11 +109,7 @@ class EnrichmentJob(StreamingJob):
         """`read_metadata` is called for each micro-batch, so the job sees versions published while it runs."""
 
         def process(batch: DataFrame, label: str) -> None:
-            versions = read_metadata()
-            if not is_small(versions):
-                items = materialize(batch.select("content_id").distinct())
-                versions = materialize(join_lookup(versions, items, ["content_id"], "left_semi"))
-            enriched = with_version_at_arrival(batch, versions)
+            enriched = enrich_batch(batch, read_metadata())
             self.enriched.append(enriched.withColumnRenamed("arrived_at", "proctime"), label)
 
         return self._start_batches(events.select(*EVENT_ARRIVAL, "user_id", "content_id"), process)

@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featuretide.config import DEFAULTS, FeatureConfig
 from featuretide.operators.affinity import as_features
 from featuretide.operators.decoding import BadTime
+from featuretide.sources.inputs import MESSAGE_ARRIVAL
+from featuretide.sources.stored import SnapshotTable
 from featuretide.sources.topics import Topic
 from featuretide.streaming.affinity import AffinityCounts
 from featuretide.streaming.feature_store import FeatureStore
 from featuretide.streaming.messages import Quarantine, decode_both, split_batch
 from featuretide.streaming.open_windows import OpenWindows
 from featuretide.streaming.runner import StreamingJob
-from featuretide.workspace import cached, side_by_side
+from featuretide.workspace import cached, materialize, scratch_scope, side_by_side
+
+REBUILD = "rebuild"
 
 
 class FeatureJob(StreamingJob):
@@ -43,15 +49,35 @@ class FeatureJob(StreamingJob):
         strict: bool = False,
         shards: DataFrame | None = None,
     ) -> None:
-        windows = [config.user_windows, config.content_windows]
-        super().__init__(spark, folder, interval, windows=windows, waits_for_shards=shards is not None)
+        super().__init__(spark, folder, interval, waits_for_shards=shards is not None, **vars(config))
         self.store = FeatureStore(spark, f"{folder}/store", sink)
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
         self.windows = OpenWindows(spark, f"{folder}/windows", config, shards)
         self.affinity = AffinityCounts(spark, f"{folder}/affinity")
+        self._rebuilt_from = SnapshotTable(
+            spark, f"{folder}/rebuilt_from", "topic string, arrived_at timestamp, message_id bigint"
+        )
         self._bad_time = bad_time
         self._strict = strict
 
+    def rebuild(self, event_messages: DataFrame, metadata_messages: DataFrame) -> None:
+        """Recover, in a new folder, the store and all state in batch from the topics' messages so far.
+
+        No event among them is dropped as late. The job can then be started on the same topics from their
+        beginning, and skips exactly these messages. A rebuild that is finished is not done again.
+        """
+        if self.store.log.labels() - {REBUILD}:
+            raise ValueError(f"{self.folder} has been streamed into; rebuild into a new folder")
+        if REBUILD not in self.store.log.labels():
+            with scratch_scope(self.spark):
+                decoded = materialize(decode_both(event_messages, metadata_messages, self._bad_time, self._strict))
+                # The topics may have grown since an interrupted attempt, whose finished writes stay.
+                if self._rebuilt_from.labels():
+                    decoded = self._matched_with_rebuild(decoded, "left_semi")
+                self._rebuilt_from.replace(decoded, REBUILD)
+                self.store.record(self._features(decoded, REBUILD, drop_late=False), REBUILD)
+        self.store.serve(REBUILD)
+
     def start(self, event_messages: DataFrame, metadata_messages: DataFrame) -> StreamingQuery:
         """Start on two streams of raw messages."""
         decoded = decode_both(event_messages, metadata_messages, self._bad_time, self._strict)
@@ -59,20 +85,41 @@ class FeatureJob(StreamingJob):
 
     def subscribe(self, events: Topic, metadata: Topic, consumer: str = "feature-job") -> StreamingQuery:
         """Start on two topics: new events only, but the whole catalogue, since old items get new events."""
+        if self._rebuilt_from.labels():
+            return self.start(events.stream_from_earliest(), metadata.stream_from_earliest())
         return self.start(events.stream_from_latest(consumer), metadata.stream_from_earliest())
 
     def process(self, batch: DataFrame, label: str) -> None:
         """Handle one micro-batch of decoded messages. One whose records are logged already is not read again."""
         if label not in self.store.log.labels():
-            self.store.record(self._features(batch, label), label)
+            with cached(batch):
+                features = self._features(self._without_rebuilt(batch), label)
+            self.store.record(features, label)
         self.store.serve(label)
 
-    def _features(self, batch: DataFrame, label: str) -> DataFrame:
-        with cached(batch):
-            events, metadata = split_batch(self.quarantine.sift(batch, label))
-            windowed, affinity = side_by_side(
-                self.spark,
-                lambda: self.windows.advance(events.withColumnRenamed("message_id", "event_id"), label),
-                lambda: as_features(self.affinity.advance(events, metadata, label)),
-            )
+    def _features(self, batch: DataFrame, label: str, drop_late: bool = True) -> DataFrame:
+        events, metadata = split_batch(self.quarantine.sift(batch, label))
+        events = events.withColumnRenamed("message_id", "event_id")
+        has_own_time = ~F.col("time_fallback") if self._bad_time == BadTime.NOW else None
+        windowed, affinity = side_by_side(
+            self.spark,
+            lambda: self.windows.advance(events, label, has_own_time, drop_late),
+            lambda: as_features(self.affinity.advance(events, metadata, label)),
+        )
         return windowed.unionByName(affinity, allowMissingColumns=True)
+
+    def _without_rebuilt(self, batch: DataFrame) -> DataFrame:
+        """Only a micro-batch that reaches back to the time of a rebuild has to be compared with its messages."""
+        if self._rebuilt_until is None or batch.where(F.unix_micros("arrived_at") <= self._rebuilt_until).isEmpty():
+            return batch
+        return materialize(self._matched_with_rebuild(batch, "left_anti"))
+
+    def _matched_with_rebuild(self, messages: DataFrame, how: str) -> DataFrame:
+        return messages.join(self._rebuilt_from.read().hint("merge"), ["topic", *MESSAGE_ARRIVAL], how)
+
+    @cached_property
+    def _rebuilt_until(self) -> int | None:
+        if not self._rebuilt_from.labels():
+            return None
+        [(last_arrival,)] = self._rebuilt_from.read().agg(F.unix_micros(F.max("arrived_at"))).collect()
+        return last_arrival

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from featuretide.operators.encoding import encode_features
 from featuretide.operators.features import FEATURE_KEY
-from featuretide.operators.lookups import search_store
+from featuretide.operators.lookups import EVERYTHING, search_id
 from featuretide.operators.ranking import latest_per_key
 from featuretide.sources.stored import AppendTable, KeyedTable
 from featuretide.sources.topics import Topic
 
 
+def search_table(latest: KeyedTable, search_text: str | None) -> DataFrame:
+    """Answer one search from a table of latest values. Unless it is empty, only the entity's bucket is read."""
+    [(entity_id,)] = latest.spark.range(1).select(search_id(F.lit(search_text).cast("string"))).collect()
+    return latest.read() if entity_id == EVERYTHING else latest.look_up(entity_id)
+
+
 class FeatureStore:
     """Every record in `log`, typed and as a keyed JSON message, and the newest of each key in `latest`."""
 
@@ -46,4 +52,4 @@ class FeatureStore:
 
     def search(self, search_text: str | None) -> DataFrame:
         """The latest features of one entity, or of all for an empty search."""
-        return search_store(self.latest.read(), search_text)
+        return search_table(self.latest, search_text)

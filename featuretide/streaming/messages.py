@@ -28,7 +28,7 @@ def decode_both(
     event_messages: DataFrame, metadata_messages: DataFrame, bad_time: BadTime = BadTime.ARRIVAL, strict: bool = False
 ) -> DataFrame:
     """Decode and merge the raw topics. Of the metadata only the item and its category are needed."""
-    events = decode_events(event_messages, bad_time, strict).drop("message_key", "time_fallback")
+    events = decode_events(event_messages, bad_time, strict).drop("message_key")
     versions = decode_versions(metadata_messages).drop("shard_no", "message_key", "creator_id", "publish_timestamp")
     return without_usable_payloads(merge_streams(events, versions))
 

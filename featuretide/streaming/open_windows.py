@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from featuretide.config import DEFAULTS, FeatureConfig
 from featuretide.functions.instants import floor_to, lag_millis, micros, micros_between, shift
 from featuretide.operators.features import Branch, branches, union_all
-from featuretide.operators.watermarks import is_dropped, missed_windows, slowest_shard_closings, with_closed_until
+from featuretide.operators.watermarks import (
+    is_dropped,
+    missed_windows,
+    slowest_shard_closings,
+    window_closings,
+    with_closed_until,
+)
 from featuretide.sources.inputs import EVENT_ARRIVAL
 from featuretide.sources.stored import CounterTable, KeyedTable, SnapshotTable
 from featuretide.workspace import side_by_side
@@ -81,8 +87,8 @@ class OpenPanes:
         panes = self.branch.panes(judged.where(missed < windows.overlap), missed.alias("missed"))
         return self.table.upsert(panes, label, expired=shift("pane_start", windows.size) <= earlier_watermark)
 
-    def closed_between(self, earlier_watermark: Column, watermark: Column) -> DataFrame:
-        """The feature records of the windows that `watermark` closes and the earlier one, if any, did not."""
+    def counts_between(self, earlier_watermark: Column, watermark: Column) -> DataFrame:
+        """The sums of the windows that `watermark` closes and the earlier one, if any, did not."""
         windows, pane_start, window_end = self.branch.windows, F.col("pane_start"), F.col("window_end")
         first_start = shift(floor_to(earlier_watermark, windows.slide), windows.slide - windows.size)
         last_end = floor_to(watermark, windows.slide)
@@ -91,7 +97,7 @@ class OpenPanes:
         )
         closes_now = (first_start.isNull() | (F.col("window_start") >= first_start)) & (window_end <= last_end)
         came_in_time = micros_between(pane_start, window_end) > F.col("missed").cast("long") * micros(windows.slide)
-        return self.branch.records(self.branch.merge_panes(panes, closes_now & came_in_time))
+        return self.branch.merge_panes(panes, closes_now & came_in_time)
 
 
 class OpenWindows:
@@ -115,20 +121,46 @@ class OpenWindows:
         self.panes = [OpenPanes(spark, f"{folder}/{branch.name}", branch) for branch in branches(config)]
         self.progress = KeyedTable(spark, f"{folder}/progress", self.PROGRESS, ["batch"])
 
-    def advance(self, events: DataFrame, label: str) -> DataFrame:
-        """Count a micro-batch, once per label, and return the features of the windows that it closed."""
+    def advance(
+        self, events: DataFrame, label: str, has_own_time: Column | None = None, drop_late: bool = True
+    ) -> DataFrame:
+        """`count` a micro-batch, and return the features of the windows that it closed."""
+        return self._records_between(*self.count(events, label, has_own_time, drop_late))
+
+    def still_open(self) -> DataFrame:
+        """The features that the open windows have so far."""
+        end_of_time = F.timestamp_micros(F.lit(2**62))
+        return self._records_between(highest(self.progress.read_unmerged())["watermark"], end_of_time)
+
+    def lag_now(self) -> DataFrame:
+        """The watermark, and how far it is behind the real clock at this moment, whether or not the job is running."""
+        newest = self.progress.read_unmerged().agg(F.max("watermark").alias("watermark"))
+        return newest.withColumn("watermark_lag_ms", lag_millis("watermark", F.current_timestamp()))
+
+    def count(
+        self, events: DataFrame, label: str, has_own_time: Column | None = None, drop_late: bool = True
+    ) -> tuple[Column, Column]:
+        """Count a micro-batch, once per label, and return the watermark before and after it.
+
+        Given `has_own_time`, only those events move the watermark. Without `drop_late`, it moves only at the end.
+        """
         earlier = highest(self.progress.read_unmerged(before=label), *self._counters)
+        clock = F.col("event_time") if has_own_time is None else F.when(has_own_time, F.col("event_time"))
+        clocked = events.withColumn("event_time", clock)
         if self._shard_times is None:
-            closings, time_reached = None, F.max("event_time")
+            closings, time_reached = window_closings(clocked, self._config), F.max(clock)
         else:
-            closings, time_reached = self._shard_times.advance(events, label)
-        judged = judge_batch(events, earlier["watermark"], self._config, closings)
+            closings, time_reached = self._shard_times.advance(clocked, label)
+        judged = judge_batch(events, earlier["watermark"], self._config, closings if drop_late else closings.limit(0))
         reached, *_ = side_by_side(
             events.sparkSession,
             partial(self._record_progress, judged, time_reached, label, earlier),
             *(partial(panes.add, judged, label, earlier["watermark"]) for panes in self.panes),
         )
-        return union_all(panes.closed_between(earlier["watermark"], reached) for panes in self.panes)
+        return earlier["watermark"], reached
+
+    def _records_between(self, earlier_watermark: Column, watermark: Column) -> DataFrame:
+        return union_all(own.branch.records(own.counts_between(earlier_watermark, watermark)) for own in self.panes)
 
     def _record_progress(
         self, judged: DataFrame, time_reached: Column, label: str, earlier: Mapping[str, Column]

@@ -39,7 +39,7 @@ class OpsMetricsJob(StreamingJob):
         poll_every: timedelta = 2 * SECOND,
         interval: timedelta | None = None,
     ) -> None:
-        super().__init__(spark, folder, interval)
+        super().__init__(spark, folder, interval, poll_every=poll_every, **vars(config))
         self.metrics = KeyedTable(spark, f"{folder}/metrics", self.SCHEMA, ["polled_at"])
         self._config = config
         self._poll_every = poll_every

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from featuretide.functions.instants import interval_text
 from featuretide.session import shuffle_width
 from featuretide.sources.folders import Folder
+from featuretide.sources.stored import StoredTable
 from featuretide.workspace import scratch_scope
 
 # State goes to disk rather than the heap, and a micro-batch uploads only what it changed.
@@ -51,6 +52,20 @@ class StreamingJob:
 
         return self._start(stream.writeStream.outputMode(output_mode).foreachBatch(process_batch))
 
+    def _start_updates(
+        self, aggregate: DataFrame, table: StoredTable, write: Callable[[DataFrame, str], object]
+    ) -> StreamingQuery:
+        """Have `write` put into `table` the rows of a streaming aggregate that each micro-batch changes."""
+
+        def process(changed: DataFrame, label: str) -> None:
+            if label in table.labels():
+                # The rows are stored already, but Spark saves its state only for a batch that is read.
+                changed.write.format("noop").mode("append").save()
+            else:
+                write(changed, label)
+
+        return self._start_batches(aggregate, process, output_mode="update")
+
     def _start_file_sink(self, stream: DataFrame, path: str, *partition_by: str) -> StreamingQuery:
         """Append the stream to Parquet files. The sink's own log makes each row appear once."""
         writer = stream.writeStream.format("parquet").option("path", path)

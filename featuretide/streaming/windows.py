@@ -9,12 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featuretide.config import DEFAULTS
-from featuretide.functions.instants import interval_text
-from featuretide.operators.features import WINDOW, Branch
+from featuretide.functions.instants import interval_text, shift
+from featuretide.operators.features import WINDOW, Branch, with_rates
 from featuretide.sources.stored import KeyedTable
 from featuretide.streaming.runner import StreamingJob
 
 
+def head_start(branch: Branch) -> timedelta:
+    """Whole windows of about ten thousand years. Spark's watermark starts at 1970, and drops whatever is older."""
+    return timedelta(days=3_650_000) // branch.windows.size * branch.windows.size
+
+
+def _watermarked_counts(events: DataFrame, branch: Branch, delay: timedelta) -> DataFrame:
+    """The sums per entity and window. Times are moved by `head_start` on the way in, and back on the way out."""
+    moved = events.where(branch.takes_event).withColumn("event_time", shift("event_time", head_start(branch)))
+    counts = branch.counts(moved.withWatermark("event_time", interval_text(delay)))
+    return counts.withColumns({bound: shift(bound, -head_start(branch)) for bound in WINDOW})
+
+
 def _window_schema(branch: Branch) -> str:
     return ", ".join([*(f"{name} timestamp" for name in WINDOW), *(f"{name} bigint" for name in branch.sums)])
 
@@ -33,14 +45,12 @@ class ClosedWindowJob(StreamingJob):
         delay: timedelta = DEFAULTS.watermark_delay,
         interval: timedelta | None = None,
     ) -> None:
-        super().__init__(spark, folder, interval, branch=branch.name, windows=branch.windows)
+        super().__init__(spark, folder, interval, branch=branch.name, windows=branch.windows, delay=delay)
         self.branch = branch
         self.delay = delay
 
     def start(self, events: DataFrame) -> StreamingQuery:
-        branch = self.branch
-        watermarked = events.where(branch.takes_event).withWatermark("event_time", interval_text(self.delay))
-        records = branch.records(branch.counts(watermarked), *branch.sums)
+        records = self.branch.records(_watermarked_counts(events, self.branch, self.delay), *self.branch.sums)
         return self._start_file_sink(records.withColumn("computed_at", F.current_timestamp()), f"{self.folder}/records")
 
     def records(self) -> DataFrame:
@@ -72,7 +82,7 @@ class RevisedWindowJob(StreamingJob):
         horizon: timedelta | None = None,
         interval: timedelta | None = None,
     ) -> None:
-        super().__init__(spark, folder, interval, branch=branch.name, windows=branch.windows)
+        super().__init__(spark, folder, interval, branch=branch.name, windows=branch.windows, horizon=horizon)
         self.branch = branch
         self.horizon = horizon
         features = ", ".join(f"{name} string" for name in branch.features)
@@ -80,13 +90,6 @@ class RevisedWindowJob(StreamingJob):
         self.table = KeyedTable(spark, f"{folder}/windows", schema, [branch.entity, "window_start"])
 
     def start(self, events: DataFrame) -> StreamingQuery:
-        if self.horizon is not None:
-            events = events.withWatermark("event_time", interval_text(self.horizon))
-        return self._start_batches(self.branch.values(events), self._upsert, output_mode="update")
-
-    def _upsert(self, changed: DataFrame, label: str) -> None:
-        if label in self.table.labels():
-            # The rows are stored already, but Spark saves its state only for a batch that is read.
-            changed.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(changed, label)
+        branch, horizon = self.branch, self.horizon
+        counts = branch.counts(events) if horizon is None else _watermarked_counts(events, branch, horizon)
+        return self._start_updates(with_rates(counts, *branch.features), self.table, self.table.upsert)

@@ -30,6 +30,8 @@ STATED_RESULTS = {
     streams.affinity_bootstrap_stream: streams_sql.BOOTSTRAPPED_AFFINITY,
     streams.stream_feature_board: streams_sql.FEATURE_BOARD,
     streams.stream_ops_metrics: streams_sql.OPS_METRICS,
+    streams.stream_stall_monitor: streams_sql.LAG_AT_EVERY_POLL,
+    streams.stream_point_lookup: streams_sql.ANSWERED_REQUESTS,
     streams.stream_event_archive: streams_sql.ARCHIVE_SUMMARY,
     streams.stream_event_retry_filter: streams_sql.FIRST_ARRIVALS,
     streams.stream_event_enrichment: streams_sql.ENRICHED_EVENTS,

@@ -16,6 +16,7 @@ TESTED_OTHERWISE = {
     "feature_value_quantiles",
     "watermark_lag_quantiles",
     "affinity_segments",
+    "stream_click_scoring",
     "click_model",
     "click_model_fresh_vs_nightly",
     "learned_recommendations",

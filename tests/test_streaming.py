@@ -10,17 +10,31 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from featuretide import FeatureConfig, Windows
+from featuretide.functions.instants import shift
 from featuretide.jobs.click_rate import write_click_rate_report
-from featuretide.operators.features import FEATURE_COLUMNS, user_branch, window_features
+from featuretide.operators.features import FEATURE_COLUMNS, content_branch, user_branch, window_features
 from featuretide.operators.watermarks import with_closed_until
-from featuretide.plans import ingest_sql, shared_sql, streams, streams_sql
+from featuretide.plans import features, ingest_sql, shared_sql, streams, streams_sql
 from featuretide.sources import inputs
+from featuretide.sources.stored import BUCKET_SIZE_SETTING, KeyedTable
+from featuretide.streaming.affinity import AffinityCounts
 from featuretide.streaming.events import ArchiveJob
 from featuretide.streaming.feature_job import FeatureJob
 from featuretide.streaming.open_windows import OpenWindows
-from featuretide.streaming.windows import ClosedWindowJob
+from featuretide.streaming.windows import ClosedWindowJob, head_start
 from tests.stated_results import STATED_RESULTS
-from tests.support import add_file, assert_matches_sql, at, frame, records, run_sql, settings, tuples
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    at,
+    bytes_scanned,
+    frame,
+    records,
+    run_sql,
+    settings,
+    sorted_rows,
+    tuples,
+)
 
 # Each job with the tables that reach it bit by bit.
 STREAMED_TABLES = {
@@ -31,6 +45,7 @@ STREAMED_TABLES = {
     streams.affinity_bootstrap_stream: [inputs.EVENT_MESSAGES, inputs.METADATA_MESSAGES],
     streams.stream_feature_board: [inputs.FEATURE_MESSAGES],
     streams.stream_ops_metrics: [inputs.USER_EVENTS],
+    streams.stream_stall_monitor: [inputs.USER_EVENTS],
     streams.stream_event_archive: [inputs.EVENT_MESSAGES],
     streams.stream_event_retry_filter: [inputs.USER_EVENTS],
     streams.stream_event_enrichment: [inputs.USER_EVENTS],
@@ -63,6 +78,11 @@ def forget_last_commit(job_dir):
         (commits / name).unlink(missing_ok=True)
 
 
+def open_window_starts(spark, job_dir, branch):
+    state = spark.read.format("statestore").load(f"{job_dir}/checkpoint")
+    return [start for (start,) in tuples(state.select(shift("key.window.start", -head_start(branch))))]
+
+
 def event(event_id, time, kind="view"):
     return event_id, 0, at("20:00:00"), "u", "c", kind, 1000, at(time)
 
@@ -149,8 +169,69 @@ def test_a_window_is_written_once_when_it_closes_and_then_forgotten(spark, tmp_p
     assert run(event(3, "10:45:00", "click"), event(4, "11:00:30")) == closed
     assert run(event(5, "10:50:00", "click")) == closed
 
-    state = spark.read.format("statestore").load(f"{tmp_path}/job/checkpoint")
-    assert tuples(state, "key.window.start") == [(at("11:00:00"),)]
+    assert open_window_starts(spark, f"{tmp_path}/job", user_branch()) == [at("11:00:00")]
+
+
+def test_a_sliding_window_is_written_once_across_restarts_and_then_forgotten(spark, tmp_path):
+    def run(*new_events):
+        add_file(tmp_path, inputs.USER_EVENTS, new_events)
+        windows = streams.stream_content_features(spark, str(tmp_path), f"{tmp_path}/job")
+        return tuples(windows, "window_start", "engagement_rate")
+
+    # Spark's own watermark would drop all of these, as they lie before 1970.
+    day = "1969-07-20"
+    first = [(at(f"{day} 09:50:00"), "0.00")]
+    assert run(event(1, f"{day} 10:01:00"), event(2, f"{day} 10:05:30", "click")) == first
+    forget_last_commit(f"{tmp_path}/job")
+    later = run(event(3, f"{day} 10:02:00", "like"), event(4, f"{day} 10:15:30", "click"))
+    assert later == [*first, (at(f"{day} 09:55:00"), "1.00"), (at(f"{day} 10:00:00"), "1.00")]
+    still_open = [at(f"{day} 10:{minute:02}:00") for minute in (5, 10, 15)]
+    assert open_window_starts(spark, f"{tmp_path}/job", content_branch()) == still_open
+
+
+def test_a_small_batch_reads_about_as_much_of_a_long_history_as_of_a_short_one(spark, tmp_path, monkeypatch):
+    def recorded_scan(table, *arguments):
+        rows = scan(table, *arguments)
+        scanned.append(bytes_scanned(rows))
+        return rows
+
+    def advance(counts, items, label):
+        rows = spark.range(items).select(F.md5(F.col("id").cast("string")).alias("content_id"))
+        rows = rows.withColumns({"user_id": F.md5("content_id"), "category": F.lit("news")})
+        return counts.advance(rows, rows, label)
+
+    scan, scanned, totals = KeyedTable._scan_buckets, [], []
+    monkeypatch.setattr(KeyedTable, "_scan_buckets", recorded_scan)
+    for items in (2_000, 40_000):
+        counts = AffinityCounts(spark, f"{tmp_path}/{items}")
+        with settings(spark, {BUCKET_SIZE_SETTING: "100000"}):
+            advance(counts, items, "history")
+            advance(counts, 1, "first")
+            scanned.clear()
+            assert tuples(advance(counts, 1, "second"), "affinity") == [(9,)]
+        totals.append(sum(scanned))
+    assert totals[1] < 1.5 * totals[0]
+
+
+def test_a_job_rebuilt_from_half_the_messages_goes_on_like_an_unbroken_one(spark, odd_tables, tmp_path):
+    data_dir, job_dir = f"{tmp_path}/data", f"{tmp_path}/job"
+    steps = deliver(odd_tables, data_dir, STREAMED_TABLES[streams.feature_job_stream], steps=2)
+    next(steps)
+    features.feature_backfill_from_topics(spark, data_dir, job_dir)
+    next(steps)
+    resumed = streams.feature_job_stream(spark, data_dir, job_dir)
+
+    # The rebuild counts late events, so it may have more windows, and other values in those that it closed.
+    unbroken = run_sql(odd_tables, f"SELECT * EXCLUDE (feature_value) FROM ({streams_sql.STREAMED_FEATURES})")
+    keys = sorted_rows(resumed.drop("feature_value"))
+    assert len(set(keys)) == len(keys)
+    assert set(keys) >= set(sorted_rows(unbroken))
+    job = FeatureJob(spark, job_dir)
+    [(rebuilt_until,)] = tuples(job.windows.progress.read().where("batch = 'rebuild'"), "watermark")
+    later = f"SELECT * FROM ({streams_sql.STREAMED_FEATURES}) WHERE window_end > '{rebuilt_until:%F %T}'"
+    assert_matches_sql(resumed.where(F.col("window_end") > rebuilt_until), odd_tables, later)
+    served = f"SELECT * FROM ({streams_sql.LATEST_STREAMED_FEATURES}) WHERE entity_id = 'hot'"
+    assert_matches_sql(job.store.search("hot").drop("computed_at"), odd_tables, served)
 
 
 def test_a_stalled_shard_holds_its_windows_open_across_batches(spark, tmp_path):
@@ -169,8 +250,7 @@ def test_a_stalled_shard_holds_its_windows_open_across_batches(spark, tmp_path):
     assert tuples(windows.progress.read(), "batch", "watermark", "user_late_dropped")[-1][1:] == (at("11:00:00"), 1)
 
 
-@pytest.mark.usefixtures("no_broadcasts")
-def test_retries_are_looked_for_only_in_the_days_of_their_event_times(spark, tmp_path):
+def test_retries_are_recognised_without_reading_the_stored_events(spark, tmp_path):
     def run(*new_events):
         add_file(tmp_path, inputs.USER_EVENTS, new_events)
         return streams.stream_event_retry_filter(spark, str(tmp_path), f"{tmp_path}/job")
@@ -179,12 +259,14 @@ def test_retries_are_looked_for_only_in_the_days_of_their_event_times(spark, tmp
         return event_id, 0, at("20:00:00"), None, None, None, None, None
 
     run(event(1, "2025-03-01 10:00:00"), event(3, "10:00:00"), event(2, "10:00:00"), untimed(4))
-    [old_day] = tmp_path.glob("job/events/*/event_date=2025-03-01/*.parquet")
-    content = old_day.read_bytes()
-    # Made-up damage, so that reading the old day would fail the job.
-    old_day.write_bytes(bytes(len(content)))
+    stored = {path: path.read_bytes() for path in tmp_path.glob("job/events/*/event_date=*/*.parquet")}
+    assert len(stored) == 3
+    # Made-up damage, so that reading any stored event would fail the job.
+    for path, content in stored.items():
+        path.write_bytes(bytes(len(content)))
     first_arrivals = run(event(5, "10:00:00"), event(6, "10:00:01"), untimed(7))
-    old_day.write_bytes(content)
+    for path, content in stored.items():
+        path.write_bytes(content)
     assert tuples(first_arrivals, "event_id") == [(1,), (2,), (4,), (6,)]
 
 
@@ -212,8 +294,21 @@ def test_a_job_refuses_to_resume_with_other_windows_or_without_its_checkpoint(sp
         run(tmp_path / "copy")
 
 
+@pytest.mark.parametrize(
+    "job",
+    [streams.feature_job_stream, streams.stream_ops_metrics, streams.stream_user_features, streams.stream_stall_monitor],
+    ids=lambda job: job.__name__,
+)
+def test_a_job_refuses_to_resume_with_another_delay(spark, tmp_path, job):
+    for table in inputs.INPUT_TABLES:
+        Path(table.path(str(tmp_path))).mkdir()
+    job(spark, str(tmp_path), f"{tmp_path}/job")
+    with pytest.raises(ValueError, match="started with .*0:00:30.* not .*0:00:45"):
+        job(spark, str(tmp_path), f"{tmp_path}/job", FeatureConfig(watermark_delay=timedelta(seconds=45)))
+
+
 def test_the_job_between_topics_sends_keyed_records_on_the_real_clock(spark, odd_tables):
-    sent = streams.feature_job_on_broker(spark, odd_tables)
+    sent = streams.feature_job_on_broker(spark, odd_tables, steps=3)
     assert sent.where(F.col("computed_at") < F.current_timestamp() - F.expr("interval 1 hour")).count() == 0
     assert sent.where(~F.get_json_object("message_key", "$.entity_id").eqNullSafe(F.col("entity_id"))).count() == 0
 
@@ -224,6 +319,11 @@ def test_the_job_between_topics_sends_keyed_records_on_the_real_clock(spark, odd
     replayed = f"SELECT entity_id, feature_name, feature_value FROM ({streams_sql.STREAMED_FEATURES})"
     assert_matches_sql(final, odd_tables, f"{replayed} WHERE {is_affinity}")
 
+    # Events without a readable time fall in today's windows, which stay open, and close none of the others.
+    windowed = sent.where(f"not ({is_affinity})").select("entity_id", "feature_name", "feature_value")
+    assert windowed.select("feature_name").distinct().count() == 3
+    assert_matches_sql(windowed, odd_tables, streams_sql.WINDOWS_OF_TIMED_EVENTS)
+
 
 def test_the_running_job_records_its_own_watermark_lag_and_drops(spark, odd_tables):
     progress = sorted(records(streams.live_progress_metrics(spark, odd_tables)), key=lambda row: row["recorded_at"])
