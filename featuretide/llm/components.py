@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _flattened(edges: DataFrame) -> DataFrame:
-    """A node's parent is its smallest neighbour. The node and its other smaller neighbours go to the parent's parent."""
+    """A node's parent is its smallest neighbour. The node and its other smaller neighbours go to its grandparent."""
     parents = group_totals(edges, "node", parent=F.min("smaller"))
     node = F.when(F.col("smaller") == F.col("parent"), F.col("node")).otherwise(F.col("smaller"))
     hooked = join_skewed(edges, parents, "node").select(node.alias("node"), "parent")

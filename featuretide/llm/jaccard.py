@@ -65,7 +65,7 @@ def jaccard_components(
 
     `class_id` is the smallest id with the same set, and `component_id` the smallest that links lead to. Rows that
     share an id are one node with the links of them all. A row with a null id is linked with nothing, and has null
-    for both. Other columns are ignored.
+    for both. Other columns are ignored. `docs` is read three times, so write it out first if it is costly.
     """
 
     def compute() -> DataFrame:
@@ -204,7 +204,8 @@ def _probes(shared: DataFrame) -> DataFrame:
     counted = join_skewed(shared, buckets, "signature").repartition("id")
     commonest_first = Window.partitionBy("id", "band").orderBy(F.desc("holders"), "signature")
     telling = counted.withColumn("rank", F.row_number().over(commonest_first)).where("rank > spare").groupBy("id")
-    return materialize(telling.agg(F.min("first_holder").alias("pivot"), F.collect_set("signature").alias("signatures")))
+    signatures = F.collect_set("signature").alias("signatures")
+    return materialize(telling.agg(F.min("first_holder").alias("pivot"), signatures))
 
 
 def _with_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -87,7 +87,8 @@ def identify_languages(
     column of the same name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(docs, text_col, keep, "lang_pred string, score double", lambda texts: _predict(texts, shared.value))
+    fields = "lang_pred string, score double"
+    return map_texts(docs, text_col, keep, fields, lambda texts: _predict(texts, shared.value))
 
 
 def _lattice(trie: PieceTrie, words: pa.Array) -> Lattice:

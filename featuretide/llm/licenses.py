@@ -108,7 +108,8 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     terms = terms.withColumn("licenses", F.size(F.collect_set("license").over(Window.partitionBy("term"))))
     weight = F.col("frequency") * _rarity(F.col("licenses"), len(dict(templates)))
     terms = terms.withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("template"))))
-    return terms.groupBy("term", "licenses").agg(F.collect_list(F.struct("template", "license", "weight")).alias("uses"))
+    uses = F.collect_list(F.struct("template", "license", "weight")).alias("uses")
+    return terms.groupBy("term", "licenses").agg(uses)
 
 
 def _best_matches(wordings: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:

@@ -15,7 +15,9 @@ HEXADECIMAL = "0123456789abcdef"
 # How the publicly documented token formats of some services begin.
 TOKEN_PREFIXES = ("ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "sk-", "AIza", "ASIA", "eyJ")
 # What settings are called that hold a secret, and that hold none.
-SECRET_NAMES = ("password", "db_pass", "pwd", "passphrase", "client_secret", "ACCESS_KEY", "auth", "credential", "Token")
+SECRET_NAMES = (
+    "password", "db_pass", "pwd", "passphrase", "client_secret", "ACCESS_KEY", "auth", "credential", "Token",
+)
 PLAIN_NAMES = ("host", "port", "user", "name", "path", "url", "version", "id", "commit", "checksum", "timeout", "email")
 ASSIGNMENTS = (("=", ""), (" = ", ""), (": ", ""), ('="', '"'), (' = "', '"'), ("='", "'"), ('": "', '",'))
 # Prose for a corpus that has none, and about secrets without giving any away.

@@ -14,7 +14,9 @@ from featuretide.llm.words import ByteSet, Words, owners, sum_between, text_byte
 TOKEN_BYTES = ByteSet(rb"[A-Za-z0-9+/_.\x80-\xFF-]")
 
 # A token's shape says which of these it holds. The last is all that a hexadecimal number or a UUID does not.
-CHARACTER_KINDS = [ByteSet(kind) for kind in (rb"[a-z]", rb"[A-Z]", rb"\d", rb"[+/_-]", rb"\.", rb"[\x80-\xFF]", rb"[^0-9a-f-]")]
+CHARACTER_KINDS = [
+    ByteSet(kind) for kind in (rb"[a-z]", rb"[A-Z]", rb"\d", rb"[+/_-]", rb"\.", rb"[\x80-\xFF]", rb"[^0-9a-f-]")
+]
 LENGTH_STEPS = (4, 6, 8, 12, 16, 20, 28, 48)
 # The share of its characters at which a token changes between lower case, upper case and digits.
 CHANGE_STEPS = (0.1, 0.25, 0.4, 0.55)

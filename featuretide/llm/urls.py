@@ -94,7 +94,7 @@ def filter_urls(
     url = named(url_col).cast("string")
     results = ("host", "path", "rule", "verdict", "template", "purity")
     kept = F.struct(*(named(name) for name in keep if name.lower() not in results))
-    parts = pages.select(kept.alias("kept"), unwanted.alias("unwanted"), host_of(url).alias("host"), path_of(url).alias("path"))
+    parts = pages.select(kept, unwanted, host_of(url), path_of(url)).toDF("kept", "unwanted", "host", "path")
     parts = parts.withColumns({"ruling": _longest_rule(rules), "shape": _shape(F.col("path"), settings.max_depth)})
     label = F.coalesce(F.col("ruling.verdict") == BLOCK, F.col("unwanted"))
     templates = path_templates(parts.select("host", "shape", label.alias("label")), settings)
@@ -168,8 +168,8 @@ def _grow(leaves: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
 
     named_branches = apart.select(*branch, F.col("segment").alias("name"))
     step = F.when(F.col("segment").isNotNull(), F.concat(F.lit("/"), F.coalesce("name", F.lit(WILDCARD))))
-    grown = join_lookup(stepped, named_branches, branch, "left").withColumn("template", F.concat_ws("", "template", step))
-    return grown.select(leaves.columns)
+    grown = join_lookup(stepped, named_branches, branch, "left")
+    return grown.withColumn("template", F.concat_ws("", "template", step)).select(leaves.columns)
 
 
 def _with_purity(leaves: DataFrame, settings: TreeSettings) -> DataFrame:

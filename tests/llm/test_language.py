@@ -46,7 +46,8 @@ def test_expected_counts_weigh_each_segmentation_by_its_probability():
 
 def test_a_few_sentences_teach_languages_and_the_whole_text_decides(spark):
     english, german = "The weather was nice and they were walking home. ", "Das Wetter war schön und sie gingen heim. "
-    rows = [("en", english), ("de", german), ("twin of de", german), ("ru", "Погода была хорошая"), (None, "x"), ("ru", None)]
+    rows = [("en", english), ("de", german), ("twin of de", german), ("ru", "Погода была хорошая")]
+    rows += [(None, "x"), ("ru", None)]
     labelled = with_clashing_columns(frame(spark, "lang string, text string", rows))
     model = fit_languages(labelled, tokenizer_path(PIECE_MODEL))
     expected = {"THEY WERE HOME!!": "en", "sie war schön": "de", "хорошая": "ru", english * 500 + german * 20_000: "de"}

@@ -58,7 +58,8 @@ def test_a_file_inherits_from_the_nearest_licence_file_above_it(spark):
         (None, GPL_HEADER, ("GPL-2.0", "own", None)),
     ]
     rows = with_clashing_columns(files(spark, [row[:2] for row in tree]))
-    found = [(row["license"], row["origin"], row["license_path"]) for row in in_id_order(scan_licenses(rows.union(rows)))]
+    scanned = in_id_order(scan_licenses(rows.union(rows)))
+    found = [(row["license"], row["origin"], row["license_path"]) for row in scanned]
     assert found[::2] == found[1::2] == [row[2] for row in tree]
 
 
@@ -73,7 +74,8 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     templates, text = [("A", "the red license is red"), ("B", "the blue license")], "my red red license"
-    own, inherited = in_id_order(scan_licenses(files(spark, [("LICENSE", text), ("/a/b", "")]), templates, min_similarity=0))
+    tree = files(spark, [("LICENSE", text), ("/a/b", "")])
+    own, inherited = in_id_order(scan_licenses(tree, templates, min_similarity=0))
     cosine = sum(weight * vector(templates[0][1]).get(term, 0) for term, weight in vector(text).items())
     assert own["license"] == inherited["license"] == "A"
     assert own["similarity"] == pytest.approx(cosine, abs=1e-6)

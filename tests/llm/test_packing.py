@@ -85,7 +85,7 @@ def test_repeated_rows_null_ids_and_clashing_columns_are_packed(spark):
     docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", [(1, "a b"), (1, "a b"), (None, None)]))
     path = tokenizer_path(BYTE_LEVEL_TOKENIZER)
     packed = pack_pieces(cut_pieces(docs, path, keep=docs.columns))
-    assert tuples(packed, "doc_id", "length", "offset", "id") == [(1, 3, 0, "extra"), (1, 3, 3, "extra"), (None, 1, 6, "extra")]
+    assert tuples(packed.where("id = 'extra'"), "doc_id", "length", "offset") == [(1, 3, 0), (1, 3, 3), (None, 1, 6)]
     assert pack_pieces(cut_pieces(docs.limit(0), path)).count() == 0
 
 

@@ -30,7 +30,8 @@ def test_counts_do_not_depend_on_where_chunks_end(model_bytes, library, chunk_le
     random, pieces = Random(0), list(piece_scores(library))
     glued = ["".join(random.choices(pieces[: random.choice([300, 32_000])], k=12)) for _ in range(400)]
     # In a run, the state depends on where the run began, however long ago that was.
-    runs = [f"{start}{unit * count}." for start in ("", "a") for unit in (" ", "-", "=", "ab", "0") for count in (33, 999)]
+    units = (" ", "-", "=", "ab", "0")
+    runs = [f"{start}{unit * count}." for start in ("", "a") for unit in units for count in (33, 999)]
     texts = [*ODD_TEXTS[1:], *glued, *runs]
     assert TokenCounter(model_bytes, chunk_length).count(texts).tolist() == list(map(len, library.encode(texts)))
 

@@ -81,8 +81,9 @@ def test_no_pages_give_no_rows(spark):
 
 
 def test_the_weak_label_reads_the_text_and_not_the_markup(spark):
-    pages = [("<p>Visit our CASINO</p>",), ("<p>buy$$$ now!!</p>",), ('<a href="#casino">Fish &amp; chips</a>',), (None,)]
-    assert evaluate(spark, "html string", pages, looks_unwanted(F.col("html"))) == [True, True, False, None]
+    pages = ["<p>Visit our CASINO</p>", "<p>buy$$$ now!!</p>", '<a href="#casino">Fish &amp; chips</a>', None]
+    labels = evaluate(spark, "html string", [(page,) for page in pages], looks_unwanted(F.col("html")))
+    assert labels == [True, True, False, None]
 
 
 def test_the_verdicts_on_the_sample(spark, medium_sample):
