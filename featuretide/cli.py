@@ -206,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_feature_options(serve)
 
     _add_service_options(add_command("board", _board, "keep a dashboard's table of the feature topic's latest values"))
-    monitor = add_command("monitor", _monitor, "record the event topic's lag every two seconds, also while it is silent")
+    monitor = add_command("monitor", _monitor, "record the event topic's lag every two seconds, even in silence")
     _add_service_options(monitor)
     monitor.set_defaults(interval=timedelta(seconds=2))
 

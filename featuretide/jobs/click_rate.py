@@ -61,7 +61,8 @@ class NightlyClickRates:
 
     def _summed(self, counts: DataFrame, earlier: DataFrame) -> DataFrame:
         """Each key's row after each dump. Of the earlier rows, only the hours that the dumps touch are shuffled."""
-        earlier = earlier.join(broadcast_if_small(counts.select("window_start").distinct()), "window_start", "left_semi")
+        hours = broadcast_if_small(counts.select("window_start").distinct())
+        earlier = earlier.join(hours, "window_start", "left_semi")
         # A key has at most one row per dump.
         so_far = Window.partitionBy(*self.KEY).orderBy("dump_date")
         totals = counts.unionByName(earlier.select(counts.columns)).withColumns(

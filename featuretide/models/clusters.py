@@ -16,7 +16,8 @@ START_STEPS = 5
 
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """An MLlib vector from rising indices and their values. Spark builds one without Python only by reading it."""
-    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
     return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 

@@ -140,7 +140,8 @@ def test_the_quarantine_keeps_the_rejects_of_every_merge_once(spark, tmp_path, k
     table = kind(spark, str(tmp_path))
     for message_id in (1, 2, 2, 3):
         table.apply(frame(spark, inputs.METADATA_MESSAGES.schema, [(message_id, at("11:00:00"), "c", "{")]))
-    assert tuples(table.quarantine.read(), "message_id", "payload", "reason") == [(n, "{", "malformed") for n in (1, 2, 3)]
+    kept = tuples(table.quarantine.read(), "message_id", "payload", "reason")
+    assert kept == [(message_id, "{", "malformed") for message_id in (1, 2, 3)]
 
 
 def test_the_click_rate_report_accounts_for_every_dumped_row(spark, odd_tables, tmp_path):

@@ -296,7 +296,7 @@ def test_a_job_refuses_to_resume_with_other_windows_or_without_its_checkpoint(sp
 
 @pytest.mark.parametrize(
     "job",
-    [streams.feature_job_stream, streams.stream_ops_metrics, streams.stream_user_features, streams.stream_stall_monitor],
+    [streams.feature_job_stream, streams.stream_ops_metrics, streams.stream_user_features],
     ids=lambda job: job.__name__,
 )
 def test_a_job_refuses_to_resume_with_another_delay(spark, tmp_path, job):

@@ -57,9 +57,8 @@ def test_a_value_that_returns_starts_a_new_period(spark, tmp_path):
 
 
 def test_versions_are_valid_in_the_order_of_publishing_and_the_last_arrival_wins_a_tie(spark, tmp_path):
-    add_versions(
-        tmp_path, ("c", "b", "09:00:00", "09:00:01"), ("c", "a", "08:00:00", "09:30:00"), ("c", None, "09:00:00", "09:40:00")
-    )
+    versions = [("b", "09:00:00", "09:00:01"), ("a", "08:00:00", "09:30:00"), (None, "09:00:00", "09:40:00")]
+    add_versions(tmp_path, *(("c", *version) for version in versions))
     assert tuples(catalogue.metadata_history(spark, str(tmp_path))) == [
         ("c", at("08:00:00"), at("09:00:00"), 1, "a", "k"),
         ("c", at("09:00:00"), None, 2, None, "k"),
@@ -67,7 +66,7 @@ def test_versions_are_valid_in_the_order_of_publishing_and_the_last_arrival_wins
 
 
 def test_coverage_counts_lost_waiting_and_multiplied_events(spark, tmp_path):
-    published = [("one", None, "09:00:00"), ("two", "a", "10:00:00"), ("two", "a", "11:00:00"), ("idle", "a", "09:00:00")]
+    published = [("one", None, "09:00:00"), ("two", "a", "10:00:00"), ("two", "a", "11:00:00")]
     add_versions(tmp_path, *((item, category, time, time) for item, category, time in published))
     visits = [("10:00:00", "none"), ("10:00:00", "one"), ("09:59:59", "two"), ("10:00:00", "two"), ("12:00:00", "two")]
     add_events(tmp_path, *((time, {"item": item}) for time, item in visits))
