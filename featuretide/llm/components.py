@@ -12,7 +12,7 @@ from featuretide.workspace import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """From two columns of linked nodes to `node` and `root`, the smallest node that it can reach.
 
-    Roots have no row. The rounds grow with the logarithm of the longest chain, and each is written to the shared
+    Roots have no row. The passes grow with the logarithm of the longest chain, and each is written to the shared
     folder. Loops, repeated edges and edges with a null end are ignored.
     """
     ends = edges.columns

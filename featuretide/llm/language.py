@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 # ASCII digits, punctuation and white space say little about the language, and only part the words.
 NOT_LETTERS = r"\x00-\x40\x5B-\x60\x7B-\x7F"
 LETTERS = ByteSet(f"[^{NOT_LETTERS}]".encode())
+# A longer run of letters, as in a script without spaces, is read as several words. That bounds a lattice's depth.
+LONGEST_WORD = 64
 
 MAX_LANGUAGES = 256
 LANGUAGES_PER_PASS = 8
@@ -51,11 +53,11 @@ def fit_languages(
     vocabulary_path: str,
     *,
     max_rows_per_language: int = 1_000,
-    rounds: int = 3,
+    iterations: int = 3,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
-    """Learn the piece probabilities by `rounds` of expectation-maximisation, whose counting runs on Spark.
+    """Learn the piece probabilities by `iterations` of expectation-maximisation, whose counting runs on Spark.
 
     `vocabulary_path` names a SentencePiece model, of which only the pieces are used. Each language learns from a
     sample of at most `max_rows_per_language` distinct texts; the priors come from all rows. Rows with a null language
@@ -72,7 +74,7 @@ def fit_languages(
     if sizes:
         with scratch_scope(docs.sparkSession):
             words = materialize(_sampled_words(labelled, sizes, max_rows_per_language))
-            for _ in range(rounds):
+            for _ in range(iterations):
                 model = replace(model, log_probs=_smoothed(_expected_counts(words, model)))
     return model
 
@@ -100,6 +102,8 @@ def _predict(texts: pa.Array, model: LanguageModel) -> list:
     if not model.languages:
         return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
     words = Words(texts, LETTERS)
+    if (words.ends - words.starts > LONGEST_WORD).any():
+        words = Words(pc.replace_substring_regex(texts, f"[^{NOT_LETTERS}]{{{LONGEST_WORD}}}", r"\0 "), LETTERS)
     lattice, rows = _lattice(model.trie, words.vocabulary), owners(words.bounds)
     likelihoods = [
         np.bincount(rows, of_words[words.codes], len(texts))
@@ -120,8 +124,8 @@ def _sampled_words(labelled: DataFrame, sizes: dict[str, int], max_rows: int) ->
     drawn = drawn.where(F.col("draw") < F.get(F.lit([max_rows / size for size in sizes.values()]), "language"))
     rank = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
     sample = drawn.distinct().withColumn("rank", rank).where(F.col("rank") <= max_rows)
-    words = sample.select(F.explode(F.split("text", f"[{NOT_LETTERS}]+")).alias("word"), "language")
-    return words.where("word != ''").groupBy("word", "language").count()
+    words = F.regexp_extract_all("text", F.lit(f"[^{NOT_LETTERS}]{{1,{LONGEST_WORD}}}"), 0)
+    return sample.select(F.explode(words).alias("word"), "language").groupBy("word", "language").count()
 
 
 def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:

@@ -178,7 +178,7 @@ class TokenCounter:
 
 
 def compose_maps(following: np.ndarray, emitted: np.ndarray) -> np.ndarray:
-    """The tokens from each run to the end of its text. Each round of the scan doubles the chunks that a map covers."""
+    """The tokens from each run to the end of its text. Each step of the scan doubles the chunks that a map covers."""
     following, emitted = following.copy(), emitted.copy()
     while len(unfinished := np.flatnonzero(following >= 0)):
         emitted[unfinished] += emitted[following[unfinished]]

@@ -107,7 +107,7 @@ def filter_urls(
 def path_templates(labelled: DataFrame, settings: TreeSettings) -> DataFrame:
     """From pages (host, shape, label) to each (host, shape) with its `template` and that template's `purity`.
 
-    The trees of all hosts grow together, one level per round, by sums over their branches. Branches that are merged
+    The trees of all hosts grow together, one level at a time, by sums over their branches. Branches that are merged
     share their subtrees from then on. No host is ever gathered in one task.
     """
 

@@ -1,4 +1,4 @@
-"""The files of public tokenizers, which are read on the Spark driver and broadcast from there."""
+"""The files of public tokenizers, which are read where the job starts and broadcast from there."""
 
 from __future__ import annotations
 

@@ -51,7 +51,7 @@ def test_a_few_sentences_teach_languages_and_the_whole_text_decides(spark):
     labelled = with_clashing_columns(frame(spark, "lang string, text string", rows))
     model = fit_languages(labelled, tokenizer_path(PIECE_MODEL))
     expected = {"THEY WERE HOME!!": "en", "sie war schön": "de", "хорошая": "ru", english * 500 + german * 20_000: "de"}
-    expected |= dict.fromkeys([None, "", "12 + 34 ½ 🙂"], "und")
+    expected |= {"хорошая" * 300_000: "ru"} | dict.fromkeys([None, "", "12 + 34 ½ 🙂"], "und")
     found = in_id_order(identify_languages(documents(spark, [*expected, *ODD_TEXTS]), model))
     assert [row["lang_pred"] for row in found[: len(expected)]] == list(expected.values())
     assert found[1]["score"] == pytest.approx(0.5, abs=0.01)
