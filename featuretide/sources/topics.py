@@ -17,6 +17,9 @@ MESSAGE_SCHEMA = "message_id bigint, shard_no int, arrived_at timestamp, message
 # The default names of the event, metadata and feature topics.
 TOPIC_NAMES = ("user-events", "content-metadata", "feature-store")
 
+# A backlog on Kafka is read in micro-batches of at most this many messages, so that a stop loses little work.
+MESSAGES_PER_BATCH = 100_000_000
+
 _MAX_SHARDS = 1 << 16
 
 
@@ -98,8 +101,8 @@ class KafkaTopic:
         return self._stream(startingOffsets="latest", groupIdPrefix=consumer)
 
     def _stream(self, **options: str) -> DataFrame:
-        records = self.spark.readStream.load(format="kafka", subscribe=self.name, **(options | self.options))
-        return kafka_messages(records)
+        options = {"maxOffsetsPerTrigger": str(MESSAGES_PER_BATCH), **options, **self.options}
+        return kafka_messages(self.spark.readStream.load(format="kafka", subscribe=self.name, **options))
 
 
 class Topics(NamedTuple):

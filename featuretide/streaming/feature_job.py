@@ -64,22 +64,21 @@ class FeatureJob(StreamingJob):
         """Recover, in a new folder, the store and all state in batch from the topics' messages so far.
 
         No event among them is dropped as late. The job can then be started on the same topics from their
-        beginning, and skips exactly these messages. A rebuild that is finished is not done again.
+        beginning, and skips exactly these messages. An interrupted rebuild can be repeated with the same messages.
         """
         if self.store.log.labels() - {REBUILD}:
             raise ValueError(f"{self.folder} has been streamed into; rebuild into a new folder")
-        if REBUILD not in self.store.log.labels():
-            with scratch_scope(self.spark):
-                decoded = materialize(decode_both(event_messages, metadata_messages, self._bad_time, self._strict))
-                # The topics may have grown since an interrupted attempt, whose finished writes stay.
-                if self._rebuilt_from.labels():
-                    decoded = self._matched_with_rebuild(decoded, "left_semi")
-                self._rebuilt_from.replace(decoded, REBUILD)
-                self.store.record(self._features(decoded, REBUILD, drop_late=False), REBUILD)
+        with scratch_scope(self.spark):
+            decoded = materialize(decode_both(event_messages, metadata_messages, self._bad_time, self._strict))
+            if self._rebuilt_from.replace(decoded, REBUILD).count() != decoded.count():
+                raise ValueError(f"{self.folder} holds a rebuild from other messages; rebuild into a new folder")
+            self.store.record(self._features(decoded, REBUILD, drop_late=False), REBUILD)
         self.store.serve(REBUILD)
 
     def start(self, event_messages: DataFrame, metadata_messages: DataFrame) -> StreamingQuery:
         """Start on two streams of raw messages."""
+        if self._rebuilt_from.labels() and not self.store.latest.labels():
+            raise ValueError(f"the rebuild in {self.folder} was interrupted; repeat it first")
         decoded = decode_both(event_messages, metadata_messages, self._bad_time, self._strict)
         return self._start_batches(decoded, self.process)
 

@@ -57,7 +57,7 @@ class StallMonitorJob(StreamingJob):
             heartbeats = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
             events = events.unionByName(heartbeats.select(), allowMissingColumns=True)
             events = events.withColumn("arrived_at", F.current_timestamp())
-        shards = materialize((self._state.read() if log is None else log).select("shard_no").distinct())
+        shards = self._state.read().limit(0) if log is None else materialize(log.select("shard_no").distinct())
         return self._start_batches(events, lambda batch, label: self._process(batch, shards, label))
 
     def read(self) -> DataFrame:
@@ -67,8 +67,11 @@ class StallMonitorJob(StreamingJob):
         return self.metrics.read().unionByName(self._records(state, open_poll or 0, open_poll or 0))
 
     def _process(self, batch: DataFrame, shards: DataFrame, label: str) -> None:
-        poll = floor_divide(F.unix_micros("arrived_at"), self._poll_micros) + 1
-        seen = batch.withColumns({"poll": poll, "events": F.lit(1)}).unionByName(self._state.read(before=label))
+        state = self._state.read(before=label)
+        # An event that comes after its poll has been appended counts in the open one.
+        [(open_before,)] = state.agg(F.max("poll")).collect()
+        poll = F.greatest(floor_divide(F.unix_micros("arrived_at"), self._poll_micros) + 1, F.lit(open_before))
+        seen = batch.withColumns({"poll": poll, "events": F.lit(1)}).unionByName(state)
         with cached(_per_shard_and_poll(seen.unionByName(shards, allowMissingColumns=True))) as summaries:
             [(first, open_poll)] = summaries.agg(F.min("poll"), F.max("poll")).collect()
             if first is not None:

@@ -44,6 +44,7 @@ def test_kafka_streams_start_where_they_are_asked_to_and_take_further_options(sp
     topics.metadata.stream_from_earliest()
 
     shared = {"format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092", "minPartitions": "64"}
+    shared["maxOffsetsPerTrigger"] = "100000000"
     assert requests == [
         {**shared, "subscribe": "user-events", "startingOffsets": "latest", "groupIdPrefix": "reader"},
         {**shared, "subscribe": "content-metadata", "startingOffsets": "earliest"},
