@@ -8,8 +8,8 @@
    set travels once per block that it meets, not once per pair, and no candidate pair is ever a row.
 
 For components alone, the documents that are similar to their pivot are already connected, and are not compared with
-each other. A large group of near copies then costs linear work. One whose members nearly all just miss each other
-still needs every comparison, but these are spread evenly over all tasks.
+each other. A large group of near copies then costs linear work. Its members that miss the pivot are still compared
+with all others, but in tiles that are spread over all tasks.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes.
 """
@@ -65,7 +65,9 @@ def jaccard_components(
 
     `class_id` is the smallest id with the same set, and `component_id` the smallest that links lead to. Rows that
     share an id are one node with the links of them all. A row with a null id is linked with nothing, and has null
-    for both. Other columns are ignored. `docs` is read three times, so write it out first if it is costly.
+    for both. Other columns are ignored, and no rows give none.
+
+    `docs` is read three times, so write it out first if it is costly.
     """
 
     def compute() -> DataFrame:

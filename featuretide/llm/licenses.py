@@ -1,6 +1,8 @@
 """Find each file's licence: in its own notice, or else in the licence file of the nearest directory above it.
 
 Wording is compared with templates by the cosine of sparse TF-IDF vectors. All of it is built-in Spark expressions.
+Each lookup table is written out and measured. A small one is broadcast; with a large one, both sides of the join
+come straight from a shuffle, so adaptive execution splits a notice or a directory that very many files share.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from featuretide.llm.batches import named
 from featuretide.llm.license_templates import PROPRIETARY, TEMPLATES
-from featuretide.operators.joins import join_lookup
+from featuretide.operators.joins import broadcast_if_small
 from featuretide.workspace import materialize
 
 # A line with one of these, in any case, is part of a header.
@@ -61,10 +63,10 @@ def scan_licenses(
     wordings = files.where("passages IS NOT NULL").select("wording", "passages").distinct()
     matches = materialize(_best_matches(wordings, templates, min_similarity))
 
-    files = join_lookup(files.drop("passages"), matches, ["wording"], "left")
+    files = files.drop("passages").join(broadcast_if_small(matches), "wording", "left")
     own = F.when(F.col("license").isNotNull(), F.struct("license", "similarity", F.col("kept.path").alias("source")))
     files = files.select("kept", "is_license_file", "directory", own.alias("own"))
-    files = join_lookup(files, materialize(_directory_licenses(files)), ["directory"], "left")
+    files = files.join(broadcast_if_small(materialize(_directory_licenses(files))), "directory", "left")
     found = F.coalesce("own", "inherited")
     return files.select(
         "kept.*",
@@ -118,7 +120,7 @@ def _best_matches(wordings: DataFrame, templates: Sequence[tuple[str, str]], min
     terms = _term_counts(wordings.select("wording", F.posexplode("passages").alias("passage", "text")), passage)
     index = materialize(_template_index(wordings.sparkSession, templates))
     value = F.col("frequency") * _rarity(F.coalesce("licenses", F.lit(0)), len(dict(templates)))
-    vectors = join_lookup(terms, index, ["term"], "left").select(
+    vectors = terms.join(broadcast_if_small(index), "term", "left").select(
         *passage, "uses", (value / F.sqrt(F.sum(value**2).over(Window.partitionBy(passage)))).alias("value")
     )
     products = vectors.select(*passage, "value", F.inline("uses")).groupBy(*passage, "template", "license")
@@ -143,7 +145,6 @@ def _directory_licenses(files: DataFrame) -> DataFrame:
     # Directories end in a slash, and the top one is the empty string.
     depths = F.explode(F.sequence(F.lit(0), F.regexp_count("directory", F.lit("/")))).alias("depth")
     ancestor = F.expr("IF(depth = 0, '', substring_index(directory, '/', depth) || '/')")
-    directories = materialize(files.select("directory").distinct())
-    lineage = directories.select("directory", depths).withColumn("ancestor", ancestor)
-    inherited = F.max_by("declared", "depth").alias("inherited")
-    return join_lookup(lineage, materialize(declared), ["ancestor"]).groupBy("directory").agg(inherited)
+    lineage = files.select("directory").distinct().select("directory", depths).withColumn("ancestor", ancestor)
+    above = lineage.join(broadcast_if_small(materialize(declared)), "ancestor")
+    return above.groupBy("directory").agg(F.max_by("declared", "depth").alias("inherited"))

@@ -1,12 +1,13 @@
 """The corpus pipeline from end to end. The documents and the credential in them are made up."""
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from featuretide.llm.tables import BENCHMARK, DOCUMENTS
 from featuretide.llm.vocabularies import BYTE_LEVEL_TOKENIZER, tokenizer_path
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, in_id_order, prose, with_clashing_columns
 from tests.support import add_file, frame, records, tuples
 
 ITEM = prose(99, 20)
@@ -47,6 +48,14 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_contaminated, corpus_pipeline.hide_secrets])
+def test_a_stage_on_its_own_passes_null_empty_and_odd_texts_on_unchanged(spark, tmp_path, stage):
+    add_file(tmp_path, BENCHMARK, [(1, ITEM), (None, None)])
+    rows = [(n, text, None, None, None if text is None else len(text)) for n, text in enumerate(ODD_TEXTS)]
+    docs = frame(spark, DOCUMENTS.schema, rows)
+    assert in_id_order(stage(spark, docs, str(tmp_path))) == in_id_order(docs)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     for table in (DOCUMENTS, BENCHMARK):
         add_file(tmp_path, table, [])
