@@ -12,12 +12,14 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import takewhile
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from featuretide.operators.joins import broadcast_if_small, join_on
 from featuretide.operators.ranking import latest_per_key
@@ -28,6 +30,9 @@ DEFAULT_BUCKET_SIZE = 8 * 1024**2
 # A write is merged with the later ones only once they are this share of its size. So however long a job runs,
 # each row is rewritten a logarithmic number of times.
 MERGE_SHARE = 0.5
+# Up to this many wanted keys are handed to the Parquet reader, which skips the pages that cannot hold them.
+FEW_KEYS = 200
+SMALL_PAGES = {"parquet.page.row.count.limit": 1000, "parquet.dictionary.page.size": 8192}
 
 _LABEL = r"[\w-]+"
 _COMMIT_FOLDER = re.compile(rf"commit=(\d+)\.(whole|part|from\d+)\.({_LABEL})\.\w+")
@@ -61,6 +66,7 @@ class StoredTable:
         self.path = path
         self._schema = StructType.fromDDL(schema) if schema else None
         self._complete: set[str] = set()
+        self._sizes: dict[str, int] = {}
         self._written_here: list[Commit] = []
 
     def labels(self) -> set[str]:
@@ -123,7 +129,9 @@ class StoredTable:
         return reader.schema(schema).parquet(*paths).select(*schema.names)
 
     def _size(self, commits: Sequence[Commit]) -> int:
-        return sum(Folder(self.spark, commit.path).size() for commit in commits)
+        for path in {commit.path for commit in commits} - self._sizes.keys():
+            self._sizes[path] = Folder(self.spark, path).size()
+        return sum(self._sizes[commit.path] for commit in commits)
 
     def _due_for_merging(self, live: list[Commit]) -> list[Commit]:
         """None while there are few writes; else the newest ones, back to the oldest that they are a fair share of."""
@@ -142,6 +150,7 @@ class StoredTable:
             Folder(self.spark, commit.path).remove()
             self._written_here.remove(commit)
             self._complete.discard(commit.path)
+            self._sizes.pop(commit.path, None)
 
 
 class AppendTable(StoredTable):
@@ -211,7 +220,8 @@ class KeyedTable(StoredTable):
     to one in another way, such as adding them up.
 
     Upserts that are many or large are written out merged, in buckets by a hash of the first key. The number of
-    buckets grows with the data, so reading a few keys costs about the same however large the table is.
+    buckets grows with the data, and every file is sorted by key in small pages, so reading a few keys costs about
+    the same however large the table is.
     """
 
     def __init__(
@@ -235,7 +245,7 @@ class KeyedTable(StoredTable):
         """
         if label not in self.labels():
             self.tidy(expired)
-        return self._write(rows, label, "part", _partitioned_by([]))
+        return self._write(rows, label, "part", self._sorted)
 
     def tidy(self, expired: Column | None = None) -> None:
         """Merge the newest upserts if they are many, or put the last one into buckets if it is large."""
@@ -257,7 +267,7 @@ class KeyedTable(StoredTable):
         `keys_of` holds some or all of the key columns, and limits the result to the keys that it names.
         """
         live = self._live(before)
-        rows = self._scan_buckets(live, keys_of)
+        rows = self._scan_near(live, keys_of)
         if live and keys_of is not None:
             keys = [key for key in self.keys if key in keys_of.columns]
             wanted = broadcast_if_small(keys_of.select(*keys).distinct())
@@ -271,8 +281,8 @@ class KeyedTable(StoredTable):
         return self._merged(rows.where(F.col(self.keys[0]).eqNullSafe(wanted)), live)
 
     def read_unmerged(self, before: str | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The rows that `read` would merge, and others of their buckets. For a caller who joins and adds them up."""
-        return self._scan_buckets(self._live(before), keys_of).drop("commit")
+        """The rows that `read` would merge, and perhaps others. For a caller who joins and adds them up."""
+        return self._scan_near(self._live(before), keys_of).drop("commit")
 
     def _merged(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
         return (self._merge(rows) if len(commits) > 1 else rows).select(*self._schema.names)
@@ -285,8 +295,10 @@ class KeyedTable(StoredTable):
 
     def _buckets_for(self, commits: Sequence[Commit]) -> int:
         """A power of two, so that a key's bucket among many tells its bucket among fewer."""
-        bucket_size = int(self.spark.conf.get(BUCKET_SIZE_SETTING, str(DEFAULT_BUCKET_SIZE)))
-        return 1 << (self._size(commits) // bucket_size).bit_length()
+        return 1 << (self._size(commits) // self._bucket_size()).bit_length()
+
+    def _bucket_size(self) -> int:
+        return int(self.spark.conf.get(BUCKET_SIZE_SETTING, str(DEFAULT_BUCKET_SIZE)))
 
     def _bucket(self, buckets: int) -> Column:
         first_key = F.col(self.keys[0]).cast(self._schema[self.keys[0]].dataType)
@@ -296,11 +308,26 @@ class KeyedTable(StoredTable):
         def layout(rows: DataFrame) -> DataFrameWriter:
             named = rows.withColumn("bucket", F.concat(self._bucket(buckets), F.lit(f"of{buckets}")))
             # Unlike a repartition, a rebalance splits the bucket of a hot key over several tasks.
-            dealt = named.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
-            return dealt.write.partitionBy("bucket")
+            return self._sorted(named.hint("rebalance", "bucket"), "bucket")
 
         return layout
 
+    def _sorted(self, rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+        writer = rows.sortWithinPartitions(*partition_by, self.keys[0]).write
+        return writer.options(**SMALL_PAGES).partitionBy(*partition_by)
+
+    def _scan_near(self, commits: Sequence[Commit], keys_of: DataFrame | None) -> DataFrame:
+        """`_scan_buckets`, and for a few ids only their pages, unless the table is too small for that to pay."""
+        rows, first = self._scan_buckets(commits, keys_of), self.keys[0]
+        names_ids = keys_of is not None and first in keys_of.columns and self._schema[first].dataType == StringType()
+        if names_ids and self._size(commits) > self._bucket_size() // 32:
+            ids = [own for (own,) in keys_of.select(first).dropna().distinct().take(FEW_KEYS + 1)]
+            if len(ids) <= FEW_KEYS:
+                # Of a longer list than ten, the reader would use only the least and the greatest value.
+                lists = (F.col(first).isin(ids[place : place + 10]) for place in range(0, len(ids), 10))
+                return rows.where(reduce(or_, lists, F.isnull(first)))
+        return rows
+
     def _scan_buckets(self, commits: Sequence[Commit], keys_of: DataFrame | None = None) -> DataFrame:
         """The upserts among `commits`, and of the others the buckets that can hold a first key of `keys_of`."""
         buckets = [
