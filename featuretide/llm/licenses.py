@@ -57,10 +57,10 @@ def scan_licenses(
         F.regexp_extract(path, r"(?s)^(.*/)?", 1).alias("directory"),
         F.lower(named(text_col).cast("string")).alias("text"),
     )
-    # Files repeat the same few notices, so each distinct wording is compared once.
     files = materialize(files.withColumn("passages", _passages(F.col("text"), F.col("is_license_file"))).drop("text"))
     files = files.withColumn("wording", F.unhex(F.sha2(F.array_join("passages", "\0"), 256)))
-    wordings = files.where("passages IS NOT NULL").select("wording", "passages").distinct()
+    # Files repeat the same few notices, so each distinct wording is compared once. Its terms then stay in its task.
+    wordings = files.where("passages IS NOT NULL").groupBy("wording").agg(F.any_value("passages").alias("passages"))
     matches = materialize(_best_matches(wordings, templates, min_similarity))
 
     files = files.drop("passages").join(broadcast_if_small(matches), "wording", "left")
@@ -120,12 +120,14 @@ def _best_matches(wordings: DataFrame, templates: Sequence[tuple[str, str]], min
     terms = _term_counts(wordings.select("wording", F.posexplode("passages").alias("passage", "text")), passage)
     index = materialize(_template_index(wordings.sparkSession, templates))
     value = F.col("frequency") * _rarity(F.coalesce("licenses", F.lit(0)), len(dict(templates)))
-    vectors = terms.join(broadcast_if_small(index), "term", "left").select(
-        *passage, "uses", (value / F.sqrt(F.sum(value**2).over(Window.partitionBy(passage)))).alias("value")
-    )
-    products = vectors.select(*passage, "value", F.inline("uses")).groupBy(*passage, "template", "license")
-    cosines = products.agg(F.round(F.sum(F.col("value") * F.col("weight")), 6).alias("similarity"))
-    close = cosines.where(F.col("similarity") >= min_similarity)
+    vectors = terms.join(broadcast_if_small(index), "term", "left").withColumn("value", value)
+    # The passage is also multiplied with itself, as the template without a number, which gives its squared length.
+    itself = F.struct(F.lit(None).alias("template"), F.lit(None).alias("license"), F.col("value").alias("weight"))
+    factors = vectors.select(*passage, "value", F.inline(F.concat(F.array(itself), F.coalesce("uses", F.array()))))
+    products = factors.groupBy(*passage, "template", "license").agg(F.expr("sum(value * weight) AS product"))
+    squared_length = F.max(F.when(F.isnull("template"), F.col("product"))).over(Window.partitionBy(passage))
+    cosines = products.withColumn("similarity", F.round(F.col("product") / F.sqrt(squared_length), 6))
+    close = cosines.where(F.isnotnull("template") & (F.col("similarity") >= min_similarity))
     best = F.min_by(F.struct("license", "similarity"), _preference(F.col("license"), F.col("similarity")))
     return close.groupBy("wording").agg(best.alias("best")).select("wording", "best.*")
 
