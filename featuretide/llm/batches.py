@@ -73,8 +73,15 @@ def map_batches(
     rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """`mapInArrow`, on executors that need not have this library installed."""
+
+    def frugally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in run(batches):
+            yield batch
+            # Workers are reused, and Arrow would hold on to the most memory that any of their tasks ever took.
+            pa.default_memory_pool().release_unused()
+
     _supply_library(rows.sparkSession)
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(frugally, schema)
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

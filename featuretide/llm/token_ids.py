@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from featuretide.llm.words import ByteSet, running_total, strings_between, text_bytes
 
 # About 40 bytes are kept for each. The words that come first are mostly the common ones, so none is evicted.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 2_000
 
 BLANKS = ByteSet(rb"[ \n]")
