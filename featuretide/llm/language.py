@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -121,9 +123,12 @@ def _sampled_words(labelled: DataFrame, sizes: dict[str, int], max_rows: int) ->
     """word, the language's number, and the word's count in that language's sample."""
     language = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
     drawn = labelled.select(language.alias("language"), "text", uniform_draw("text").alias("draw"))
-    drawn = drawn.where(F.col("draw") < F.get(F.lit([max_rows / size for size in sizes.values()]), "language"))
-    rank = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    sample = drawn.distinct().withColumn("rank", rank).where(F.col("rank") <= max_rows)
+    shares = [max_rows / size for size in sizes.values()]
+    drawn = materialize(drawn.where(F.col("draw") < F.get(F.lit(shares), "language")).distinct())
+    # By chance a language may have drawn a few too many, so its share is lowered to the first of those.
+    for number, draws in groupby(sorted(drawn.select("language", "draw").collect()), itemgetter(0)):
+        shares[number] = next((draw for _, draw in islice(draws, max_rows, None)), shares[number])
+    sample = drawn.where(F.col("draw") < F.get(F.lit(shares), "language"))
     words = F.regexp_extract_all("text", F.lit(f"[^{NOT_LETTERS}]{{1,{LONGEST_WORD}}}"), 0)
     return sample.select(F.explode(words).alias("word"), "language").groupBy("word", "language").count()
 
