@@ -140,8 +140,8 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _links(texts: DataFrame, members: DataFrame, similarity: Similarity, all_links: bool) -> DataFrame:
     """Links (id, other_id) between classes: all with their similarity, or enough to connect the same ones."""
-    representatives = members.where("id = class_id AND n_shingles > 0").select("id")
-    distinct_texts = texts.join(broadcast_if_small(representatives), "id", "left_semi")
+    copies = members.groupBy("id").agg(F.expr("every(id != class_id) AS is_copy")).where("is_copy").select("id")
+    distinct_texts = texts.where("id IS NOT NULL").join(broadcast_if_small(copies), "id", "left_anti")
     probes = _probes(_shared_signatures(distinct_texts, similarity))
     pivots = probes.select("id", "pivot")
     sets = _with_shingles(texts.join(broadcast_if_small(pivots), "id"), similarity)
