@@ -2,14 +2,14 @@
 
 1. Documents with equal sets form a class, for which its smallest id stands from then on.
 2. Each class gives its PartEnum signatures. One shuffle finds those that are shared; most documents end here.
-3. A document joins the family of the smallest id that it shares a signature with, its pivot. Families are cut into
-   blocks of bounded size, however large they are.
+3. A document joins the family of one that it shares a signature with, its pivot: in a crowd the most typical one,
+   and elsewhere the smallest id. Families are cut into blocks of bounded size, however large they are.
 4. Two blocks form a tile if their families share a signature, and each tile is checked exactly in one piece. So a
    set travels once per block that it meets, not once per pair, and no candidate pair is ever a row.
 
 For components alone, the documents that are similar to their pivot are already connected, and are not compared with
-each other. A large group of near copies then costs linear work. Its members that miss the pivot are still compared
-with all others, but in tiles that are spread over all tasks.
+each other. A large group of variants of one text then costs linear work, even if they are not similar to each other.
+Its members that miss the pivot are still compared with all others, but in tiles that are spread over all tasks.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes.
 """
@@ -36,6 +36,8 @@ from featuretide.workspace import materialize, outliving_scratch
 
 BLOCK_SHINGLES = 2**20
 BLOCK_DOCUMENTS = 1024
+# More holders of one signature than this are a crowd. It decides only who is a pivot, and so no result.
+CROWD = 32
 
 
 @dataclass(frozen=True)
@@ -143,8 +145,7 @@ def _links(texts: DataFrame, members: DataFrame, similarity: Similarity, all_lin
     copies = members.groupBy("id").agg(F.expr("every(id != class_id) AS is_copy")).where("is_copy").select("id")
     distinct_texts = texts.where("id IS NOT NULL").join(broadcast_if_small(copies), "id", "left_anti")
     probes = _probes(_shared_signatures(distinct_texts, similarity))
-    pivots = probes.select("id", "pivot")
-    sets = _with_shingles(texts.join(broadcast_if_small(pivots), "id"), similarity)
+    sets = _with_shingles(texts.join(broadcast_if_small(_pivots(probes)), "id"), similarity)
     if all_links:
         placed = sets.select("id", "pivot", "n_shingles", F.lit(False).alias("settled"))
         return _checked(_visits(probes, placed), sets, similarity, all_links)
@@ -198,16 +199,42 @@ def _after_the_second(values: np.ndarray) -> np.ndarray:
 
 
 def _probes(shared: DataFrame) -> DataFrame:
-    """id, pivot and shared signatures, without each set's `spare` most common ones in a band.
+    """id and its shared `signatures`, without each set's `spare` most common ones in a band.
 
-    Linked sets share more signatures than that, so the rarest one that they share stays with both.
+    Linked sets share more signatures than that, so the rarest one that they share stays with both. For choosing the
+    pivot there are the `first_holder` of any of them, those that are `crowded`, and how often all are held: `support`.
     """
     buckets = group_totals(shared, "signature", holders=F.count("*"), first_holder=F.min("id"))
     counted = join_skewed(shared, buckets, "signature").repartition("id")
     commonest_first = Window.partitionBy("id", "band").orderBy(F.desc("holders"), "signature")
-    telling = counted.withColumn("rank", F.row_number().over(commonest_first)).where("rank > spare").groupBy("id")
-    signatures = F.collect_set("signature").alias("signatures")
-    return materialize(telling.agg(F.min("first_holder").alias("pivot"), signatures))
+    whole_band = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = counted.withColumns(
+        {"rank": F.row_number().over(commonest_first), "support": F.sum("holders").over(whole_band)}
+    )
+    probes = ranked.where("rank > spare").groupBy("id").agg(
+        F.collect_set("signature").alias("signatures"),
+        F.min("first_holder").alias("first_holder"),
+        F.collect_set(F.when(F.col("holders") > CROWD, F.col("signature"))).alias("crowded"),
+        F.max("support").alias("support"),
+    )
+    return materialize(probes)
+
+
+def _pivots(probes: DataFrame) -> DataFrame:
+    """id and pivot: the document with most support in any of its crowds, or without a crowd its first holder.
+
+    Each edit costs a variant some of the common signatures, so the text that the others stem from has most support.
+    Its id is arbitrary, and a variant in its place would be twice as far from the rest.
+    """
+
+    def candidate(support: Column, pivot: str) -> Column:
+        return F.struct(support.cast("long").alias("support"), F.col(pivot).alias("pivot")).alias("candidate")
+
+    crowds = probes.select("id", candidate(F.col("support"), "id"), F.explode("crowded").alias("signature"))
+    leaders = group_totals(crowds, "signature", candidate=F.max("candidate"))
+    offers = join_skewed(crowds.drop("candidate"), leaders, "signature").select("id", "candidate")
+    offers = offers.union(probes.select("id", candidate(F.lit(0), "first_holder")))
+    return materialize(offers.groupBy("id").agg(F.max("candidate")["pivot"].alias("pivot")))
 
 
 def _with_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -239,7 +266,7 @@ def _visits(probes: DataFrame, placed: DataFrame) -> DataFrame:
     family_load = F.expr("IF(settled, settled_load, load - settled_load)")
     family = F.struct("pivot", "settled", F.ceil(family_load / BLOCK_SHINGLES).alias("blocks"))
     families = join_skewed(placed, loads, "pivot").select("id", family.alias("family"))
-    holders = materialize(join_skewed(probes.drop("pivot"), families, "id"))
+    holders = materialize(join_skewed(probes.select("id", "signatures"), families, "id"))
     holders = holders.select("id", "family", F.explode("signatures").alias("signature"))
     present = holders.select("signature", F.col("family").alias("other")).distinct()
     meetings = join_skewed(holders, present, "signature").where("NOT (family.settled AND family = other)")

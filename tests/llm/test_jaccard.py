@@ -88,14 +88,35 @@ def test_a_long_chain_and_a_hub_become_stars(spark):
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-def test_components_match_the_brute_force_when_families_span_many_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("crowd", [2, jaccard.CROWD])
+def test_components_match_the_brute_force_when_families_span_many_blocks(spark, monkeypatch, crowd):
     monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(jaccard, "CROWD", crowd)
     texts, similarity = near_copies(), Similarity(3, 0.9)
     sets, _, components = brute_force(texts, similarity)
     found = jaccard_components(documents(spark, texts), similarity)
     assert tuples(found, "doc_id", "n_shingles", "component_id") == list(zip(range(999), map(len, sets), components))
 
 
+def test_variants_that_resemble_only_their_original_are_not_compared_with_each_other(spark, monkeypatch):
+    random, visits, check = Random(0), [], jaccard._checked
+    original = words(random, 300)
+
+    def variant():
+        changed = set(random.sample(range(300), 5))
+        return " ".join(words(random, 1)[0] if place in changed else word for place, word in enumerate(original))
+
+    def counting(planned, *others):
+        visits.append(planned.count())
+        return check(planned, *others)
+
+    monkeypatch.setattr(jaccard, "_checked", counting)
+    texts = [" ".join(original) if number == 700 else variant() for number in range(1500)]
+    found = jaccard_components(documents(spark, texts), Similarity(3, 0.9))
+    assert tuples(found, "component_id") == [(0,)] * len(texts)
+    assert visits == [0]
+
+
 def test_the_join_gives_every_link_between_classes(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 8)
     texts = near_copies()
