@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featuretide.llm.automaton import UNKNOWN, WordAutomaton
 from featuretide.llm.batches import map_texts, named, whole_text
-from featuretide.llm.words import ByteSet, Words, code_point_offsets, lists_by_row, running_total
+from featuretide.llm.words import ByteSet, Words, code_point_offsets, lists_by_row, owners, running_total
 from featuretide.workspace import materialize
 
 # After lower-casing, words are made of digits, a to z, and everything beyond ASCII.
@@ -34,7 +33,7 @@ def find_contamination(
     min_hit_percent: int = 5,
     item_id_col: str = "item_id",
     item_text_cols: Sequence[str] = ("text",),
-    automaton_bytes: int = 512 * 1024,
+    automaton_bytes: int = 8 * 1024**2,
     text_col: str = "text",
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
@@ -48,7 +47,7 @@ def find_contamination(
     `spans` (each marked passage, in words and in code points of the original text, ends exclusive) and
     `contaminated`: at least one word and at least `min_hit_percent` of all are marked.
 
-    The items are measured before they are broadcast. An automaton takes about 400 bytes for each byte of item
+    The items are measured before they are broadcast. An automaton takes about 35 bytes for each byte of item
     text, so items beyond `automaton_bytes` are dealt into several, and the corpus is scanned once with each.
 
     Every row gives one row, repeated ones too. A null text has no words. An item with a null id marks words but
@@ -86,58 +85,67 @@ class WindowMatcher:
     def scan(self, texts: pa.Array, known_items: pa.ListArray, known_spans: pa.ListArray) -> list:
         """Add what this matcher finds to what is known of each text."""
         words = _words(texts)
-        normalised, blanks = _normalised(words)
+        rows, firsts, ends, windows = self._index.occurrences(words)
         item_ids = known_items.to_pylist()
+        hit_rows, starts = np.unique(rows, return_index=True)
+        for row, own in zip(hit_rows, np.split(windows, starts[1:])):
+            item_ids[row] = sorted({*item_ids[row], *self._index.items_with(own)} - {None})
+
         known = known_spans.flatten()
-        rows = np.repeat(np.arange(len(texts)), pc.list_value_length(known_spans)).tolist()
-        firsts, ends = known.field("first_word").to_pylist(), known.field("end_word").to_pylist()
-        for row, text in enumerate(normalised if len(self._automaton) else ()):
-            matches = list(self._automaton.iter(text))
-            if matches:
-                places, windows = zip(*matches)
-                own_blanks = blanks[words.bounds[row] : words.bounds[row + 1] + 1]
-                end_words = np.searchsorted(own_blanks - own_blanks[0], places)
-                rows += [row] * len(matches)
-                firsts.extend(end_words - [length for length, _ in windows])
-                ends.extend(end_words)
-                item_ids[row] = sorted(set(item_ids[row]).union(*{ids for _, ids in windows}))
-
-        rows, firsts, ends = _merged(*(np.array(values, np.int64) for values in (rows, firsts, ends)))
+        rows, firsts, ends = _merged(
+            np.append(rows, np.repeat(np.arange(len(texts)), pc.list_value_length(known_spans))),
+            np.append(firsts, known.field("first_word")),
+            np.append(ends, known.field("end_word")),
+        )
         places = np.stack([words.starts[words.bounds[rows] + firsts], words.ends[words.bounds[rows] + ends - 1]])
         start, end = code_point_offsets(texts, rows, places)
         spans = lists_by_row(rows, len(texts), first_word=firsts, end_word=ends, start=start, end=end)
         return [words.counts, np.bincount(rows, ends - firsts, len(texts)).astype(np.int64), item_ids, spans]
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        """Maps each window, with a blank at both ends, to its number of words and the items that hold it."""
-        holders = defaultdict(set)
-        normalised, _ = _normalised(_words(pa.array([text for _, text in self._items], pa.string())))
-        for (item_id, _), text in zip(self._items, normalised):
-            words = text.split(" ")[1:-1]
-            for first in range(max(len(words) - self._window + 1, 1) if words else 0):
-                holders[tuple(words[first : first + self._window])].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for window, item_ids in holders.items():
-            automaton.add_word(f" {' '.join(window)} ", (len(window), frozenset(item_ids - {None})))
-        automaton.make_automaton()
-        return automaton
+    def _index(self) -> _WindowIndex:
+        return _WindowIndex(self._items, self._window)
+
+
+class _WindowIndex:
+    """The automaton over the items' windows, and the items that hold each window."""
+
+    def __init__(self, items: list[tuple[str | None, str]], window: int) -> None:
+        words = _words(pa.array([text for _, text in items], pa.string()))
+        lengths = np.minimum(words.counts, window)
+        n_windows = np.where(lengths > 0, words.counts - lengths + 1, 0)
+        holders = owners(running_total(n_windows))
+        self._vocabulary = words.vocabulary
+        self._automaton = WordAutomaton(words.codes, _ranges(words.bounds[:-1], n_windows), lengths[holders])
+        order = np.argsort(self._automaton.final_states)
+        self._windows, self._holders = self._automaton.final_states[order], holders[order]
+        self._item_ids = np.array([item_id for item_id, _ in items], object)
+
+    def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For each occurrence, in the order of the texts: its text, its first and end word there, and its window."""
+        numbers = pc.index_in(words.vocabulary, self._vocabulary).fill_null(UNKNOWN).to_numpy()[words.codes]
+        # An unknown word after each text keeps a match from reaching into the next.
+        bounds = words.bounds + np.arange(len(words.bounds))
+        matches = self._automaton.matches(np.insert(numbers, words.bounds[1:], UNKNOWN))
+        order = np.argsort(matches[0])
+        firsts, ends, windows = (values[order] for values in matches)
+        rows = np.searchsorted(bounds, firsts, "right") - 1
+        return rows, firsts - bounds[rows], ends - bounds[rows], windows
+
+    def items_with(self, windows: np.ndarray) -> np.ndarray:
+        """The ids of the items that hold any of `windows`."""
+        distinct = np.unique(windows)
+        firsts, ends = (np.searchsorted(self._windows, distinct, side) for side in ("left", "right"))
+        return self._item_ids[np.unique(self._holders[_ranges(firsts, ends - firsts)])]
 
 
 def _words(texts: pa.Array) -> Words:
     return Words(pc.ascii_lower(texts), WORD_BYTES)
 
 
-def _normalised(words: Words) -> tuple[list[str], np.ndarray]:
-    """Each text as its words between single blanks, one character per byte; and where in the batch the blanks are."""
-    blanks = running_total(words.ends - words.starts + 1)
-    is_letter = np.ones(blanks[-1] + 1, bool)
-    is_letter[blanks] = False
-    joined = np.full(len(is_letter), ord(" "), np.uint8)
-    joined[is_letter] = words.data[WORD_BYTES.mask(words.data)]
-    batch = joined.tobytes().decode("latin-1")
-    bounds = blanks[words.bounds].tolist()
-    return [batch[first : last + 1] for first, last in zip(bounds, bounds[1:])], blanks
+def _ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each first one, all in one array."""
+    return np.arange(counts.sum()) + np.repeat(firsts - running_total(counts)[:-1], counts)
 
 
 def _merged(rows: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

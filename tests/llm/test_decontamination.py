@@ -3,9 +3,11 @@
 import hashlib
 import re
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from featuretide.llm.automaton import UNKNOWN, WordAutomaton
 from featuretide.llm.decontamination import find_contamination
 from featuretide.llm.queries import benchmark_contamination
 from featuretide.llm.tables import BENCHMARK
@@ -35,6 +37,29 @@ def brute_force(texts, items):
         yield len(words), len(hit), sorted(str(item_id) for item_id in found - {None})
 
 
+@pytest.mark.parametrize("n_patterns", [0, 1, 40])
+@pytest.mark.parametrize("n_words", [0, 1, 70, 1000])
+def test_the_automaton_finds_nested_and_overlapping_patterns_across_its_lanes(n_patterns, n_words):
+    random = np.random.default_rng(n_patterns + n_words)
+    source, text = random.integers(0, 2, 60), random.choice([0, 1, UNKNOWN], n_words, p=[0.49, 0.49, 0.02])
+    firsts, lengths = random.integers(0, 50, n_patterns), random.integers(1, 8, n_patterns)
+    automaton = WordAutomaton(source, firsts, lengths)
+    expected = {
+        (place, place + length, state)
+        for first, length, state in zip(firsts, lengths, automaton.final_states)
+        for place in range(n_words)
+        if np.array_equal(text[place : place + length], source[first : first + length])
+    }
+    assert sorted(zip(*automaton.matches(text))) == sorted(expected)
+
+
+def test_megabytes_of_items_take_one_scan_and_no_copy_of_the_corpus(spark):
+    items = [(number, prose(number, 100)) for number in range(3000)]
+    judged = find_contamination(documents(spark, [items[2999][1], prose(3000)]), frame(spark, BENCHMARK.schema, items))
+    assert judged.inputFiles() == []
+    assert [(row["n_hit"], row["item_ids"]) for row in in_id_order(judged)] == [(100, ["2999"]), (0, [])]
+
+
 @pytest.mark.parametrize("automaton_bytes", [10**6, 200], ids=["one automaton", "several"])
 def test_odd_texts_and_items_match_the_brute_force(spark, automaton_bytes):
     long_item = prose(1, 30)
