@@ -9,7 +9,8 @@
 
 For components alone, the documents that are similar to their pivot are already connected, and are not compared with
 each other. A large group of variants of one text then costs linear work, even if they are not similar to each other.
-Its members that miss the pivot are still compared with all others, but in tiles that are spread over all tasks.
+Nor are the pages of one template compared with each other, if each has too much text of its own to be linked. What
+is neither is still compared with all others of its group, but in tiles that are spread over all tasks.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes.
 """
@@ -36,9 +37,13 @@ from featuretide.workspace import materialize, outliving_scratch
 
 BLOCK_SHINGLES = 2**20
 BLOCK_DOCUMENTS = 1024
-# More holders of one signature than this are a crowd. It decides only who is a pivot, and so no result.
+# More holders of one signature than this are a crowd. That decides how the work is done, but no result.
 CROWD = 32
 
+# What is known of a set before the tiles: nothing; that it is its pivot or linked with it; or that it is linked with
+# no other set that is apart.
+STATES = OPEN, SETTLED, APART = range(3)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -147,11 +152,12 @@ def _links(texts: DataFrame, members: DataFrame, similarity: Similarity, all_lin
     probes = _probes(_shared_signatures(distinct_texts, similarity))
     sets = _with_shingles(texts.join(broadcast_if_small(_pivots(probes)), "id"), similarity)
     if all_links:
-        placed = sets.select("id", "pivot", "n_shingles", F.lit(False).alias("settled"))
-        return _checked(_visits(probes, placed), sets, similarity, all_links)
-    placed = _compared_with_pivot(sets, similarity)
-    links = _checked(_visits(probes, placed), sets, similarity, all_links)
-    return links.select("id", "other_id").union(placed.where("settled").select("id", "pivot"))
+        placed = sets.select("id", "pivot", "n_shingles", F.lit(OPEN).alias("state"))
+    else:
+        placed = _compared_with_pivot(sets, similarity)
+    links = _checked(_visits(probes, _set_apart(placed, probes, sets, similarity)), sets, similarity, all_links)
+    settled = placed.where(F.col("state") == SETTLED).select("id", "pivot")
+    return links if all_links else links.select("id", "other_id").union(settled)
 
 
 def _shared_signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -247,35 +253,58 @@ def _with_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _compared_with_pivot(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """id, pivot, n_shingles, and `settled`: whether the set is linked with its pivot, or is that itself."""
+    """id, pivot, n_shingles and state: settled if the set is linked with its pivot or is that itself, else open."""
     pivots = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("theirs"))
     # shared / (both - shared) >= a / b is the same as shared * (a + b) >= both * a.
     a, b = similarity.ratio.as_integer_ratio()
     shared = F.size(F.array_intersect("shingles", "theirs")).cast("long")
     linked = F.col("theirs").isNotNull() & (shared * (a + b) >= (F.col("n_shingles") + F.size("theirs")) * a)
-    compared = join_skewed(sets.where("id != pivot"), pivots, "pivot", "left").withColumn("settled", linked)
-    themselves = sets.where("id = pivot").withColumn("settled", F.lit(True))
-    columns = ["id", "pivot", "n_shingles", "settled"]
-    return materialize(compared.select(columns).union(themselves.select(columns)))
+    compared = join_skewed(sets.where("id != pivot"), pivots, "pivot", "left")
+    compared = compared.select("id", "pivot", "n_shingles", F.when(linked, SETTLED).otherwise(OPEN).alias("state"))
+    return materialize(compared.union(sets.where("id = pivot").select("id", "pivot", "n_shingles", F.lit(SETTLED))))
+
+
+def _set_apart(placed: DataFrame, probes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Mark those open members of crowds that cannot be linked with each other, unless all fit in one block anyway.
+
+    Linked sets differ in at most (1 - t) / (1 + t) of their summed sizes. A set is apart if more than that share of
+    its shingles is held by no other of these members, so two such sets differ in too many. An id with several sets
+    stays open.
+    """
+    in_crowds, is_open = probes.where(F.size("crowded") > 0).select("id"), F.col("state") == OPEN
+    members = materialize(join_skewed(in_crowds, placed.where(is_open), "id", "left_semi"))
+    if members.count() <= BLOCK_DOCUMENTS:
+        return placed
+    sets = sets.join(broadcast_if_small(members), "id", "left_semi")
+    shingles = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    unshared = shingles.agg(F.count("*").alias("holders"), F.any_value("id").alias("id")).where("holders = 1")
+    sizes = sets.groupBy("id").agg(F.count("*").alias("rows"), F.max("n_shingles").alias("size")).where("rows = 1")
+    a, b = similarity.ratio.as_integer_ratio()
+    is_apart = (F.col("count") * (a + b) > F.col("size") * (b - a)).alias("is_apart")
+    verdicts = join_skewed(unshared.groupBy("id").count(), sizes, "id").select("id", is_apart)
+    state = F.when(F.col("is_apart"), APART).otherwise(F.col("state"))
+    return materialize(join_skewed(placed, verdicts, "id", "left").withColumn("state", state).drop("is_apart"))
 
 
 def _visits(probes: DataFrame, placed: DataFrame) -> DataFrame:
     """For each document its own `block`, and each family (`other`, with its number of blocks) that it has to meet."""
     load = F.greatest(F.least("n_shingles", F.lit(BLOCK_SHINGLES)), F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS))
-    loads = group_totals(placed, "pivot", load=F.sum(load), settled_load=F.sum(load * F.col("settled").cast("int")))
-    family_load = F.expr("IF(settled, settled_load, load - settled_load)")
-    family = F.struct("pivot", "settled", F.ceil(family_load / BLOCK_SHINGLES).alias("blocks"))
+    per_state = F.array(*(F.sum(F.when(F.col("state") == state, load)) for state in STATES))
+    loads = group_totals(placed, "pivot", loads=per_state)
+    family = F.struct("pivot", "state", F.ceil(F.get("loads", "state") / BLOCK_SHINGLES).alias("blocks"))
     families = join_skewed(placed, loads, "pivot").select("id", family.alias("family"))
     holders = materialize(join_skewed(probes.select("id", "signatures"), families, "id"))
     holders = holders.select("id", "family", F.explode("signatures").alias("signature"))
     present = holders.select("signature", F.col("family").alias("other")).distinct()
-    meetings = join_skewed(holders, present, "signature").where("NOT (family.settled AND family = other)")
+    connected = (F.col("family.state") == SETTLED) & (F.col("family") == F.col("other"))
+    both_apart = (F.col("family.state") == APART) & (F.col("other.state") == APART)
+    meetings = join_skewed(holders, present, "signature").where(~connected & ~both_apart)
     own_block = _block("family", F.pmod(F.xxhash64("id"), F.col("family.blocks")))
     return meetings.select("id", own_block.alias("block"), "other").distinct()
 
 
 def _block(family: str, number: Column) -> Column:
-    return F.struct(F.col(f"{family}.pivot"), F.col(f"{family}.settled"), number.alias("number"))
+    return F.struct(F.col(f"{family}.pivot"), F.col(f"{family}.state"), number.alias("number"))
 
 
 def _checked(visits: DataFrame, sets: DataFrame, similarity: Similarity, all_links: bool) -> DataFrame:

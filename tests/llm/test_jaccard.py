@@ -98,27 +98,51 @@ def test_components_match_the_brute_force_when_families_span_many_blocks(spark,
     assert tuples(found, "doc_id", "n_shingles", "component_id") == list(zip(range(999), map(len, sets), components))
 
 
-def test_variants_that_resemble_only_their_original_are_not_compared_with_each_other(spark, monkeypatch):
-    random, visits, check = Random(0), [], jaccard._checked
+@pytest.fixture
+def sets_sent(monkeypatch):
+    """For each join that runs, how many sets it sends to tiles."""
+    counts, check = [], jaccard._checked
+
+    def counting(visits, *others):
+        counts.append(sum(blocks for (blocks,) in tuples(visits, "other.blocks")))
+        return check(visits, *others)
+
+    monkeypatch.setattr(jaccard, "_checked", counting)
+    return counts
+
+
+def test_variants_that_resemble_only_their_original_are_not_compared_with_each_other(spark, sets_sent):
+    random = Random(0)
     original = words(random, 300)
 
     def variant():
         changed = set(random.sample(range(300), 5))
         return " ".join(words(random, 1)[0] if place in changed else word for place, word in enumerate(original))
 
-    def counting(planned, *others):
-        visits.append(planned.count())
-        return check(planned, *others)
-
-    monkeypatch.setattr(jaccard, "_checked", counting)
     texts = [" ".join(original) if number == 700 else variant() for number in range(1500)]
     found = jaccard_components(documents(spark, texts), Similarity(3, 0.9))
     assert tuples(found, "component_id") == [(0,)] * len(texts)
-    assert visits == [0]
+    assert sets_sent == [0]
 
 
-def test_the_join_gives_every_link_between_classes(spark, monkeypatch):
+def test_pages_of_one_template_cost_linear_work_and_keep_links_on_the_threshold(spark, sets_sent, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 8)
+    template = [f"shared{number}" for number in range(160)]
+
+    def page(number, own_words):
+        return " ".join([*template, *(f"page{number}word{place}" for place in range(own_words))])
+
+    # Two pages are linked if they have at most 40 words of their own between them.
+    texts = [page(0, 20), page(1, 20), *(page(number, 21) for number in range(2, 800)), f"{page(5, 21)} more"]
+    links, _ = jaccard_join(documents(spark, texts), Similarity(1, 0.8))
+    assert tuples(links, "class_id", "other_class_id") == [(0, 1), (5, 800)]
+    assert sets_sent[0] < 10 * len(texts)
+
+
+@pytest.mark.parametrize("crowd", [1, jaccard.CROWD])
+def test_the_join_gives_every_link_between_classes(spark, monkeypatch, crowd):
+    monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(jaccard, "CROWD", crowd)
     texts = near_copies()
     sets, expected, _ = brute_force(texts, Similarity())
     links, members = jaccard_join(documents(spark, texts))
