@@ -73,6 +73,10 @@ class StoredTable:
         """The labels of the finished writes. Those of old writes are forgotten some time after they are merged."""
         return {commit.label for commit in self._commits()}
 
+    def discard_own_writes(self) -> None:
+        """Remove what this object wrote, for a table that has served its purpose. Writes of earlier runs stay."""
+        self._discard_all_but([])
+
     def _commits(self, before: str | None = None) -> list[Commit]:
         """The finished writes, oldest first; only those before the label `before` if that is among them."""
         folders = filter(None, map(_COMMIT_FOLDER.fullmatch, sorted(Folder(self.spark, self.path).names())))

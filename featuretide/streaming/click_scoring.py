@@ -65,7 +65,7 @@ class ClickScoringJob(StreamingJob):
 
     def start(self, events: DataFrame, read_metadata: Callable[[], DataFrame]) -> StreamingQuery:
         """`read_metadata` is called for each micro-batch, so the job sees versions published while it runs."""
-        return self._start_batches(events, lambda batch, label: self._process(batch, read_metadata(), label))
+        return self._start_in_order(events, lambda batch, label: self._process(batch, read_metadata(), label))
 
     def _process(self, batch: DataFrame, metadata: DataFrame, label: str) -> None:
         if label in self.scores.labels():

@@ -80,7 +80,7 @@ class FeatureJob(StreamingJob):
         if self._rebuilt_from.labels() and not self.store.latest.labels():
             raise ValueError(f"the rebuild in {self.folder} was interrupted; repeat it first")
         decoded = decode_both(event_messages, metadata_messages, self._bad_time, self._strict)
-        return self._start_batches(decoded, self.process)
+        return self._start_in_order(decoded, self.process)
 
     def subscribe(self, events: Topic, metadata: Topic, consumer: str = "feature-job") -> StreamingQuery:
         """Start on two topics: new events only, but the whole catalogue, since old items get new events."""

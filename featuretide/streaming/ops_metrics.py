@@ -45,7 +45,7 @@ class OpsMetricsJob(StreamingJob):
         self._poll_every = poll_every
 
     def start(self, events: DataFrame) -> StreamingQuery:
-        return self._start_batches(events.select(*EVENT_ARRIVAL, "user_id", "event_time"), self._process)
+        return self._start_in_order(events.select(*EVENT_ARRIVAL, "user_id", "event_time"), self._process)
 
     def _process(self, events: DataFrame, label: str) -> None:
         earlier = highest(self.metrics.read_unmerged(before=label), "late_dropped")

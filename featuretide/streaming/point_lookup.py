@@ -45,7 +45,7 @@ class PointLookupJob(StreamingJob):
     def start(self, records: DataFrame, requests: DataFrame) -> StreamingQuery:
         asked = requests.select("request_id", "requested_at", search_id(F.col("search_text")).alias("entity_id"))
         both = keyed_records(records).unionByName(asked.where(asked.entity_id != EVERYTHING), allowMissingColumns=True)
-        return self._start_batches(both, self._process)
+        return self._start_in_order(both, self._process, ["arrived_at", "requested_at"])
 
     def search(self, search_text: str | None) -> DataFrame:
         """One entity's latest records, by the same lookup but outside the stream."""

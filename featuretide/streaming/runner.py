@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from featuretide.functions.instants import interval_text
 from featuretide.session import shuffle_width
 from featuretide.sources.folders import Folder
 from featuretide.sources.stored import StoredTable
+from featuretide.streaming.backlog import Backlog, Process
 from featuretide.workspace import scratch_scope
 
 # State goes to disk rather than the heap, and a micro-batch uploads only what it changed.
@@ -41,9 +43,7 @@ class StreamingJob:
         self.interval = interval
         self._definition = json.dumps(definition, default=str, sort_keys=True)
 
-    def _start_batches(
-        self, stream: DataFrame, process: Callable[[DataFrame, str], object], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def _start_batches(self, stream: DataFrame, process: Process, output_mode: str = "append") -> StreamingQuery:
         """Call `process` with each micro-batch and a label that stays the same if the batch is repeated."""
 
         def process_batch(batch: DataFrame, batch_id: int) -> None:
@@ -52,9 +52,19 @@ class StreamingJob:
 
         return self._start(stream.writeStream.outputMode(output_mode).foreachBatch(process_batch))
 
-    def _start_updates(
-        self, aggregate: DataFrame, table: StoredTable, write: Callable[[DataFrame, str], object]
+    def _start_in_order(
+        self, stream: DataFrame, process: Process, times: Sequence[str] = ("arrived_at",)
     ) -> StreamingQuery:
+        """`_start_batches` for a job that depends on the order of arrival, which a row has in one of `times`."""
+
+        def process_stretch(rows: DataFrame, label: str) -> None:
+            with scratch_scope(self.spark):
+                process(rows, label)
+
+        backlog = Backlog(self.spark, f"{self.folder}/backlog", F.coalesce(*times), process_stretch)
+        return self._start_batches(stream, backlog.work_through)
+
+    def _start_updates(self, aggregate: DataFrame, table: StoredTable, write: Process) -> StreamingQuery:
         """Have `write` put into `table` the rows of a streaming aggregate that each micro-batch changes."""
 
         def process(changed: DataFrame, label: str) -> None:

@@ -58,7 +58,7 @@ class StallMonitorJob(StreamingJob):
             events = events.unionByName(heartbeats.select(), allowMissingColumns=True)
             events = events.withColumn("arrived_at", F.current_timestamp())
         shards = self._state.read().limit(0) if log is None else materialize(log.select("shard_no").distinct())
-        return self._start_batches(events, lambda batch, label: self._process(batch, shards, label))
+        return self._start_in_order(events, lambda batch, label: self._process(batch, shards, label))
 
     def read(self) -> DataFrame:
         """The appended polls, and the open one as it stands so far."""
