@@ -29,13 +29,18 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: str | None = None) -> HotKeys:
-    """The hot keys of `rows`, each with the values of `position` that cut it into pieces of about equal size."""
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], position: str | None = None, *, row_count: int | None = None
+) -> HotKeys:
+    """The hot keys of `rows`, each with the values of `position` that cut it into pieces of about equal size.
+
+    `rows` is read once for the sample, and before that to count it unless `row_count` is given.
+    """
     tasks = shuffle_width(rows.sparkSession)
     sample_size = min(PIECES_PER_TASK * tasks, MAX_PIECES) * SAMPLES_PER_PIECE
     # A key is hot if it would fill more than half of an evenly loaded task, and more than two pieces.
     hot_samples = max(sample_size // tasks // 2, 2 * SAMPLES_PER_PIECE)
-    fraction = min(1.0, sample_size / max(rows.count(), 1))
+    fraction = min(1.0, sample_size / max(rows.count() if row_count is None else row_count, 1))
     sample = rows.sample(fraction=fraction, seed=0).select(key_hash(keys), position or F.lit(0))
 
     positions_by_key = defaultdict(list)

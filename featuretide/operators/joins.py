@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,13 @@ _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 _BYTES_PER_FIELD = 16
 
 
+class Size(NamedTuple):
+    """How many rows a table has, and whether it may be broadcast."""
+
+    rows: int
+    is_small: bool
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -28,18 +36,28 @@ def join_lookup(
     skew_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large table to a lookup table: by broadcast if that is measured to be small, else by `join_salted`."""
-    if is_small(lookup):
+    size = measure(lookup)
+    if size.is_small:
         return join_on(facts, F.broadcast(lookup), keys, how, match_nulls=match_nulls)
     return join_salted(
-        facts, lookup, keys, how, match_nulls=match_nulls, skewed_lookup=skewed_lookup, skew_like=skew_like
+        facts,
+        lookup,
+        keys,
+        how,
+        match_nulls=match_nulls,
+        skewed_lookup=skewed_lookup,
+        skew_like=skew_like,
+        lookup_rows=size.rows,
     )
 
 
 def join_smaller(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of many to many where either side may be the small one. `right` is measured first."""
-    if is_small(right):
+    if (right_size := measure(right)).is_small:
         return left.join(F.broadcast(right), list(keys))
-    return join_lookup(right, left, keys, skewed_lookup=True)
+    if (left_size := measure(left)).is_small:
+        return right.join(F.broadcast(left), list(keys))
+    return join_salted(right, left, keys, skewed_lookup=True, fact_rows=right_size.rows, lookup_rows=left_size.rows)
 
 
 def join_salted(
@@ -51,6 +69,8 @@ def join_salted(
     match_nulls: bool = False,
     skewed_lookup: bool = False,
     skew_like: DataFrame | None = None,
+    fact_rows: int | None = None,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Join two large tables with the hot keys of `facts` spread out; `how` is 'inner', 'left' or 'left_semi'.
 
@@ -59,11 +79,12 @@ def join_salted(
 
     `skewed_lookup` splits the hot keys of the lookup as well, for an inner join of many to many.
     `skew_like` is a table with the keys of `facts` that is cheaper to search for hot keys.
+    `fact_rows` and `lookup_rows` are the row counts of the searched tables. Each that is known saves a pass.
     """
     if skewed_lookup and how != "inner":
         raise ValueError("only an inner join can split the keys of its lookup")
-    hot_in_facts = find_hot_keys(facts if skew_like is None else skew_like, keys)
-    hot_in_lookup = find_hot_keys(lookup, keys) if skewed_lookup else {}
+    hot_in_facts = find_hot_keys(facts if skew_like is None else skew_like, keys, row_count=fact_rows)
+    hot_in_lookup = find_hot_keys(lookup, keys, row_count=lookup_rows) if skewed_lookup else {}
     salts = []
     if hot_in_facts:
         salts.append("_fact_salt")
@@ -93,8 +114,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows` may be broadcast. They are read once to find out."""
-    [(size,)] = rows.agg(F.sum(row_bytes(rows))).collect()
-    return (size or 0) <= broadcast_limit(rows.sparkSession)
+    return measure(rows).is_small
+
+
+def measure(rows: DataFrame) -> Size:
+    """Count `rows` and weigh them in one pass."""
+    [(count, size)] = rows.agg(F.count("*"), F.sum(row_bytes(rows))).collect()
+    return Size(count, (size or 0) <= broadcast_limit(rows.sparkSession))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

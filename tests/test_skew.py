@@ -129,6 +129,21 @@ def test_either_side_of_an_inner_join_may_be_the_small_one(spark):
             assert joined.count() == min(left.count(), right.count())
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_two_large_sides_are_read_only_to_measure_and_to_sample_them_before_the_join(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    left, right = (spark.range(rows).mapInArrow(counting, "id bigint") for rows in (2000, 3000))
+    joined = join_smaller(left, right, ["id"])
+    assert reads.value == 2 * (2000 + 3000)
+    assert joined.count() == 2000
+
+
 @pytest.mark.parametrize("is_broadcast", [True, False])
 @pytest.mark.parametrize("version_count", [SHORT_HISTORY, 10 * SHORT_HISTORY])
 def test_both_ways_of_an_asof_join_find_the_last_version(spark, version_count, is_broadcast):
