@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from featuretide.plans import streams
+from featuretide.models.logistic import LogisticModel
+from featuretide.plans import streams, streams_sql
 from featuretide.streaming.backlog import STRETCH_SETTING, Backlog
 from tests.stated_results import STATED_RESULTS
 from tests.support import assert_matches_sql, settings, tuples
@@ -45,3 +46,11 @@ def test_stretches_change_no_result_and_leave_no_copy(spark, odd_tables, tmp_pat
         assert_matches_sql(job(spark, odd_tables, str(tmp_path)), odd_tables, STATED_RESULTS[job])
     assert (tmp_path / "backlog" / "batch-0" / "done-1").exists()
     assert list(tmp_path.glob("backlog/**/*.parquet")) == []
+
+
+def test_stretches_change_no_input_of_the_live_scores(spark, odd_tables, tmp_path):
+    LogisticModel().save(spark, f"{tmp_path}/model")
+    with settings(spark, {STRETCH_SETTING: "1"}):
+        scores = streams.stream_click_scoring(spark, odd_tables, f"{tmp_path}/job", model_dir=f"{tmp_path}/model")
+    assert_matches_sql(scores.drop("probability"), odd_tables, streams_sql.LIVE_CLICK_INPUTS)
+    assert (tmp_path / "job" / "backlog" / "batch-0" / "done-1").exists()
