@@ -104,10 +104,10 @@ def settings(spark: SparkSession, chosen: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
-    """Run `sql` in DuckDB, with a view for each input table that the folder holds."""
+def run_sql(data_dir: Path | str, sql: str, tables: Iterable[InputTable] = INPUT_TABLES) -> pa.Table:
+    """Run `sql` in DuckDB, with a view for each of `tables` that the folder holds."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
+        for table in tables:
             path = Path(table.path(str(data_dir)))
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
