@@ -93,13 +93,14 @@ def fit_toxicity(
     there as in clean ones. Their weights are fitted through the grammar by logistic regression with an L1 `penalty`.
     That leaves out terms which explain nothing new, such as the harmless words of a much copied toxic text.
 
-    Rows with a null id or label are left out, and repeated texts count once. Without rows, the model is the default.
+    Rows with a null id or label are left out, and repeated texts count once. A label holds for all texts with its id,
+    but no more than `max_rows` texts are used in all. Without rows, the model is the default.
     """
     labels = labels.select(named(id_col).alias("id"), (named(label_col).cast("int") != 0).alias("toxic")).dropna()
     texts = docs.select(named(id_col).alias("id"), whole_text(text_col).alias("text"))
     with scratch_scope(docs.sparkSession):
         labelled = texts.join(F.broadcast(bounded_sample(labels, "id", max_rows)), "id")
-        sample = materialize(labelled.select("text", "toxic").distinct())
+        sample = bounded_sample(materialize(labelled.select("text", "toxic").distinct()), "text", max_rows)
         terms = list(dict.fromkeys([*SEED_LEXICON, *_candidate_terms(sample, max_terms, min_lift)]))
         fields = "uses array<struct<term: int, weight: float>>"
         described = map_texts(sample, "text", ["toxic"], fields, lambda batch: [_Reading(batch).uses(terms)]).toArrow()

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from featuretide.llm import toxicity
 from featuretide.llm.queries import toxicity_scores
 from featuretide.llm.tables import LABELS
 from featuretide.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -64,6 +65,19 @@ def test_a_stem_is_learned_but_not_the_words_of_a_much_copied_text(spark):
     assert fit_toxicity(docs, labels.limit(0)) == ToxicityModel()
 
 
+def test_the_sample_stays_bounded_when_many_texts_share_a_labelled_id(spark, monkeypatch):
+    fitted_rows, fit = [], toxicity._sparse_fit
+
+    def counting(uses, *others):
+        fitted_rows.append(len(uses))
+        return fit(uses, *others)
+
+    monkeypatch.setattr(toxicity, "_sparse_fit", counting)
+    docs = frame(spark, "doc_id bigint, text string", [(seed % 2, prose(seed, 10)) for seed in range(600)])
+    fit_toxicity(docs, frame(spark, LABELS.schema, [(0, 1, 0), (1, 1, 1)]), max_rows=50)
+    assert 25 < fitted_rows[0] <= 50
+
+
 def test_held_out_documents_are_told_apart(spark, medium_sample):
     scored = toxicity_scores(spark, medium_sample).join(LABELS.read(spark, medium_sample), "doc_id", "left")
     outcomes = Counter(tuples(scored, "held_out", "toxic", "predicted"))
