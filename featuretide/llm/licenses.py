@@ -8,6 +8,7 @@ come straight from a shuffle, so adaptive execution splits a notice or a directo
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +19,7 @@ from featuretide.llm.license_templates import PROPRIETARY, TEMPLATES
 from featuretide.operators.joins import broadcast_if_small
 from featuretide.workspace import materialize
 
-# A line with one of these, in any case, is part of a header.
+# A line with one of these, in any case, shows where a header is.
 LEGAL_CUES = (
     "licens", "licenc", "copyright", "rights reserved", "free software", "redistribut", "permission", "public domain",
     "creative commons", "cc by", "gpl",
@@ -27,6 +28,8 @@ LICENSE_FILE_NAME = r"(?i)(^|/)((un)?licen[sc]e|copying)([-._][^/]*)?$"
 # A word, or a version number.
 WORD = r"\d++(?:\.\d++)?|[\p{L}\d]++"
 
+_CUE = "|".join(LEGAL_CUES)
+
 
 def scan_licenses(
     files: DataFrame,
@@ -39,11 +42,14 @@ def scan_licenses(
 ) -> DataFrame:
     """The columns in `keep`, `path`, and the file's `license` with its `similarity`, `origin` and `license_path`.
 
-    A header is a run of lines with legal wording, wherever in the text it stands; it is compared as a whole and line
-    by line. A file that is named like LICENSE or COPYING is compared as a whole too. The best match of at least
-    `min_similarity` is the file's own licence, with origin "own"; a mere "all rights reserved" counts only if nothing
-    else matches. Other files take that of a licence file in the nearest directory that has one, with origin
-    "inherited". Without either, all four results are null. Ties go to the licence, and then the path, that sorts first.
+    A header is a run of paragraphs that each have some legal wording, wherever in the text it stands. It is compared
+    with all its lines, and in parts, as other text may adjoin it. A file that is named like LICENSE or COPYING is
+    compared as a whole too. The best match of at least `min_similarity` is the file's own licence, with origin "own".
+    A mere "all rights reserved" counts only if nothing else matches, and a licence gives way to one that adds to its
+    wording, such as a third clause, if some passage is closest to that one.
+
+    Other files take the licence of a licence file in the nearest directory that has one, with origin "inherited".
+    Without either, all four results are null. Ties go to the licence, and then the path, that sorts first.
 
     Paths are parted by "/". A file with a null path inherits nothing, and a null text has no licence of its own.
     Every row gives one row, repeated ones too. A result replaces a kept column of the same name.
@@ -57,7 +63,8 @@ def scan_licenses(
         F.regexp_extract(path, r"(?s)^(.*/)?", 1).alias("directory"),
         F.lower(named(text_col).cast("string")).alias("text"),
     )
-    files = materialize(files.withColumn("passages", _passages(F.col("text"), F.col("is_license_file"))).drop("text"))
+    passages = _passages(F.col("text"), F.col("is_license_file"), templates)
+    files = materialize(files.withColumn("passages", passages).drop("text"))
     files = files.withColumn("wording", F.unhex(F.sha2(F.array_join("passages", "\0"), 256)))
     # Files repeat the same few notices, so each distinct wording is compared once. Its terms then stay in its task.
     wordings = files.where("passages IS NOT NULL").groupBy("wording").agg(F.any_value("passages").alias("passages"))
@@ -77,14 +84,39 @@ def scan_licenses(
     )
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """The distinct headers of a lower-cased text, their single lines, and all of a licence file. Null without any."""
-    cue = "|".join(LEGAL_CUES)
-    lines = F.transform(F.split(text, "\n"), lambda line: F.when(line.rlike(cue), F.concat(line, F.lit(" "))))
-    # Joining nothing between legal lines, and a line break in place of each other line, leaves the runs.
-    runs = F.array_remove(F.split(F.array_join(lines, "", "\n"), "\n"), "")
-    headers = F.array_union(runs, F.array_compact(lines))
-    return F.when(is_license_file, F.array_append(headers, text)).when(text.rlike(cue), headers)
+def _passages(text: Column, is_license_file: Column, templates: Sequence[tuple[str, str]]) -> Column:
+    """The distinct headers of a lower-cased text, their parts, and all of a licence file. Null without any."""
+    # A line without a word parts two paragraphs, also if it holds the marks of a comment.
+    paragraphs = F.split(text, r"\n(?:[^\p{L}\d\n]*+\n)++")
+    headers = F.concat(_legal_runs(paragraphs), _legal_runs(F.split(text, "\n")), _openings(text, templates))
+    passages = F.when(text.rlike(_CUE), F.array_append(headers, F.when(is_license_file, text)))
+    return F.array_distinct(F.array_compact(passages.when(is_license_file, F.array(text))))
+
+
+def _legal_runs(pieces: Column) -> Column:
+    """The lines or paragraphs that have a cue, each alone and joined with its neighbours that have one."""
+    legal = F.transform(pieces, lambda piece: F.when(piece.rlike(_CUE), F.regexp_replace(piece, r"\n|\z", " ")))
+    # Joining nothing between legal pieces, and a line break in place of each other piece, leaves the runs.
+    runs = F.array_remove(F.split(F.array_join(legal, "", "\n"), "\n"), "")
+    return F.array_union(runs, F.array_compact(legal))
+
+
+def _openings(text: Column, templates: Sequence[tuple[str, str]]) -> Column:
+    """Each line with a cue and the words after it, for a notice that would drown in the code or prose next to it.
+
+    They have as many words as the longest template, half as many, and so on, so each template meets about its length.
+    """
+    longest = max([1, *(len(re.findall(r"[^\W_]+", wording)) for _, wording in templates)])
+    lengths = [longest >> halvings for halvings in range(longest.bit_length())]
+    patterns = [rf"(?:[^\p{{L}}\d]*+(?:{WORD})){{1,{words}}}+" for words in lengths]
+
+    def at_each_length(opening: Column) -> Column:
+        parts = F.array(*(F.regexp_extract(opening, pattern, 0) for pattern in patterns))
+        # The mere start of a line may look like a notice that the whole line is not.
+        return F.filter(parts, lambda part: part.contains("\n"))
+
+    openings = F.regexp_extract_all(text, F.lit(rf"(?md)^(?=.*?(?:{_CUE}))(?=({patterns[0]}))"), 1)
+    return F.flatten(F.transform(openings, at_each_length))
 
 
 def _term_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -129,7 +161,18 @@ def _best_matches(wordings: DataFrame, templates: Sequence[tuple[str, str]], min
     cosines = products.withColumn("similarity", F.round(F.col("product") / F.sqrt(squared_length), 6))
     close = cosines.where(F.isnotnull("template") & (F.col("similarity") >= min_similarity))
     best = F.min_by(F.struct("license", "similarity"), _preference(F.col("license"), F.col("similarity")))
-    return close.groupBy("wording").agg(best.alias("best")).select("wording", "best.*")
+    closest = close.groupBy(*passage).agg(best.alias("best")).select("wording", "best.*")
+    closest = closest.withColumn("found", F.collect_set("license").over(Window.partitionBy("wording")))
+    for base, extension in _extensions(templates):
+        closest = closest.where((F.col("license") != base) | ~F.array_contains("found", extension))
+    return closest.groupBy("wording").agg(best.alias("best")).select("wording", "best.*")
+
+
+def _extensions(templates: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Pairs of a licence and one that adds to its wording. A part of the second's header looks like the first."""
+    texts = [(name, f" {' '.join(text.lower().split())} ") for name, text in templates if name != PROPRIETARY]
+    within = {(base, other) for base, part in texts for other, whole in texts if part in whole}
+    return sorted((base, other) for base, other in within if (other, base) not in within)
 
 
 def _preference(license_id: Column, similarity: Column, *ties: Column) -> Column:

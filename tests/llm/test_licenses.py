@@ -1,6 +1,7 @@
 """Licence notices, their cosine with the templates, and inheritance. The files are made up."""
 
 import math
+import textwrap
 from collections import Counter
 
 import pytest
@@ -16,6 +17,25 @@ GPL_HEADER = """
 # the Free Software Foundation; either version 2 of the License, or
 # (at your option) any later version.
 """
+BSD_CLAUSES = [
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:",
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer.",
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "3. Neither the name of the University nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.",
+]
+BSD_DISCLAIMER = """
+    THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+    DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+    SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+    SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+    WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE
+    USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
 
 
 def files(spark, rows):
@@ -41,6 +61,36 @@ def test_notices_are_recognised_anywhere_in_a_text(spark):
     assert not any(word in plan_of(scanned) for word in ("Python", "Arrow", "RDD", "Cartesian", "NestedLoop"))
 
 
+def test_a_wrapped_header_in_a_source_file_is_read_with_all_its_lines(spark):
+    def wrapped(paragraphs, width, mark, gap):
+        lines = (textwrap.wrap(" ".join(paragraph.split()), width) for paragraph in paragraphs)
+        return gap.join("\n".join(mark + line for line in paragraph) for paragraph in lines)
+
+    # The holder is made up for the test.
+    holder = ["Copyright (c) 2020 Example Widgets", "All rights reserved."]
+    headers = {
+        "BSD-2-Clause": [*BSD_CLAUSES[:3], BSD_DISCLAIMER],
+        "BSD-3-Clause": [*BSD_CLAUSES, BSD_DISCLAIMER],
+        **{name: [PASSAGES[name]] for name in ("MIT", "ISC", "MPL-2.0", "GPL-3.0", "LGPL-3.0")},
+    }
+    layouts = [(78, "# ", "\n#\n"), (72, " * ", "\r\n *\r\n"), (60, "// ", "\n"), (80, "", "\n\n"), (80, "", "\n")]
+    sources = [
+        (name, gap.join([prose(1, 500), wrapped([*holder, *header], *layout), prose(2, 500)]))
+        for name, header in headers.items()
+        for layout in layouts
+        for gap in ("\n\n", "\n")
+    ]
+    tree = [("LICENSE", PASSAGES["Apache-2.0"]), *(("src/a.c", text) for _, text in sources)]
+    _, *scanned = in_id_order(scan_licenses(files(spark, tree)))
+    assert [(row["license"], row["origin"]) for row in scanned] == [(name, "own") for name, _ in sources]
+
+
+def test_a_header_reaches_back_before_its_cue_and_across_paragraphs(spark):
+    header = "# Anyone may have\n# this under a license\n#\n# and needs no\n# permission to\n# pass it on."
+    [row] = in_id_order(scan_licenses(files(spark, [("a.py", f"{prose(1)}\n\n{header}\n\npass")]), [("A", header)]))
+    assert (row["license"], row["similarity"]) == ("A", 1)
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_a_file_inherits_from_the_nearest_licence_file_above_it(spark):
     tree = [
