@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.llm.batches import named
+from featuretide.operators.features import union_all
 from featuretide.operators.joins import join_lookup
 from featuretide.workspace import materialize, outliving_scratch
 
@@ -46,7 +47,8 @@ class TreeSettings:
     min_support: int = 5
     min_z_score: float = 3.0
     min_difference: float = 0.1
-    # Deeper segments are all one wildcard.
+    # How deep a template grows without labels. Below that it goes on for as long as its deeper pages have
+    # `min_support` labels. With fewer, no branch could differ from another, and the rest is all one wildcard.
     max_depth: int = 6
     # Purity is the share of unwanted pages, as if this many more had the host's share. That in turn is drawn
     # towards `base_rate`.
@@ -95,7 +97,7 @@ def filter_urls(
     results = ("host", "path", "rule", "verdict", "template", "purity")
     kept = F.struct(*(named(name) for name in keep if name.lower() not in results))
     parts = pages.select(kept, unwanted, host_of(url), path_of(url)).toDF("kept", "unwanted", "host", "path")
-    parts = parts.withColumns({"ruling": _longest_rule(rules), "shape": _shape(F.col("path"), settings.max_depth)})
+    parts = parts.withColumns({"ruling": _longest_rule(rules), "shape": _shape(F.col("path"))})
     label = F.coalesce(F.col("ruling.verdict") == BLOCK, F.col("unwanted"))
     templates = path_templates(parts.select("host", "shape", label.alias("label")), settings)
     learned = F.when(F.col("purity") >= settings.reject_purity, BLOCK).otherwise(ALLOW)
@@ -107,18 +109,20 @@ def filter_urls(
 def path_templates(labelled: DataFrame, settings: TreeSettings) -> DataFrame:
     """From pages (host, shape, label) to each (host, shape) with its `template` and that template's `purity`.
 
-    The trees of all hosts grow together, one level at a time, by sums over their branches. Branches that are merged
-    share their subtrees from then on. No host is ever gathered in one task.
+    The trees of all hosts grow together, by sums over their branches. Branches that are merged share their subtrees
+    from then on. Each pass reaches the next split however deep it lies, so a long path costs no more passes than a
+    short one. No host is ever gathered in one task.
     """
 
     def compute() -> DataFrame:
         counts = [F.count("*"), F.count("label"), F.count_if("label")]
         leaves = labelled.groupBy("host", "shape").agg(*(count.alias(name) for count, name in zip(counts, _COUNTS)))
-        leaves = materialize(leaves.withColumn("template", F.lit("")))
-        [(depth,)] = leaves.agg(F.max(F.regexp_count("shape", F.lit("/")))).collect()
-        for level in range(1, (depth or 0) + 1):
-            leaves = materialize(_grow(leaves, level, settings))
-        return _with_purity(leaves, settings)
+        growing, finished = materialize(leaves.withColumn("template", F.lit(""))), []
+        while not finished or not growing.isEmpty():
+            grown = materialize(_grow(growing, settings))
+            finished.append(grown.where("finished"))
+            growing = grown.where("NOT finished").drop("finished")
+        return _with_purity(union_all(finished), settings)
 
     return outliving_scratch(labelled.sparkSession, compute)
 
@@ -138,11 +142,11 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*rulings, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _shape(path: Column, max_depth: int) -> Column:
-    """The path without a closing slash, with its variable parts replaced and its deepest segments folded."""
+def _shape(path: Column) -> Column:
+    """The path without a closing slash, and with its variable parts replaced."""
     for pattern, placeholder in VARIABLE_PARTS:
         path = F.regexp_replace(path, pattern, placeholder)
-    return F.regexp_replace(F.rtrim(path, F.lit("/")), rf"(?s)^((?:/[^/]*+){{{max_depth}}})/.*", f"$1/{ANY_DEPTH}")
+    return F.rtrim(path, F.lit("/"))
 
 
 def _sums(rows: DataFrame, keys: Sequence[str], prefix: str = "") -> DataFrame:
@@ -150,11 +154,35 @@ def _sums(rows: DataFrame, keys: Sequence[str], prefix: str = "") -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(f"{prefix}rows"), *sums)
 
 
-def _grow(leaves: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend each leaf's template by its segment at `level`, or by the wildcard if that is like its siblings."""
-    fork, branch = ["host", "template"], ["host", "template", "segment"]
-    stepped = leaves.withColumn("segment", F.get(F.split("shape", "/"), level))
-    branches = materialize(_sums(stepped.where("segment IS NOT NULL"), branch))
+def _grow(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend each leaf's template to the first level where its pages part ways, and tell whether it is `finished`."""
+    segments, reached = F.regexp_extract_all("shape", F.lit("/([^/]*)")), F.regexp_count("template", F.lit("/"))
+    # A digest stands for the template, which would otherwise be copied for each segment below it.
+    node = F.sha2(F.concat("host", "template"), 256)
+    placed = leaves.withColumns({"node": node, "segments": segments, "reached": reached})
+    steps = placed.select("node", "reached", *_COUNTS, F.posexplode("segments").alias("level", "segment"))
+    branches = materialize(_named_branches(steps.where("level >= reached"), settings))
+
+    # Above its first split or fold, all branches of a node's level have one name. Those names are its stem.
+    levels = branches.groupBy("node", "level").agg(F.min("name").alias("name"), F.expr("any(apart OR folded) AS ends"))
+    stems = levels.groupBy("node").agg(
+        F.coalesce(F.min(F.when(F.col("ends"), F.col("level"))), F.max("level") + 1).alias("level"),
+        F.sort_array(F.collect_list(F.struct("level", "name"))).alias("stem"),
+    )
+    stems = materialize(stems.withColumn("stem", F.filter("stem", lambda own: own["level"] < F.col("level"))["name"]))
+    stepped = join_lookup(placed, stems, ["node"], "left").withColumn("segment", F.get("segments", F.col("level")))
+    stepped = stepped.withColumn("stem", F.slice("stem", 1, F.size("segments") - F.col("reached")))
+    grown = join_lookup(stepped, branches.where("apart OR folded"), ["node", "level", "segment"], "left")
+    step = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit(WILDCARD)))
+    finished = F.get("segments", F.col("level") + 1).isNull() | F.col("folded").eqNullSafe(True)
+    grown = grown.withColumn("template", F.concat_ws("/", "template", "stem", step))
+    return grown.select(*leaves.columns, finished.alias("finished"))
+
+
+def _named_branches(steps: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Each segment's `name` in a template, and whether it stays `apart` from its siblings or is `folded` with them."""
+    fork, branch = ["node", "level"], ["node", "level", "segment"]
+    branches = materialize(_sums(steps, branch))
     branches = join_lookup(branches, _sums(branches, fork, "fork_"), fork)
 
     own, others = F.col("labelled"), F.col("fork_labelled") - F.col("labelled")
@@ -164,12 +192,10 @@ def _grow(leaves: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), own) + F.try_divide(F.lit(1), others)))
     differs = difference >= F.greatest(settings.min_z_score * error, F.lit(settings.min_difference))
     only_child = (F.col("fork_rows") == 1) & (F.col("pages") >= settings.min_support)
-    apart = branches.where(only_child | ((own >= settings.min_support) & differs) | (F.col("segment") == ANY_DEPTH))
-
-    named_branches = apart.select(*branch, F.col("segment").alias("name"))
-    step = F.when(F.col("segment").isNotNull(), F.concat(F.lit("/"), F.coalesce("name", F.lit(WILDCARD))))
-    grown = join_lookup(stepped, named_branches, branch, "left")
-    return grown.withColumn("template", F.concat_ws("", "template", step)).select(leaves.columns)
+    apart = ((own >= settings.min_support) & differs).eqNullSafe(True)
+    folded = (F.col("level") >= settings.max_depth) & (F.col("fork_labelled") < settings.min_support)
+    name = F.when(folded, ANY_DEPTH).when(only_child | apart, F.col("segment")).otherwise(WILDCARD)
+    return branches.select(*branch, name.alias("name"), apart.alias("apart"), folded.alias("folded"))
 
 
 def _with_purity(leaves: DataFrame, settings: TreeSettings) -> DataFrame:

@@ -76,6 +76,24 @@ def test_like_branches_merge_and_a_pure_template_is_rejected(spark):
     assert found[0]["purity"] == pytest.approx((30 + 3 * (33 + 0.3) / 633) / 33)
 
 
+@pytest.mark.parametrize("depth", [6, 2000])
+def test_labels_part_branches_at_any_depth(spark, depth):
+    stem = "/a" * depth
+    sections = {"casino/live": 1, "casino/slots": 1, "news/ads": 1, "news/world": 0}
+    labelled = [(f"{stem}/{section}/{n}", label) for section, label in sections.items() for n in range(30)]
+    expected = {
+        f"{stem}/casino/live/99": (f"{stem}/casino/*/{{n}}", "block"),
+        f"{stem}/news/ads/99": (f"{stem}/news/ads/{{n}}", "block"),
+        f"{stem}/news/world/99": (f"{stem}/news/world/{{n}}", "allow"),
+    }
+    rows = [*((path, None) for path in [*expected, f"{stem}/news/world/1/no/labels", "/a/a"]), *labelled]
+    pages = frame(spark, SCHEMA, [(n, f"https://a.org{path}", label) for n, (path, label) in enumerate(rows)])
+    found = in_id_order(filter_urls(pages, F.col("label") == 1), "page_id")
+    assert len(found) == len(rows)
+    assert [(row["template"], row["verdict"]) for row in found[:3]] == list(expected.values())
+    assert [row["template"] for row in found[3:5]] == [f"{stem}/news/world/{{n}}/**", "/a/a"]
+
+
 def test_no_pages_give_no_rows(spark):
     assert filter_urls(frame(spark, SCHEMA, []), F.col("label") == 1, URL_RULES).count() == 0
 
