@@ -59,7 +59,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials, with counts and a digest of those that the fixed patterns find."""
+    """Where each document holds credentials, with counts and a digest of the fixed patterns' whole matches."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -68,7 +68,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     tagger = fit_secret_tagger(DOCUMENTS.read(spark, data_dir))
-    return find_secrets(read_documents(spark, data_dir), tagger).select(
+    return find_secrets(read_documents(spark, data_dir), tagger, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),

@@ -64,17 +64,23 @@ def fit_secret_tagger(
 
 
 def find_secrets(
-    docs: DataFrame, tagger: LinearChainCrf, *, text_col: str = "text", keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    tagger: LinearChainCrf,
+    *,
+    whole_matches: bool = False,
+    text_col: str = "text",
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """The columns in `keep`, and the `spans` of each text's secrets in code points, ends exclusive.
 
     Each of `PATTERNS` gives its leftmost matches that do not overlap; those of different kinds may. The tagger adds,
     as kind "tagged", what lies within none of them. Spans are sorted by start, and then by kind as in `KINDS`.
+    The span of an assignment is its value; with `whole_matches` it begins at the name, such as "password".
 
     Every row gives one row, repeated ones too, and a null text has no spans. The result replaces a kept column of
     the same name.
     """
-    return map_texts(docs, text_col, keep, f"spans {SPANS}", lambda texts: [_all_spans(texts, tagger)])
+    return map_texts(docs, text_col, keep, f"spans {SPANS}", lambda texts: [_all_spans(texts, tagger, whole_matches)])
 
 
 def redact_secrets(
@@ -101,8 +107,8 @@ def _redact(texts: pa.Array, tagger: LinearChainCrf, placeholder: str) -> list:
     return [results]
 
 
-def _all_spans(texts: pa.Array, tagger: LinearChainCrf) -> list[list[Span]]:
-    found = _matched_spans(texts)
+def _all_spans(texts: pa.Array, tagger: LinearChainCrf, whole_matches: bool = False) -> list[list[Span]]:
+    found = _matched_spans(texts, whole_matches)
     for row, tagged in _tagged_spans(texts, tagger).items():
         matched = sorted(span[1:] for span in found[row])
         # How far the matches reach that start at or before each tagged span.
@@ -112,12 +118,13 @@ def _all_spans(texts: pa.Array, tagger: LinearChainCrf) -> list[list[Span]]:
     return [sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))) for spans in found]
 
 
-def _matched_spans(texts: pa.Array) -> list[list[Span]]:
+def _matched_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+    group = 0 if whole_matches else 1
     found = [[] for _ in range(len(texts))]
     for kind, (pattern, shortest) in PATTERNS.items():
         for row in np.flatnonzero(pc.match_substring_regex(texts, pattern)):
             matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
-            found[row] += [(kind, *match.span(1)) for match in matches if len(match[1]) >= shortest]
+            found[row] += [(kind, *match.span(group)) for match in matches if len(match[1]) >= shortest]
     return found
 
 
