@@ -63,10 +63,11 @@ def corrections(events: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFram
 
     `is_newest` marks the last of an entity's windows that the watermark has closed, whose value is the one to serve.
     """
-    [(watermark,)] = events.agg(F.unix_micros(F.max("event_time")) - micros(config.watermark_delay)).collect()
+    reached = F.unix_micros(F.max("event_time")) - micros(config.watermark_delay)
+    [(watermark, event_count)] = events.agg(reached, F.count("*")).collect()
     is_closed = F.unix_micros("window_end") <= F.lit(watermark)
     judged = with_closed_until(events, config)
-    changed = union_all(_corrections(branch, judged, is_closed) for branch in branches(config))
+    changed = union_all(_corrections(branch, judged, event_count, is_closed) for branch in branches(config))
     return changed.select(*FEATURE_COLUMNS, "stream_value", "is_newest")
 
 
@@ -96,11 +97,11 @@ def against_baselines(live: DataFrame, baselines: DataFrame) -> DataFrame:
     )
 
 
-def _both_sides(branch: Branch, judged: DataFrame) -> DataFrame:
+def _both_sides(branch: Branch, judged: DataFrame, event_count: int = 0) -> DataFrame:
     """A branch's sums over all events and over those on time, in one aggregate instead of a join of two."""
     on_time = was_open(F.col("window_end"))
     return (
-        branch.spread(branch.panes(judged, "closed_until"))
+        branch.spread(branch.panes(judged, "closed_until"), event_count)
         .groupBy(branch.entity, *WINDOW)
         .agg(
             *(F.sum(name).alias(f"batch_{name}") for name in branch.sums),
@@ -131,7 +132,7 @@ def _gaps(branch: Branch, judged: DataFrame) -> DataFrame:
     return _both_sides(branch, judged).select(utc_date("window_start").alias("window_date"), gaps)
 
 
-def _corrections(branch: Branch, judged: DataFrame, is_closed: Column) -> DataFrame:
+def _corrections(branch: Branch, judged: DataFrame, event_count: int, is_closed: Column) -> DataFrame:
     values = (
         F.struct(
             F.lit(feature).alias("feature_name"),
@@ -143,7 +144,7 @@ def _corrections(branch: Branch, judged: DataFrame, is_closed: Column) -> DataFr
     # An entity has one row per window here, however many events it has.
     newest_closed = F.max(F.when(is_closed, F.col("window_start"))).over(Window.partitionBy(branch.entity))
     return (
-        _both_sides(branch, judged)
+        _both_sides(branch, judged, event_count)
         .withColumn("is_newest", F.col("window_start") == newest_closed)
         .where(~_is_complete(branch))
         .select(F.col(branch.entity).alias("entity_id"), *WINDOW, "is_newest", F.inline(F.array(*values)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from featuretide.config import DEFAULTS, FeatureConfig, Windows
 from featuretide.functions.decimals import ratio_text
 from featuretide.functions.instants import floor_to, interval_text, micros, shift, utc_date
+from featuretide.session import repartition_for
 
 WINDOW = ("window_start", "window_end")
 FEATURE_KEY = ("entity_id", "feature_name")
@@ -96,12 +97,17 @@ class Branch:
         pane_start = floor_to("event_time", self.windows.slide).alias("pane_start")
         return events.where(self.takes_event).groupBy(self.entity, pane_start, *also_by).agg(*event_sums(*self.sums))
 
-    def spread(self, panes: DataFrame) -> DataFrame:
+    def by_entity(self, rows: DataFrame, most_panes: int) -> DataFrame:
+        """`rows` shuffled by entity, over enough tasks to hold the windows of `most_panes` rows of panes."""
+        return repartition_for(rows, self.entity, most_panes * self.windows.overlap)
+
+    def spread(self, panes: DataFrame, most_panes: int = 0) -> DataFrame:
         """Panes repeated for their windows, laid out so that grouping by entity needs no further shuffle.
 
         Shuffling before the repeat moves each pane once. Even a hot entity has only a few rows per pane.
+        `most_panes` is a bound on the rows of `panes`, such as the number of events. It only sizes the tasks.
         """
-        return spread_panes(panes.repartition(self.entity), self.windows)
+        return spread_panes(self.by_entity(panes, most_panes), self.windows)
 
     def counts(self, events: DataFrame, drop_late: bool = False) -> DataFrame:
         """The sums per entity and window. With `drop_late`, an event misses the windows closed before it."""

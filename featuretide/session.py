@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+TASK_ROWS_SETTING = "spark.featuretide.rowsPerTask"
+DEFAULT_TASK_ROWS = 1_000_000
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,3 +39,16 @@ def shuffle_width(spark: SparkSession) -> int:
     if spark.conf.get(setting, None) is None and is_local(spark):
         return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(setting))
+
+
+def repartition_for(rows: DataFrame, key: str, held_rows: int) -> DataFrame:
+    """Shuffle by `key` for a step that holds up to `held_rows` rows in memory: more rows get more tasks.
+
+    Adaptive execution sizes tasks by the compressed bytes that they read, which says little about rows that
+    multiply after the shuffle. It decides only while one task per core is enough.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(held_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    if tasks <= min(spark.sparkContext.defaultParallelism, shuffle_width(spark)):
+        return rows.repartition(key)
+    return rows.repartition(tasks, key)
