@@ -120,12 +120,12 @@ class Branch:
             window_end = shift("window_start", self.windows.size).alias("window_end")
             return panes.select(self.entity, "window_start", window_end, *self.sums)
         if drop_late:
-            return self.merge_panes(self.panes(events, "closed_until"), was_open(F.col("window_end")))
-        return self.merge_panes(self.panes(events))
+            return self.merge_panes(self.panes(events, "closed_until"), events.count(), was_open(F.col("window_end")))
+        return self.merge_panes(self.panes(events), events.count())
 
-    def merge_panes(self, panes: DataFrame, counts_in_window: Column | None = None) -> DataFrame:
+    def merge_panes(self, panes: DataFrame, most_panes: int, counts_in_window: Column | None = None) -> DataFrame:
         """The sums per entity and window. A row of `panes` counts in all its windows, or in the chosen ones."""
-        shares = self.spread(panes)
+        shares = self.spread(panes, most_panes)
         if counts_in_window is not None:
             shares = shares.where(counts_in_window)
         return shares.groupBy(self.entity, *WINDOW).agg(*merged_sums(*self.sums))

@@ -97,7 +97,7 @@ class OpenPanes:
         )
         closes_now = (first_start.isNull() | (F.col("window_start") >= first_start)) & (window_end <= last_end)
         came_in_time = micros_between(pane_start, window_end) > F.col("missed").cast("long") * micros(windows.slide)
-        return self.branch.merge_panes(panes, closes_now & came_in_time)
+        return self.branch.merge_panes(panes, panes.count(), closes_now & came_in_time)
 
 
 class OpenWindows:

@@ -6,10 +6,11 @@ from datetime import timedelta
 
 import pytest
 
+from featuretide.jobs.backfill import all_features
 from featuretide.operators.divergence import corrections
 from featuretide.plans import features_sql
 from featuretide.session import TASK_ROWS_SETTING
-from featuretide.sources.inputs import CONTENT_METADATA, USER_EVENTS
+from featuretide.sources.inputs import CONTENT_METADATA, USER_EVENTS, read_archive
 from tests.support import add_file, assert_matches_sql, at, plan_of, settings
 
 START = at("00:00:00")
@@ -45,3 +46,9 @@ def test_corrections_take_more_tasks_for_more_events(spark, archive, tasks):
     corrected = corrections(USER_EVENTS.read(spark, archive))
     assert shuffles_by_item(corrected) == [tasks]
     assert_matches_sql(corrected, archive, features_sql.CORRECTED_FEATURES)
+
+
+def test_a_backfill_takes_more_tasks_for_more_events(spark, archive, tasks):
+    features = all_features(*read_archive(spark, archive))
+    assert shuffles_by_item(features) == [tasks]
+    assert_matches_sql(features, archive, features_sql.ALL_FEATURES)
