@@ -25,7 +25,7 @@ from featuretide.operators.watermarks import with_closed_until
 
 def click_rate_divergence(events: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFrame:
     """Each user's click rate per window on both sides, and whether it is 'equal', 'differs' or is 'missing'."""
-    rates = _both_sides(click_branch(config), with_closed_until(events, config)).withColumns(
+    rates = _both_sides(click_branch(config), with_closed_until(events, config), events.count()).withColumns(
         {side: _value(side, "click_rate") for side in ("batch", "stream")}
     )
     difference = (F.col("stream") - F.col("batch")).cast("decimal(5,2)")
@@ -43,10 +43,10 @@ def click_rate_divergence(events: DataFrame, config: FeatureConfig = DEFAULTS) -
 
 def daily_skew(events: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFrame:
     """Per feature and day, how often and how far the stream's values differ from the batch's."""
-    judged = with_closed_until(events, config)
+    judged, event_count = with_closed_until(events, config), events.count()
     gap = F.col("gap")
     return (
-        union_all(_gaps(branch, judged) for branch in branches(config))
+        union_all(_gaps(branch, judged, event_count) for branch in branches(config))
         .groupBy("feature_name", "window_date")
         .agg(
             F.count("*").alias("batch_values"),
@@ -97,7 +97,7 @@ def against_baselines(live: DataFrame, baselines: DataFrame) -> DataFrame:
     )
 
 
-def _both_sides(branch: Branch, judged: DataFrame, event_count: int = 0) -> DataFrame:
+def _both_sides(branch: Branch, judged: DataFrame, event_count: int) -> DataFrame:
     """A branch's sums over all events and over those on time, in one aggregate instead of a join of two."""
     on_time = was_open(F.col("window_end"))
     return (
@@ -121,7 +121,7 @@ def _is_complete(branch: Branch) -> Column:
     return batch == stream
 
 
-def _gaps(branch: Branch, judged: DataFrame) -> DataFrame:
+def _gaps(branch: Branch, judged: DataFrame, event_count: int) -> DataFrame:
     def gap(feature: str) -> Column:
         distance = F.abs(_value("stream", feature) - _value("batch", feature)).cast("double")
         return F.struct(
@@ -129,7 +129,7 @@ def _gaps(branch: Branch, judged: DataFrame) -> DataFrame:
         )
 
     gaps = F.inline(F.array(*map(gap, branch.features)))
-    return _both_sides(branch, judged).select(utc_date("window_start").alias("window_date"), gaps)
+    return _both_sides(branch, judged, event_count).select(utc_date("window_start").alias("window_date"), gaps)
 
 
 def _corrections(branch: Branch, judged: DataFrame, event_count: int, is_closed: Column) -> DataFrame:

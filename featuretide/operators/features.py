@@ -101,7 +101,7 @@ class Branch:
         """`rows` shuffled by entity, over enough tasks to hold the windows of `most_panes` rows of panes."""
         return repartition_for(rows, self.entity, most_panes * self.windows.overlap)
 
-    def spread(self, panes: DataFrame, most_panes: int = 0) -> DataFrame:
+    def spread(self, panes: DataFrame, most_panes: int) -> DataFrame:
         """Panes repeated for their windows, laid out so that grouping by entity needs no further shuffle.
 
         Shuffling before the repeat moves each pane once. Even a hot entity has only a few rows per pane.

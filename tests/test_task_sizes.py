@@ -8,7 +8,7 @@ import pytest
 
 from featuretide.jobs.backfill import all_features
 from featuretide.operators.divergence import corrections
-from featuretide.plans import features_sql
+from featuretide.plans import features_sql, lateness, lateness_sql
 from featuretide.session import TASK_ROWS_SETTING
 from featuretide.sources.inputs import CONTENT_METADATA, USER_EVENTS, read_archive
 from tests.support import add_file, assert_matches_sql, at, plan_of, settings
@@ -52,3 +52,9 @@ def test_a_backfill_takes_more_tasks_for_more_events(spark, archive, tasks):
     features = all_features(*read_archive(spark, archive))
     assert shuffles_by_item(features) == [tasks]
     assert_matches_sql(features, archive, features_sql.ALL_FEATURES)
+
+
+def test_the_skew_summary_takes_more_tasks_for_more_events(spark, archive, tasks):
+    summary = lateness.feature_skew_summary(spark, archive)
+    assert shuffles_by_item(summary) == [tasks]
+    assert_matches_sql(summary, archive, lateness_sql.DAILY_SKEW)
