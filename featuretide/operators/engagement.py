@@ -34,9 +34,11 @@ def trending(events: DataFrame, places: int = 10, config: FeatureConfig = DEFAUL
 
 def engagement_per_category(events: DataFrame, metadata: DataFrame, config: FeatureConfig = DEFAULTS) -> DataFrame:
     """The sliding engagement rate of each current category. Items without metadata are left out."""
-    contents = content_branch(config)
+    contents, event_count = content_branch(config), events.count()
+    # Laid out like the windows, so that the join does not shuffle those again.
+    categories = contents.by_entity(current_attribute(metadata, "category", keep_null=True), event_count)
     # Counted per item first, so a hot item brings only one row per window to the join.
-    categorised = contents.counts(events).join(current_attribute(metadata, "category", keep_null=True), "content_id")
+    categorised = contents.counts(events, event_count=event_count).join(categories, "content_id")
     totals = categorised.groupBy("category", *WINDOW).agg(F.count("*").alias("contents"), *merged_sums(*contents.sums))
     return with_rates(totals, *contents.features)
 

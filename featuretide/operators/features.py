@@ -109,8 +109,11 @@ class Branch:
         """
         return spread_panes(self.by_entity(panes, most_panes), self.windows)
 
-    def counts(self, events: DataFrame, drop_late: bool = False) -> DataFrame:
-        """The sums per entity and window. With `drop_late`, an event misses the windows closed before it."""
+    def counts(self, events: DataFrame, drop_late: bool = False, event_count: int | None = None) -> DataFrame:
+        """The sums per entity and window. With `drop_late`, an event misses the windows closed before it.
+
+        For sliding windows a batch of `events` is counted first, to size the tasks, unless `event_count` is given.
+        """
         if events.isStreaming:
             return self._streaming_counts(events)
         if self.windows.overlap == 1:
@@ -119,9 +122,10 @@ class Branch:
             panes = self.panes(events).withColumnRenamed("pane_start", "window_start")
             window_end = shift("window_start", self.windows.size).alias("window_end")
             return panes.select(self.entity, "window_start", window_end, *self.sums)
+        most_panes = events.count() if event_count is None else event_count
         if drop_late:
-            return self.merge_panes(self.panes(events, "closed_until"), events.count(), was_open(F.col("window_end")))
-        return self.merge_panes(self.panes(events), events.count())
+            return self.merge_panes(self.panes(events, "closed_until"), most_panes, was_open(F.col("window_end")))
+        return self.merge_panes(self.panes(events), most_panes)
 
     def merge_panes(self, panes: DataFrame, most_panes: int, counts_in_window: Column | None = None) -> DataFrame:
         """The sums per entity and window. A row of `panes` counts in all its windows, or in the chosen ones."""

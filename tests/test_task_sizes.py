@@ -8,7 +8,7 @@ import pytest
 
 from featuretide.jobs.backfill import all_features
 from featuretide.operators.divergence import corrections
-from featuretide.plans import features_sql, lateness, lateness_sql
+from featuretide.plans import engagement, engagement_sql, features_sql, lateness, lateness_sql
 from featuretide.session import TASK_ROWS_SETTING
 from featuretide.sources.inputs import CONTENT_METADATA, USER_EVENTS, read_archive
 from tests.support import add_file, assert_matches_sql, at, plan_of, settings
@@ -58,3 +58,11 @@ def test_the_skew_summary_takes_more_tasks_for_more_events(spark, archive, tasks
     summary = lateness.feature_skew_summary(spark, archive)
     assert shuffles_by_item(summary) == [tasks]
     assert_matches_sql(summary, archive, lateness_sql.DAILY_SKEW)
+
+
+def test_categories_are_joined_in_the_tasks_that_hold_the_windows(spark, archive, tasks, no_broadcasts):
+    with settings(spark, {"spark.sql.shuffle.partitions": "10"}):
+        rates = engagement.category_engagement_sliding(spark, archive)
+        # The panes, the current categories, and the versions that those are picked from.
+        assert shuffles_by_item(rates) == [tasks, tasks, 10]
+        assert_matches_sql(rates, archive, engagement_sql.ENGAGEMENT_PER_CATEGORY)
